@@ -39,7 +39,8 @@ def assert_same_rows(got: Iterable[tuple], wanted: Iterable[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the columns, types and rows that the SQL gives."""
+    """The result has the columns, types and rows that the SQL gives, and those are not none."""
     got, wanted = result.toArrow(), connect(folder).sql(sql).to_arrow_table()
+    assert wanted.num_rows > 0
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (got, wanted)))

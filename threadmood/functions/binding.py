@@ -8,4 +8,5 @@ from pyspark.sql import functions as F
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, computing `value` once per row however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
+    # A fold over nothing hands its start value to the finishing function, without copying it.
+    return F.aggregate(F.array(), value, lambda start, _: start, body)

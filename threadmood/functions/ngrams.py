@@ -33,8 +33,10 @@ def _grams(words: Column, size: int) -> Column:
 
 
 def ngram_lists(tokens: ColumnOrName, sizes: Sequence[int] = GRAM_SIZES) -> Column:
-    """One list of terms per size, each in text order and with its duplicates."""
-    return bind(blank_marks(tokens), lambda words: F.array(*(_grams(words, n) for n in sizes)))
+    """One list of terms per size, smallest first, each in text order and with its duplicates."""
+    return bind(
+        blank_marks(tokens), lambda words: F.array(*(_grams(words, n) for n in sorted(sizes)))
+    )
 
 
 def ngrams(tokens: ColumnOrName, size: int) -> Column:
@@ -42,13 +44,15 @@ def ngrams(tokens: ColumnOrName, size: int) -> Column:
     return ngram_lists(tokens, [size])[0]
 
 
-def bag_of(lists: ColumnOrName) -> Column:
-    """The lists in turn, an empty list adding the empty term, which marks a short text."""
-    return F.flatten(
-        F.transform(
-            lists, lambda terms: F.when(F.size(terms) == 0, F.array(F.lit(""))).otherwise(terms)
-        )
-    )
+def bag_of(lists: Column) -> Column:
+    """The `ngram_lists` in turn, an empty list adding the empty term, which marks a short text."""
+
+    # A text without terms of one size has none of a greater size, so the empty lists come last.
+    def padded(lists: Column) -> Column:
+        n_empty = F.size(F.filter(lists, lambda terms: F.size(terms) == 0))
+        return F.concat(F.flatten(lists), F.array_repeat(F.lit(""), n_empty))
+
+    return bind(lists, padded)
 
 
 def term_bag(

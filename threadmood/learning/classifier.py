@@ -30,6 +30,8 @@ class Classifier:
 
     def log_odds(self, vectors: DataFrame, output: str) -> DataFrame:
         """Add the log-odds of label 1 for each row's `features`."""
+        if not self.weights.any():
+            return vectors.withColumn(output, F.lit(self.intercept))
         weigh = ElementwiseProduct(
             scalingVec=Vectors.dense(self.weights), inputCol="features", outputCol=output
         )

@@ -77,7 +77,7 @@ def compare_feature_sets(
         vectors = materialize(vocabulary.vectorize(bags).drop("lists", "ngrams"), "vectors")
         return vectors, len(vocabulary), len(vocabulary)
 
-    vectorized = map_concurrently(examples.sparkSession, vectorize, GRAM_NAMES, len(GRAM_NAMES))
+    vectorized = map_concurrently(examples.sparkSession, vectorize, GRAM_NAMES)
     feature_sets = dict(zip(GRAM_NAMES.values(), vectorized, strict=True))
     all_terms, n_terms, _ = vectorized[-1]
     votes = ["comment_votes", "submission_votes"]
@@ -122,7 +122,7 @@ def forward_validation(
         labelled = earlier.withColumnRenamed(TARGETS[polarity], "label")
         return fit_classifier(labelled, len(vocabulary), settings.penalties[0], settings.max_iterations)
 
-    classifiers = map_concurrently(examples.sparkSession, fit, POLARITIES, len(POLARITIES))
+    classifiers = map_concurrently(examples.sparkSession, fit, POLARITIES)
     model = BroadcastModel(vocabulary, dict(zip(POLARITIES, classifiers, strict=True)))
     sides = per_polarity(label=("positive", "negative"), probability=("p_pos", "p_neg"))
     later = model.probabilities(bags.where(~is_earlier)).select("id", "created_utc", sides)
@@ -150,5 +150,5 @@ def converged_odds_factors(
         table = pa.table({"term_index": np.arange(len(weights)), "odds_factor": np.exp(weights)})
         return sets.spark.createDataFrame(table).withColumn("polarity", F.lit(polarity))
 
-    both = reduce(DataFrame.union, map_concurrently(sets.spark, factors, POLARITIES, len(POLARITIES)))
+    both = reduce(DataFrame.union, map_concurrently(sets.spark, factors, POLARITIES))
     return both.join(sets.ranked_terms, "term_index", "left").select("polarity", "term", "odds_factor")

@@ -61,7 +61,7 @@ class BroadcastModel(SentimentModel):
 
     def probabilities(self, bags: DataFrame) -> DataFrame:
         rows = self.vocabulary.vectorize(bags)
-        rows = rows.withColumn("known_terms", F.size(F.unwrap_udt("features")["indices"]))
+        rows = rows.withColumn("known_terms", F.size(F.unwrap_udt("features")["values"]))
         for polarity in POLARITIES:
             rows = self.classifiers[polarity].predict(rows, f"p_{polarity}")
         return rows.drop("features")

@@ -64,7 +64,7 @@ class OnlineModel:
                 examples = vectors.withColumnRenamed(TARGETS[polarity], "label")
                 return _update(examples, widened.model.classifiers[polarity], widened.precisions[polarity])
 
-            updated = dict(zip(POLARITIES, map_concurrently(spark, update, POLARITIES, 2)))
+            updated = dict(zip(POLARITIES, map_concurrently(spark, update, POLARITIES)))
         classifiers = {polarity: classifier for polarity, (classifier, _) in updated.items()}
         precisions = {polarity: precision for polarity, (_, precision) in updated.items()}
         return OnlineModel(BroadcastModel(vocabulary, classifiers, self.model.cutoffs), precisions)

@@ -11,11 +11,14 @@ from threadmood.functions.draws import uniform
 from threadmood.learning.classifier import Classifier, fit_classifier, saw_both_labels
 from threadmood.learning.evaluation import area_under_roc
 from threadmood.learning.training_sets import TrainingSets
-from threadmood.session import map_concurrently
-from threadmood.sources.files import read_parquet, small_table, write_and_read
+from threadmood.session import map_concurrently, run_together
+from threadmood.sources.files import read_parquet, small_table
 from threadmood.sources.scratch import scratch_path
+from threadmood.sources.sizes import is_small
 
-CONCURRENT_FITS = 8
+# Every running fit caches its own copy of the examples, so many run at once only on small sets.
+_CONCURRENT_SMALL_FITS = 8
+_CONCURRENT_LARGE_FITS = 2
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,10 @@ def run_trials(trials: Sequence[Trial], tag_schema: str, max_iterations: int) ->
         predictions.write.parquet(posixpath.join(folder, f"trial={number}"))
         return number, *trial.tags, fitted.n_examples, saw_both_labels(fitted)
 
+    width = _CONCURRENT_SMALL_FITS if is_small(trials[-1].training) else _CONCURRENT_LARGE_FITS
     fits = small_table(
         spark,
-        map_concurrently(spark, run, range(len(trials)), CONCURRENT_FITS),
+        map_concurrently(spark, run, range(len(trials)), width),
         f"trial int, {tag_schema}, n_train bigint, saw_both_labels boolean",
     )
     judged = read_parquet(spark, folder, "label int, probability double, trial int")
@@ -81,10 +85,12 @@ def run_trials(trials: Sequence[Trial], tag_schema: str, max_iterations: int) ->
     return results.select(*fits.columns[1:], n_test, "auc")
 
 
-def cross_validate(training: DataFrame, n_features: int, settings: TrainingSettings) -> DataFrame:
-    """Per `penalty` and `fold`: `n_examples`, `auc`, the penalty's `mean_auc` and if it is `chosen`.
+def cross_validate(
+    training: DataFrame, n_features: int, settings: TrainingSettings
+) -> tuple[float, DataFrame]:
+    """The penalty with the highest mean ROC area over the folds, or the greatest such, and a table.
 
-    The highest mean wins; on a tie, the greater penalty.
+    The table has a row per `penalty` and `fold`, with `n_examples`, `auc`, `mean_auc` and `chosen`.
     """
     trials = [
         Trial(
@@ -107,9 +113,8 @@ def cross_validate(training: DataFrame, n_features: int, settings: TrainingSetti
     )
     rows = scores.collect()
     best = max(rows, key=lambda row: (-1.0 if row.mean_auc is None else row.mean_auc, row.penalty))
-    return small_table(training.sparkSession, rows, scores.schema).withColumn(
-        "chosen", F.col("penalty") == best.penalty
-    )
+    table = small_table(training.sparkSession, rows, scores.schema)
+    return best.penalty, table.withColumn("chosen", F.col("penalty") == best.penalty)
 
 
 class TrainedClassifier:
@@ -127,10 +132,21 @@ class TrainedClassifier:
         """Cross-validate on the training share, refit on all of it, and save the result."""
         trained = cls(sets.spark, folder)
         training = with_split(sets.examples(polarity), polarity, settings).where("in_training")
-        validation = cross_validate(training, sets.n_terms, settings)
-        penalty = write_and_read(validation, trained._validation_path).where("chosen").first().penalty
-        classifier = fit_classifier(training, sets.n_terms, penalty, settings.max_iterations)
-        classifier.save(sets.spark, trained._classifier_path)
+        n_terms = sets.n_terms
+
+        def validate() -> float:
+            best_penalty, validation = cross_validate(training, n_terms, settings)
+            validation.write.parquet(trained._validation_path)
+            return best_penalty
+
+        def refit(penalty: float) -> None:
+            classifier = fit_classifier(training, n_terms, penalty, settings.max_iterations)
+            classifier.save(sets.spark, trained._classifier_path)
+
+        if len(settings.penalties) == 1:
+            run_together(sets.spark, validate, lambda: refit(*settings.penalties))
+        else:
+            refit(validate())
         return trained
 
     def classifier(self) -> Classifier:

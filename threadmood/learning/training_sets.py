@@ -40,7 +40,7 @@ class TrainingSets:
             label = F.col(TARGETS[polarity]).alias("label")
             vectors.select("id", label, "features").write.parquet(sets._path(polarity))
 
-        map_concurrently(sets.spark, write, POLARITIES, len(POLARITIES))
+        map_concurrently(sets.spark, write, POLARITIES)
         return sets
 
     def _path(self, name: str) -> str:

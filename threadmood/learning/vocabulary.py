@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +23,7 @@ class Vocabulary:
         if any(" " in term for term in terms):
             raise ValueError("the words of a term are joined by '_' and not by spaces")
         self.terms = list(terms)
-        # `CountVectorizerModel.from_vocabulary` makes one call to the JVM per term, which takes
-        # most of a minute for a full vocabulary. This hands all of them over in one string.
-        jvm = spark._jvm
-        array = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(terms), -1)
-        model = jvm.org.apache.spark.ml.feature.CountVectorizerModel(array if terms else array[:0])
-        self._vectorizer = CountVectorizerModel(model).setInputCol("_bag").setOutputCol("_vector")
+        self._vectorizer = _vectorizer(spark, terms) if terms else None
 
     def __len__(self) -> int:
         return len(self.terms)
@@ -43,11 +39,21 @@ class Vocabulary:
 
         A null bag counts as an empty one.
         """
+        if self._vectorizer is None:
+            return bags.withColumn("features", array_to_vector(F.array().cast("array<double>")))
         filled = bags.withColumn("_bag", F.coalesce("ngrams", F.array()))
         vectors = self._vectorizer.transform(filled, {self._vectorizer.binary: binary})
         return vectors.select(*bags.columns, plain_vector("_vector", len(self)))
 
 
+def _vectorizer(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+    # `CountVectorizerModel.from_vocabulary` makes one call to the JVM per term, which takes most of
+    # a minute for a full vocabulary. This hands all of them over in one string.
+    array = spark._jvm.java.util.regex.Pattern.compile(" ").split(" ".join(terms), -1)
+    model = CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))
+    return model.setInputCol("_bag").setOutputCol("_vector")
+
+
 def plain_vector(column: str, size: int) -> Column:
     """A vector column as `features`, with only its size as metadata.
 
@@ -71,6 +77,7 @@ def rank_terms(bags: DataFrame, size: int = MAX_TERMS) -> DataFrame:
     contenders = counts.where(F.col("occurrences") >= _fewest_occurrences_needed(counts, size))
     order = [F.desc("occurrences"), F.asc("term")]
     top = contenders.orderBy(*order).limit(size)
+    # The window has no partitions, but holds no more than the `size` rows that are left.
     term_index = (F.row_number().over(Window.orderBy(*order)) - 1).alias("term_index")
     return top.select("term", term_index, "occurrences", "n_examples")
 

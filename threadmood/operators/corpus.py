@@ -28,7 +28,7 @@ def describe_ngrams(comments: DataFrame) -> DataFrame:
     """Per comment: its three lists of terms as text, and its bag's size with and without repeats."""
     listed = comments.select("id", ngram_lists(tokenize("body")).alias("lists"))
     has_body = F.col("lists")[0].isNotNull()
-    return listed.withColumn("bag", bag_of("lists")).select(
+    return listed.withColumn("bag", bag_of(F.col("lists"))).select(
         "id",
         *spelled_lists(F.col("lists")),
         F.when(has_body, F.size("bag")).alias("n_terms"),

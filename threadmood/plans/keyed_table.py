@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from threadmood.operators.skew import join_skewed
 from threadmood.sources.commits import CommitLog
+from threadmood.sources.files import small_table
 
 
 class KeyedTable:
@@ -15,14 +16,22 @@ class KeyedTable:
 
     Each change is written as one more part that holds only the rows it brings, and reading leaves
     out those that a later part replaces. Every `max_parts` changes, the parts are merged into one.
-    A change has a tag, and one whose tag is already there is skipped, so work can always be retried.
+    A change has a tag, and one whose tag is already there is skipped, so work can be retried.
+
+    With a `schema`, the table reads as empty before its first change.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), max_parts: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        schema: StructType | None = None,
+        max_parts: int = 32,
     ):
         self.spark = spark
         self.key = list(key)
+        self.schema = schema
         self.max_parts = max_parts
         self._log = CommitLog(spark, folder)
 
@@ -35,7 +44,9 @@ class KeyedTable:
         """The current rows, or those that were there just before the change with this tag."""
         end = len(self._log.tags) if before is None else self._log.tags.index(before)
         if end == 0:
-            raise FileNotFoundError(f"nothing had been stored in {self._log.folder}")
+            if self.schema is None:
+                raise FileNotFoundError(f"nothing had been stored in {self._log.folder}")
+            return small_table(self.spark, [], self.schema)
         record = self._log.record(end - 1)
         rows = self._read_parts(record, record["parts"])
         if len(record["parts"]) > 1:

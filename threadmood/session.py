@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,7 +36,7 @@ def build_session(app_name: str = "threadmood") -> SparkSession:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:
     """Run `action` on each item, `width` at a time, so that short Spark jobs share the cluster.
 
@@ -47,3 +47,8 @@ def map_concurrently(
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run a few independent actions at the same time and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

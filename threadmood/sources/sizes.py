@@ -16,12 +16,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) <= limit
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a scan of the table would leave cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out over all cores, ahead of work that costs far more than reading it.
 
     A table that is large enough to be scanned in parallel is returned as it is, unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores)
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return rows

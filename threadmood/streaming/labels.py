@@ -11,10 +11,9 @@ from threadmood.learning.evaluation import CONFUSION, for_both_polarities
 from threadmood.learning.model import SentimentModel
 from threadmood.learning.online import OnlineModel, log_losses
 from threadmood.operators.labels import TARGETS, labelled_examples, with_targets
-from threadmood.plans.keyed_table import KeyedTable
 from threadmood.sources.commits import CommitLog
 from threadmood.sources.scratch import cached
-from threadmood.streaming.live import LiveTable, batch_tag, checkpointed, upsert_once
+from threadmood.streaming.live import LiveTable, batch_tag, checkpointed, keep_summarized
 
 _ID_COUNTS = ("n_fetches", "pos", "neg", "n_ratings", "positive", "negative")
 _PROGRESS_SCHEMA = (
@@ -31,7 +30,6 @@ def live_confusion(
     Either side may come first, by any time. Both streams are counted per comment id, and pairs are
     products of those counts, so an id with many fetches and ratings is still one row of state.
     """
-    spark = comments.sparkSession
     flagged = model.flag(comments.where(F.col("body").isNotNull()))
     fetches = flagged.select("id", F.lit(1).alias("n_fetches"), "pos", "neg")
     ratings = with_targets(labels).select(
@@ -43,15 +41,7 @@ def live_confusion(
         .agg(*(F.count_if(F.col(name) == 1).alias(name) for name in _ID_COUNTS))
         .where((F.col("n_fetches") > 0) & (F.col("n_ratings") > 0))
     )
-    matched = KeyedTable(spark, posixpath.join(folder, "matched"), ["id"])
-    totals = KeyedTable(spark, posixpath.join(folder, "table"))
-
-    def refresh(updates: DataFrame, batch_id: int) -> None:
-        upsert_once(matched, updates, batch_id)
-        totals.replace(_count_pairs(matched.read()), batch_tag(batch_id))
-
-    writer = checkpointed(per_id, folder).outputMode("update")
-    return LiveTable(writer.foreachBatch(refresh), totals.read)
+    return keep_summarized(per_id, folder, ["id"], _count_pairs)
 
 
 def _count_pairs(per_id: DataFrame) -> DataFrame:

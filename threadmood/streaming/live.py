@@ -36,7 +36,7 @@ def batch_tag(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def upsert_once(table: KeyedTable, updates: DataFrame, batch_id: int) -> None:
+def _upsert_once(table: KeyedTable, updates: DataFrame, batch_id: int) -> None:
     """Upsert the rows that a stateful query changed in one micro-batch."""
     if batch_tag(batch_id) in table.tags:
         # The rows are stored, but the query's state only moves on if the batch is computed.
@@ -52,9 +52,27 @@ def keep_upserted(
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> LiveTable:
     """Store a streaming aggregate with one row per `key`; reading applies `finish` to the rows."""
-    table = KeyedTable(updates.sparkSession, posixpath.join(folder, "table"), key)
+    table = KeyedTable(updates.sparkSession, posixpath.join(folder, "table"), key, updates.schema)
     writer = checkpointed(updates, folder).outputMode("update")
     return LiveTable(
-        writer.foreachBatch(lambda batch, batch_id: upsert_once(table, batch, batch_id)),
+        writer.foreachBatch(lambda batch, batch_id: _upsert_once(table, batch, batch_id)),
         lambda: finish(table.read()),
     )
+
+
+def keep_summarized(
+    updates: DataFrame, folder: str, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
+) -> LiveTable:
+    """Store a streaming aggregate with one row per `key`, and its summary after every batch."""
+    spark = updates.sparkSession
+    details = KeyedTable(spark, posixpath.join(folder, "details"), key, updates.schema)
+    summary = KeyedTable(spark, posixpath.join(folder, "table"))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        _upsert_once(details, batch, batch_id)
+        summary.replace(summarize(details.read()), batch_tag(batch_id))
+
+    def read() -> DataFrame:
+        return summary.read() if summary.tags else summarize(details.read())
+
+    return LiveTable(checkpointed(updates, folder).outputMode("update").foreachBatch(refresh), read)

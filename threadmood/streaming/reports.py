@@ -11,7 +11,13 @@ from threadmood.operators.stories import best_received
 from threadmood.operators.tallies import COUNTS, rates, tally
 from threadmood.plans.keyed_table import KeyedTable
 from threadmood.sources.scratch import cached
-from threadmood.streaming.live import LiveTable, batch_tag, checkpointed, keep_upserted, upsert_once
+from threadmood.streaming.live import (
+    LiveTable,
+    batch_tag,
+    checkpointed,
+    keep_summarized,
+    keep_upserted,
+)
 
 
 def live_daily_rates(scored: DataFrame, folder: str) -> LiveTable:
@@ -31,18 +37,12 @@ def live_top_titles(
     scored: DataFrame, folder: str, size: int = 10, min_comments: int = 5
 ) -> LiveTable:
     """The `best_received` titles. All titles' tallies are kept, so one that left can return."""
-    spark = scored.sparkSession
-    titles = KeyedTable(spark, posixpath.join(folder, "titles"), ["title"])
-    lists = KeyedTable(spark, posixpath.join(folder, "table"))
 
-    def refresh(updates: DataFrame, batch_id: int) -> None:
-        upsert_once(titles, updates, batch_id)
-        top = best_received(titles.read(), "title", size=size, min_comments=min_comments)
-        columns = ["polarity", "place", "title", "n_comments", "rate"]
-        lists.replace(top.select(*columns), batch_tag(batch_id))
+    def top_lists(rows: DataFrame) -> DataFrame:
+        top = best_received(rows, "title", size=size, min_comments=min_comments)
+        return top.select("polarity", "place", "title", "n_comments", "rate")
 
-    writer = checkpointed(tally(scored, "title"), folder).outputMode("update")
-    return LiveTable(writer.foreachBatch(refresh), lists.read)
+    return keep_summarized(tally(scored, "title"), folder, ["title"], top_lists)
 
 
 def live_bursts(scored: DataFrame, folder: str, max_gap: int = MAX_GAP_SECONDS) -> LiveTable:
@@ -51,14 +51,14 @@ def live_bursts(scored: DataFrame, folder: str, max_gap: int = MAX_GAP_SECONDS)
     Without a watermark Spark's session windows would write out all bursts after every batch.
     Instead, a batch is merged with the stored bursts of just the submissions that it touches.
     """
-    bursts = KeyedTable(scored.sparkSession, posixpath.join(folder, "table"), ["submission_id"])
+    narrow = scored.select("submission_id", "created_utc", "pos", "neg")
+    path, schema = posixpath.join(folder, "table"), burst_pieces(narrow).schema
+    bursts = KeyedTable(scored.sparkSession, path, ["submission_id"], schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(burst_pieces(batch, max_gap)) as pieces:
-            if bursts.tags:
-                touched = pieces.select("submission_id").distinct()
-                pieces = pieces.unionByName(bursts.read().join(touched, "submission_id", "left_semi"))
-            bursts.upsert(merge_bursts(pieces, max_gap), batch_tag(batch_id))
+            touched = pieces.select("submission_id").distinct()
+            earlier = bursts.read().join(touched, "submission_id", "left_semi")
+            bursts.upsert(merge_bursts(pieces.unionByName(earlier), max_gap), batch_tag(batch_id))
 
-    narrow = scored.select("submission_id", "created_utc", "pos", "neg")
     return LiveTable(checkpointed(narrow, folder).foreachBatch(merge), lambda: rates(bursts.read()))
