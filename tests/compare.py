@@ -15,7 +15,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
-        database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        database.read_parquet(files).create_view(name)
     return database
 
 
@@ -33,7 +34,8 @@ def _same(got: object, wanted: object) -> bool:
 def assert_same_rows(got: Iterable[tuple], wanted: Iterable[tuple]) -> None:
     """Both hold the same rows, each as often, in any order and up to floating-point error."""
     got, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (got, wanted))
-    different = [(g, w) for g, w in zip(got, wanted) if len(g) != len(w) or not all(map(_same, g, w))]
+    pairs = zip(got, wanted)
+    different = [(g, w) for g, w in pairs if len(g) != len(w) or not all(map(_same, g, w))]
     assert len(got) == len(wanted), f"{len(got)} rows for {len(wanted)}; first: {different[:2]}"
     assert not different, f"{len(different)} rows differ; first: {different[:2]}"
 

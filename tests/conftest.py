@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from tests.forums import odd_tables, write_forum
 from threadmood.session import prepare_session
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,7 +19,7 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Thousands of tiny jobs spend their time on planning and compiling, which these cut down.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")

@@ -71,7 +71,9 @@ def write_forum(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
-_WORDS = "good bad plan the not very not_good don't Don't and/or naïve - tis ol 3.50 😂 , . !".split()
+_WORDS = """
+    good bad plan the not very not_good don't Don't and/or naïve - tis ol 3.50 😂 , . !
+""".split()
 _BODIES = [None, "", " \n", "[deleted]", "&gt; good", " &gt; good", "bad /s", "bad /S", "a.com/so"]
 _TITLES = [None, "", "null", "Good", "good", " good ", 'a, "bad" \\', "two\r\nlines", "é", "😂", "ｚ"]
 _FLAIRS = [None, None, "", "Texas", "Texas", "texas", "Ohio", "Ohio ", "District of Columbia"]
@@ -87,7 +89,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
 
     def some_comment(number: int, retrieved_on: int | None) -> dict:
         words = " ".join(draw.choices(_WORDS, k=draw.randint(1, 9)))
-        written = NEW_YEAR + pick([-9, -8, -1, 0, 0, 1, 6, 7, 20, 45]) * DAY + draw.randrange(9) * 900
+        day = pick([-9, -8, -1, 0, 0, 1, 6, 7, 20, 45])
+        written = NEW_YEAR + day * DAY + draw.randrange(9) * 900
         return comment(
             f"c{number}",
             pick(_BODIES) if draw.random() < 0.2 else words,
@@ -96,7 +99,9 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
             author_flair_text=pick(_FLAIRS),
             score=pick([None, -5_000_000, -1, 0, 1, 1, 2, 7, 2**40]),
             author=pick([None, "[deleted]", "ann", "Ann", "bo", "cy"]),
-            parent_id=pick([f"t1_c{number - draw.randint(-1, 6)}"] * 12 + ["t3_s0"] * 4 + [None, "c1"]),
+            parent_id=pick(
+                [f"t1_c{number - draw.randint(-1, 6)}"] * 12 + ["t3_s0"] * 4 + [None, "c1"]
+            ),
             retrieved_on=retrieved_on,
         )
 
@@ -106,7 +111,9 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
 
     def deliveries(record, ids: int, size: int) -> list[tuple]:
         times = [None, 1, NEW_YEAR, NEW_YEAR + 1, NEW_YEAR + 9]
-        batches = [[record(draw.randrange(ids), pick(times)) for _ in range(size)] for _ in range(2)]
+        batches = [
+            [record(draw.randrange(ids), pick(times)) for _ in range(size)] for _ in range(2)
+        ]
         return lines(*(batch + batches[0][:3] + _BROKEN_JSON for batch in batches))
 
     comments = [some_comment(n, NEW_YEAR) for n in range(360)]
@@ -114,7 +121,9 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     submissions = [some_submission(n, NEW_YEAR) | {"title": t} for n, t in enumerate(_TITLES)]
     submissions += [some_submission(n, NEW_YEAR + 1) for n in (0, 3, 11, 12, 99)] + [submission("")]
     labels = [(f"c{draw.randrange(120)}", pick(_LABELS)) for _ in range(200)]
-    ratings = [[f"c{draw.randrange(150)},{pick(_LABELS) or ''}" for _ in range(40)] for _ in range(2)]
+    ratings = [
+        [f"c{draw.randrange(150)},{pick(_LABELS) or ''}" for _ in range(40)] for _ in range(2)
+    ]
     phrases = ["", "not_good", "very_bad", "the_good_plan", "don't", "dont", "'tis", "-", "naïve"]
     return {
         "comments": comments + comments[:20],
@@ -123,5 +132,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "comment_lines": deliveries(some_comment, 400, 120),
         "submission_lines": deliveries(some_submission, 18, 12),
         "label_lines": lines(*(batch + _ODD_CSV for batch in ratings)),
-        "model_terms": MODEL_TERMS + [(t, pick([-1.5, 0.25, 0.5]), pick([0.0, 0.5, 1.0])) for t in phrases],
+        "model_terms": [
+            *MODEL_TERMS,
+            *((term, pick([-1.5, 0.25, 0.5]), pick([0.0, 0.5, 1.0])) for term in phrases),
+        ],
     }

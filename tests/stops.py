@@ -11,7 +11,7 @@ from threadmood.sources.commits import CommitLog
 
 @contextmanager
 def stopped_at(folder: str, tag: str | None = None, committed: bool = False) -> Iterator[None]:
-    """Expect the block to reach a commit in a folder of this name, and end it there with an error."""
+    """Expect the block to reach a commit in a folder of this name, and make it fail there."""
     commit = CommitLog.commit
 
     def stopping_commit(log: CommitLog, this_tag: str, record: dict) -> None:

@@ -96,7 +96,8 @@ def test_field_types_go_by_spelling_and_by_the_last_of_repeated_keys(spark):
         "{}",
         *NOT_ONE_OBJECT,
     ]
-    profile = intake.profile_fields(table(spark, "comment_lines", lines(texts)), "delivery").collect()
+    delivered = table(spark, "comment_lines", lines(texts))
+    profile = intake.profile_fields(delivered, "delivery").collect()
 
     assert {(row.n_lines, row.n_objects) for row in profile} == {(1, 3)}
     assert sorted((row.field, row.json_type) for row in profile) == [

@@ -47,7 +47,8 @@ def test_a_joined_model_agrees_with_a_broadcast_one(spark, odd_forum, no_broadca
     forum = Forum(spark, odd_forum)
     tables = forum.table("model_terms"), forum.table("model_intercepts")
     joined, broadcast = model_from_tables(*tables, max_broadcast_terms=0), load_model(forum)
-    assert_same_rows(*(m.flag(forum.comments).select(*RESULTS).collect() for m in (joined, broadcast)))
+    flagged = (model.flag(forum.comments).select(*RESULTS) for model in (joined, broadcast))
+    assert_same_rows(*(rows.collect() for rows in flagged))
 
 
 def test_a_model_without_terms_gives_its_intercepts(spark):
@@ -66,7 +67,8 @@ def test_a_saved_model_loads_unchanged(spark, odd_forum, tmp_path):
     forum = Forum(spark, odd_forum)
     load_model(forum).save(spark, str(tmp_path), "tiny")
     for name in ("model_terms", "model_intercepts"):
-        assert_same_rows(Forum(spark, str(tmp_path)).table(name).collect(), forum.table(name).collect())
+        saved = Forum(spark, str(tmp_path)).table(name)
+        assert_same_rows(saved.collect(), forum.table(name).collect())
 
 
 def test_a_flag_needs_a_probability_strictly_above_the_cutoff(spark):

@@ -21,7 +21,9 @@ JAN_1, JAN_2 = datetime.date(2018, 1, 1), datetime.date(2018, 1, 2)
 @pytest.fixture(scope="module")
 def forum(spark, tmp_path_factory):
     def row(id, body, link, time=NEW_YEAR, flair="Texas", score=1):
-        return comment(id, body, link_id=link, created_utc=time, author_flair_text=flair, score=score)
+        return comment(
+            id, body, link_id=link, created_utc=time, author_flair_text=flair, score=score
+        )
 
     comments = [
         row("positive", "good plan", "t3_s1", score=3),

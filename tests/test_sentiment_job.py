@@ -3,7 +3,6 @@
 import bz2
 import csv
 import json
-from dataclasses import replace
 
 import pytest
 
@@ -22,6 +21,10 @@ from threadmood.sources.forum import Forum
 REPORT_NAMES = [report.name for report in REPORTS]
 
 
+def built_by(run):
+    return {name for name, action in run.actions.items() if action == BUILT}
+
+
 @pytest.fixture(scope="module")
 def dumps(tmp_path_factory):
     folder, tables = tmp_path_factory.mktemp("dumps"), odd_tables()
@@ -50,7 +53,7 @@ def test_each_stage_is_completed_once_despite_the_stops(spark, finished):
         **dict.fromkeys(["neg_model", "scored", *REPORT_NAMES[:2]], "run-2"),
         **dict.fromkeys(REPORT_NAMES[2:], "run-3"),
     }
-    assert {name for name, action in finished.actions.items() if action == BUILT} == {*REPORT_NAMES[2:]}
+    assert built_by(finished) == {*REPORT_NAMES[2:]}
 
 
 def test_no_row_is_lost_or_doubled(spark, finished, odd_forum):
@@ -71,16 +74,16 @@ def test_reruns_rebuild_only_what_is_stale(spark, dumps, finished, capsys):
     cli.main(["run", *inputs, *labels, "--output", finished.folder])
     assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == [REUSED] * 14
 
-    trial = replace(JobSettings(), cutoffs=Cutoffs(0.5, 0.5), share=0.5)
+    trial = JobSettings(Cutoffs(0.5, 0.5), share=0.5)
     rerun = run_sentiment_job(spark, dumps, finished.folder, trial)
-    assert {name for name, act in rerun.actions.items() if act == BUILT} == {"scored", *REPORT_NAMES}
+    assert built_by(rerun) == {"scored", *REPORT_NAMES}
     sampled, whole = (spark.read.parquet(run.paths["scored"]).count() for run in (rerun, finished))
     assert 0.3 < sampled / whole < 0.7
 
 
 def test_an_exported_model_gives_the_same_reports(spark, finished, tmp_path):
     model, output = str(tmp_path / "model"), str(tmp_path / "job")
-    tables = ["--comments", finished.paths["comments"], "--submissions", finished.paths["submissions"]]
+    tables = [f"--{name}={finished.paths[name]}" for name in ("comments", "submissions")]
     cli.main(["export", "--job", finished.folder, "--output", model])
     cli.main(["score", *tables, "--model", model, "--output", output])
 

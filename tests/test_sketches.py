@@ -20,7 +20,8 @@ def test_distinct_terms_are_within_five_percent(spark, sample_forum):
         """
     )
     exact = {tuple(key): distinct for *key, distinct in exact.fetchall()}
-    estimates = {row[:3]: row[3] for row in text.approx_distinct_terms(spark, sample_forum).collect()}
+    rows = text.approx_distinct_terms(spark, sample_forum).collect()
+    estimates = {row[:3]: row.distinct_terms for row in rows}
 
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[key] - n) <= max(3, 0.05 * n) for key, n in exact.items())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from threadmood.operators.ranking import running_totals, top_per_group
+from threadmood.operators.ranking import lower_median, running_totals, top_per_group
 from threadmood.operators.skew import hot_keys, join_skewed
 from threadmood.sources.files import small_table
 
@@ -89,4 +89,10 @@ def test_running_totals_carry_across_blocks(spark):
         expected += [(*row, total) for row, total in zip(group, accumulate(r[2] for r in group))]
 
     counts = small_table(spark, rows, "key string, position bigint, n bigint")
-    assert_same_rows(running_totals(counts, ["key"], "position", {"so_far": "n"}).collect(), expected)
+    totals = running_totals(counts, ["key"], "position", {"so_far": "n"})
+    assert_same_rows(totals.collect(), expected)
+
+
+def test_the_lower_median_is_exact(spark):
+    for values, median in [([1, 2**40, 2**50], 2**40), ([1, 1, 5, 9], 1), ([], None)]:
+        assert lower_median(small_table(spark, zip(values), "x bigint"), "x") == median

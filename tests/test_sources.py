@@ -13,7 +13,8 @@ from threadmood.sources.filesystem import FileSystem
 from threadmood.sources.scratch import materialize, scratch_path
 from threadmood.sources.sizes import spread
 
-AWKWARD = [None, "", " ", "null", "007", " a ", '"', '""', '\\"x\\', ",", "a\nb", "a\r\nb", "\r", "#😂"]
+AWKWARD = [None, "", " ", "null", "007", " a ", '"', '""', '\\"x\\', ",", "#😂"]
+AWKWARD += ["a\nb", "a\r\nb", "\r"]
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.forums import NEW_YEAR, comment, submission, table, write_forum
+from tests.forums import comment, submission, table, write_forum
 from threadmood.learning import experiments
 from threadmood.learning.classifier import fit_classifier
+from threadmood.learning.effects import odds_factors
 from threadmood.learning.three_way import ThreeWayModel, classify_examples
 from threadmood.learning.training import TrainedClassifier, TrainingSettings, with_split
 from threadmood.learning.training_sets import TrainingSets
@@ -29,7 +30,8 @@ def pairwise_auc(labels, scores):
 def examples_of(spark, *labelled_bodies):
     comments = [comment(str(n), body, created_utc=n) for n, (body, _) in enumerate(labelled_bodies)]
     labels = [(str(n), label) for n, (_, label) in enumerate(labelled_bodies)]
-    return labelled_examples(table(spark, "comments", comments), table(spark, "hand_labels", labels))
+    tables = table(spark, "comments", comments), table(spark, "hand_labels", labels)
+    return labelled_examples(*tables)
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,8 @@ def sets(examples, tmp_path_factory):
 def test_the_vocabulary_is_cut_by_occurrences_then_by_term(spark):
     bags = [["z", "z", "z", "😂"], ["ｚ", "b", "", ""], ["b"], None]
     ranked = rank_terms(small_table(spark, zip(bags), "ngrams array<string>"), size=4)
-    assert_same_rows(ranked.collect(), [("z", 0, 3, 1), ("", 1, 2, 1), ("b", 2, 2, 2), ("ｚ", 3, 1, 1)])
+    expected = [("z", 0, 3, 1), ("", 1, 2, 1), ("b", 2, 2, 2), ("ｚ", 3, 1, 1)]
+    assert_same_rows(ranked.collect(), expected)
 
 
 def test_splits_are_even_independent_and_repeatable(spark):
@@ -63,21 +66,23 @@ def test_splits_are_even_independent_and_repeatable(spark):
 
 def test_converged_weights_equal_those_of_newtons_method(sets):
     terms = [*sets.vocabulary.terms, None]
-    factors = {(p, term): x for p, term, x in experiments.converged_odds_factors(sets).collect()}
+    factors = {(p, term): x for p, term, x in odds_factors(sets).collect()}
     assert len(factors) == 2 * len(terms)
 
     for polarity in ("pos", "neg"):
         rows = sets.examples(polarity).collect()
         x = np.array([[*row.features.toArray(), 1.0] for row in rows])
-        y, variance, weights = np.array([r.label for r in rows]), x.var(0, ddof=1), np.zeros(len(terms))
+        y = np.array([row.label for row in rows])
+        variance, weights = x.var(axis=0, ddof=1), np.zeros(len(terms))
         for _ in range(12):
             p = 1 / (1 + np.exp(-x @ weights))
             hessian = (x.T * p * (1 - p)) @ x / len(y) + np.diag(variance)
             weights -= np.linalg.solve(hessian, x.T @ (p - y) / len(y) + variance * weights)
-        assert [factors[polarity, term] for term in terms] == pytest.approx(np.exp(weights), rel=1e-6)
+        published = [factors[polarity, term] for term in terms]
+        assert published == pytest.approx(np.exp(weights), rel=1e-8)
 
 
-@pytest.mark.parametrize("kept, probability", [("label = 1", 1.0), ("label = 0", 0.0), ("false", 0.5)])
+@pytest.mark.parametrize("kept, probability", [("label = 1", 1), ("label = 0", 0), ("false", 0.5)])
 def test_examples_of_one_class_give_that_class_everywhere(sets, kept, probability):
     classifier = fit_classifier(sets.examples("pos").where(kept), sets.n_terms)
     predicted = classifier.predict(sets.examples("pos")).select("probability").distinct()
@@ -86,7 +91,7 @@ def test_examples_of_one_class_give_that_class_everywhere(sets, kept, probabilit
 
 def test_a_polarity_with_one_class_has_no_converged_weights(spark, tmp_path):
     sets = TrainingSets.build(examples_of(spark, ("a b", "-1"), ("a", "0")), str(tmp_path))
-    factors = {(p, term): x for p, term, x in experiments.converged_odds_factors(sets).collect()}
+    factors = {(p, term): x for p, term, x in odds_factors(sets).collect()}
     assert {polarity for polarity, _ in factors} == {"neg"}
     assert factors["neg", "a"] == 1.0 < factors["neg", "b"]
 
@@ -113,7 +118,8 @@ def test_trained_classifiers_rank_held_out_examples(spark, sample_forum):
 
 def test_scoring_with_trained_classifiers_agrees_with_the_labels(spark, sample_forum):
     scored = training.train_and_score(spark, sample_forum).toPandas()
-    assert (scored.pos == (scored.p_pos > 0.2)).all() and (scored.neg == (scored.p_neg > 0.25)).all()
+    assert (scored.pos == (scored.p_pos > 0.2)).all()
+    assert (scored.neg == (scored.p_neg > 0.25)).all()
     assert (scored.groupby("body")[["p_pos", "p_neg"]].nunique() == 1).all(axis=None)
 
     labels = Forum(spark, sample_forum).labels.toPandas()
@@ -168,11 +174,6 @@ def test_forward_validation_learns_nothing_from_later_examples(spark):
     assert positive[3] > positive[4] == positive[5]
 
 
-def test_the_lower_median_is_exact(spark):
-    for values, median in [([1, 2**40, 2**50], 2**40), ([1, 1, 5, 9], 1), ([], None)]:
-        assert experiments.lower_median(small_table(spark, zip(values), "x bigint"), "x") == median
-
-
 def test_three_way_probabilities_add_up_and_rank_held_out_examples(spark, sample_forum):
     rows = training.three_way_classifier(spark, sample_forum).toPandas()
     shares = rows[["p_pos", "p_neg", "p_neither"]]
@@ -193,12 +194,12 @@ def test_a_reloaded_three_way_model_gives_an_unseen_class_no_chance(spark, tmp_p
 
 def test_topics_keep_planted_themes_apart(spark, tmp_path):
     draw = random.Random(3)
-    themes = {"good": ["goal", "coach", "league"], "bad": ["tax", "budget", "debt"], "": ["sun", "rain"]}
+    themes = {"good": ["goal", "coach", "cup"], "bad": ["tax", "fee", "debt"], "": ["sun", "rain"]}
     comments = [comment("quiet", "the", link_id="t3_quiet")]
     for story in range(60):
         mood, words = list(themes.items())[story % 3]
         bodies = (f"the {mood} {' '.join(draw.choices(words, k=2))}" for _ in range(12))
-        comments += [comment("c", body, link_id=f"t3_{story}", created_utc=NEW_YEAR) for body in bodies]
+        comments += [comment("c", body, link_id=f"t3_{story}") for body in bodies]
     stories = [submission(str(story)) for story in [*range(60), "quiet"]]
     folder = write_forum(tmp_path, comments=comments, submissions=stories)
     topics = analysis.topic_sentiment(spark, folder).collect()

@@ -14,7 +14,7 @@ from threadmood.functions.polarity import sigmoid
 from threadmood.sources.files import read_parquet, small_table
 
 _SAVED_SCHEMA = "weights array<double>, intercept double, n_examples bigint"
-_MIN_EXAMPLES_PER_TASK = 4_000
+_MIN_EXAMPLES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,6 +28,21 @@ class Classifier:
     intercept: float
     n_examples: int | None = None
 
+    @classmethod
+    def of(cls, coefficients: np.ndarray) -> "Classifier":
+        """The classifier with these `coefficients`."""
+        return cls(coefficients[:-1], float(coefficients[-1]))
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        """The weights, and the intercept after them."""
+        return np.append(self.weights, self.intercept)
+
+    @property
+    def saw_both_labels(self) -> bool:
+        """Whether `fit_classifier` had anything to tell apart."""
+        return bool(self.n_examples) and math.isfinite(self.intercept)
+
     def log_odds(self, vectors: DataFrame, output: str) -> DataFrame:
         """Add the log-odds of label 1 for each row's `features`."""
         if not self.weights.any():
@@ -79,8 +94,3 @@ def fit_classifier(
     regression = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=tolerance)
     model = regression.fit(pack_for_fitting(examples.select("label", "features"), count))
     return Classifier(model.coefficients.toArray(), model.intercept, count)
-
-
-def saw_both_labels(classifier: Classifier) -> bool:
-    """Whether `fit_classifier` had anything to tell apart."""
-    return bool(classifier.n_examples) and math.isfinite(classifier.intercept)

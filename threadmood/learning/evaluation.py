@@ -125,7 +125,7 @@ def cutoff_sweep(judged: DataFrame) -> DataFrame:
 
 
 def calibration_bins(judged: DataFrame, bins: int = 20) -> DataFrame:
-    """Per `polarity` and probability bin: the predicted and the observed rate, and the Brier score."""
+    """Per `polarity` and probability bin: the predicted and observed rate, and the Brier score."""
     rounded = judged.select("polarity", "label", _steps().alias("steps"))
     probability = F.col("steps") / _STEPS
     index = F.least(F.floor(F.col("steps") * bins / _STEPS), F.lit(bins - 1)).cast("int")

@@ -1,11 +1,8 @@
 """Experiments that show what the classifiers gain from features and labels, and how they age."""
 
-import math
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +11,20 @@ from threadmood.functions.draws import uniform
 from threadmood.functions.ngrams import GRAM_NAMES, ngram_lists, term_bag
 from threadmood.functions.polarity import POLARITIES, per_polarity
 from threadmood.functions.text import tokenize
-from threadmood.learning.classifier import Classifier, fit_classifier, saw_both_labels
+from threadmood.learning.classifier import Classifier, fit_classifier
 from threadmood.learning.model import BroadcastModel
-from threadmood.learning.training import TrainingSettings, Trial, run_trials, with_split
+from threadmood.learning.training import TrainingSettings, Trial, halves, run_trials
 from threadmood.learning.training_sets import TrainingSets
 from threadmood.learning.vocabulary import Vocabulary, plain_vector, rank_terms
 from threadmood.operators.comments import newest_fetch, strip_id_prefix, submission_side
 from threadmood.operators.labels import TARGETS
-from threadmood.operators.ranking import running_totals
+from threadmood.operators.ranking import lower_median
 from threadmood.operators.skew import join_skewed
 from threadmood.session import map_concurrently
 from threadmood.sources.scratch import materialize
 
+_VOTES = {"comment_votes": "score", "submission_votes": "submission_score"}
+
 
 def learning_curve(
     sets: TrainingSets,
@@ -35,12 +34,11 @@ def learning_curve(
     """The held-out `auc` after fitting on nested random parts of each polarity's training share."""
     trials = []
     for polarity in POLARITIES:
-        split = with_split(sets.examples(polarity), polarity, settings)
+        training, held_out = halves(sets.examples(polarity), polarity, settings)
         draw = 100 * uniform("id", f"curve-{polarity}", settings.seed)
         for pct in percentages:
-            part = split.where(F.col("in_training") & (draw < pct))
-            held_out = split.where(~F.col("in_training"))
-            trials.append(Trial((polarity, pct), part, held_out, sets.n_terms, settings.penalties[0]))
+            part = training.where(draw < pct)
+            trials.append(Trial((polarity, pct), part, held_out, sets.n_terms, settings.penalty))
     return run_trials(trials, "polarity string, train_pct int", settings.max_iterations).select(
         "polarity",
         "train_pct",
@@ -51,6 +49,13 @@ def learning_curve(
     )
 
 
+@dataclass(frozen=True)
+class _FeatureSet:
+    vectors: DataFrame
+    n_terms: int
+    n_features: int
+
+
 def compare_feature_sets(
     examples: DataFrame, submissions: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
@@ -60,38 +65,24 @@ def compare_feature_sets(
     """
     linked = examples.withColumn("submission_id", strip_id_prefix("link_id"))
     stories = submission_side(newest_fetch(submissions)).drop("title")
-    listed = materialize(
-        join_skewed(linked, stories, "submission_id", "left").select(
-            "id",
-            *TARGETS.values(),
-            _signed_log("score").alias("comment_votes"),
-            _signed_log("submission_score").alias("submission_votes"),
-            ngram_lists(tokenize("body")).alias("lists"),
-        ),
-        "term-lists",
+    listed = join_skewed(linked, stories, "submission_id", "left").select(
+        "id",
+        *TARGETS.values(),
+        *(_signed_log(score).alias(name) for name, score in _VOTES.items()),
+        ngram_lists(tokenize("body")).alias("lists"),
     )
-
-    def vectorize(longest: int) -> tuple[DataFrame, int, int]:
-        bags = listed.withColumn("ngrams", F.flatten(F.slice("lists", 1, longest)))
-        vocabulary = Vocabulary.from_table(rank_terms(bags))
-        vectors = materialize(vocabulary.vectorize(bags).drop("lists", "ngrams"), "vectors")
-        return vectors, len(vocabulary), len(vocabulary)
-
-    vectorized = map_concurrently(examples.sparkSession, vectorize, GRAM_NAMES)
-    feature_sets = dict(zip(GRAM_NAMES.values(), vectorized, strict=True))
-    all_terms, n_terms, _ = vectorized[-1]
-    votes = ["comment_votes", "submission_votes"]
-    with_votes = materialize(_append_features(all_terms, n_terms, votes), "vectors")
-    feature_sets["with_scores"] = with_votes, n_terms, n_terms + len(votes)
+    listed = materialize(listed, "term-lists")
+    by_length = map_concurrently(listed.sparkSession, lambda n: _terms_up_to(listed, n), GRAM_NAMES)
+    feature_sets = dict(zip(GRAM_NAMES.values(), by_length), with_scores=_with_votes(by_length[-1]))
 
     trials = []
-    for name, (vectors, n_terms, n_features) in feature_sets.items():
+    for name, features in feature_sets.items():
         for polarity, target in TARGETS.items():
-            split = with_split(vectors.withColumnRenamed(target, "label"), polarity, settings)
-            sides = split.where("in_training"), split.where(~F.col("in_training"))
-            trials.append(Trial((polarity, name, n_terms), *sides, n_features, settings.penalties[0]))
-    tags = "polarity string, feature_set string, n_terms int"
-    return run_trials(trials, tags, settings.max_iterations).drop("n_train", "saw_both_labels")
+            sides = halves(features.vectors.withColumnRenamed(target, "label"), polarity, settings)
+            tags = polarity, name, features.n_terms
+            trials.append(Trial(tags, *sides, features.n_features, settings.penalty))
+    schema = "polarity string, feature_set string, n_terms int"
+    return run_trials(trials, schema, settings.max_iterations).drop("n_train", "saw_both_labels")
 
 
 def _signed_log(score: str) -> Column:
@@ -100,55 +91,37 @@ def _signed_log(score: str) -> Column:
     return F.signum(votes) * F.log1p(F.abs(votes))
 
 
-def _append_features(vectors: DataFrame, size: int, columns: Sequence[str]) -> DataFrame:
-    assembled = VectorAssembler(inputCols=["features", *columns], outputCol="_all").transform(vectors)
-    others = [name for name in vectors.columns if name != "features"]
-    return assembled.select(*others, plain_vector("_all", size + len(columns)))
+def _terms_up_to(listed: DataFrame, longest: int) -> _FeatureSet:
+    bags = listed.withColumn("ngrams", F.flatten(F.slice("lists", 1, longest)))
+    vocabulary = Vocabulary.from_table(rank_terms(bags))
+    vectors = materialize(vocabulary.vectorize(bags).drop("lists", "ngrams"), "vectors")
+    return _FeatureSet(vectors, len(vocabulary), len(vocabulary))
+
+
+def _with_votes(terms: _FeatureSet) -> _FeatureSet:
+    inputs = ["features", *_VOTES] if terms.n_features else [*_VOTES]
+    assembled = VectorAssembler(inputCols=inputs, outputCol="_all").transform(terms.vectors)
+    size = terms.n_features + len(_VOTES)
+    vectors = assembled.select("id", *TARGETS.values(), plain_vector("_all", size))
+    return _FeatureSet(materialize(vectors, "vectors"), terms.n_terms, size)
 
 
 def forward_validation(
     examples: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """Predict the later half of the examples with a vocabulary and fits from the earlier half."""
-    dated = examples.where(F.col("created_utc").isNotNull())
-    bags = materialize(
-        dated.select("id", "created_utc", *TARGETS.values(), term_bag("body").alias("ngrams")), "bags"
-    )
+    dated = examples.where(F.col("created_utc").isNotNull()).withColumn("ngrams", term_bag("body"))
+    bags = materialize(dated.select("id", "created_utc", *TARGETS.values(), "ngrams"), "bags")
     is_earlier = F.col("created_utc") <= F.lit(lower_median(bags, "created_utc"))
     vocabulary = Vocabulary.from_table(rank_terms(bags.where(is_earlier)))
     earlier = materialize(vocabulary.vectorize(bags.where(is_earlier)).drop("ngrams"), "vectors")
 
     def fit(polarity: str) -> Classifier:
         labelled = earlier.withColumnRenamed(TARGETS[polarity], "label")
-        return fit_classifier(labelled, len(vocabulary), settings.penalties[0], settings.max_iterations)
+        return fit_classifier(labelled, len(vocabulary), settings.penalty, settings.max_iterations)
 
     classifiers = map_concurrently(examples.sparkSession, fit, POLARITIES)
-    model = BroadcastModel(vocabulary, dict(zip(POLARITIES, classifiers, strict=True)))
+    model = BroadcastModel(vocabulary, dict(zip(POLARITIES, classifiers)))
     sides = per_polarity(label=("positive", "negative"), probability=("p_pos", "p_neg"))
     later = model.probabilities(bags.where(~is_earlier)).select("id", "created_utc", sides)
     return later.select("id", "polarity", "created_utc", "label", "probability")
-
-
-def lower_median(rows: DataFrame, column: str) -> int | None:
-    """The smallest value of a non-null integer column that at least half the rows do not exceed."""
-    counts = running_totals(rows.groupBy(column).count(), [], column, {"so_far": "count"})
-    return counts.where(F.col("so_far") >= math.ceil(rows.count() / 2)).agg(F.min(column)).first()[0]
-
-
-def converged_odds_factors(
-    sets: TrainingSets, penalty: float = 1.0, max_iterations: int = 1_000
-) -> DataFrame:
-    """Fit both polarities on all examples until they converge, and list what each term does.
-
-    `odds_factor` multiplies the odds of label 1 where the `term` is present; the null term has the
-    odds without any. A polarity whose labels are all equal has no optimum and no rows.
-    """
-
-    def factors(polarity: str) -> DataFrame:
-        fitted = fit_classifier(sets.examples(polarity), sets.n_terms, penalty, max_iterations, 1e-14)
-        weights = np.append(fitted.weights, fitted.intercept) if saw_both_labels(fitted) else []
-        table = pa.table({"term_index": np.arange(len(weights)), "odds_factor": np.exp(weights)})
-        return sets.spark.createDataFrame(table).withColumn("polarity", F.lit(polarity))
-
-    both = reduce(DataFrame.union, map_concurrently(sets.spark, factors, POLARITIES))
-    return both.join(sets.ranked_terms, "term_index", "left").select("polarity", "term", "odds_factor")

@@ -19,6 +19,7 @@ from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import materialize
 from threadmood.sources.sizes import estimated_bytes
 
+MODEL_TABLES = ("model_terms", "model_intercepts")
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
@@ -79,10 +80,7 @@ class BroadcastModel(SentimentModel):
 
 
 class JoinedModel(SentimentModel):
-    """A model too large to broadcast. Its weights stay a table that the terms are joined to.
-
-    It scores batches only; on a stream, use it inside `foreachBatch`.
-    """
+    """A model too large to broadcast. Its weights stay a table that the terms are joined to."""
 
     def __init__(
         self, terms: DataFrame, intercepts: Mapping[str, float], cutoffs: Cutoffs = Cutoffs()
@@ -92,13 +90,18 @@ class JoinedModel(SentimentModel):
         self.intercepts = intercepts
 
     def probabilities(self, bags: DataFrame) -> DataFrame:
+        if bags.isStreaming:
+            raise ValueError("a model this large can score a stream only inside foreachBatch")
         digest = F.unhex(F.sha2(F.array_join("ngrams", " "), 256))
         keyed = materialize(bags.withColumn("_bag", digest), "bags")
         present = keyed.select("_bag", F.explode("ngrams").alias("term")).distinct()
         sums = (
             join_skewed(present, self.terms, "term")
             .groupBy("_bag")
-            .agg(F.count("*").alias("_n"), *(F.sum(f"{p}_weight").alias(f"_{p}") for p in POLARITIES))
+            .agg(
+                F.count("*").alias("_n"),
+                *(F.sum(f"{p}_weight").alias(f"_{p}") for p in POLARITIES),
+            )
         )
         summed = join_skewed(keyed, sums, "_bag", "left").fillna(0, ["_n", "_pos", "_neg"])
         return summed.select(
@@ -133,4 +136,4 @@ def model_from_tables(
 
 def load_model(forum: Forum, cutoffs: Cutoffs = Cutoffs()) -> SentimentModel:
     """The model saved in a folder's tables `model_terms` and `model_intercepts`."""
-    return model_from_tables(forum.table("model_terms"), forum.table("model_intercepts"), cutoffs)
+    return model_from_tables(*map(forum.table, MODEL_TABLES), cutoffs)

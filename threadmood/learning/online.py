@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from threadmood.functions.polarity import POLARITIES, per_polarity
 from threadmood.learning.classifier import Classifier
 from threadmood.learning.model import BroadcastModel, SentimentModel, load_model
+from threadmood.learning.newton import Prior, newton_step
 from threadmood.learning.vocabulary import MAX_TERMS, Vocabulary
 from threadmood.operators.bags import explode_bags
 from threadmood.operators.labels import TARGETS
@@ -24,8 +25,8 @@ from threadmood.sources.files import read_parquet, small_table
 from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import cached
 
-PRIOR_PRECISION = 5.0
-STEPS_PER_BATCH = 3
+INITIAL_PRECISION = 5.0
+STEPS_PER_BATCH = 2
 MIN_EXAMPLES_FOR_NEW_TERM = 10
 _PRECISIONS_SCHEMA = "pos array<double>, neg array<double>"
 
@@ -37,8 +38,8 @@ class OnlineModel:
         if not isinstance(model, BroadcastModel):
             raise ValueError(f"online learning needs a model of at most {MAX_TERMS} terms")
         self.model = model
-        prior = np.full(len(model.vocabulary) + 1, PRIOR_PRECISION)
-        self.precisions = precisions or dict.fromkeys(POLARITIES, prior)
+        initial = np.full(len(model.vocabulary) + 1, INITIAL_PRECISION)
+        self.precisions = precisions or dict.fromkeys(POLARITIES, initial)
 
     def save(self, spark: SparkSession, folder: str, name: str) -> None:
         """Write a folder that `load_model` can score with and `load` can go on learning from."""
@@ -49,25 +50,29 @@ class OnlineModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OnlineModel":
-        table = read_parquet(spark, posixpath.join(folder, "precisions"), _PRECISIONS_SCHEMA).toArrow()
+        path = posixpath.join(folder, "precisions")
+        table = read_parquet(spark, path, _PRECISIONS_SCHEMA).toArrow()
         precisions = {polarity: table[polarity][0].values.to_numpy() for polarity in POLARITIES}
         return cls(load_model(Forum(spark, folder)), precisions)
 
     def learn(self, bags: DataFrame) -> "OnlineModel":
         """The model after a batch of examples with `ngrams`, `positive` and `negative`."""
         spark = bags.sparkSession
-        widened = self._with_terms(spark, self._new_terms(bags))
-        vocabulary = widened.model.vocabulary
-        with cached(vocabulary.vectorize(bags).drop("ngrams")) as vectors:
+        # Saved models load with their terms sorted, and the precisions have to line up with them.
+        vocabulary = Vocabulary(spark, sorted(self.model.vocabulary.terms + self._new_terms(bags)))
 
-            def update(polarity: str) -> tuple[Classifier, np.ndarray]:
-                examples = vectors.withColumnRenamed(TARGETS[polarity], "label")
-                return _update(examples, widened.model.classifiers[polarity], widened.precisions[polarity])
+        def update(polarity: str) -> tuple[Classifier, np.ndarray]:
+            examples = vectors.withColumnRenamed(TARGETS[polarity], "label")
+            prior = self._prior(polarity, vocabulary)
+            coefficients = prior.mean
+            for _ in range(STEPS_PER_BATCH):
+                coefficients, precision = newton_step(examples, coefficients, prior, max_passes=2)
+            return Classifier.of(coefficients), precision
 
-            updated = dict(zip(POLARITIES, map_concurrently(spark, update, POLARITIES)))
-        classifiers = {polarity: classifier for polarity, (classifier, _) in updated.items()}
-        precisions = {polarity: precision for polarity, (_, precision) in updated.items()}
-        return OnlineModel(BroadcastModel(vocabulary, classifiers, self.model.cutoffs), precisions)
+        with cached(vocabulary.vectorize(bags).drop("ngrams")) as vectors:
+            classifiers, precisions = zip(*map_concurrently(spark, update, POLARITIES))
+        model = BroadcastModel(vocabulary, dict(zip(POLARITIES, classifiers)), self.model.cutoffs)
+        return OnlineModel(model, dict(zip(POLARITIES, precisions)))
 
     def _new_terms(self, bags: DataFrame) -> list[str]:
         """The batch's commonest unknown terms, as far as the vocabulary has room."""
@@ -77,52 +82,14 @@ class OnlineModel:
         known = set(self.model.vocabulary.terms)
         return [row.term for row in ranked if row.term not in known][: MAX_TERMS - len(known)]
 
-    def _with_terms(self, spark: SparkSession, new_terms: list[str]) -> "OnlineModel":
-        """Add terms without weight, keeping all in the sorted order that saved models load in."""
-        old_terms = self.model.vocabulary.terms
-        terms = sorted(old_terms + new_terms)
-        index = {term: place for place, term in enumerate(terms)}
-        places = [index[term] for term in old_terms]
-        classifiers, precisions = {}, {}
-        for polarity, old in self.model.classifiers.items():
-            classifiers[polarity] = Classifier(np.zeros(len(terms)), old.intercept)
-            classifiers[polarity].weights[places] = old.weights
-            precisions[polarity] = np.full(len(terms) + 1, PRIOR_PRECISION)
-            precisions[polarity][[*places, -1]] = self.precisions[polarity]
-        model = BroadcastModel(Vocabulary(spark, terms), classifiers, self.model.cutoffs)
-        return OnlineModel(model, precisions)
-
-
-def _as_classifier(values: np.ndarray) -> Classifier:
-    return Classifier(values[:-1], float(values[-1]))
-
-
-def _update(
-    examples: DataFrame, start: Classifier, precision: np.ndarray
-) -> tuple[Classifier, np.ndarray]:
-    """Take diagonal Newton steps, each scaled by the full curvature along its direction."""
-    anchor = values = np.append(start.weights, start.intercept)
-    p = F.col("probability")
-    places = F.array_append(F.unwrap_udt("features")["indices"], len(start.weights))
-    for _ in range(STEPS_PER_BATCH):
-        predicted = _as_classifier(values).predict(examples)
-        sums = (
-            predicted.withColumn("place", F.explode(places))
-            .groupBy("place")
-            .agg(F.sum(p - F.col("label")).alias("error"), F.sum(p * (1 - p)).alias("evidence"))
-            .toArrow()
-        )
-        seen = sums["place"].to_numpy()
-        gradient, curvature = precision * (values - anchor), precision.copy()
-        gradient[seen] += sums["error"].to_numpy()
-        curvature[seen] += sums["evidence"].to_numpy()
-        if not gradient.any():
-            break
-        direction = -gradient / curvature
-        along = _as_classifier(direction).log_odds(predicted, "change")
-        bend = along.agg(F.sum(p * (1 - p) * F.col("change") ** 2)).first()[0]
-        values = values - direction * (gradient @ direction) / (bend + precision @ direction**2)
-    return _as_classifier(values), curvature
+    def _prior(self, polarity: str, vocabulary: Vocabulary) -> Prior:
+        """What is known so far, laid out for a wider vocabulary whose new terms have no weight."""
+        index = {term: place for place, term in enumerate(vocabulary.terms)}
+        places = [*(index[term] for term in self.model.vocabulary.terms), len(index)]
+        mean, precision = np.zeros(len(index) + 1), np.full(len(index) + 1, INITIAL_PRECISION)
+        mean[places] = self.model.classifiers[polarity].coefficients
+        precision[places] = self.precisions[polarity]
+        return Prior(mean, precision)
 
 
 def log_losses(bags: DataFrame, models: Mapping[str, SentimentModel]) -> DataFrame:

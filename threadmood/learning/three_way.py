@@ -69,7 +69,7 @@ def _fit_scorers(
         return scorers | {name: Classifier(no_weights, 0.0) for name in present}
     numbered = vectors.withColumn("label", F.array_position(F.lit(present), F.col("label")) - 1)
     regression = LogisticRegression(
-        family="multinomial", regParam=settings.penalties[0], maxIter=settings.max_iterations
+        family="multinomial", regParam=settings.penalty, maxIter=settings.max_iterations
     )
     model = regression.fit(pack_for_fitting(numbered, sum(counts.values())))
     fitted = zip(present, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
@@ -80,9 +80,8 @@ def classify_examples(
     examples: DataFrame, folder: str, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """Train and save a model on the training share of labelled examples, and apply it to all."""
-    split = with_split(examples, "three-way", settings)
-    bags = materialize(
-        split.select("id", label_class().alias("label"), "in_training", term_bag("body").alias("ngrams")),
-        "bags",
-    )
-    return ThreeWayModel.train(bags.where("in_training"), folder, settings).predict(bags).drop("ngrams")
+    split = with_split(examples, "three-way", settings).withColumn("ngrams", term_bag("body"))
+    label = label_class().alias("label")
+    bags = materialize(split.select("id", label, "in_training", "ngrams"), "bags")
+    model = ThreeWayModel.train(bags.where("in_training"), folder, settings)
+    return model.predict(bags).drop("ngrams")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.draws import uniform
-from threadmood.learning.classifier import Classifier, fit_classifier, saw_both_labels
+from threadmood.learning.classifier import Classifier, fit_classifier
 from threadmood.learning.evaluation import area_under_roc
 from threadmood.learning.training_sets import TrainingSets
 from threadmood.session import map_concurrently, run_together
@@ -23,7 +23,7 @@ _CONCURRENT_LARGE_FITS = 2
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How classifiers are fitted. Where only one fit is made, it takes the first of `penalties`."""
+    """How examples are split, and which `penalties` cross-validation chooses from."""
 
     penalties: tuple[float, ...] = (1.0,)
     max_iterations: int = 10
@@ -31,6 +31,11 @@ class TrainingSettings:
     training_share: float = 0.5
     seed: int = 0
 
+    @property
+    def penalty(self) -> float:
+        """The penalty of fits that are made without cross-validation."""
+        return self.penalties[0]
+
 
 def with_split(
     examples: DataFrame, polarity: str, settings: TrainingSettings = TrainingSettings()
@@ -47,6 +52,14 @@ def with_split(
     )
 
 
+def halves(
+    examples: DataFrame, polarity: str, settings: TrainingSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `with_split` that are trained on, and those that are held out."""
+    split = with_split(examples, polarity, settings)
+    return split.where(F.col("in_training")), split.where(~F.col("in_training"))
+
+
 @dataclass(frozen=True)
 class Trial:
     """One fit on `training`, to be judged on `held_out` and reported under `tags`."""
@@ -71,7 +84,7 @@ def run_trials(trials: Sequence[Trial], tag_schema: str, max_iterations: int) ->
         fitted = fit_classifier(trial.training, trial.n_features, trial.penalty, max_iterations)
         predictions = fitted.predict(trial.held_out).select("label", "probability")
         predictions.write.parquet(posixpath.join(folder, f"trial={number}"))
-        return number, *trial.tags, fitted.n_examples, saw_both_labels(fitted)
+        return number, *trial.tags, fitted.n_examples, fitted.saw_both_labels
 
     width = _CONCURRENT_SMALL_FITS if is_small(trials[-1].training) else _CONCURRENT_LARGE_FITS
     fits = small_table(
@@ -131,7 +144,7 @@ class TrainedClassifier:
     ) -> "TrainedClassifier":
         """Cross-validate on the training share, refit on all of it, and save the result."""
         trained = cls(sets.spark, folder)
-        training = with_split(sets.examples(polarity), polarity, settings).where("in_training")
+        training, _ = halves(sets.examples(polarity), polarity, settings)
         n_terms = sets.n_terms
 
         def validate() -> float:

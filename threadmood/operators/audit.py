@@ -65,7 +65,7 @@ def audit_inputs(
 
 
 def _matched_counts(rows: DataFrame, pointer: str, targets: DataFrame, key: str) -> DataFrame:
-    """Per `key`, how many rows are `pointing` at it and how many are `pointed_at`; null for none."""
+    """Per `key`, how many rows are `pointing` at it and how many are `pointed_at`; else null."""
     pointing = rows.groupBy(pointer).count().toDF("key", "pointing")
     return pointing.join(targets.groupBy(key).count().toDF("key", "pointed_at"), "key", "full")
 

@@ -25,7 +25,7 @@ def clean_lines(lines: DataFrame, field: str = "body") -> DataFrame:
 
 
 def describe_ngrams(comments: DataFrame) -> DataFrame:
-    """Per comment: its three lists of terms as text, and its bag's size with and without repeats."""
+    """Per comment: its lists of terms as text, and its bag's size with and without repeats."""
     listed = comments.select("id", ngram_lists(tokenize("body")).alias("lists"))
     has_body = F.col("lists")[0].isNotNull()
     return listed.withColumn("bag", bag_of(F.col("lists"))).select(
@@ -47,7 +47,8 @@ def count_apostrophe_forms(comments: DataFrame) -> DataFrame:
 
 def vocabulary_coverage(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per month and gram size: exact counts of all terms and of those among the unique `term`s."""
-    counts = explode_terms(comments, dimension("month")).groupBy("month", "gram_size", "term").count()
+    terms = explode_terms(comments, dimension("month"))
+    counts = terms.groupBy("month", "gram_size", "term").count()
     known = vocabulary.select("term", F.lit(True).alias("known"))
     totals = (
         counts.join(known, "term", "left")

@@ -16,7 +16,7 @@ OK, SKIPPED, REJECTED = "ok", "skipped", "rejected"
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
-    """Add the fields of `schema` for each `line` that is one JSON object that fits it and has a key."""
+    """Add the fields of `schema` for each `line` that is one fitting JSON object with a `key`."""
     parsed = lines.withColumn("_parsed", json_object("line", schema))
     record = F.col("_parsed.value")
     reason = (
@@ -29,7 +29,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType, key: str = "id") -> D
 
 
 def parse_label_lines(lines: DataFrame) -> DataFrame:
-    """Add `input_id` and `label_text`, as text, for each CSV `line`. Headers and blanks are skipped."""
+    """Add `input_id` and `label_text` for each CSV `line`. Headers and blank lines are skipped."""
     names = schemas.LABELS.names
     parsed = lines.withColumn("_parsed", csv_fields("line", len(names)))
     status = (

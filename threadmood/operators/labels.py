@@ -15,9 +15,8 @@ TARGETS = {"pos": "positive", "neg": "negative"}
 
 def label_class(label: ColumnOrName = "label_text") -> Column:
     """One of `CLASSES`. Labels are compared as text, so `1.0`, `+1` and null are `neither`."""
-    label = as_column(label)
-    pos, neg, neither = CLASSES
-    return F.when(label == POSITIVE_LABEL, pos).when(label == NEGATIVE_LABEL, neg).otherwise(neither)
+    is_positive, is_negative = (as_column(label) == it for it in (POSITIVE_LABEL, NEGATIVE_LABEL))
+    return F.when(is_positive, "pos").when(is_negative, "neg").otherwise("neither")
 
 
 def with_targets(labels: DataFrame) -> DataFrame:

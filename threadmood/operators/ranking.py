@@ -51,3 +51,9 @@ def _running_totals(rows: DataFrame, position: str, totals: dict[str, str], bits
     return rows.join(offsets, ["_group", block]).withColumns(
         {t: F.col(t) + F.sum(value).over(in_block) for t, value in totals.items()}
     )
+
+
+def lower_median(rows: DataFrame, column: str) -> int | None:
+    """The smallest value of a non-null integer column that at least half the rows do not exceed."""
+    counts = running_totals(rows.groupBy(column).count(), [], column, {"so_far": "count"})
+    return counts.where(2 * F.col("so_far") >= rows.count()).agg(F.min(column)).first()[0]

@@ -59,6 +59,8 @@ def title_versus_comments(
         .groupBy("submission_id", F.col("pos").alias("title_pos"), F.col("neg").alias("title_neg"))
         .agg(F.count("*").alias("n_fetches"))
     )
-    threads = tally(flag_scorable(comments, model), "submission_id").join(headlines, "submission_id")
-    pairs = threads.withColumns({count: F.col(count) * F.col("n_fetches") for count in COUNTS})
+    threads = tally(flag_scorable(comments, model), "submission_id")
+    pairs = threads.join(headlines, "submission_id").withColumns(
+        {count: F.col(count) * F.col("n_fetches") for count in COUNTS}
+    )
     return rates(pairs.groupBy(*tone).agg(F.count("*").alias("n_submissions"), *summed_counts()))

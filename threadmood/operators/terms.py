@@ -13,7 +13,7 @@ from threadmood.sources.scratch import materialize
 
 
 def term_rates(scored: DataFrame, min_comments: int = 10) -> DataFrame:
-    """For each term that enough scored rows mention: their number and rates, and its occurrences."""
+    """For each term that enough scored rows mention: their number and rates, and its uses."""
     mention = F.col("is_first").cast("int")
     counts = (
         explode_bags(scored, "pos", "neg")
@@ -57,7 +57,7 @@ def trending_terms(scored: DataFrame, size: int = 20, min_comments: int = 5) ->
 
 
 def label_association(examples: DataFrame, min_examples: int = 5) -> DataFrame:
-    """Per term and polarity, the chi-square and smoothed odds ratio of its presence and the target."""
+    """Per term and polarity: chi-square and smoothed odds ratio of its presence and the target."""
     sums = [F.count("*"), F.count_if(F.col("positive") == 1), F.count_if(F.col("negative") == 1)]
     total, *total_ones = (F.lit(float(count)) for count in examples.agg(*sums).first())
     counts = (

@@ -86,7 +86,7 @@ def rates_by_depth(comments: DataFrame) -> DataFrame:
 
 
 def branch_rates(comments: DataFrame) -> DataFrame:
-    """For each top-level comment with replies: its flags, and the size and rates of all below it."""
+    """For each top-level comment with replies: its flags, and the size and rates of its branch."""
     is_root = F.col("depth") == 0
     return (
         comments.join(thread_positions(comments), "id")

@@ -26,7 +26,8 @@ def _sum_where(condition: Column, column: str) -> Column:
 def rolling_rates(daily: DataFrame, days: int = 7) -> DataFrame:
     """For every calendar day from the first to the last, the rates pooled over `days` up to it."""
     daily = materialize(_true_days(daily), "daily")
-    span = daily.agg(F.unix_date(F.min("date")).alias("first"), F.unix_date(F.max("date")).alias("last"))
+    day = F.unix_date("date")
+    span = daily.agg(F.min(day).alias("first"), F.max(day).alias("last"))
     calendar = span.select(F.explode(F.sequence("first", "last")).alias("day")).select(
         F.date_from_unix_date("day").alias("date")
     )

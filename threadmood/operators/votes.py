@@ -66,5 +66,6 @@ def score_percentiles(
             F.percentile_approx("comment_score", fractions, accuracy).alias("scores"),
         )
     )
-    points = F.inline(F.arrays_zip(F.lit(list(percentiles)), "scores")).alias("pct", "comment_score")
-    return summaries.select("*", points).select("pos", "neg", "pct", "n_comments", "comment_score")
+    pairs = F.arrays_zip(F.lit(list(percentiles)), "scores")
+    points = summaries.select("*", F.inline(pairs).alias("pct", "comment_score"))
+    return points.select("pos", "neg", "pct", "n_comments", "comment_score")

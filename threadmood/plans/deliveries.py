@@ -32,12 +32,12 @@ def split_deliveries(lines: DataFrame) -> dict[int, DataFrame]:
 
 
 def store_intake(parsed: DataFrame, folder: str) -> DataFrame:
-    """Store parsed lines in one pass: records under `status=ok`, quarantine under `status=rejected`."""
+    """Store parsed lines in one pass: records in `status=ok`, quarantine in `status=rejected`."""
     return write_and_read(parsed, folder, partition_by=["status"])
 
 
 class DeliveredTable(ABC):
-    """A table that starts from stored rows and takes deliveries. Applying one twice does nothing."""
+    """A table that starts from stored rows and takes deliveries, each at most once."""
 
     def __init__(self, spark: SparkSession, folder: str, key: str):
         self.spark = spark
@@ -85,8 +85,8 @@ class DeliveredTable(ABC):
 class FetchTable(DeliveredTable):
     """The newest fetch of each comment or submission, from JSON lines with the given schema.
 
-    Of fetches with the same `retrieved_on`, the one delivered last wins. Rows also have the winner's
-    `from_delivery` and `line_no`, and `is_new` for an id that the table did not start with.
+    Of fetches with the same `retrieved_on`, the one delivered last wins. Rows also have the
+    winner's `from_delivery` and `line_no`, and `is_new` for an id that was not there at the start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
@@ -139,6 +139,7 @@ class LabelTable(DeliveredTable):
     def _changes(self, records: DataFrame) -> DataFrame:
         rated = records.where(F.col("input_id").isNotNull())
         last = top_per_group(rated, ["input_id"], [F.desc("delivery"), F.desc("line_no")], 1)
-        original = self.table.read().where(F.col("outcome") != "added").select("input_id").distinct()
-        marked = last.join(original.withColumn("outcome", F.lit("replaced")), "input_id", "left")
+        original = self.table.read().where(F.col("outcome") != "added")
+        replaced = original.select("input_id").distinct().withColumn("outcome", F.lit("replaced"))
+        marked = last.join(replaced, "input_id", "left")
         return marked.select("input_id", "label_text", "outcome").fillna({"outcome": "added"})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.learning.model import SentimentModel
-from threadmood.operators.comments import submission_side
+from threadmood.operators.comments import SUBMISSION_COLUMNS, submission_side
 from threadmood.operators.scoring import SCORED_COLUMNS, score_comments
 from threadmood.operators.skew import join_skewed
 from threadmood.operators.tallies import COUNTS, pool, rates, tally
@@ -78,12 +78,16 @@ class DailyReportRefresh:
 
 
 class SubmissionRefresh:
-    """The newest fetch of each submission and the scored rows of their comments, under one folder."""
+    """The newest fetch of each submission and its comments' scored rows, under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, comments: DataFrame, model: SentimentModel):
+    def __init__(
+        self, spark: SparkSession, folder: str, comments: DataFrame, model: SentimentModel
+    ):
         self.comments = comments
         self.model = model
-        self.submissions = FetchTable(spark, posixpath.join(folder, "submissions"), schemas.SUBMISSIONS)
+        self.submissions = FetchTable(
+            spark, posixpath.join(folder, "submissions"), schemas.SUBMISSIONS
+        )
         self.scored = KeyedTable(spark, posixpath.join(folder, "scored"), ["submission_id"])
 
     def start(self, submissions: DataFrame) -> None:
@@ -95,8 +99,10 @@ class SubmissionRefresh:
         self.scored.replace(score_comments(self.comments, stored, self.model), START)
 
     def apply(self, lines: DataFrame, tag: str) -> None:
-        """Upsert submissions, copy their titles and scores to rows that are already scored, and
-        score the comments that had been waiting for a submission.
+        """Upsert submissions and bring the scored rows up to date.
+
+        Rows that are already scored only get the new title and score. Just the comments that had
+        been waiting for their submission have their text scored.
         """
         if tag in self.scored.tags:
             return
@@ -108,12 +114,13 @@ class SubmissionRefresh:
         unedited = self.scored.read().drop("title", "submission_score")
         relabelled = join_skewed(unedited, edited, "submission_id").select(*SCORED_COLUMNS)
         arrived = changed.join(earlier, "id", "left_anti")
-        self.scored.upsert(relabelled.union(score_comments(self.comments, arrived, self.model)), tag)
+        newly_scored = score_comments(self.comments, arrived, self.model)
+        self.scored.upsert(relabelled.union(newly_scored), tag)
 
     def rates_by_submission(self) -> DataFrame:
         """Every submission, with `is_new` and the number and rates of its scored rows."""
-        current = self.submissions.table.read().select(
-            F.col("id").alias("submission_id"), "title", F.col("score").alias("submission_score"), "is_new"
-        )
+        names = {"id": "submission_id", "score": "submission_score"}
+        renamed = self.submissions.table.read().withColumnsRenamed(names)
+        current = renamed.select(*SUBMISSION_COLUMNS, "is_new")
         counted = current.join(tally(self.scored.read(), "submission_id"), "submission_id", "left")
         return rates(counted.fillna(0, list(COUNTS)))

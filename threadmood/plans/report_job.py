@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from threadmood.functions.polarity import Cutoffs
-from threadmood.learning.model import load_model
+from threadmood.learning.model import MODEL_TABLES, load_model
 from threadmood.operators.comments import in_states
 from threadmood.operators.reports import Report
 from threadmood.operators.scoring import tally_comments
@@ -44,7 +44,7 @@ def run_reports(
         return pool(shared_tallies(), *report.by)
 
     def publish(run: Run, report: Report) -> DataFrame:
-        tables = ["comments", "submissions", "model_terms", "model_intercepts"]
+        tables = ["comments", "submissions", *MODEL_TABLES]
         tables += ["us_states"] if "state" in report.by else []
         stored = run.stage(
             report.name,

@@ -1,12 +1,13 @@
 """The sentiment job: store the inputs, train two classifiers, score the comments and report."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.functions.polarity import POLARITIES, Cutoffs
-from threadmood.learning.model import BroadcastModel, SentimentModel, load_model
+from threadmood.learning.model import MODEL_TABLES, BroadcastModel, SentimentModel, load_model
 from threadmood.learning.training import TrainedClassifier, TrainingSettings
 from threadmood.learning.training_sets import TrainingSets
 from threadmood.learning.vocabulary import MAX_TERMS
@@ -15,11 +16,11 @@ from threadmood.operators.labels import labelled_examples
 from threadmood.operators.reports import REPORTS, Report
 from threadmood.operators.scoring import SCORED_SCHEMA, score_comments
 from threadmood.operators.tallies import tally
-from threadmood.plans.stages import Run, Stored, current_path
+from threadmood.plans.stages import Run, Stored, current_path, stage_log
 from threadmood.session import map_concurrently
 from threadmood.sources import schemas
 from threadmood.sources.files import read_json_lines, read_labels_csv, read_parquet
-from threadmood.sources.forum import Forum
+from threadmood.sources.forum import TABLES, Forum
 from threadmood.sources.sizes import spread
 from threadmood.sources.states import us_states
 
@@ -34,16 +35,16 @@ class Dumps:
     comments: str
     submissions: str
     labels: str
-    label_columns: tuple[str, str] = ("input_id", "label_text")
+    label_columns: Sequence[str] = ("input_id", "label_text")
 
 
 @dataclass(frozen=True)
 class JobSettings:
     """The job's parameters. Changing one rebuilds exactly the stages that depend on it.
 
-    `share` is the part of the comments that is scored, drawn with `seed`. `states` is a Parquet table
-    of `state_name`s to report on instead of the built-in list. Up to `concurrent_stages` stages that
-    do not depend on each other are built at a time.
+    `share` is the part of the comments that is scored, drawn with `seed`. `states` is a Parquet
+    table of `state_name`s to report on instead of the built-in list. Up to `concurrent_stages`
+    stages that do not depend on each other are built at a time.
     """
 
     cutoffs: Cutoffs = Cutoffs()
@@ -53,10 +54,18 @@ class JobSettings:
     max_terms: int = MAX_TERMS
     training: TrainingSettings = TrainingSettings()
     states: str | None = None
-    reports: tuple[Report, ...] = REPORTS
+    reports: Sequence[Report] = REPORTS
     concurrent_stages: int = len(REPORTS)
 
 
+@dataclass(frozen=True)
+class StoredModel:
+    """The stored `parts` of a model, which are loaded only if something has to be scored."""
+
+    parts: Sequence[Stored]
+    load: Callable[[Cutoffs], SentimentModel]
+
+
 def run_sentiment_job(
     spark: SparkSession, dumps: Dumps, folder: str, settings: JobSettings = JobSettings()
 ) -> Run:
@@ -78,7 +87,7 @@ def run_with_saved_model(
     with Run(spark, folder) as run:
         job = SentimentJob(run, settings)
         tables = run.source("comments", comments), run.source("submissions", submissions)
-        job.report(job.score_with_saved_model(*tables, model_folder))
+        job.report(job.score(*tables, job.saved_model(model_folder)))
     return run
 
 
@@ -98,12 +107,15 @@ def run_training(
 
 def trained_model(spark: SparkSession, folder: str, cutoffs: Cutoffs = Cutoffs()) -> BroadcastModel:
     """The vocabulary and the two classifiers that the job last saved under `folder`."""
-    sets = TrainingSets(spark, current_path(spark, folder, "vocabulary"))
-    classifiers = {
-        polarity: TrainedClassifier(spark, current_path(spark, folder, f"{polarity}_model")).classifier()
-        for polarity in POLARITIES
-    }
-    return BroadcastModel(sets.vocabulary, classifiers, cutoffs)
+    vocabulary = current_path(spark, folder, "vocabulary")
+    classifiers = {}
+    for polarity in POLARITIES:
+        path = current_path(spark, folder, f"{polarity}_model")
+        built_from = stage_log(spark, folder, f"{polarity}_model").record()["inputs"]["vocabulary"]
+        if not vocabulary.endswith(built_from):
+            raise ValueError(f"{path} belongs to an earlier vocabulary; run the job to its end")
+        classifiers[polarity] = TrainedClassifier(spark, path).classifier()
+    return BroadcastModel(TrainingSets(spark, vocabulary).vocabulary, classifiers, cutoffs)
 
 
 class SentimentJob:
@@ -117,37 +129,36 @@ class SentimentJob:
     def from_dumps(self, dumps: Dumps) -> None:
         """All stages, in order."""
         comments, submissions, labels = self.ingest(dumps)
-        model = self.train(comments, labels)
-        self.report(self.score_with_trained_model(comments, submissions, model))
+        self.report(self.score(comments, submissions, self.train(comments, labels)))
 
     def ingest(self, dumps: Dumps) -> list[Stored]:
         """The stages `comments`, `submissions` and `labels`: the raw inputs as Parquet."""
 
-        def read(name: str, path: str) -> DataFrame:
-            if name == "labels":
-                return read_labels_csv(self.spark, path, dumps.label_columns)
-            schema = schemas.COMMENTS if name == "comments" else schemas.SUBMISSIONS
-            return read_json_lines(self.spark, path, schema)
-
         def store(name: str) -> Stored:
             raw = self.run.source(name, getattr(dumps, name))
-            parameters = {"columns": dumps.label_columns} if name == "labels" else None
-            return self.run.stage(
-                name, lambda path: read(name, raw.path).write.parquet(path), [raw], parameters
-            )
 
-        names = ("comments", "submissions", "labels")
-        return map_concurrently(self.spark, store, names, self.settings.concurrent_stages)
+            def write(path: str) -> None:
+                if name == "labels":
+                    read_labels_csv(self.spark, raw.path, dumps.label_columns).write.parquet(path)
+                else:
+                    read_json_lines(self.spark, raw.path, TABLES[name]).write.parquet(path)
+
+            parameters = {"columns": dumps.label_columns} if name == "labels" else {}
+            return self.run.stage(name, write, [raw], parameters)
 
-    def train(self, comments: Stored, labels: Stored) -> list[Stored]:
+        return self._each(store, ("comments", "submissions", "labels"))
+
+    def train(self, comments: Stored, labels: Stored) -> StoredModel:
         """The stages `vocabulary`, which has the training sets too, `pos_model` and `neg_model`."""
         max_terms, training = self.settings.max_terms, self.settings.training
 
         def write_sets(path: str) -> None:
             ratings = read_parquet(self.spark, labels.path, schemas.LABELS)
-            TrainingSets.build(labelled_examples(self._comments(comments), ratings), path, max_terms)
+            examples = labelled_examples(self._comments(comments), ratings)
+            TrainingSets.build(examples, path, max_terms)
 
-        vocabulary = self.run.stage("vocabulary", write_sets, [comments, labels], {"max_terms": max_terms})
+        parameters = {"max_terms": max_terms}
+        vocabulary = self.run.stage("vocabulary", write_sets, [comments, labels], parameters)
         sets = TrainingSets(self.spark, vocabulary.path)
 
         def fit(polarity: str) -> Stored:
@@ -158,38 +169,26 @@ class SentimentJob:
                 asdict(training),
             )
 
-        return [vocabulary, *map_concurrently(self.spark, fit, POLARITIES, self.settings.concurrent_stages)]
-
-    def score_with_trained_model(
-        self, comments: Stored, submissions: Stored, model: list[Stored]
-    ) -> Stored:
-        """The stage `scored`, by the reloaded results of `train`."""
-        return self._score(
-            comments,
-            submissions,
-            model,
-            lambda: trained_model(self.spark, self.run.folder, self.settings.cutoffs),
-        )
-
-    def score_with_saved_model(self, comments: Stored, submissions: Stored, folder: str) -> Stored:
-        """The stage `scored`, by the tables `model_terms` and `model_intercepts` in `folder`."""
+        parts = [vocabulary, *self._each(fit, POLARITIES)]
+        return StoredModel(parts, partial(trained_model, self.spark, self.run.folder))
+
+    def saved_model(self, folder: str) -> StoredModel:
+        """The model in a folder's tables `model_terms` and `model_intercepts`."""
         saved = Forum(self.spark, folder)
-        model = [self.run.source(name, saved.path(name)) for name in ("model_terms", "model_intercepts")]
-        return self._score(comments, submissions, model, lambda: load_model(saved, self.settings.cutoffs))
-
-    def _score(
-        self,
-        comments: Stored,
-        submissions: Stored,
-        model: list[Stored],
-        load: Callable[[], SentimentModel],
-    ) -> Stored:
+        parts = [self.run.source(name, saved.path(name)) for name in MODEL_TABLES]
+        return StoredModel(parts, partial(load_model, saved))
+
+    def score(self, comments: Stored, submissions: Stored, model: StoredModel) -> Stored:
+        """The stage `scored`: the table of `score_comments`."""
         settings = self.settings
 
         def write(path: str) -> None:
-            chosen = sample_by_id(self._comments(comments), settings.share, settings.seed)
-            stories = read_parquet(self.spark, submissions.path, schemas.SUBMISSIONS)
-            score_comments(chosen, stories, load(), settings.with_probabilities).write.parquet(path)
+            score_comments(
+                sample_by_id(self._comments(comments), settings.share, settings.seed),
+                read_parquet(self.spark, submissions.path, schemas.SUBMISSIONS),
+                model.load(settings.cutoffs),
+                settings.with_probabilities,
+            ).write.parquet(path)
 
         parameters = {
             "cutoffs": asdict(settings.cutoffs),
@@ -197,25 +196,30 @@ class SentimentJob:
             "seed": settings.seed,
             "with_probabilities": settings.with_probabilities,
         }
-        return self.run.stage("scored", write, [comments, submissions, *model], parameters)
+        return self.run.stage("scored", write, [comments, submissions, *model.parts], parameters)
 
     def report(self, scored: Stored) -> list[Stored]:
         """One stage per report, each a folder with one CSV file."""
         rows = read_parquet(self.spark, scored.path, SCORED_SCHEMA)
-        own_states = [self.run.source("states", self.settings.states)] if self.settings.states else []
-
-        def publish(report: Report) -> Stored:
-            by_state = "state" in report.by
 
-            def write(path: str) -> None:
-                counted = in_states(rows, self._states()) if by_state else rows
-                report.write(tally(counted, *report.by), path)
+        def tallies(by: Sequence[str]) -> DataFrame:
+            return tally(in_states(rows, self._states()) if "state" in by else rows, *by)
 
+        def publish(report: Report) -> Stored:
+            inputs = [scored]
+            if "state" in report.by and self.settings.states:
+                inputs.append(self.run.source("states", self.settings.states))
             return self.run.stage(
-                report.name, write, [scored, *(own_states if by_state else [])], asdict(report)
+                report.name,
+                lambda path: report.write(tallies(report.by), path),
+                inputs,
+                asdict(report),
             )
 
-        return map_concurrently(self.spark, publish, self.settings.reports, self.settings.concurrent_stages)
+        return self._each(publish, self.settings.reports)
+
+    def _each(self, build: Callable[..., Stored], items: Iterable) -> list[Stored]:
+        return map_concurrently(self.spark, build, items, self.settings.concurrent_stages)
 
     def _comments(self, comments: Stored) -> DataFrame:
         return spread(read_parquet(self.spark, comments.path, schemas.COMMENTS))

@@ -50,7 +50,7 @@ def current_path(spark: SparkSession, folder: str, name: str) -> str:
 class Run:
     """One run of a job in its output folder, used as a context manager.
 
-    `actions` says for each stage so far whether it was `BUILT` or `REUSED`, and `paths` where it is.
+    `actions` says whether each stage so far was `BUILT` or `REUSED`, and `paths` where it is.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -83,7 +83,7 @@ class Run:
         inputs: Sequence[Stored],
         parameters: Mapping[str, object] | None = None,
     ) -> Stored:
-        """The stage's output. Unless it is up to date, `write` is first called with a new folder."""
+        """The stage's output. Unless it is up to date, `write` is first called with a new path."""
         log = stage_log(self.spark, self.folder, name)
         wanted = {
             "inputs": {source.name: source.version for source in inputs},

@@ -39,7 +39,8 @@ def score_sentiment_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of the votes of positive, negative, mixed and neutral comments."""
     forum = Forum(spark, folder)
-    return votes.score_percentiles(flag_comments(forum.comments, forum.submissions, load_model(forum)))
+    scored = flag_comments(forum.comments, forum.submissions, load_model(forum))
+    return votes.score_percentiles(scored)
 
 
 def top_stories_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,9 @@ _MENTIONS = f"""{SCORED},
     )"""
 
 _THREADS = f"""RECURSIVE {text_scores()},
-    nodes AS (SELECT id, parent_id, pos, neg FROM {newest("comments")} LEFT JOIN flags USING (body)),
+    nodes AS (
+        SELECT id, parent_id, pos, neg FROM {newest("comments")} LEFT JOIN flags USING (body)
+    ),
     placed AS (
         SELECT id, id AS root_id, 0 AS depth FROM nodes WHERE starts_with(parent_id, 't3_')
         UNION ALL
@@ -106,7 +108,8 @@ points AS (
     FROM (SELECT unnest(['comment_score', 'submission_score']) AS score_kind)
 )
 SELECT score_kind, polarity, count(score) AS n_comments,
-    nullif(corr(score, flag), 'NaN') AS pearson, nullif(corr(score_rank, flag_rank), 'NaN') AS spearman
+    nullif(corr(score, flag), 'NaN') AS pearson,
+    nullif(corr(score_rank, flag_rank), 'NaN') AS spearman
 FROM wanted LEFT JOIN ranked USING (score_kind, polarity)
 GROUP BY score_kind, polarity
 """

@@ -76,8 +76,8 @@ def merge_label_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily report at the start and after each delivery of new, late and edited comments."""
-    forum = Forum(spark, folder)
-    job = DailyReportRefresh(spark, scratch_path(spark, "job"), forum.submissions, load_model(forum))
+    forum, output = Forum(spark, folder), scratch_path(spark, "job")
+    job = DailyReportRefresh(spark, output, forum.submissions, load_model(forum))
     job.start(forum.table("comments"))
     job.apply_deliveries(forum.table("comment_lines"))
     return job.history()

@@ -18,9 +18,9 @@ def _parsed_lines(table: str, schema: StructType) -> str:
                 AND try_cast(record ->> '{name}' AS BIGINT) IS NOT NULL)"""
         for name in integers
     )
+    casts = {name: "::BIGINT" if name in integers else "" for name in schema.names}
     values = ", ".join(
-        f"(if(accepted, record, NULL) ->> '{name}'){'::BIGINT' if name in integers else ''} AS {name}"
-        for name in schema.names
+        f"(if(accepted, record, NULL) ->> '{name}'){cast} AS {name}" for name, cast in casts.items()
     )
     return f"""(
         SELECT line_no, delivery, accepted, {values}
@@ -32,7 +32,8 @@ def _parsed_lines(table: str, schema: StructType) -> str:
 
 
 def _candidates(stored: str, lines: str) -> str:
-    return f"(FROM {stored} UNION ALL BY NAME SELECT * EXCLUDE (accepted) FROM {lines} WHERE accepted)"
+    accepted = f"SELECT * EXCLUDE (accepted) FROM {lines} WHERE accepted"
+    return f"(FROM {stored} UNION ALL BY NAME {accepted})"
 
 
 _COMMENT_LINES = _parsed_lines("comment_lines", schemas.COMMENTS)

@@ -111,7 +111,8 @@ FROM comments c JOIN submissions s ON substr(link_id, 4) = s.id
 """
 
 COMMENTS_FROM_STATES = """
-SELECT id, author, state_name AS state FROM comments JOIN us_states ON author_flair_text = state_name
+SELECT id, author, state_name AS state
+FROM comments JOIN us_states ON author_flair_text = state_name
 """
 
 COMMENTS_PER_STATE = """

@@ -90,7 +90,9 @@ sides AS (
     SELECT polarity, sum(label) AS ones, sum(1 - label) AS zeros FROM sides GROUP BY polarity
 ), cells AS (
     SELECT term, polarity, sum(label) AS a, sum(1 - label) AS b, ones - a AS c, zeros - b AS d
-    FROM (SELECT polarity, label, unnest(list_distinct(bag)) AS term FROM sides JOIN bags USING (body))
+    FROM (
+        SELECT polarity, label, unnest(list_distinct(bag)) AS term FROM sides JOIN bags USING (body)
+    )
     JOIN totals USING (polarity)
     GROUP BY term, polarity, ones, zeros
     HAVING count(*) >= 5

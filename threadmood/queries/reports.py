@@ -1,8 +1,7 @@
 """The reports on the comments as the saved model scores them, one by one and as a whole job."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmood.functions.polarity import Cutoffs
 from threadmood.operators import charts, reports
@@ -72,7 +71,8 @@ def rate_by_title_from_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_by_flair(spark: SparkSession, folder: str) -> DataFrame:
     """Both rates for every flair text, to see what the state report's exact match leaves out."""
-    return rates(tally_forum(Forum(spark, folder), "author_flair_text")).dropna(subset="author_flair_text")
+    flairs = tally_forum(Forum(spark, folder), "author_flair_text")
+    return rates(flairs.where(F.col("author_flair_text").isNotNull()))
 
 
 def rate_by_true_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,9 +104,10 @@ def rate_series(spark: SparkSession, folder: str) -> DataFrame:
 def _run_in_turn(spark: SparkSession, folder: str, *all_cutoffs: Cutoffs) -> DataFrame:
     forum, output = Forum(spark, folder), scratch_path(spark, "job")
     inputs = forum.path("comments"), forum.path("submissions"), folder
-    settings = JobSettings(states=forum.path("us_states"))
-    runs = [run_with_saved_model(spark, *inputs, output, replace(settings, cutoffs=c)) for c in all_cutoffs]
-    return reports.read_all_reports(spark, runs[-1].paths)
+    for cutoffs in all_cutoffs:
+        settings = JobSettings(cutoffs, states=forum.path("us_states"))
+        run = run_with_saved_model(spark, *inputs, output, settings)
+    return reports.read_all_reports(spark, run.paths)
 
 
 def sentiment_job_saved_models(spark: SparkSession, folder: str) -> DataFrame:

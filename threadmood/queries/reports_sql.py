@@ -69,13 +69,15 @@ ALL_REPORTS_AT_EVEN_ODDS = _all_reports(0.5, 0.5)
 
 RATES_BY_FLAIR = f"""
 WITH {SCORED}
-SELECT author_flair_text, {COUNT_AND_RATES} FROM scored WHERE author_flair_text IS NOT NULL GROUP BY 1
+SELECT author_flair_text, {COUNT_AND_RATES}
+FROM scored WHERE author_flair_text IS NOT NULL GROUP BY 1
 """
 
 STATE_MAP_METRICS = f"""
 WITH {SCORED}
 SELECT *, negative - positive AS gap, {_intensity("positive", 0, 0.1)} AS pos_intensity,
-    {_intensity("negative", 0.9, 1)} AS neg_intensity, {_intensity("gap", 0.8, 0.95)} AS gap_intensity
+    {_intensity("negative", 0.9, 1)} AS neg_intensity,
+    {_intensity("gap", 0.8, 0.95)} AS gap_intensity
 FROM ({_MAPPED_STATES})
 """
 

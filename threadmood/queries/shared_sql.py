@@ -20,7 +20,8 @@ def uniform(key: str, purpose: str) -> str:
 
 def newest(table: str) -> str:
     """One row per id: the one that was fetched last."""
-    return f"(FROM {table} QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1)"
+    place = "row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC)"
+    return f"(FROM {table} QUALIFY {place} = 1)"
 
 
 def text_steps(texts: str = "SELECT body FROM comments") -> str:
@@ -64,21 +65,22 @@ def text_steps(texts: str = "SELECT body FROM comments") -> str:
     )"""
 
 
-def text_scores(texts: str = "SELECT body FROM comments", pos: float = 0.2, neg: float = 0.25) -> str:
-    """The `text_steps`, and `scores` with each body's probabilities and its flags at the cutoffs."""
+def text_scores(
+    texts: str = "SELECT body FROM comments", pos: float = 0.2, neg: float = 0.25
+) -> str:
+    """The `text_steps`, and `flags` with each body's probabilities and flags at the cutoffs."""
     return f"""{text_steps(texts)},
     scores AS (
         SELECT body, count(pos_weight)::INTEGER AS known_terms,
-            1 / (1 + exp(-(SELECT pos_intercept FROM model_intercepts) - coalesce(sum(pos_weight), 0)))
-                AS p_pos,
-            1 / (1 + exp(-(SELECT neg_intercept FROM model_intercepts) - coalesce(sum(neg_weight), 0)))
-                AS p_neg
+            (SELECT pos_intercept FROM model_intercepts) + coalesce(sum(pos_weight), 0) AS z_pos,
+            (SELECT neg_intercept FROM model_intercepts) + coalesce(sum(neg_weight), 0) AS z_neg
         FROM (SELECT body, unnest(list_distinct(bag)) AS term FROM bags)
         LEFT JOIN model_terms USING (term)
         GROUP BY body
     ),
     flags AS (
-        SELECT *, (p_pos > {pos}::DOUBLE)::INTEGER AS pos, (p_neg > {neg}::DOUBLE)::INTEGER AS neg
+        SELECT body, known_terms, 1 / (1 + exp(-z_pos)) AS p_pos, 1 / (1 + exp(-z_neg)) AS p_neg,
+            (p_pos > {pos}::DOUBLE)::INTEGER AS pos, (p_neg > {neg}::DOUBLE)::INTEGER AS neg
         FROM scores
     )"""
 

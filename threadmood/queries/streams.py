@@ -74,7 +74,7 @@ def stream_thread_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_label_confusion(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved classifiers' errors, counted by matching a stream of labels with one of comments."""
+    """The saved classifiers' errors, counted by matching the streams of labels and comments."""
     forum = Forum(spark, folder)
     feeds, output = (Replay(forum.comments), Replay(forum.labels)), scratch_path(spark, "live")
     live = labels.live_confusion(*(feed.stream for feed in feeds), load_model(forum), output)

@@ -8,7 +8,7 @@ SPELLED_LISTS = """
     array_to_string(trigrams, ' ') AS trigrams"""
 
 LINE_BODIES = """
-SELECT line_no, CASE WHEN json_type(record, '$.body') = 'VARCHAR' THEN record ->> '$.body' END AS body
+SELECT line_no, if(json_type(record, '$.body') = 'VARCHAR', record ->> '$.body', NULL) AS body
 FROM (SELECT line_no, CASE WHEN json_valid(line) THEN line END AS record FROM comment_lines)
 """
 

@@ -5,7 +5,9 @@ from threadmood.queries.text_sql import SPELLED_LISTS
 
 
 def _per_comment(value: str, source: str = "cleaned") -> str:
-    return f"WITH {text_steps()} SELECT id, {value} AS text FROM comments LEFT JOIN {source} USING (body)"
+    return f"""
+    WITH {text_steps()}
+    SELECT id, {value} AS text FROM comments LEFT JOIN {source} USING (body)"""
 
 
 COLLAPSED_WHITESPACE = _per_comment("spaced")
@@ -15,7 +17,9 @@ TRIMMED_WORD_EDGES = _per_comment("trimmed")
 ONLY_LISTED_CONTRACTIONS = _per_comment("contracted")
 MARKED_ELISIONS = _per_comment("elided")
 LOWER_CASE = _per_comment("lower(elided)")
-RAW_TOKENS = _per_comment("array_to_string(regexp_extract_all(spaced, '[^ .,;:!?]+|[.,;:!?]'), ' ')")
+RAW_TOKENS = _per_comment(
+    "array_to_string(regexp_extract_all(spaced, '[^ .,;:!?]+|[.,;:!?]'), ' ')"
+)
 UNIGRAMS = _per_comment("array_to_string(unigrams, ' ')", "bags")
 BIGRAMS = _per_comment("array_to_string(bigrams, ' ')", "bags")
 TRIGRAMS = _per_comment("array_to_string(trigrams, ' ')", "bags")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadmood.functions.ngrams import term_bag
 from threadmood.functions.polarity import POLARITIES
 from threadmood.learning import experiments
+from threadmood.learning.effects import odds_factors
 from threadmood.learning.evaluation import area_under_roc
 from threadmood.learning.three_way import classify_examples
 from threadmood.learning.training import TrainedClassifier, TrainingSettings, with_split
@@ -76,10 +77,9 @@ def train_and_score(spark: SparkSession, folder: str) -> DataFrame:
     forum = Forum(spark, folder)
     with Run(spark, scratch_path(spark, "job")) as run:
         job = SentimentJob(run, JobSettings(with_probabilities=True))
-        comments, submissions, labels = (
-            run.source(name, forum.path(name)) for name in ("comments", "submissions", "hand_labels")
-        )
-        scored = job.score_with_trained_model(comments, submissions, job.train(comments, labels))
+        names = "comments", "submissions", "hand_labels"
+        comments, submissions, labels = (run.source(name, forum.path(name)) for name in names)
+        scored = job.score(comments, submissions, job.train(comments, labels))
     return read_parquet(spark, scored.path).select(
         "comment_id", "submission_id", "body", "p_pos", "p_neg", "pos", "neg"
     )
@@ -96,14 +96,15 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
         for polarity in POLARITIES
     )
     held_out = _predictions(run, training).where(~F.col("in_training"))
-    tested = area_under_roc(held_out, ["polarity"]).select("polarity", F.col("auc").alias("test_auc"))
+    areas = area_under_roc(held_out, ["polarity"])
+    tested = areas.select("polarity", F.col("auc").alias("test_auc"))
     joined = reduce(DataFrame.union, folds).join(tested, "polarity", "left")
     return joined.withColumn("test_auc", F.when(F.col("chosen"), F.col("test_auc")))
 
 
 def fit_converged_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The effect of every term on the odds, from fits to convergence on all examples."""
-    return experiments.converged_odds_factors(_training_sets(spark, folder))
+    return odds_factors(_training_sets(spark, folder))
 
 
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`, whose content lasts as long as the application."""
+    """An unused path under `spark.checkpoint.dir` that lasts as long as the application."""
     root = _shared_root(spark)
-    return posixpath.join(FileSystem(spark, root).make_temporary_folder(root, "threadmood"), purpose)
+    folder = FileSystem(spark, root).make_temporary_folder(root, "threadmood")
+    return posixpath.join(folder, purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

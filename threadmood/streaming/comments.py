@@ -16,9 +16,9 @@ from threadmood.streaming.live import LiveTable, checkpointed, keep_upserted
 def _keep_appended(rows: DataFrame, folder: str, *partition_by: str) -> LiveTable:
     """Spark's file sink logs each batch's files, so readers see every row exactly once."""
     path = posixpath.join(folder, "table")
-    writer = checkpointed(rows, folder).format("parquet").option("path", path)
+    writer = checkpointed(rows, folder).format("parquet").partitionBy(*partition_by)
     return LiveTable(
-        writer.partitionBy(*partition_by), lambda: read_parquet(rows.sparkSession, path, rows.schema)
+        writer.option("path", path), lambda: read_parquet(rows.sparkSession, path, rows.schema)
     )
 
 

@@ -45,9 +45,7 @@ def live_confusion(
 
 
 def _count_pairs(per_id: DataFrame) -> DataFrame:
-    sides = per_id.select(
-        "n_fetches", "n_ratings", per_polarity(flagged=("pos", "neg"), ones=("positive", "negative"))
-    )
+    sides = per_id.select("*", per_polarity(flagged=("pos", "neg"), ones=("positive", "negative")))
     flagged, ones = F.col("flagged"), F.col("ones")
     unflagged, zeros = F.col("n_fetches") - flagged, F.col("n_ratings") - ones
     counts = sides.groupBy("polarity").agg(
@@ -60,7 +58,7 @@ def _count_pairs(per_id: DataFrame) -> DataFrame:
 
 
 def model_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The folders of the versions that `live_model` saved, oldest first; each suits `load_model`."""
+    """The folders of the versions that `live_model` saved, oldest first, for `load_model`."""
     log = CommitLog(spark, posixpath.join(folder, "versions"))
     return [log.path(log.record(position)["data"]) for position in range(len(log.tags))]
 
@@ -70,9 +68,9 @@ def live_model(
 ) -> LiveTable:
     """Update both classifiers with every batch of labels, saving each version of the model.
 
-    The table has a row per `version` and `polarity`, with the log loss on that version's batch under
-    the initial model, the version before it and itself. The first two had not seen the batch, so
-    their difference is a fair measure of what learning has gained.
+    The table has a row per `version` and `polarity`, with the log loss on that version's batch
+    under the initial model, the version before it and itself. The first two had not seen the batch,
+    so their difference is a fair measure of what learning has gained.
     """
     spark = labels.sparkSession
     versions = CommitLog(spark, posixpath.join(folder, "versions"))

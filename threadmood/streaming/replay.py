@@ -2,7 +2,6 @@
 
 import math
 import posixpath
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,12 @@ from threadmood.streaming.live import LiveTable
 _MAX_FILES_PER_CORE = 4
 
 
-def stream_folder(spark: SparkSession, path: str, schema: Schema, files_per_batch: int) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, path: str, schema: Schema, files_per_batch: int
+) -> DataFrame:
     """The Parquet files that appear under a folder or glob, in batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 class Replay:
