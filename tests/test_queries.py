@@ -105,6 +105,9 @@ SQL = {
     analysis.score_sentiment_correlation: analysis_sql.SCORE_CORRELATIONS,
     analysis.top_stories_by_month: analysis_sql.TOP_STORIES_BY_MONTH,
     analysis.title_versus_comments: analysis_sql.RATES_BY_TITLE_TONE,
+    analysis.surest_titles: analysis_sql.SUREST_TITLES,
+    analysis.rate_by_thread_age: analysis_sql.RATES_BY_THREAD_AGE,
+    analysis.edit_mood_changes: analysis_sql.EDIT_MOOD_CHANGES,
     analysis.term_sentiment_rates: analysis_sql.TERM_RATES,
     analysis.trending_terms: analysis_sql.TRENDING_TERMS,
     analysis.reply_sentiment_pairs: analysis_sql.REPLY_MOOD_PAIRS,

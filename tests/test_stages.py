@@ -99,6 +99,13 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path):
     assert_same_rows(reopened.changes("two").collect(), [("b", 8), ("c", 9)])
 
 
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = (KeyedTable(spark, str(tmp_path), ["key"]) for _ in range(2))
+    first.upsert(rows(spark, ("a", 1)), "one")
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.upsert(rows(spark, ("a", 2)), "two")
+
+
 def test_parts_are_merged_once_there_are_many(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_parts=2)
     for n in range(4):

@@ -140,6 +140,21 @@ def test_cross_validation_chooses_the_penalty_with_the_best_mean(spark, sample_f
         assert min(rows.mean_auc.min(), rows.test_auc.min()) > 0.6
 
 
+def test_retraining_beats_a_saved_model_that_lacks_the_telling_words(spark, tmp_path):
+    comments = [comment(str(n), ["splendid", "dreadful"][n % 2]) for n in range(60)]
+    labels = [(str(n), ["1", "-1"][n % 2]) for n in range(60)]
+    folder = write_forum(tmp_path, comments=comments, hand_labels=labels)
+    rows = training.retrained_versus_saved(spark, folder).collect()
+
+    ids = table(spark, "comments", comments)
+    held_out = {p: with_split(ids, p).where("NOT in_training").count() for p in ("pos", "neg")}
+    assert {(row.polarity, row.model, row.n_examples, row.auc) for row in rows} == {
+        (polarity, model, n, auc)
+        for polarity, n in held_out.items()
+        for model, auc in [("retrained", 1.0), ("saved", 0.5)]
+    }
+
+
 def test_the_learning_curve_uses_nested_parts_of_the_training_half(spark, sample_forum):
     curve = training.learning_curve(spark, sample_forum).toPandas().sort_values("train_pct")
     assert len(curve) == 2 * 4

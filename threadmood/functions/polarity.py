@@ -41,5 +41,5 @@ def above_cutoff(probability: ColumnOrName, cutoff: float) -> Column:
 
 
 def mood(pos: ColumnOrName = "pos", neg: ColumnOrName = "neg") -> Column:
-    """Both flags in a word: `neither`, `pos`, `neg` or `both`."""
-    return F.lit(["neither", "pos", "neg", "both"])[as_column(pos) + 2 * as_column(neg)]
+    """Both flags in a word: `neither`, `pos`, `neg` or `both`; null for null flags."""
+    return F.get(F.lit(["neither", "pos", "neg", "both"]), as_column(pos) + 2 * as_column(neg))

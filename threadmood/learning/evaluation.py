@@ -24,11 +24,11 @@ _STEPS = 10**_DECIMALS
 
 
 def judge_examples(examples: DataFrame, model: SentimentModel) -> DataFrame:
-    """Two rows per labelled example: `created_utc`, `polarity`, `label`, `probability`, `flag`."""
+    """Two judged rows per labelled example, one per polarity, with its `id` and `created_utc`."""
     sides = per_polarity(
         label=("positive", "negative"), probability=("p_pos", "p_neg"), flag=("pos", "neg")
     )
-    return model.flag(examples).select("created_utc", sides)
+    return model.flag(examples).select("id", "created_utc", sides)
 
 
 def for_both_polarities(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -137,18 +137,18 @@ def calibration_bins(judged: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-def quality_by_month(judged: DataFrame) -> DataFrame:
-    """Per `polarity` and month: the precision and recall of the `flag`, and the `auc`."""
+def quality_by(judged: DataFrame, key: str) -> DataFrame:
+    """Per `polarity` and `dimension`: the precision and recall of the `flag`, and the `auc`."""
     flagged = F.col("flag") == 1
     counts = area_under_roc(
-        judged.select("*", dimension("month")),
-        ["polarity", "month"],
+        judged.select("polarity", dimension(key), "label", "probability", "flag"),
+        ["polarity", key],
         n_flagged=flagged,
         tp=flagged & (F.col("label") == 1),
     )
     return counts.select(
         "polarity",
-        "month",
+        key,
         (F.col("n_ones") + F.col("n_zeros")).alias("n_examples"),
         F.try_divide("tp", "n_flagged").alias("precision"),
         F.try_divide("tp", "n_ones").alias("recall"),

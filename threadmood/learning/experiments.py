@@ -1,7 +1,9 @@
 """Experiments that show what the classifiers gain from features and labels, and how they age."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -12,8 +14,9 @@ from threadmood.functions.ngrams import GRAM_NAMES, ngram_lists, term_bag
 from threadmood.functions.polarity import POLARITIES, per_polarity
 from threadmood.functions.text import tokenize
 from threadmood.learning.classifier import Classifier, fit_classifier
-from threadmood.learning.model import BroadcastModel
-from threadmood.learning.training import TrainingSettings, Trial, halves, run_trials
+from threadmood.learning.evaluation import judge_examples, quality_by
+from threadmood.learning.model import BroadcastModel, SentimentModel
+from threadmood.learning.training import TrainingSettings, Trial, halves, in_training, run_trials
 from threadmood.learning.training_sets import TrainingSets
 from threadmood.learning.vocabulary import Vocabulary, plain_vector, rank_terms
 from threadmood.operators.comments import newest_fetch, strip_id_prefix, submission_side
@@ -125,3 +128,15 @@ def forward_validation(
     sides = per_polarity(label=("positive", "negative"), probability=("p_pos", "p_neg"))
     later = model.probabilities(bags.where(~is_earlier)).select("id", "created_utc", sides)
     return later.select("id", "polarity", "created_utc", "label", "probability")
+
+
+def compare_models(
+    examples: DataFrame, models: Mapping[str, SentimentModel], settings: TrainingSettings
+) -> DataFrame:
+    """The `quality_by` polarity and `model` on the examples that `settings` hold out."""
+    columns = ["id", "body", "created_utc", *TARGETS.values()]
+    stored = materialize(examples.select(*columns), "examples")
+    named = (judge_examples(stored, m).withColumn("model", F.lit(n)) for n, m in models.items())
+    judged = reduce(DataFrame.union, named)
+    trained_on = ((F.col("polarity") == p) & in_training(p, settings) for p in POLARITIES)
+    return quality_by(judged.where(~reduce(operator.or_, trained_on)), "model")

@@ -4,7 +4,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.draws import uniform
@@ -37,6 +37,11 @@ class TrainingSettings:
         return self.penalties[0]
 
 
+def in_training(polarity: str, settings: TrainingSettings) -> Column:
+    """Whether an example's `id` is in the share that the polarity's classifier is trained on."""
+    return uniform("id", f"split-{polarity}", settings.seed) < settings.training_share
+
+
 def with_split(
     examples: DataFrame, polarity: str, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
@@ -45,11 +50,9 @@ def with_split(
     Both are drawn per `id`, so that the ratings of one comment are never on both sides of a split,
     and independently for each polarity.
     """
-    in_training = uniform("id", f"split-{polarity}", settings.seed) < settings.training_share
     fold = F.floor(uniform("id", f"fold-{polarity}", settings.seed) * settings.folds) + 1
-    return examples.withColumns(
-        {"in_training": in_training, "fold": F.when(in_training, fold.cast("int"))}
-    )
+    split = examples.withColumn("in_training", in_training(polarity, settings))
+    return split.withColumn("fold", F.when(F.col("in_training"), fold.cast("int")))
 
 
 def halves(

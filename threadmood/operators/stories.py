@@ -15,6 +15,7 @@ from threadmood.operators.comments import (
 )
 from threadmood.operators.ranking import top_per_group
 from threadmood.operators.scoring import flag_newest, flag_scorable
+from threadmood.operators.skew import join_skewed
 from threadmood.operators.tallies import COUNTS, rates, summed_counts, tally
 
 
@@ -64,3 +65,35 @@ def title_versus_comments(
         {count: F.col(count) * F.col("n_fetches") for count in COUNTS}
     )
     return rates(pairs.groupBy(*tone).agg(F.count("*").alias("n_submissions"), *summed_counts()))
+
+
+def surest_titles(tallies: DataFrame, size: int = 10, z: float = 1.96) -> DataFrame:
+    """Per `polarity`, the titles whose rate is highest even at the `lower_bound` of its interval.
+
+    The bound is Wilson's. It keeps titles with one or two comments from filling the list, without
+    a fixed minimum.
+    """
+    sides = rates(tallies).select("*", per_polarity(rate=("positive", "negative")))
+    n, rate = F.col("n_comments"), F.col("rate")
+    margin = z * F.sqrt(n * rate * (1 - rate) + z**2 / 4)
+    bound = F.round((n * rate + z**2 / 2 - margin) / (n + z**2), 9)
+    order = [F.desc("lower_bound"), F.asc_nulls_last("title")]
+    top = top_per_group(sides.withColumn("lower_bound", bound), ["polarity"], order, size)
+    return top.select("polarity", "place", "title", "n_comments", "rate", "lower_bound")
+
+
+def rates_by_thread_age(
+    comments: DataFrame, submissions: DataFrame, model: SentimentModel
+) -> DataFrame:
+    """The rates of scorable comments by how long after their submission they were written.
+
+    `from_hour` is 0, 1, 2, 4, 8 and so on. It is null if a time is missing or the order is wrong.
+    """
+    posted = newest_fetch(submissions).select("id", "created_utc").toDF("submission_id", "posted")
+    dated = join_skewed(
+        flag_scorable(comments, model), posted, "submission_id", left_keys=comment_side(comments)
+    )
+    hours = F.floor((F.col("created_utc") - F.col("posted")) / 3_600)
+    power_of_two = F.pow(2, F.length(F.bin(hours)) - 1).cast("long")
+    from_hour = F.when(hours > 0, power_of_two).when(hours == 0, 0)
+    return rates(tally(dated, from_hour.alias("from_hour")))

@@ -38,7 +38,7 @@ class KeyedTable:
     @property
     def tags(self) -> list[str]:
         """The tags of the changes so far, oldest first."""
-        return list(self._log.tags)
+        return self._log.tags
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those that were there just before the change with this tag."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.learning.model import load_model
 from threadmood.learning.topics import topic_rates
-from threadmood.operators import states, stories, terms, threads, trends, votes
+from threadmood.operators import edits, states, stories, terms, threads, trends, votes
 from threadmood.operators.scoring import flag_comments, flag_newest, score_comments
 from threadmood.plans.report_job import tally_forum
 from threadmood.sources.forum import Forum
@@ -55,6 +55,23 @@ def title_versus_comments(spark: SparkSession, folder: str) -> DataFrame:
     return stories.title_versus_comments(forum.comments, forum.submissions, load_model(forum))
 
 
+def surest_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-ten lists that weigh the evidence, so that a headline with one comment cannot lead."""
+    return stories.surest_titles(tally_forum(Forum(spark, folder), "title"))
+
+
+def rate_by_thread_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether first reactions to a submission differ from the comments that come later."""
+    forum = Forum(spark, folder)
+    return stories.rates_by_thread_age(forum.comments, forum.submissions, load_model(forum))
+
+
+def edit_mood_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How edits and deletions change the mood of comments, and so what a late fetch would miss."""
+    forum = Forum(spark, folder)
+    return edits.edit_mood_changes(forum.table("comments"), load_model(forum))
+
+
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
     forum = Forum(spark, folder)
     return score_comments(forum.comments, forum.submissions, load_model(forum))

@@ -13,6 +13,8 @@ from threadmood.queries.shared_sql import (
     text_scores,
 )
 
+_MOOD = "if(pos = 1, if(neg = 1, 'both', 'pos'), if(neg = 1, 'neg', 'neither'))"
+
 _MENTIONS = f"""{SCORED},
     mentions AS (
         SELECT term, pos, neg, week, count(*) AS times
@@ -167,8 +169,7 @@ QUALIFY place <= 20
 REPLY_MOOD_PAIRS = f"""
 WITH {text_scores()},
 moods AS (
-    SELECT id, parent_id,
-        if(pos = 1, if(neg = 1, 'both', 'pos'), if(neg = 1, 'neg', 'neither')) AS mood
+    SELECT id, parent_id, {_MOOD} AS mood
     FROM {newest("comments")} JOIN flags USING (body)
 )
 SELECT parent.mood AS parent_mood, reply.mood AS reply_mood, count(*) AS n_pairs,
@@ -190,3 +191,45 @@ FROM nodes JOIN placed USING (id) JOIN roots USING (root_id)
 WHERE depth > 0
 GROUP BY root_id, root_pos, root_neg
 """
+
+SUREST_TITLES = f"""
+WITH {SCORED_BY_POLARITY},
+titles AS (
+    SELECT polarity, title, count(*) AS n, avg(flag) AS p, 1.96::DOUBLE AS z,
+        z * sqrt((p * (1 - p) + z * z / 4 / n) / n) AS margin,
+        round((p + z * z / 2 / n - margin) / (1 + z * z / n), 9) AS lower_bound
+    FROM sides GROUP BY polarity, title
+)
+SELECT polarity,
+    row_number() OVER (PARTITION BY polarity ORDER BY lower_bound DESC, title NULLS LAST)::INTEGER
+        AS place,
+    title, n AS n_comments, p AS rate, lower_bound
+FROM titles
+QUALIFY place <= 10
+"""
+
+RATES_BY_THREAD_AGE = f"""
+WITH {text_scores()},
+posts AS (SELECT id AS submission_id, created_utc AS posted FROM {newest("submissions")}),
+aged AS (
+    SELECT (created_utc - posted) / 3600 AS hours, pos, neg
+    FROM {scorable(submissions=newest("submissions"))}
+    JOIN flags USING (body) JOIN posts USING (submission_id)
+)
+SELECT CASE WHEN hours >= 1 THEN pow(2, floor(log2(hours)))::BIGINT WHEN hours >= 0 THEN 0 END
+        AS from_hour,
+    {COUNT_AND_RATES}
+FROM aged GROUP BY from_hour
+"""
+
+EDIT_MOOD_CHANGES = f"""
+WITH {text_scores()},
+moods AS (SELECT body, {_MOOD} AS mood FROM flags),
+versions AS (SELECT list(body ORDER BY retrieved_on) AS bodies FROM comments GROUP BY id)
+SELECT earlier.mood AS first_mood, later.mood AS last_mood, count(*) AS n_comments
+FROM versions
+LEFT JOIN moods earlier ON earlier.body = bodies[1]
+LEFT JOIN moods later ON later.body = bodies[-1]
+WHERE bodies[1] IS DISTINCT FROM bodies[-1]
+GROUP BY ALL
+"""

@@ -39,7 +39,7 @@ def calibration_bins(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and ROC area month by month, to see whether the model still holds."""
-    return evaluation.quality_by_month(_judged(spark, folder))
+    return evaluation.quality_by(_judged(spark, folder), "month")
 
 
 def corrected_monthly_rates(spark: SparkSession, folder: str) -> DataFrame:

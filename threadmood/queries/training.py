@@ -10,6 +10,7 @@ from threadmood.functions.polarity import POLARITIES
 from threadmood.learning import experiments
 from threadmood.learning.effects import odds_factors
 from threadmood.learning.evaluation import area_under_roc
+from threadmood.learning.model import load_model
 from threadmood.learning.three_way import classify_examples
 from threadmood.learning.training import TrainedClassifier, TrainingSettings, with_split
 from threadmood.learning.training_sets import TrainingSets
@@ -102,6 +103,16 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
     return joined.withColumn("test_auc", F.when(F.col("chosen"), F.col("test_auc")))
 
 
+def retrained_versus_saved(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly trained and saved classifiers on the same held-out examples, to decide on a switch."""
+    training = TrainingSettings()
+    models = {
+        "retrained": trained_model(spark, _train(spark, folder, training).folder),
+        "saved": load_model(Forum(spark, folder)),
+    }
+    return experiments.compare_models(_examples(spark, folder), models, training)
+
+
 def fit_converged_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The effect of every term on the odds, from fits to convergence on all examples."""
     return odds_factors(_training_sets(spark, folder))

@@ -7,6 +7,7 @@ deleted. A folder has one writer at a time.
 
 import json
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,24 +21,30 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.files = FileSystem(spark, folder)
-        names = self.files.names(self.path("_commits"))
-        self.tags = [name.removesuffix(".json").split("-", 1)[1] for name in names]
+        self._names = self.files.names(self.path("_commits"))
+
+    @property
+    def tags(self) -> list[str]:
+        return [name.removesuffix(".json").split("-", 1)[1] for name in self._names]
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, name)
 
     def new_data_name(self) -> str:
         """A name for the next commit's subfolder that no earlier attempt has used."""
-        return f"v{len(self.tags) + 1:06d}-{uuid.uuid4().hex[:12]}"
+        return f"v{len(self._names) + 1:06d}-{uuid.uuid4().hex[:12]}"
 
     def commit(self, tag: str, record: dict) -> None:
-        self.files.write_text(self._record_path(len(self.tags), tag), json.dumps(record, indent=1))
-        self.tags.append(tag)
+        """Add a record, unless someone else has added one since this log was opened."""
+        if not re.fullmatch(r"[\w.-]+", tag):
+            raise ValueError(f"a tag is part of a file name and cannot be {tag!r}")
+        number = f"{len(self._names) + 1:09d}"
+        if self.files.signature(self.path(f"_commits/{number}-*")):
+            raise RuntimeError(f"another writer has committed to {self.folder}")
+        name = f"{number}-{tag}.json"
+        self.files.write_text(self.path(f"_commits/{name}"), json.dumps(record, indent=1))
+        self._names.append(name)
 
     def record(self, position: int = -1) -> dict:
         """The record at a position of `tags`, by default the latest."""
-        position = range(len(self.tags))[position]
-        return json.loads(self.files.read_text(self._record_path(position, self.tags[position])))
-
-    def _record_path(self, position: int, tag: str) -> str:
-        return self.path(f"_commits/{position + 1:09d}-{tag}.json")
+        return json.loads(self.files.read_text(self.path(f"_commits/{self._names[position]}")))
