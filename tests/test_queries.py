@@ -103,6 +103,7 @@ SQL = {
     analysis.state_month_totals: analysis_sql.STATE_MONTH_TOTALS,
     analysis.state_rates_by_author: analysis_sql.AUTHOR_WEIGHTED_STATE_RATES,
     analysis.score_sentiment_correlation: analysis_sql.SCORE_CORRELATIONS,
+    analysis.approx_score_quantiles: analysis_sql.SCORE_PERCENTILES,
     analysis.top_stories_by_month: analysis_sql.TOP_STORIES_BY_MONTH,
     analysis.title_versus_comments: analysis_sql.RATES_BY_TITLE_TONE,
     analysis.surest_titles: analysis_sql.SUREST_TITLES,
@@ -134,6 +135,7 @@ SQL = {
 
 WITH_FIXED_ROWS = [
     reports.rate_overall,
+    scoring.sampled_rates,
     inputs.input_audit,
     quality.saved_model_auc,
     quality.cutoff_sweep,

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.forums import comment, table
+from threadmood.operators.labels import labelled_examples
 from threadmood.operators.ranking import lower_median, running_totals, top_per_group
 from threadmood.operators.skew import hot_keys, join_skewed
 from threadmood.sources.files import small_table
@@ -61,6 +63,13 @@ def test_a_side_is_broadcast_only_within_the_threshold(many, few, configure):
     assert "Broadcast" not in plan_of(join_skewed(many, few, "key"))
 
 
+def test_the_examples_of_a_much_rated_comment_are_shared_between_tasks(spark):
+    labels = table(spark, "hand_labels", [("a", "1")] * 400)
+    examples = labelled_examples(table(spark, "comments", [comment("a")]), labels)
+    per_task = examples.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < 400 / 3
+
+
 def test_even_keys_are_not_salted(spark, no_broadcast):
     assert hot_keys(spark.range(N_ROWS), ["id"]) == {}
 

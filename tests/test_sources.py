@@ -1,5 +1,6 @@
 """Files, scratch space and session settings."""
 
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -61,6 +62,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert scratch_path(spark, "numbers") != scratch_path(spark, "numbers")
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "numbers")
+
+
 def test_only_small_tables_are_spread(spark):
     small, large = spark.range(100, numPartitions=1), spark.range(10**12)
     assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

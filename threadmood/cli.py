@@ -90,8 +90,8 @@ def _query(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, function in named_queries().items():
-        print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in named_queries().items()}
+    print("".join(f"{name:30}{summary}\n" for name, summary in summaries.items()), end="")
 
 
 def _job_settings(

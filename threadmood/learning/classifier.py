@@ -2,9 +2,11 @@
 
 import math
 from dataclasses import dataclass
+from functools import cache
+from threading import Semaphore
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ from threadmood.sources.files import read_parquet, small_table
 
 _SAVED_SCHEMA = "weights array<double>, intercept double, n_examples bigint"
 _MIN_EXAMPLES_PER_TASK = 20_000
+_MAX_GRADIENTS_PER_MERGE = 64
+# L-BFGS keeps dozens of full-length vectors, of 2 MB each with the largest vocabulary.
+_HEAP_BYTES_PER_FIT = 340 * 2**20
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,6 +78,26 @@ def pack_for_fitting(examples: DataFrame, count: int) -> DataFrame:
     return examples.coalesce(math.ceil(count / _MIN_EXAMPLES_PER_TASK))
 
 
+@cache
+def _fit_slots(heap_bytes: int) -> Semaphore:
+    return Semaphore(max(1, heap_bytes // _HEAP_BYTES_PER_FIT))
+
+
+def fit_regression(
+    regression: LogisticRegression, examples: DataFrame, count: int
+) -> LogisticRegressionModel:
+    """Fit to `count` examples without overloading the JVM that coordinates the job.
+
+    Gradients are added up on the executors until few are left, and when several threads fit at
+    once, only as many go ahead as that JVM's heap has room for.
+    """
+    tasks = math.ceil(count / _MIN_EXAMPLES_PER_TASK)
+    depth = max(2, math.ceil(math.log(tasks, _MAX_GRADIENTS_PER_MERGE)))
+    packed = pack_for_fitting(examples.select("label", "features"), count)
+    with _fit_slots(examples.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()):
+        return regression.fit(packed, {regression.aggregationDepth: depth})
+
+
 def fit_classifier(
     examples: DataFrame,
     n_features: int,
@@ -92,5 +117,5 @@ def fit_classifier(
     if n_features == 0:
         return Classifier(np.zeros(n_features), math.log(ones / (count - ones)), count)
     regression = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=tolerance)
-    model = regression.fit(pack_for_fitting(examples.select("label", "features"), count))
+    model = fit_regression(regression, examples, count)
     return Classifier(model.coefficients.toArray(), model.intercept, count)

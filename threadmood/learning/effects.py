@@ -1,17 +1,15 @@
 """What each term does to the odds, from classifiers that are fitted right to their optimum."""
 
-from functools import reduce
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions.polarity import POLARITIES
-from threadmood.learning.classifier import Classifier, fit_classifier, pack_for_fitting
+from threadmood.learning.classifier import Classifier, fit_classifier
 from threadmood.learning.newton import Prior, newton_step
 from threadmood.learning.training_sets import TrainingSets
 from threadmood.session import map_concurrently
+from threadmood.sources.files import small_table
 
 _MAX_PASSES = 1_000
 _MAX_NEWTON_STEPS = 10
@@ -33,10 +31,10 @@ def fit_to_convergence(
     variance = np.where(share < 1, share * (1 - share) * n / (n - 1), 1.0)
     prior = Prior(np.zeros(sets.n_terms + 1), np.append(n * penalty * variance, 0.0))
 
-    packed, current = pack_for_fitting(examples, n), rough.coefficients
+    current = rough.coefficients
     for _ in range(_MAX_NEWTON_STEPS):
         previous = current
-        current, _ = newton_step(packed, previous, prior, _MAX_PASSES, tolerance)
+        current, _ = newton_step(examples, previous, prior, _MAX_PASSES, tolerance)
         # Near the optimum, a step leaves an error of about the square of its own length.
         if np.abs(current - previous).max() ** 2 <= tolerance:
             return Classifier(np.where(share < 1, current[:-1], 0.0), float(current[-1]), n)
@@ -49,13 +47,11 @@ def odds_factors(sets: TrainingSets, penalty: float = 1.0) -> DataFrame:
     The null term has the odds without any. A polarity whose labels are all equal has no optimum
     and no rows.
     """
-
-    def factors(polarity: str) -> DataFrame:
-        fitted = fit_to_convergence(sets, polarity, penalty)
-        odds = np.exp(fitted.coefficients if fitted.saw_both_labels else [])
-        table = pa.table({"term_index": np.arange(len(odds)), "odds_factor": odds})
-        return sets.spark.createDataFrame(table).withColumn("polarity", F.lit(polarity))
-
-    both = reduce(DataFrame.union, map_concurrently(sets.spark, factors, POLARITIES))
-    named = both.join(sets.ranked_terms, "term_index", "left")
-    return named.select("polarity", "term", "odds_factor")
+    fits = map_concurrently(sets.spark, lambda p: fit_to_convergence(sets, p, penalty), POLARITIES)
+    rows = [(p, it.coefficients) for p, it in zip(POLARITIES, fits) if it.saw_both_labels]
+    arrays = small_table(sets.spark, rows, "polarity string, coefficients array<double>")
+    return (
+        arrays.select("polarity", F.posexplode("coefficients").alias("term_index", "weight"))
+        .join(sets.ranked_terms, "term_index", "left")
+        .select("polarity", "term", F.exp("weight").alias("odds_factor"))
+    )

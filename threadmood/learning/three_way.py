@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.ngrams import term_bag
-from threadmood.learning.classifier import Classifier, pack_for_fitting
+from threadmood.learning.classifier import Classifier, fit_regression
 from threadmood.learning.training import TrainingSettings, with_split
 from threadmood.learning.vocabulary import RANKED_TERMS, Vocabulary, rank_terms
 from threadmood.operators.labels import CLASSES, label_class
@@ -71,7 +71,7 @@ def _fit_scorers(
     regression = LogisticRegression(
         family="multinomial", regParam=settings.penalty, maxIter=settings.max_iterations
     )
-    model = regression.fit(pack_for_fitting(numbered, sum(counts.values())))
+    model = fit_regression(regression, numbered, sum(counts.values()))
     fitted = zip(present, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
     return scorers | {name: Classifier(weights, float(base)) for name, weights, base in fitted}
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions.lines import drop_surrogate_escapes, json_string_field
@@ -63,14 +63,19 @@ def vocabulary_coverage(comments: DataFrame, vocabulary: DataFrame) -> DataFrame
     return totals.withColumn("coverage", F.col("known_occurrences") / F.col("occurrences"))
 
 
+def _merge_group() -> Column:
+    """Sketches are merged in groups first, so that no task gets one from every input partition."""
+    return (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("merge_group")
+
+
 def approx_distinct_terms(comments: DataFrame, sketch_bits: int = 15) -> DataFrame:
     """Per gram size, by month and for `all`: exact occurrences and about how many terms differ.
 
     Only HyperLogLog sketches are shuffled. With 15 bits their standard error is 0.6%.
     """
     monthly = (
-        explode_terms(comments, dimension("month"))
-        .groupBy("month", "gram_size")
+        explode_terms(comments, dimension("month"), _merge_group())
+        .groupBy("month", "gram_size", "merge_group")
         .agg(F.count("*").alias("count"), F.hll_sketch_agg("term", sketch_bits).alias("sketch"))
     )
     return (
@@ -92,9 +97,8 @@ def approx_frequent_terms(comments: DataFrame, one_in: int = 5_000) -> DataFrame
     # A sketch tracks three quarters of its slots and is off by at most 3.5 / slots of the total.
     slots = 2 ** math.ceil(math.log2(3.5 * 2 * one_in))
     tracked = slots * 3 // 4
-    merge_group = (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("merge_group")
     partial = (
-        explode_terms(comments, merge_group)
+        explode_terms(comments, _merge_group())
         .groupBy("gram_size", "merge_group")
         .agg(
             F.count("*").alias("count"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmood.functions import ColumnOrName, as_column
 from threadmood.operators.skew import join_skewed
+from threadmood.sources.sizes import fits_broadcast
 
 POSITIVE_LABEL = "1"
 NEUTRAL_LABEL = "0"
@@ -33,7 +34,12 @@ def labelled_examples(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """
     ratings = labels.select(F.col("input_id").alias("id"), "label_text")
     with_body = comments.where(F.col("body").isNotNull())
-    return with_targets(join_skewed(with_body, ratings, "id", left_keys=comments))
+    examples = join_skewed(with_body, ratings, "id", left_keys=comments)
+    if fits_broadcast(ratings):
+        # Without a shuffle, the examples lie thinly in every partition of the comments, except that
+        # all those of a much-rated comment lie in one.
+        examples = examples.repartition(comments.sparkSession.sparkContext.defaultParallelism)
+    return with_targets(examples)
 
 
 def label_agreement(labels: DataFrame) -> DataFrame:

@@ -36,9 +36,8 @@ def running_totals(
 
 
 def _running_totals(rows: DataFrame, position: str, totals: dict[str, str], bits: int) -> DataFrame:
-    so_far = Window.orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if bits <= _BLOCK_BITS:
-        in_group = so_far.partitionBy("_group")
+        in_group = Window.partitionBy("_group").orderBy(position)
         return rows.withColumns({t: F.sum(value).over(in_group) for t, value in totals.items()})
 
     block = f"_block_{bits}"
@@ -47,7 +46,7 @@ def _running_totals(rows: DataFrame, position: str, totals: dict[str, str], bits
     offsets = _running_totals(blocks, block, totals, bits - _BLOCK_BITS).select(
         "_group", block, *((F.col(t) - F.col(value)).alias(t) for t, value in totals.items())
     )
-    in_block = so_far.partitionBy("_group", block)
+    in_block = Window.partitionBy("_group", block).orderBy(position)
     return rows.join(offsets, ["_group", block]).withColumns(
         {t: F.col(t) + F.sum(value).over(in_block) for t, value in totals.items()}
     )

@@ -19,7 +19,8 @@ from threadmood.operators.comments import (
     sample_by_id,
     scorable_comments,
 )
-from threadmood.operators.tallies import dimension, pool, rates, tally, with_subtotals
+from threadmood.operators.tallies import ALL, dimension, pool, rates, tally, with_subtotals
+from threadmood.sources.files import small_table
 
 SCORED_COLUMNS = (*SCORABLE_COLUMNS, "ngrams", "pos", "neg")
 SCORED_SCHEMA = (
@@ -96,8 +97,10 @@ def sampled_monthly_rates(
     per_thread = usable.groupBy("submission_id", dimension("month")).count()
     sizes = attach_submissions(per_thread, submissions, comments).select("month", "count")
     sampled = tally_comments(sample_by_id(comments, share, seed), submissions, model, "month")
+    total_of_nothing = small_table(comments.sparkSession, [(ALL, 0)], sizes.schema)
     months = (
         with_subtotals(sizes.unionByName(sampled, allowMissingColumns=True), "month")
+        .unionByName(total_of_nothing, allowMissingColumns=True)
         .groupBy("month")
         .agg(
             F.sum("count").alias("n_comments"),

@@ -53,19 +53,20 @@ def _flag_correlation(centred: Column) -> Column:
     return F.when(F.count("*") > 1, F.try_divide(F.sum(flagged * centred), scale))
 
 
-def score_percentiles(
-    scored: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
-) -> DataFrame:
-    """Per combination of flags, comment scores within 1 / `accuracy` of each percentile in rank."""
-    fractions = [pct / 100 for pct in percentiles]
-    summaries = (
-        scored.where(F.col("comment_score").isNotNull())
-        .groupBy("pos", "neg")
-        .agg(
-            F.count("*").alias("n_comments"),
-            F.percentile_approx("comment_score", fractions, accuracy).alias("scores"),
-        )
+def score_percentiles(tallies: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """The `comment_score` at each percentile, per combination of flags, from tallies of all three.
+
+    Votes take so few distinct values that counting them moves less than merging quantile sketches
+    would, and it gives the exact nearest rank.
+    """
+    flags = ["pos", "neg"]
+    histogram = materialize(tallies.dropna(subset="comment_score"), "score-histogram")
+    totals = histogram.groupBy(*flags).agg(F.sum("n_comments").alias("total"))
+    ranked = running_totals(histogram, flags, "comment_score", {"last_rank": "n_comments"})
+    last_rank, wanted_rank = F.col("last_rank"), F.ceil(F.col("total") * F.col("pct") / 100)
+    return (
+        join_skewed(ranked, totals, flags, left_keys=histogram)
+        .withColumn("pct", F.explode(F.lit(list(percentiles))))
+        .where(wanted_rank.between(last_rank - F.col("n_comments") + 1, last_rank))
+        .select(*flags, "pct", F.col("total").alias("n_comments"), "comment_score")
     )
-    pairs = F.arrays_zip(F.lit(list(percentiles)), "scores")
-    points = summaries.select("*", F.inline(pairs).alias("pct", "comment_score"))
-    return points.select("pos", "neg", "pct", "n_comments", "comment_score")

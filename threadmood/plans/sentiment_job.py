@@ -184,7 +184,7 @@ class SentimentJob:
 
         def write(path: str) -> None:
             score_comments(
-                sample_by_id(self._comments(comments), settings.share, settings.seed),
+                sample_by_id(spread(self._comments(comments)), settings.share, settings.seed),
                 read_parquet(self.spark, submissions.path, schemas.SUBMISSIONS),
                 model.load(settings.cutoffs),
                 settings.with_probabilities,
@@ -222,7 +222,7 @@ class SentimentJob:
         return map_concurrently(self.spark, build, items, self.settings.concurrent_stages)
 
     def _comments(self, comments: Stored) -> DataFrame:
-        return spread(read_parquet(self.spark, comments.path, schemas.COMMENTS))
+        return read_parquet(self.spark, comments.path, schemas.COMMENTS)
 
     def _states(self) -> DataFrame:
         if self.settings.states is None:

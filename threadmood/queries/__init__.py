@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and a folder of forum tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and `sf_dir`, the folder of a stored forum's tables.
 
 What a query stores goes to a new scratch folder under `spark.checkpoint.dir`, so calls never affect
 each other. To keep results between runs, call the jobs in `plans` and `streaming` with a folder.

@@ -5,108 +5,106 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmood.learning.model import load_model
 from threadmood.learning.topics import topic_rates
 from threadmood.operators import edits, states, stories, terms, threads, trends, votes
-from threadmood.operators.scoring import flag_comments, flag_newest, score_comments
+from threadmood.operators.scoring import flag_newest, score_comments
 from threadmood.plans.report_job import tally_forum
 from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import materialize
 
 
-def rolling_weekly_rates(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_weekly_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily sentiment line smoothed over seven days, on a calendar without gaps."""
-    return trends.rolling_rates(tally_forum(Forum(spark, folder), "date"))
+    return trends.rolling_rates(tally_forum(Forum(spark, sf_dir), "date"))
 
 
-def sentiment_shift_days(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_shift_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's rates tested against the four weeks before, to find where sentiment broke."""
-    return trends.shift_days(tally_forum(Forum(spark, folder), "date"))
+    return trends.shift_days(tally_forum(Forum(spark, sf_dir), "date"))
 
 
-def state_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+def state_month_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rates by state and month with all subtotals and standard errors, for maps over time."""
-    return states.state_month_totals(tally_forum(Forum(spark, folder), "state", "month"))
+    return states.state_month_totals(tally_forum(Forum(spark, sf_dir), "state", "month"))
 
 
-def state_rates_by_author(spark: SparkSession, folder: str) -> DataFrame:
+def state_rates_by_author(spark: SparkSession, sf_dir: str) -> DataFrame:
     """State rates in which every author counts once, so heavy posters do not colour the map."""
-    return states.author_weighted_rates(tally_forum(Forum(spark, folder), "state", "author"))
+    return states.author_weighted_rates(tally_forum(Forum(spark, sf_dir), "state", "author"))
 
 
-def score_sentiment_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def score_sentiment_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How comment and submission scores correlate with each flag."""
-    return votes.score_correlations(tally_forum(Forum(spark, folder), *votes.SCORE_KINDS))
+    return votes.score_correlations(tally_forum(Forum(spark, sf_dir), *votes.SCORE_KINDS))
 
 
-def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate percentiles of the votes of positive, negative, mixed and neutral comments."""
-    forum = Forum(spark, folder)
-    scored = flag_comments(forum.comments, forum.submissions, load_model(forum))
-    return votes.score_percentiles(scored)
+def approx_score_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Percentiles of the votes of positive, negative, mixed and neutral comments."""
+    return votes.score_percentiles(tally_forum(Forum(spark, sf_dir), "pos", "neg", "comment_score"))
 
 
-def top_stories_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def top_stories_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month's ten best and worst received submissions among those with real discussion."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return stories.top_stories_by_month(forum.comments, forum.submissions, load_model(forum))
 
 
-def title_versus_comments(spark: SparkSession, folder: str) -> DataFrame:
+def title_versus_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tone of a headline carries over to its comments."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return stories.title_versus_comments(forum.comments, forum.submissions, load_model(forum))
 
 
-def surest_titles(spark: SparkSession, folder: str) -> DataFrame:
+def surest_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top-ten lists that weigh the evidence, so that a headline with one comment cannot lead."""
-    return stories.surest_titles(tally_forum(Forum(spark, folder), "title"))
+    return stories.surest_titles(tally_forum(Forum(spark, sf_dir), "title"))
 
 
-def rate_by_thread_age(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_thread_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether first reactions to a submission differ from the comments that come later."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return stories.rates_by_thread_age(forum.comments, forum.submissions, load_model(forum))
 
 
-def edit_mood_changes(spark: SparkSession, folder: str) -> DataFrame:
+def edit_mood_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How edits and deletions change the mood of comments, and so what a late fetch would miss."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return edits.edit_mood_changes(forum.table("comments"), load_model(forum))
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    forum = Forum(spark, folder)
+def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    forum = Forum(spark, sf_dir)
     return score_comments(forum.comments, forum.submissions, load_model(forum))
 
 
-def term_sentiment_rates(spark: SparkSession, folder: str) -> DataFrame:
+def term_sentiment_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every word and phrase in common use, the sentiment of the comments that mention it."""
-    return terms.term_rates(_scored(spark, folder))
+    return terms.term_rates(_scored(spark, sf_dir))
 
 
-def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
+def trending_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each week's fastest-rising words and phrases, with the sentiment around them."""
-    return terms.trending_terms(_scored(spark, folder))
+    return terms.trending_terms(_scored(spark, sf_dir))
 
 
-def topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def topic_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topics that discussions fall into, each with its leading words and its rates."""
-    return topic_rates(_scored(spark, folder))
+    return topic_rates(_scored(spark, sf_dir))
 
 
-def _replies(spark: SparkSession, folder: str) -> DataFrame:
-    forum = Forum(spark, folder)
+def _replies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    forum = Forum(spark, sf_dir)
     return materialize(flag_newest(forum.comments, load_model(forum), "parent_id"), "replies")
 
 
-def reply_sentiment_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def reply_sentiment_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the mood of a reply depends on that of the comment it answers."""
-    return threads.reply_mood_pairs(_replies(spark, folder))
+    return threads.reply_mood_pairs(_replies(spark, sf_dir))
 
 
-def rate_by_reply_depth(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_reply_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How sentiment changes as discussions go deeper."""
-    return threads.rates_by_depth(_replies(spark, folder))
+    return threads.rates_by_depth(_replies(spark, sf_dir))
 
 
-def branch_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def branch_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each top-level comment, the size and sentiment of the discussion that it set off."""
-    return threads.branch_rates(_replies(spark, folder))
+    return threads.branch_rates(_replies(spark, sf_dir))

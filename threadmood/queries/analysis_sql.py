@@ -116,6 +116,17 @@ FROM wanted LEFT JOIN ranked USING (score_kind, polarity)
 GROUP BY score_kind, polarity
 """
 
+SCORE_PERCENTILES = f"""
+WITH {SCORED}
+SELECT pos, neg, pct, len(scores) AS n_comments,
+    scores[(len(scores) * pct + 99) // 100] AS comment_score
+FROM (
+    SELECT pos, neg, list(comment_score ORDER BY comment_score) AS scores,
+        unnest([5, 25, 50, 75, 95, 99]) AS pct
+    FROM scored WHERE comment_score IS NOT NULL GROUP BY pos, neg
+)
+"""
+
 TOP_STORIES_BY_MONTH = f"""
 WITH {text_scores()},
 stories AS (

@@ -16,67 +16,67 @@ from threadmood.sources.scratch import scratch_path
 from threadmood.sources.sizes import spread
 
 
-def infer_dump_schema(spark: SparkSession, folder: str) -> DataFrame:
+def infer_dump_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields and JSON types that each delivery really holds, to check a declared schema."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     names = ("comment_lines", "submission_lines")
     lines = reduce(DataFrame.union, (forum.table(n).withColumn("source", F.lit(n)) for n in names))
     return intake.profile_fields(spread(lines), "source", "delivery")
 
 
-def _ingest_json(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
-    parsed = intake.parse_json_lines(Forum(spark, folder).table(table), schema)
+def _ingest_json(spark: SparkSession, sf_dir: str, table: str, schema: StructType) -> DataFrame:
+    parsed = intake.parse_json_lines(Forum(spark, sf_dir).table(table), schema)
     stored = store_intake(parsed, scratch_path(spark, "intake"))
     return stored.select("line_no", (F.col("status") == intake.OK).alias("accepted"), *schema.names)
 
 
-def ingest_comment_dump(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_comment_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw comment line, with its stored record if it was accepted and not quarantined."""
-    return _ingest_json(spark, folder, "comment_lines", schemas.COMMENTS)
+    return _ingest_json(spark, sf_dir, "comment_lines", schemas.COMMENTS)
 
 
-def ingest_submission_dump(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_submission_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw submission line, with its stored record if it was accepted and not quarantined."""
-    return _ingest_json(spark, folder, "submission_lines", schemas.SUBMISSIONS)
+    return _ingest_json(spark, sf_dir, "submission_lines", schemas.SUBMISSIONS)
 
 
-def ingest_label_csv(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_label_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw label line with its status, and its two fields as text if that is `ok`."""
-    parsed = intake.parse_label_lines(Forum(spark, folder).table("label_lines"))
+    parsed = intake.parse_label_lines(Forum(spark, sf_dir).table("label_lines"))
     stored = store_intake(parsed, scratch_path(spark, "intake"))
     return stored.select("line_no", "status", *schemas.LABELS.names)
 
 
-def merge_comment_dump(spark: SparkSession, folder: str) -> DataFrame:
+def merge_comment_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest fetch of each comment once all deliveries have been upserted in turn."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     comments = FetchTable(spark, scratch_path(spark, "comments"), schemas.COMMENTS)
     comments.start(forum.table("comments"))
     comments.apply_deliveries(forum.table("comment_lines"))
     return comments.table.read().drop("line_no")
 
 
-def merge_submission_updates(spark: SparkSession, folder: str) -> DataFrame:
+def merge_submission_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every submission's sentiment once delivered ones are in and their comments are scored."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     job = SubmissionRefresh(spark, scratch_path(spark, "job"), forum.comments, load_model(forum))
     job.start(forum.submissions)
     job.apply(forum.table("submission_lines"), "all-deliveries")
     return job.rates_by_submission()
 
 
-def merge_label_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def merge_label_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hand labels once all delivered ratings and corrections have been upserted in turn."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     labels = LabelTable(spark, scratch_path(spark, "labels"))
     labels.start(forum.labels)
     labels.apply_deliveries(forum.table("label_lines"))
     return labels.table.read()
 
 
-def refresh_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_daily_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily report at the start and after each delivery of new, late and edited comments."""
-    forum, output = Forum(spark, folder), scratch_path(spark, "job")
+    forum, output = Forum(spark, sf_dir), scratch_path(spark, "job")
     job = DailyReportRefresh(spark, output, forum.submissions, load_model(forum))
     job.start(forum.table("comments"))
     job.apply_deliveries(forum.table("comment_lines"))

@@ -18,58 +18,58 @@ from threadmood.sources.scratch import scratch_path
 from threadmood.sources.states import us_states
 
 
-def labelled_examples(spark: SparkSession, folder: str) -> DataFrame:
+def labelled_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hand labels with their comments' bodies and the two yes-or-no training targets."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     examples = labels.labelled_examples(forum.table("comments"), forum.labels)
     return examples.select("id", "body", "label_text", "positive", "negative")
 
 
-def scorable_comments(spark: SparkSession, folder: str) -> DataFrame:
+def scorable_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Comments with their submissions, leaving out null, sarcastic and quoting bodies."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return comments.scorable_comments(forum.table("comments"), forum.submissions)
 
 
-def sample_comments(spark: SparkSession, folder: str) -> DataFrame:
+def sample_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repeatable 2% of the scorable comments that a cheap trial run scores."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     sample = comments.sample_by_id(forum.table("comments"))
     return comments.scorable_comments(sample, forum.submissions)
 
 
-def split_examples(spark: SparkSession, folder: str) -> DataFrame:
+def split_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each labelled comment and classifier: whether it is trained on, and in which fold."""
-    ids = labelled_examples(spark, folder).select("id").distinct()
+    ids = labelled_examples(spark, sf_dir).select("id").distinct()
     splits = (with_split(ids.withColumn("polarity", F.lit(p)), p) for p in POLARITIES)
     return reduce(DataFrame.union, splits)
 
 
-def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def label_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where raters disagree about a comment, which matters as every rating enters training."""
-    return labels.label_agreement(Forum(spark, folder).labels)
+    return labels.label_agreement(Forum(spark, sf_dir).labels)
 
 
-def input_audit(spark: SparkSession, folder: str) -> DataFrame:
+def input_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of nulls, repeated keys, broken links, impossible times and odd labels."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return audit_inputs(forum.table("comments"), forum.submissions, forum.labels, forum.states)
 
 
-def stored_comments(spark: SparkSession, folder: str) -> DataFrame:
+def stored_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored comments, read with their declared schema."""
-    return Forum(spark, folder).table("comments")
+    return Forum(spark, sf_dir).table("comments")
 
 
-def comments_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def comments_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The comments stored again with a folder per month, so that a month can be read alone."""
-    dated = Forum(spark, folder).table("comments").select("*", dimension("month"))
+    dated = Forum(spark, sf_dir).table("comments").select("*", dimension("month"))
     return write_and_read(dated, scratch_path(spark, "by-month"), partition_by=["month"])
 
 
-def newest_comments(spark: SparkSession, folder: str) -> DataFrame:
+def newest_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest fetch of each comment, kept as a stage that later runs would reuse."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     newest = comments.newest_fetch(forum.table("comments"))
     with Run(spark, scratch_path(spark, "job")) as run:
         source = run.source("comments", forum.path("comments"))
@@ -77,53 +77,53 @@ def newest_comments(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, stored.path, schemas.COMMENTS)
 
 
-def renamed_comments(spark: SparkSession, folder: str) -> DataFrame:
+def renamed_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The comments under column names that do not clash with those of submissions."""
-    return comments.comment_side(Forum(spark, folder).table("comments"))
+    return comments.comment_side(Forum(spark, sf_dir).table("comments"))
 
 
-def comment_links(spark: SparkSession, folder: str) -> DataFrame:
+def comment_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bare ids of the submission and the parent that each comment points to."""
     bare = (comments.strip_id_prefix(name).alias(name) for name in ("link_id", "parent_id"))
-    return Forum(spark, folder).table("comments").select("id", *bare)
+    return Forum(spark, sf_dir).table("comments").select("id", *bare)
 
 
-def comment_periods(spark: SparkSession, folder: str) -> DataFrame:
+def comment_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The UTC day, week and month in which each comment was written."""
-    return Forum(spark, folder).table("comments").select("id", *map(dimension, PERIODS))
+    return Forum(spark, sf_dir).table("comments").select("id", *map(dimension, PERIODS))
 
 
-def comments_without_sarcasm(spark: SparkSession, folder: str) -> DataFrame:
+def comments_without_sarcasm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The comments with a body that bears no sarcasm marker."""
-    return Forum(spark, folder).table("comments").where(~comments.is_sarcastic())
+    return Forum(spark, sf_dir).table("comments").where(~comments.is_sarcastic())
 
 
-def comments_without_quotes(spark: SparkSession, folder: str) -> DataFrame:
+def comments_without_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The comments with a body that does not open with a quote."""
-    return Forum(spark, folder).table("comments").where(~comments.is_quote())
+    return Forum(spark, sf_dir).table("comments").where(~comments.is_quote())
 
 
-def comments_with_submissions(spark: SparkSession, folder: str) -> DataFrame:
+def comments_with_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All comments that have a submission, whatever their body, with its title and score."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     stored = forum.table("comments")
     joined = comments.attach_submissions(comments.comment_side(stored), forum.submissions, stored)
     return joined.select("comment_id", "comment_score", *comments.SUBMISSION_COLUMNS)
 
 
-def comments_from_states(spark: SparkSession, folder: str) -> DataFrame:
+def comments_from_states(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The comments whose author flair is exactly the name of a state."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return comments.in_states(forum.table("comments"), forum.states).select("id", "author", "state")
 
 
-def comments_per_state(spark: SparkSession, folder: str) -> DataFrame:
+def comments_per_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every state of the built-in list with its number of comments, to find gaps in the maps."""
-    flairs = Forum(spark, folder).table("comments").groupBy("author_flair_text").count()
+    flairs = Forum(spark, sf_dir).table("comments").groupBy("author_flair_text").count()
     counted = us_states(spark).join(flairs.toDF("state_name", "n_comments"), "state_name", "left")
     return counted.fillna(0, ["n_comments"])
 
 
-def label_targets(spark: SparkSession, folder: str) -> DataFrame:
+def label_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rating with the two training targets that its label gives."""
-    return labels.with_targets(Forum(spark, folder).labels)
+    return labels.with_targets(Forum(spark, sf_dir).labels)

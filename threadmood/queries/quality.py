@@ -10,49 +10,49 @@ from threadmood.operators.terms import label_association
 from threadmood.sources.forum import Forum
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
-    forum = Forum(spark, folder)
-    examples = labelled_examples(forum.comments, forum.labels)
+def _judged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    forum = Forum(spark, sf_dir)
+    examples = labelled_examples(forum.table("comments"), forum.labels)
     return evaluation.judge_examples(examples, load_model(forum))
 
 
-def saved_model_auc(spark: SparkSession, folder: str) -> DataFrame:
+def saved_model_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each saved classifier ranks the examples: the exact area under its ROC curve."""
-    areas = evaluation.area_under_roc(_judged(spark, folder), ["polarity"])
+    areas = evaluation.area_under_roc(_judged(spark, sf_dir), ["polarity"])
     return evaluation.for_both_polarities(areas, ["n_ones", "n_zeros"])
 
 
-def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every point of each saved classifier's ROC curve."""
-    return evaluation.roc_curve(_judged(spark, folder))
+    return evaluation.roc_curve(_judged(spark, sf_dir))
 
 
-def cutoff_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def cutoff_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The errors that each cutoff from 1% to 99% would make, and the best one per classifier."""
-    return evaluation.cutoff_sweep(_judged(spark, folder))
+    return evaluation.cutoff_sweep(_judged(spark, sf_dir))
 
 
-def calibration_bins(spark: SparkSession, folder: str) -> DataFrame:
+def calibration_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the saved classifiers' probabilities match how often raters agree with them."""
-    return evaluation.calibration_bins(_judged(spark, folder))
+    return evaluation.calibration_bins(_judged(spark, sf_dir))
 
 
-def model_quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def model_quality_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision, recall and ROC area month by month, to see whether the model still holds."""
-    return evaluation.quality_by(_judged(spark, folder), "month")
+    return evaluation.quality_by(_judged(spark, sf_dir), "month")
 
 
-def corrected_monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
+def corrected_monthly_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month's flag rates, corrected for the errors that the classifiers are known to make."""
-    forum = Forum(spark, folder)
-    comments, model = forum.comments, load_model(forum)
+    forum = Forum(spark, sf_dir)
+    examples, model = labelled_examples(forum.table("comments"), forum.labels), load_model(forum)
     return evaluation.corrected_rates(
-        tally_comments(comments, forum.submissions, model, "month"),
-        evaluation.judge_examples(labelled_examples(comments, forum.labels), model),
+        tally_comments(forum.comments, forum.submissions, model, "month"),
+        evaluation.judge_examples(examples, model),
     )
 
 
-def term_label_association(spark: SparkSession, folder: str) -> DataFrame:
+def term_label_association(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which terms go with positive and with negative labels, to inspect or prune features."""
-    forum = Forum(spark, folder)
-    return label_association(labelled_examples(forum.comments, forum.labels))
+    forum = Forum(spark, sf_dir)
+    return label_association(labelled_examples(forum.table("comments"), forum.labels))

@@ -13,112 +13,112 @@ from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import scratch_path
 
 
-def _stored(spark: SparkSession, folder: str, *wanted: reports.Report) -> list[DataFrame]:
-    return run_reports(Forum(spark, folder), wanted, scratch_path(spark, "reports"))
+def _stored(spark: SparkSession, sf_dir: str, *wanted: reports.Report) -> list[DataFrame]:
+    return run_reports(Forum(spark, sf_dir), wanted, scratch_path(spark, "reports"))
 
 
-def rate_overall(spark: SparkSession, folder: str) -> DataFrame:
+def rate_overall(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many comments were scored, and what shares of them are positive and negative."""
-    return _stored(spark, folder, reports.OVERALL)[0]
+    return _stored(spark, sf_dir, reports.OVERALL)[0]
 
 
-def rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positive and negative share of the comments of each UTC day."""
-    return _stored(spark, folder, reports.BY_DAY)[0]
+    return _stored(spark, sf_dir, reports.BY_DAY)[0]
 
 
-def rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positive and negative share of comments for each state named in author flairs."""
-    return _stored(spark, folder, reports.BY_STATE)[0]
+    return _stored(spark, sf_dir, reports.BY_STATE)[0]
 
 
-def rate_by_submission_score(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_submission_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Comment sentiment by the score of the submission commented on."""
-    return _stored(spark, folder, reports.BY_SUBMISSION_SCORE)[0]
+    return _stored(spark, sf_dir, reports.BY_SUBMISSION_SCORE)[0]
 
 
-def rate_by_comment_score(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_comment_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Comment sentiment by the comment's own score."""
-    return _stored(spark, folder, reports.BY_COMMENT_SCORE)[0]
+    return _stored(spark, sf_dir, reports.BY_COMMENT_SCORE)[0]
 
 
-def top_positive_titles(spark: SparkSession, folder: str) -> DataFrame:
+def top_positive_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten headlines whose comments are most often positive."""
-    return _stored(spark, folder, reports.TOP_POSITIVE)[0]
+    return _stored(spark, sf_dir, reports.TOP_POSITIVE)[0]
 
 
-def top_negative_titles(spark: SparkSession, folder: str) -> DataFrame:
+def top_negative_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten headlines whose comments are most often negative."""
-    return _stored(spark, folder, reports.TOP_NEGATIVE)[0]
+    return _stored(spark, sf_dir, reports.TOP_NEGATIVE)[0]
 
 
-def rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rates of each UTC month, published as one CSV file like the daily report."""
-    return _stored(spark, folder, reports.rates_by("month_data", "month"))[0]
+    return _stored(spark, sf_dir, reports.rates_by("month_data", "month"))[0]
 
 
-def rate_by_title(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_title(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both rates for every headline: the full table behind the top lists."""
-    return rates(tally_forum(Forum(spark, folder), "title"))
+    return rates(tally_forum(Forum(spark, sf_dir), "title"))
 
 
-def rate_by_title_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_title_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rates by title, which outgrow a single file, exported as CSV parts and read back."""
-    titles, path = rate_by_title(spark, folder), scratch_path(spark, "titles")
+    titles, path = rate_by_title(spark, sf_dir), scratch_path(spark, "titles")
     write_csv(titles, path)
     return read_csv(spark, f"{path}/*.csv", titles.schema)
 
 
-def rate_by_flair(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_flair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both rates for every flair text, to see what the state report's exact match leaves out."""
-    flairs = tally_forum(Forum(spark, folder), "author_flair_text")
+    flairs = tally_forum(Forum(spark, sf_dir), "author_flair_text")
     return rates(flairs.where(F.col("author_flair_text").isNotNull()))
 
 
-def rate_by_true_day(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_true_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily report without the days that are known to be false."""
-    return charts.without_days(rate_by_day(spark, folder))
+    return charts.without_days(rate_by_day(spark, sf_dir))
 
 
-def rate_by_mapped_state(spark: SparkSession, folder: str) -> DataFrame:
+def rate_by_mapped_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The state report without the places that the maps do not draw."""
-    return charts.without_states(rate_by_state(spark, folder))
+    return charts.without_states(rate_by_state(spark, sf_dir))
 
 
-def state_map_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def state_map_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the stored state report, the numbers behind the positive, negative and gap maps."""
-    return charts.state_map_metrics(rate_by_state(spark, folder))
+    return charts.state_map_metrics(rate_by_state(spark, sf_dir))
 
 
-def full_range_map_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def full_range_map_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The map numbers on colour scales that span every possible value, so no state is off them."""
-    return charts.state_map_metrics(rate_by_state(spark, folder), charts.FULL_RANGE_SCALES)
+    return charts.state_map_metrics(rate_by_state(spark, sf_dir), charts.FULL_RANGE_SCALES)
 
 
-def rate_series(spark: SparkSession, folder: str) -> DataFrame:
+def rate_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the stored day and score reports, the points of the time line and the scatter charts."""
     wanted = reports.BY_DAY, reports.BY_SUBMISSION_SCORE, reports.BY_COMMENT_SCORE
-    return charts.chart_points(*_stored(spark, folder, *wanted))
+    return charts.chart_points(*_stored(spark, sf_dir, *wanted))
 
 
-def _run_in_turn(spark: SparkSession, folder: str, *all_cutoffs: Cutoffs) -> DataFrame:
-    forum, output = Forum(spark, folder), scratch_path(spark, "job")
-    inputs = forum.path("comments"), forum.path("submissions"), folder
+def _run_in_turn(spark: SparkSession, sf_dir: str, *all_cutoffs: Cutoffs) -> DataFrame:
+    forum, output = Forum(spark, sf_dir), scratch_path(spark, "job")
+    inputs = forum.path("comments"), forum.path("submissions"), sf_dir
     for cutoffs in all_cutoffs:
         settings = JobSettings(cutoffs, states=forum.path("us_states"))
         run = run_with_saved_model(spark, *inputs, output, settings)
     return reports.read_all_reports(spark, run.paths)
 
 
-def sentiment_job_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_job_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All seven reports, as the job that scores with the saved model stores them."""
-    return _run_in_turn(spark, folder, Cutoffs())
+    return _run_in_turn(spark, sf_dir, Cutoffs())
 
 
-def rerun_with_new_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+def rerun_with_new_cutoffs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All seven reports after raising both cutoffs of a finished job to 0.5.
 
     The second run rebuilds what depends on the cutoffs, and the third finds nothing to do.
     """
     raised = Cutoffs(pos=0.5, neg=0.5)
-    return _run_in_turn(spark, folder, Cutoffs(), raised, raised)
+    return _run_in_turn(spark, sf_dir, Cutoffs(), raised, raised)

@@ -15,45 +15,45 @@ from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import scratch_path
 
 
-def comment_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+def comment_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both probabilities and flags for every comment, scorable or not; null without a body."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     flagged = load_model(forum).flag(forum.comments)
     return flagged.select("id", "known_terms", "p_pos", "p_neg", "pos", "neg")
 
 
-def score_comments(spark: SparkSession, folder: str) -> DataFrame:
+def score_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored scored table behind all reports, with each bag of terms joined by spaces."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     tables = forum.path("comments"), forum.path("submissions")
     output = scratch_path(spark, "job")
-    run = run_with_saved_model(spark, *tables, folder, output, JobSettings(reports=()))
+    run = run_with_saved_model(spark, *tables, sf_dir, output, JobSettings(reports=()))
     scored = read_parquet(spark, run.paths["scored"], SCORED_SCHEMA)
     return scored.withColumn("ngrams", F.array_join("ngrams", " "))
 
 
-def flagged_comments(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scored comments that bear a flag, once for each flag, with the probability behind it."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     scored = flag_comments(forum.comments, forum.submissions, load_model(forum))
     sides = per_polarity(flag=("pos", "neg"), probability=("p_pos", "p_neg"))
     return scored.select("comment_id", "submission_id", sides).where("flag = 1").drop("flag")
 
 
-def flag_explanations(spark: SparkSession, folder: str) -> DataFrame:
+def flag_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each flag of a comment's newest fetch, the three terms that pushed most towards it."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     flagged = load_model(forum).flag(newest_fetch(forum.table("comments")))
     return explain_flags(flagged, forum.table("model_terms"))
 
 
-def scoring_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def scoring_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many comments scoring drops for each reason, and how their sentiment differs."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return audit.scoring_funnel(forum.comments, forum.submissions, load_model(forum))
 
 
-def sampled_rates(spark: SparkSession, folder: str) -> DataFrame:
+def sampled_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly and overall rates, estimated by scoring only 2% of the comments."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return sampled_monthly_rates(forum.table("comments"), forum.submissions, load_model(forum))

@@ -61,12 +61,12 @@ GROUP BY outcome
 
 SAMPLED_RATES = f"""
 WITH {SCORED}
-SELECT month, count(*) AS n_comments, count(*) FILTER (drawn) AS n_sampled,
+SELECT if(grouping(period) = 1, 'all', period) AS month,
+    count(*) AS n_comments, count(*) FILTER (drawn) AS n_sampled,
     avg(pos) FILTER (drawn) AS positive, avg(neg) FILTER (drawn) AS negative
 FROM (
-    SELECT pos, neg, unnest([{UTC_MONTH}, 'all']) AS month,
-        {uniform("comment_id", "'sample'")} < 0.02 AS drawn
+    SELECT pos, neg, {UTC_MONTH} AS period, {uniform("comment_id", "'sample'")} < 0.02 AS drawn
     FROM scored
 )
-GROUP BY month
+GROUP BY ROLLUP (period)
 """

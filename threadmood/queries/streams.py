@@ -18,23 +18,23 @@ def _flagged(forum: Forum, stream: DataFrame) -> DataFrame:
     return flag_comments(stream, forum.submissions, load_model(forum), history)
 
 
-def stream_ingest_comments(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct valid record of the arriving comment lines, stored once despite redelivery."""
-    feed = Replay(Forum(spark, folder).table("comment_lines"))
+    feed = Replay(Forum(spark, sf_dir).table("comment_lines"))
     stored = backfill(comments.live_intake(feed.stream, scratch_path(spark, "live")), feed)
     return intake.records(stored).select(*schemas.COMMENTS.names)
 
 
-def stream_latest_comments(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest version of each comment and its flags, kept while edits and re-fetches arrive."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
     return backfill(comments.live_newest_comments(feed.stream, load_model(forum), output), feed)
 
 
-def stream_score_comments(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scored table that arriving comments were appended to, shown without its texts."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
     live = comments.live_scored_comments(
         feed.stream, forum.submissions, load_model(forum), output, forum.table("comments")
@@ -44,45 +44,46 @@ def stream_score_comments(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*ids, *stored.drop(*ids).columns)
 
 
-def stream_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rate_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily report, kept current from the stream, with late comments correcting past days."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
     return backfill(reports.live_daily_rates(_flagged(forum, feed.stream), output), feed)
 
 
-def stream_state_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_state_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each state's sentiment over seven-day windows that move daily, to feed a live map."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
     from_states = in_states(feed.stream, forum.states, forum.table("comments"))
     return backfill(reports.live_state_windows(_flagged(forum, from_states), output), feed)
 
 
-def stream_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live top-ten lists of the most positively and most negatively received headlines."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
     return backfill(reports.live_top_titles(_flagged(forum, feed.stream), output), feed)
 
 
-def stream_thread_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_thread_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bursts of discussion under each submission, found as comments arrive."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
     return backfill(reports.live_bursts(_flagged(forum, feed.stream), output), feed)
 
 
-def stream_label_confusion(spark: SparkSession, folder: str) -> DataFrame:
+def stream_label_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved classifiers' errors, counted by matching the streams of labels and comments."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     feeds, output = (Replay(forum.comments), Replay(forum.labels)), scratch_path(spark, "live")
     live = labels.live_confusion(*(feed.stream for feed in feeds), load_model(forum), output)
     return backfill(live, *feeds)
 
 
-def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
+def stream_model_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log losses of each version of a model that goes on learning from arriving labels."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.labels), scratch_path(spark, "live")
-    return backfill(labels.live_model(feed.stream, forum.comments, load_model(forum), output), feed)
+    live = labels.live_model(feed.stream, forum.table("comments"), load_model(forum), output)
+    return backfill(live, feed)

@@ -9,38 +9,38 @@ from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import scratch_path
 
 
-def parse_comment_text(spark: SparkSession, folder: str) -> DataFrame:
+def parse_comment_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each comment as lower-case word and punctuation tokens, without links and stray symbols."""
-    return Forum(spark, folder).comments.select("id", parse_text("body").alias("parsed"))
+    return Forum(spark, sf_dir).comments.select("id", parse_text("body").alias("parsed"))
 
 
-def comment_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+def comment_ngrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each comment's unigrams, bigrams and trigrams, and the size of the bag that they make."""
-    return corpus.describe_ngrams(Forum(spark, folder).comments)
+    return corpus.describe_ngrams(Forum(spark, sf_dir).comments)
 
 
-def apostrophe_forms(spark: SparkSession, folder: str) -> DataFrame:
+def apostrophe_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The apostrophe forms in use, to see which of them the list of contractions misses."""
-    return corpus.count_apostrophe_forms(Forum(spark, folder).comments)
+    return corpus.count_apostrophe_forms(Forum(spark, sf_dir).comments)
 
 
-def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
+def clean_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cleaned text and n-grams of every raw comment line; null for a line without a body."""
-    lines = Forum(spark, folder).table("comment_lines").select("line_no", "line")
+    lines = Forum(spark, sf_dir).table("comment_lines").select("line_no", "line")
     return run_corpus_job(lines, scratch_path(spark, "corpus"))
 
 
-def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def vocabulary_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each month's language the saved vocabulary knows, to see when to retrain."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     return corpus.vocabulary_coverage(forum.comments, forum.table("model_terms"))
 
 
-def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many different terms there are per month and overall, to size a vocabulary."""
-    return corpus.approx_distinct_terms(Forum(spark, folder).comments)
+    return corpus.approx_distinct_terms(Forum(spark, sf_dir).comments)
 
 
-def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The commonest words and phrases, with counts of bounded error."""
-    return corpus.approx_frequent_terms(Forum(spark, folder).comments)
+    return corpus.approx_frequent_terms(Forum(spark, sf_dir).comments)

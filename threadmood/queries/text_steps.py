@@ -12,90 +12,90 @@ from threadmood.sources.forum import Forum
 from threadmood.sources.sizes import spread
 
 
-def _per_comment(spark: SparkSession, folder: str, value: Column) -> DataFrame:
-    return Forum(spark, folder).comments.select("id", value.alias("text"))
+def _per_comment(spark: SparkSession, sf_dir: str, value: Column) -> DataFrame:
+    return Forum(spark, sf_dir).comments.select("id", value.alias("text"))
 
 
-def _cleaned_up_to(spark: SparkSession, folder: str, last: Callable) -> DataFrame:
+def _cleaned_up_to(spark: SparkSession, sf_dir: str, last: Callable) -> DataFrame:
     steps = text.CLEANING_STEPS[: text.CLEANING_STEPS.index(last) + 1]
-    return _per_comment(spark, folder, text.normalize("body", steps))
+    return _per_comment(spark, sf_dir, text.normalize("body", steps))
 
 
-def _joined(spark: SparkSession, folder: str, terms: Column) -> DataFrame:
-    return _per_comment(spark, folder, F.array_join(terms, " "))
+def _joined(spark: SparkSession, sf_dir: str, terms: Column) -> DataFrame:
+    return _per_comment(spark, sf_dir, F.array_join(terms, " "))
 
 
-def text_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+def text_whitespace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bodies with their white space collapsed."""
-    return _cleaned_up_to(spark, folder, text.collapse_whitespace)
+    return _cleaned_up_to(spark, sf_dir, text.collapse_whitespace)
 
 
-def text_strip_urls(spark: SparkSession, folder: str) -> DataFrame:
+def text_strip_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bodies cleaned up to the removal of links."""
-    return _cleaned_up_to(spark, folder, text.strip_links)
+    return _cleaned_up_to(spark, sf_dir, text.strip_links)
 
 
-def text_strip_specials(spark: SparkSession, folder: str) -> DataFrame:
+def text_strip_specials(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bodies cleaned up to the removal of stray symbols."""
-    return _cleaned_up_to(spark, folder, text.strip_symbols)
+    return _cleaned_up_to(spark, sf_dir, text.strip_symbols)
 
 
-def text_trim_edges(spark: SparkSession, folder: str) -> DataFrame:
+def text_trim_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bodies cleaned up to the removal of hyphens and apostrophes around words."""
-    return _cleaned_up_to(spark, folder, text.trim_word_edges)
+    return _cleaned_up_to(spark, sf_dir, text.trim_word_edges)
 
 
-def text_contractions(spark: SparkSession, folder: str) -> DataFrame:
+def text_contractions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bodies cleaned up to the removal of apostrophes from all but the listed contractions."""
-    return _cleaned_up_to(spark, folder, text.drop_apostrophes)
+    return _cleaned_up_to(spark, sf_dir, text.drop_apostrophes)
 
 
-def text_elisions(spark: SparkSession, folder: str) -> DataFrame:
+def text_elisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bodies cleaned up to the marking of elisions, still in their own case."""
-    return _cleaned_up_to(spark, folder, text.mark_elisions)
+    return _cleaned_up_to(spark, sf_dir, text.mark_elisions)
 
 
-def text_lowercase(spark: SparkSession, folder: str) -> DataFrame:
+def text_lowercase(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bodies fully cleaned and in lower case, but not yet split into tokens."""
-    return _per_comment(spark, folder, text.normalize("body"))
+    return _per_comment(spark, sf_dir, text.normalize("body"))
 
 
-def text_tokenize(spark: SparkSession, folder: str) -> DataFrame:
+def text_tokenize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bodies split into words and punctuation marks with no cleaning but that of white space."""
-    return _joined(spark, folder, text.split_tokens(text.collapse_whitespace("body")))
+    return _joined(spark, sf_dir, text.split_tokens(text.collapse_whitespace("body")))
 
 
-def text_unigrams(spark: SparkSession, folder: str) -> DataFrame:
+def text_unigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words of each body."""
-    return _joined(spark, folder, ngrams(text.tokenize("body"), 1))
+    return _joined(spark, sf_dir, ngrams(text.tokenize("body"), 1))
 
 
-def text_bigrams(spark: SparkSession, folder: str) -> DataFrame:
+def text_bigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of adjacent words of each body."""
-    return _joined(spark, folder, ngrams(text.tokenize("body"), 2))
+    return _joined(spark, sf_dir, ngrams(text.tokenize("body"), 2))
 
 
-def text_trigrams(spark: SparkSession, folder: str) -> DataFrame:
+def text_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The triples of adjacent words of each body."""
-    return _joined(spark, folder, ngrams(text.tokenize("body"), 3))
+    return _joined(spark, sf_dir, ngrams(text.tokenize("body"), 3))
 
 
-def text_ngram_bag(spark: SparkSession, folder: str) -> DataFrame:
+def text_ngram_bag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bag of terms that the classifiers see for each body, empty terms included."""
-    return _joined(spark, folder, term_bag("body"))
+    return _joined(spark, sf_dir, term_bag("body"))
 
 
-def text_sanitize(spark: SparkSession, folder: str) -> DataFrame:
+def text_sanitize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each body's parsed text and its three lists of terms, side by side."""
-    return _per_comment(spark, folder, sanitize("body")).select("id", "text.*")
+    return _per_comment(spark, sf_dir, sanitize("body")).select("id", "text.*")
 
 
-def text_ascii(spark: SparkSession, folder: str) -> DataFrame:
+def text_ascii(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bodies without their non-ASCII characters, as the corpus job takes them."""
-    return _per_comment(spark, folder, text.drop_non_ascii("body"))
+    return _per_comment(spark, sf_dir, text.drop_non_ascii("body"))
 
 
-def line_bodies(spark: SparkSession, folder: str) -> DataFrame:
+def line_bodies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The body of each raw comment line; null unless the line is an object with a string there."""
-    lines = spread(Forum(spark, folder).table("comment_lines"))
+    lines = spread(Forum(spark, sf_dir).table("comment_lines"))
     return lines.select("line_no", json_string_field("line", "body").alias("body"))

@@ -23,17 +23,17 @@ from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import scratch_path
 
 
-def _examples(spark: SparkSession, folder: str) -> DataFrame:
-    forum = Forum(spark, folder)
-    return labelled_examples(forum.comments, forum.labels)
+def _examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    forum = Forum(spark, sf_dir)
+    return labelled_examples(forum.table("comments"), forum.labels)
 
 
-def _training_sets(spark: SparkSession, folder: str) -> TrainingSets:
-    return TrainingSets.build(_examples(spark, folder), scratch_path(spark, "training-sets"))
+def _training_sets(spark: SparkSession, sf_dir: str) -> TrainingSets:
+    return TrainingSets.build(_examples(spark, sf_dir), scratch_path(spark, "training-sets"))
 
 
-def _train(spark: SparkSession, folder: str, training: TrainingSettings) -> Run:
-    forum = Forum(spark, folder)
+def _train(spark: SparkSession, sf_dir: str, training: TrainingSettings) -> Run:
+    forum = Forum(spark, sf_dir)
     inputs = forum.path("comments"), forum.path("hand_labels")
     return run_training(spark, *inputs, scratch_path(spark, "job"), JobSettings(training=training))
 
@@ -48,34 +48,34 @@ def _predictions(run: Run, training: TrainingSettings) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+def fit_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vocabulary of all labelled comments, most frequent term first, as saved and reloaded."""
-    bags = _examples(spark, folder).select(term_bag("body").alias("ngrams"))
+    bags = _examples(spark, sf_dir).select(term_bag("body").alias("ngrams"))
     return write_and_read(rank_terms(bags), scratch_path(spark, "vocabulary"))
 
 
-def build_training_sets(spark: SparkSession, folder: str) -> DataFrame:
+def build_training_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored term-presence vectors and labels of both polarities."""
-    return _training_sets(spark, folder).describe()
+    return _training_sets(spark, sf_dir).describe()
 
 
-def train_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+def train_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every example's probability under classifiers that were cross-validated on half of them."""
     training = TrainingSettings()
-    predictions = _predictions(_train(spark, folder, training), training)
+    predictions = _predictions(_train(spark, sf_dir, training), training)
     return predictions.select("id", "polarity", "label", "in_training", "probability")
 
 
-def export_trained_model(spark: SparkSession, folder: str) -> DataFrame:
+def export_trained_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table `model_terms` of a newly trained model, saved in the form that scoring loads."""
-    run, target = _train(spark, folder, TrainingSettings()), scratch_path(spark, "model")
+    run, target = _train(spark, sf_dir, TrainingSettings()), scratch_path(spark, "model")
     trained_model(spark, run.folder).save(spark, target, "trained")
     return Forum(spark, target).table("model_terms")
 
 
-def train_and_score(spark: SparkSession, folder: str) -> DataFrame:
+def train_and_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every scorable comment's probabilities and flags under newly trained classifiers."""
-    forum = Forum(spark, folder)
+    forum = Forum(spark, sf_dir)
     with Run(spark, scratch_path(spark, "job")) as run:
         job = SentimentJob(run, JobSettings(with_probabilities=True))
         names = "comments", "submissions", "hand_labels"
@@ -86,10 +86,10 @@ def train_and_score(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validate_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fold scores of three penalties per classifier, and the winner's held-out score."""
     training = TrainingSettings(penalties=(0.1, 1.0, 10.0))
-    run = _train(spark, folder, training)
+    run = _train(spark, sf_dir, training)
     folds = (
         TrainedClassifier(spark, run.paths[f"{polarity}_model"])
         .validation()
@@ -103,37 +103,37 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
     return joined.withColumn("test_auc", F.when(F.col("chosen"), F.col("test_auc")))
 
 
-def retrained_versus_saved(spark: SparkSession, folder: str) -> DataFrame:
+def retrained_versus_saved(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Newly trained and saved classifiers on the same held-out examples, to decide on a switch."""
     training = TrainingSettings()
     models = {
-        "retrained": trained_model(spark, _train(spark, folder, training).folder),
-        "saved": load_model(Forum(spark, folder)),
+        "retrained": trained_model(spark, _train(spark, sf_dir, training).folder),
+        "saved": load_model(Forum(spark, sf_dir)),
     }
-    return experiments.compare_models(_examples(spark, folder), models, training)
+    return experiments.compare_models(_examples(spark, sf_dir), models, training)
 
 
-def fit_converged_weights(spark: SparkSession, folder: str) -> DataFrame:
+def fit_converged_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The effect of every term on the odds, from fits to convergence on all examples."""
-    return odds_factors(_training_sets(spark, folder))
+    return odds_factors(_training_sets(spark, sf_dir))
 
 
-def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+def learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How held-out quality grows with the number of labels, to decide if more labelling pays."""
-    return experiments.learning_curve(_training_sets(spark, folder))
+    return experiments.learning_curve(_training_sets(spark, sf_dir))
 
 
-def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether bigrams, trigrams and vote scores earn their place as features."""
-    submissions = Forum(spark, folder).submissions
-    return experiments.compare_feature_sets(_examples(spark, folder), submissions)
+    submissions = Forum(spark, sf_dir).submissions
+    return experiments.compare_feature_sets(_examples(spark, sf_dir), submissions)
 
 
-def forward_validation(spark: SparkSession, folder: str) -> DataFrame:
+def forward_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Later examples as predicted from earlier ones, to see how classifiers hold up over time."""
-    return experiments.forward_validation(_examples(spark, folder))
+    return experiments.forward_validation(_examples(spark, sf_dir))
 
 
-def three_way_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def three_way_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every example's probabilities of being positive, negative or neither, under one model."""
-    return classify_examples(_examples(spark, folder), scratch_path(spark, "three-way"))
+    return classify_examples(_examples(spark, sf_dir), scratch_path(spark, "three-way"))

@@ -1,5 +1,6 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -22,8 +23,14 @@ PREFERRED_SETTINGS = {
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply each of `PREFERRED_SETTINGS` that the session's owner has not set."""
-    for name, value in PREFERRED_SETTINGS.items():
+    """Apply each of `PREFERRED_SETTINGS` that the session's owner has not set.
+
+    On a single machine, the same goes for having one shuffle partition per core instead of 200.
+    """
+    settings, context = dict(PREFERRED_SETTINGS), spark.sparkContext
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
