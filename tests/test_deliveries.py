@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tests.forums import DAY, NEW_YEAR, comment, lines, submission, table, write_forum
 from tests.stops import stopped_at
@@ -61,15 +63,17 @@ def test_a_refresh_resumes_after_a_stop_and_counts_nothing_twice(spark, tmp_path
     )
     forum = Forum(spark, folder)
 
-    def refresh():
+    def refresh(first_delivery=1):
         job = DailyReportRefresh(spark, str(tmp_path / "job"), forum.submissions, load_model(forum))
         job.start(forum.comments)
-        job.apply_deliveries(forum.table("comment_lines"))
+        job.apply_deliveries(forum.table("comment_lines").where(f"delivery >= {first_delivery}"))
         return job
 
     for step in ("scored", "days"):
         with stopped_at(step, "delivery-1"):
             refresh()
+    with pytest.raises(RuntimeError, match="finish delivery-1"):
+        refresh(first_delivery=2)
     job = refresh()
 
     jan_1, jan_2 = datetime.date(2018, 1, 1), datetime.date(2018, 1, 2)

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.learning.model import SentimentModel
@@ -52,15 +52,12 @@ def audit_inputs(
             hand_labels={"no_comment": dangling, "repeated_id": F.when(has_key, pointing - 1)},
         ),
     ]
-    per_table = (
-        reduce(DataFrame.union, sums)
-        .groupBy("table_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("name", "total"))).alias("totals"))
-    )
+    size = F.max(F.when(F.col("name") == "rows", F.col("total")))
     return (
-        per_table.select("*", F.explode("totals").alias("check_name", "n_failed"))
-        .where(F.col("check_name") != "rows")
-        .select("table_name", "check_name", F.col("totals")["rows"].alias("n_rows"), "n_failed")
+        reduce(DataFrame.union, sums)
+        .select("table_name", "name", size.over(Window.partitionBy("table_name")), "total")
+        .where(F.col("name") != "rows")
+        .toDF("table_name", "check_name", "n_rows", "n_failed")
     )
 
 

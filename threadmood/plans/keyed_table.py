@@ -10,6 +10,8 @@ from threadmood.operators.skew import join_skewed
 from threadmood.sources.commits import CommitLog
 from threadmood.sources.files import small_table
 
+_COMPACTION = "compaction-"
+
 
 class KeyedTable:
     """Rows grouped by `key`, in which null is a value like any other.
@@ -38,7 +40,7 @@ class KeyedTable:
     @property
     def tags(self) -> list[str]:
         """The tags of the changes so far, oldest first."""
-        return self._log.tags
+        return [tag for tag in self._log.tags if not tag.startswith(_COMPACTION)]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those that were there just before the change with this tag."""
@@ -77,7 +79,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Merge the parts into one, after which reading is a plain scan."""
-        self.replace(self.read(), f"compaction-{len(self._log.tags)}")
+        self.replace(self.read(), f"{_COMPACTION}{len(self._log.tags)}")
 
     def _parts(self) -> list[str]:
         return self._log.record()["parts"] if self._log.tags else []

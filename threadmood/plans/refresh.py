@@ -21,6 +21,12 @@ from threadmood.sources import schemas
 from threadmood.sources.sizes import spread
 
 
+def _require_others_finished(first: KeyedTable, last: KeyedTable, tag: str) -> None:
+    """A delivery that overtook a half-applied one would be undone when that one is resumed."""
+    if unfinished := set(first.tags) - set(last.tags) - {tag}:
+        raise RuntimeError(f"finish {', '.join(sorted(unfinished))} before applying {tag}")
+
+
 class DailyReportRefresh:
     """The newest fetch of each comment, its scored rows and the daily report, under one folder."""
 
@@ -46,6 +52,7 @@ class DailyReportRefresh:
         tag = delivery_tag(delivery)
         if tag in self.days.tags:
             return
+        _require_others_finished(self.comments.table, self.days, tag)
         self.comments.apply(lines, tag)
         changed = self.comments.table.changes(tag)
         ids = changed.select(F.col("id").alias("comment_id"))
@@ -106,6 +113,7 @@ class SubmissionRefresh:
         """
         if tag in self.scored.tags:
             return
+        _require_others_finished(self.submissions.table, self.scored, tag)
         self.submissions.apply(lines, tag)
         changed = self.submissions.table.changes(tag)
         earlier = self.submissions.table.read(before=tag)

@@ -26,7 +26,8 @@ def live_intake(lines: DataFrame, folder: str) -> LiveTable:
     """Parse arriving comment lines, storing each distinct record and each rejected line once.
 
     `intake.records` and `intake.quarantined` take the table apart. A repeat is recognised however
-    late it comes, for which the state holds one SHA-256 digest per record.
+    late it comes, for which the state holds one SHA-256 digest per record. Copies of one record
+    pass through one task without being kept, so the source's batch size bounds that task's work.
     """
     parsed = intake.parse_json_lines(lines, schemas.COMMENTS)
     rejected_line = F.when(F.col("status") == intake.REJECTED, F.struct("delivery", "line_no"))
