@@ -97,6 +97,8 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path):
     assert_same_rows(reopened.read().collect(), [*unchanged, ("b", 8), ("c", 9)])
     assert_same_rows(reopened.read(before="two").collect(), [*unchanged, ("b", 5), ("b", 6)])
     assert_same_rows(reopened.changes("two").collect(), [("b", 8), ("c", 9)])
+    wanted = rows(spark, ("b", 0), ("b", 0), (None, 0), ("absent", 0))
+    assert_same_rows(reopened.read(keys=wanted).collect(), [("b", 8), (None, 7)])
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

@@ -22,7 +22,7 @@ def join_skewed(
 ) -> DataFrame:
     """The same rows as `left.join(right, on, how)`, for an inner, left, semi or anti join.
 
-    `right` is broadcast if it is within the session's broadcast threshold. Otherwise both sides are
+    A side is broadcast only if it is within the session's broadcast threshold. Otherwise both are
     shuffled, and the rows of each hot key are dealt out over many tasks that each get a copy of
     their partners.
 
@@ -34,6 +34,8 @@ def join_skewed(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
+    if how == "inner" and fits_broadcast(left):
+        return left.join(right, keys, how)
 
     hot_left = hot_keys(left if left_keys is None else left_keys, keys)
     hot_right = hot_keys(right, keys) if how == "inner" else {}

@@ -107,7 +107,7 @@ class FetchTable(DeliveredTable):
     def _changes(self, records: DataFrame) -> DataFrame:
         delivered = records.withColumnRenamed("delivery", "from_delivery")
         newest = top_per_group(delivered, ["id"], [_recency().desc()], 1)
-        held = self.table.read().select("id", _recency().alias("to_beat"), "is_new")
+        held = self.table.read(keys=records).select("id", _recency().alias("to_beat"), "is_new")
         winners = newest.join(held, "id", "left").where(
             F.isnull("to_beat") | (_recency() > F.col("to_beat"))
         )
@@ -139,7 +139,7 @@ class LabelTable(DeliveredTable):
     def _changes(self, records: DataFrame) -> DataFrame:
         rated = records.where(F.col("input_id").isNotNull())
         last = top_per_group(rated, ["input_id"], [F.desc("delivery"), F.desc("line_no")], 1)
-        original = self.table.read().where(F.col("outcome") != "added")
+        original = self.table.read(keys=rated).where(F.col("outcome") != "added")
         replaced = original.select("input_id").distinct().withColumn("outcome", F.lit("replaced"))
         marked = last.join(replaced, "input_id", "left")
         return marked.select("input_id", "label_text", "outcome").fillna({"outcome": "added"})

@@ -42,17 +42,21 @@ class KeyedTable:
         """The tags of the changes so far, oldest first."""
         return [tag for tag in self._log.tags if not tag.startswith(_COMPACTION)]
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those that were there just before the change with this tag."""
+    def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were there just `before` the change with this tag.
+
+        With `keys`, only the rows that share a key with that table. They are picked out first, so
+        looking up a small batch scans the table but does not shuffle it.
+        """
         end = len(self._log.tags) if before is None else self._log.tags.index(before)
         if end == 0:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing had been stored in {self._log.folder}")
             return small_table(self.spark, [], self.schema)
         record = self._log.record(end - 1)
-        rows = self._read_parts(record, record["parts"])
+        rows = self._read_parts(record, record["parts"], keys)
         if len(record["parts"]) > 1:
-            rows = self._without_replaced(rows, self._read_parts(record, record["parts"][1:]))
+            rows = _without_replaced(rows, self._read_parts(record, record["parts"][1:]))
         return _live(rows)
 
     def changes(self, tag: str) -> DataFrame:
@@ -90,17 +94,23 @@ class KeyedTable:
         part.write.parquet(self._log.path(name))
         self._log.commit(tag, {"parts": [*earlier, name], "schema": part.schema.jsonValue()})
 
-    def _read_parts(self, record: dict, names: Sequence[str]) -> DataFrame:
+    def _read_parts(
+        self, record: dict, names: Sequence[str], keys: DataFrame | None = None
+    ) -> DataFrame:
+        # Unlike plain columns, structs are equal where both have a null.
+        key = F.struct(*self.key).alias("_key")
         reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
-        return reader.parquet(*map(self._log.path, names))
+        rows = reader.parquet(*map(self._log.path, names)).select("*", key)
+        if keys is None:
+            return rows
+        return join_skewed(rows, keys.select(*self.key).distinct().select(key), "_key", "left_semi")
 
-    def _without_replaced(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
-        key = F.struct(*self.key).alias("_key")
-        latest = updates.groupBy(*self.key).agg(F.max("_version").alias("_latest"))
-        marked = join_skewed(rows.select("*", key), latest.select(key, "_latest"), "_key", "left")
-        current = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
-        return marked.where(current).drop("_key", "_latest")
+
+def _without_replaced(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    latest = updates.groupBy("_key").agg(F.max("_version").alias("_latest"))
+    current = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
+    return join_skewed(rows, latest, "_key", "left").where(current).drop("_latest")
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_removed")).drop("_removed", "_version")
+    return rows.where(~F.col("_removed")).drop("_key", "_removed", "_version")

@@ -18,6 +18,7 @@ from threadmood.operators.tallies import COUNTS, pool, rates, tally
 from threadmood.plans.deliveries import START, FetchTable, delivery_tag, split_deliveries
 from threadmood.plans.keyed_table import KeyedTable
 from threadmood.sources import schemas
+from threadmood.sources.scratch import materialize
 from threadmood.sources.sizes import spread
 
 
@@ -58,7 +59,7 @@ class DailyReportRefresh:
         ids = changed.select(F.col("id").alias("comment_id"))
         self.scored.upsert(self._score(changed), tag, remove=ids)
 
-        outdated = tally(self.scored.read(before=tag).join(ids, "comment_id", "left_semi"), "date")
+        outdated = tally(self.scored.read(before=tag, keys=ids), "date")
         corrected = (
             self.days.read()
             .select("date", *COUNTS)
@@ -116,10 +117,10 @@ class SubmissionRefresh:
         _require_others_finished(self.submissions.table, self.scored, tag)
         self.submissions.apply(lines, tag)
         changed = self.submissions.table.changes(tag)
-        earlier = self.submissions.table.read(before=tag)
+        earlier = materialize(self.submissions.table.read(before=tag, keys=changed), "earlier")
 
         edited = submission_side(changed).subtract(submission_side(earlier))
-        unedited = self.scored.read().drop("title", "submission_score")
+        unedited = self.scored.read(keys=edited).drop("title", "submission_score")
         relabelled = join_skewed(unedited, edited, "submission_id").select(*SCORED_COLUMNS)
         arrived = changed.join(earlier, "id", "left_anti")
         newly_scored = score_comments(self.comments, arrived, self.model)

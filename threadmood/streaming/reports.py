@@ -57,8 +57,7 @@ def live_bursts(scored: DataFrame, folder: str, max_gap: int = MAX_GAP_SECONDS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(burst_pieces(batch, max_gap)) as pieces:
-            touched = pieces.select("submission_id").distinct()
-            earlier = bursts.read().join(touched, "submission_id", "left_semi")
-            bursts.upsert(merge_bursts(pieces.unionByName(earlier), max_gap), batch_tag(batch_id))
+            with_earlier = pieces.unionByName(bursts.read(keys=pieces))
+            bursts.upsert(merge_bursts(with_earlier, max_gap), batch_tag(batch_id))
 
     return LiveTable(checkpointed(narrow, folder).foreachBatch(merge), lambda: rates(bursts.read()))
