@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result, on a forum full of odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -156,9 +158,19 @@ def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_forum):
+    """The selected queries, run side by side, as each one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.function is test_on_odd_rows]
+    pool = ThreadPoolExecutor(4)
+    queries = (item.callspec.params["query"] for item in selected)
+    yield {query: pool.submit(query, spark, odd_forum) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @each(SQL)
-def test_on_odd_rows(spark, odd_forum, query):
-    assert_matches_sql(query(spark, odd_forum), SQL[query], odd_forum)
+def test_on_odd_rows(results, odd_forum, query):
+    assert_matches_sql(results[query].result(), SQL[query], odd_forum)
 
 
 @each(WITH_FIXED_ROWS)
