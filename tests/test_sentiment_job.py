@@ -3,6 +3,7 @@
 import bz2
 import csv
 import json
+import shutil
 
 import pytest
 
@@ -13,7 +14,7 @@ from threadmood import cli
 from threadmood.functions.polarity import Cutoffs
 from threadmood.operators.reports import REPORTS, read_all_reports
 from threadmood.operators.scoring import SCORED_COLUMNS
-from threadmood.plans.sentiment_job import Dumps, JobSettings, run_sentiment_job
+from threadmood.plans.sentiment_job import Dumps, JobSettings, run_sentiment_job, trained_model
 from threadmood.plans.stages import BUILT, REUSED, current_path, stage_log
 from threadmood.queries.inputs_sql import SCORABLE_COMMENTS
 from threadmood.sources.forum import Forum
@@ -91,6 +92,14 @@ def test_an_exported_model_gives_the_same_reports(spark, finished, tmp_path):
     assert_same_rows(*(read_all_reports(spark, p).collect() for p in (paths, finished.paths)))
 
 
+def test_classifiers_are_never_paired_with_a_newer_vocabulary(spark, dumps, finished, tmp_path):
+    folder = shutil.copytree(finished.folder, str(tmp_path / "job"))
+    with stopped_at("vocabulary", committed=True):
+        run_sentiment_job(spark, dumps, folder, JobSettings(max_terms=5))
+    with pytest.raises(ValueError, match="earlier vocabulary"):
+        trained_model(spark, folder)
+
+
 def test_a_corpus_is_cleaned_from_the_command_line(spark, tmp_path):
     # The second line is made up to be unusable.
     (tmp_path / "corpus.json").write_text('{"text": "Hi there!"}\n{"text": "cut\n')
