@@ -16,6 +16,8 @@ _CHARACTER_CLASSES = (
     "!",
     "".join(sorted(set(string.punctuation) - set(_SENTENCE_MARKS + "!"))),
 )
+# Shares are taken as if each line were this much longer, or one capital would make "No." a shout.
+_PADDING_CHARACTERS, _PADDING_WORDS = 24, 4
 _PER_LINE = 14
 FEATURE_COUNT = 3 * _PER_LINE
 
@@ -51,16 +53,20 @@ class Lines:
         ids, line = words.ids.astype(np.int64), owners_of(words.counts)
         previous = np.roll(ids, 1)
         previous[words.bounds[:-1]] = -1
+        counts_of_words = (
+            words.sum_by_text(words.lengths <= 3),
+            words.sum_by_text(words.lengths == 1),
+            words.sum_by_text(ids == previous),
+            self._count_repeats(line, ids),
+            self._count_repeats(line, (ids * 0x9E3779B1 + previous) & 0xFFFFFFFF),
+        )
+        characters, n_words = self.lengths + _PADDING_CHARACTERS, words.counts + _PADDING_WORDS
         return np.column_stack(
             [
-                *(self._count_class(members) / self.lengths for members in _CHARACTER_CLASSES),
-                np.log(self.lengths),
-                np.log((self.lengths + 1) / words.counts),
-                words.sum_by_text(words.lengths <= 3) / words.counts,
-                words.sum_by_text(words.lengths == 1) / words.counts,
-                words.sum_by_text(ids == previous) / words.counts,
-                self._repeated_share(line, ids),
-                self._repeated_share(line, (ids * 0x9E3779B1 + previous) & 0xFFFFFFFF),
+                *(self._count_class(members) / characters for members in _CHARACTER_CLASSES),
+                *(count / n_words for count in counts_of_words),
+                np.log(characters),
+                np.log(characters / n_words),
                 np.isin(self._bytes[self._bounds[:-1]], list(string.ascii_lowercase.encode())),
                 np.isin(self._bytes[self._bounds[1:] - 2], list(b'.?"')),
             ]
@@ -74,8 +80,8 @@ class Lines:
         found = np.flatnonzero(np.frombuffer(self._words.buffer.translate(is_member), bool))
         return np.diff(np.searchsorted(found, self._bounds))
 
-    def _repeated_share(self, line: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The share of each line's words whose 32-bit value has come before in that line."""
+    def _count_repeats(self, line: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """How many of each line's words have a 32-bit value that has come before in that line."""
         keys = np.sort(line << 32 | values)
         distinct = np.bincount(keys[run_starts(keys)] >> 32, minlength=len(self.numbers))
-        return 1 - distinct / self._words.counts
+        return self._words.counts - distinct

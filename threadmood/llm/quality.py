@@ -24,7 +24,8 @@ from threadmood.llm.tasks import map_texts, utf8
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TRAINING_LINES = 50_000
 _RUN_LINES = 4
-_CHAIN_LINES = 64
+# Short chains are needed too, or the model would misjudge texts that have few transitions.
+_CHAIN_LINES = (1, 1, 2, 3, 5, 8, 13)
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,8 @@ def train_quality_model(
     mean, scale = np.zeros(FEATURE_COUNT), np.ones(FEATURE_COUNT)
     if len(features):
         mean, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
-    chains = np.bincount(np.arange(len(features)) // _CHAIN_LINES)
+    chain_ends = np.cumsum(np.resize(_CHAIN_LINES, len(features))).clip(max=len(features))
+    chains = np.diff(chain_ends, prepend=0)
     inputs, targets = _standardise(features, mean, scale), sample["label"].to_numpy()
     return QualityModel(mean, scale, fit_chain_model(inputs, targets, chains, penalty))
 
