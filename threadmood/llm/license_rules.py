@@ -32,14 +32,15 @@ _GRANT = (
 )
 
 
-def _version(number: int) -> str:
+def _version(number: int | str) -> str:
     return rf"(?: version | ?v ?| )?{number}(?: 0)?"
 
 
 def _notice(*names: str) -> str:
     """A sentence that grants the licence with one of these names."""
-    later = r"(?: only| or (?:any )?later(?: version)?)?"
-    return rf"{_GRANT} (?:{'|'.join(names)}){later}(?: licen[cs]e)?"
+    # Unlike a plain space, \x20 matches no line break, so the next sentence's first word is safe.
+    ending = r"(?:\x20only| or (?:any )?later(?: version)?)?(?:\x20licen[cs]e)?"
+    return f"{_GRANT} (?:{'|'.join(names)}){ending}"
 
 
 def _gnu_grant(name: str, version: str) -> str:
@@ -179,4 +180,4 @@ RULES = (
 )
 
 # Every rule needs a sentence that holds one of these, so a text without any can be passed over.
-CUES = ("licen", "permi", "reserved", "unencumbered")
+CUES = ("licen", "permi", "reserved", "under", "unencumbered")
