@@ -33,6 +33,8 @@ UNDETERMINED = "und"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MAX_LANGUAGES = 256
 _UNSEEN_SHARE = 0.01
+# Low enough that one rare word does not make a short text foreign.
+_RIVAL_PRIOR = 0.001
 _WORDS_PER_LATTICE = 4096
 _NOT_LETTERS = blanking(string.digits + string.punctuation)
 # Scripts that are written without spaces are read in stretches of whole characters.
@@ -56,6 +58,7 @@ class LanguageModel:
         by_word = np.frombuffer(b"".join(self._memo.look_up(words.distinct)), np.float32)
         by_rival = by_word.reshape(-1, len(self.languages) + 1).T.copy()
         likelihoods = np.array([words.sum_by_text(scores[words.ids]) for scores in by_rival])
+        likelihoods[-1] += np.log(_RIVAL_PRIOR)
         posteriors = np.exp(likelihoods[:-1].max(axis=0) - np.logaddexp.reduce(likelihoods))
         likeliest = np.array(self.languages, object)[likelihoods[:-1].argmax(axis=0)]
         has_letter = pc.match_substring_regex(column, r"\p{L}").to_numpy(zero_copy_only=False)
