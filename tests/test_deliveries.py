@@ -39,6 +39,13 @@ def test_the_newest_fetch_wins_and_a_stop_leaves_the_earlier_table(spark, tmp_pa
     assert [row.line for row in comments.quarantine("delivery-2").collect()] == second[-1:]
 
 
+def test_ids_that_are_equal_only_as_numbers_stay_apart(spark, tmp_path):
+    comments = FetchTable(spark, str(tmp_path), schemas.COMMENTS)
+    comments.start(table(spark, "comments", []))
+    comments.apply(table(spark, "comment_lines", lines(['{"id":12e3}', '{"id":1.2e4}'])), "first")
+    assert_same_rows(comments.table.read().select("id").collect(), zip(["12e3", "1.2e4"]))
+
+
 def test_a_correction_replaces_every_earlier_rating(spark, tmp_path):
     labels = LabelTable(spark, str(tmp_path))
     labels.start(table(spark, "hand_labels", [("a", "1"), ("a", "0"), ("b", "1"), (None, "1")]))

@@ -19,6 +19,14 @@ NOT_ONE_OBJECT = [
     '{"id":"a"}{"id":"b"}',
     '{"id":"a"},{"id":"b"}',
     '{"id":"a"}],"x":[1',
+    '{"id":"a"},null]}',
+    '{"id":"a"},null]} junk',
+    '{"id":"a"},{}]}',
+    '{"id":"a"},null],"x":[1',
+    '{"id":"a",1.5:2}',
+    '{"id":01.5}',
+    '{"id":1.}',
+    '{"id":--1.5}',
     "{'id':'a'}",
     '{"id":"a",}',
     '{"id":"a","x":NaN}',
@@ -31,6 +39,9 @@ WRONG_TYPE = [
 ]
 NO_ID = ["{}", '{"id":null}', '{"ID":"a"}', '{"media":{"id":"a"}}']
 ACCEPTED = {
+    '{"id":12e3,"title":1.50,"score":-0}': ("12e3", "1.50", 0),
+    '{"title" : -0 ,"id":1e400}': ("1e400", "-0", None),
+    r'{"id":"\\\" 1.0,","title":[1.10,{"a":2E+1}]}': ('\\" 1.0,', '[1.10,{"a":2E+1}]', None),
     ' {"score":-9223372036854775808, "id":"007"} ': ("007", None, -(2**63)),
     '{"id":12,"title":{"a":[1,true]},"score":null}': ("12", '{"a":[1,true]}', None),
     '{"media":{"title":"inner","score":"x"},"id":"","Title":"x"}': ("", None, None),
@@ -125,6 +136,8 @@ def test_the_corpus_is_cleaned_only_where_the_body_is_a_string(spark):
         '{"body":null}': None,
         '{"media":{"body":"a"}}': None,
         '{"body":"a"} x': None,
+        '{"body":"a"},null]}': None,
+        '{"body":"a"},null]} junk': None,
     }
     rows = by_line(clean_lines(table(spark, "comment_lines", lines(expected))), expected)
     assert {line: row.parsed for line, row in rows.items()} == expected

@@ -1,8 +1,10 @@
 """Strict reading of single JSON and CSV lines. A bad line gives nulls and never an error."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from threadmood.functions import ColumnOrName
 from threadmood.functions.binding import bind
@@ -14,27 +16,57 @@ _STRICT_JSON = {
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
+# Drawn anew in each process, so that no line can hold it.
+_TOKEN = f"t{uuid.uuid4().hex[:16]}"
 
 
-def json_object(line: ColumnOrName, object_type: DataType) -> Column:
+def json_object(line: ColumnOrName, object_type: StructType | MapType) -> Column:
     """A struct of the line's `value` as `object_type`, and whether all its fields `fit` that type.
 
     `value` is null unless the line is one complete JSON object.
     """
     # `from_json` ignores whatever follows the first value and unwraps an array of objects. As the
-    # first of two array items, the line has to be exactly one value for the second to be reached.
-    envelope = F.concat(F.lit('{"items":['), line, F.lit(",null]}"))
-    schema = StructType().add("items", ArrayType(object_type)).add("misfit", StringType())
+    # first array item, the line has to be exactly one value for the token to be the second.
+    envelope = F.concat(F.lit(f'{{"{_TOKEN}":['), line, F.lit(f',{{"{_TOKEN}":"end"}}]}}'))
+    if isinstance(object_type, StructType):
+        object_type = StructType([*object_type, StructField(_TOKEN, StringType())])
+    schema = StructType().add(_TOKEN, ArrayType(object_type)).add("misfit", StringType())
 
     def unwrap(parsed: Column) -> Column:
-        items = parsed["items"]
-        whole = (F.size(items) == 2) & F.get(items, 1).isNull()
-        value = F.when(whole, F.get(items, 0))
+        items = parsed[_TOKEN]
+        value = F.when(F.get(items, 1)[_TOKEN].isNotNull(), F.get(items, 0))
         return F.struct(value.alias("value"), parsed["misfit"].isNull().alias("fit"))
 
     return bind(F.from_json(envelope, schema, _STRICT_JSON), unwrap)
 
 
+def json_record(line: ColumnOrName, schema: StructType) -> Column:
+    """The `json_object` of a line, with the numbers in its text fields kept as they are written.
+
+    Spark would respell them, and so turn the ids `12e3` and `1.2e4` both into `12000.0`.
+    """
+    is_text = {field.name: field.dataType == StringType() for field in schema}
+    # Minus zero is the one integer that gets respelled, and integer fields must still accept it.
+    integers = "|".join(name for name, text in is_text.items() if not text)
+    as_integer = rf'"(?:{integers})"\s*+:\s*+-0(?![.eE\d])'
+    number = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,}\]])"
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    before = rf'(?:{as_integer}|{string}|(?!{number})(?:\d++|[^"]))*+'
+    quoted = F.regexp_replace(line, rf"\G({before})({number})", f'$1"{_TOKEN}$2{_TOKEN}"')
+
+    def restore(parsed: Column) -> Column:
+        value = parsed["value"]
+        fields = ((_unmark(value[n]) if text else value[n]).alias(n) for n, text in is_text.items())
+        return parsed.withField("value", F.when(value.isNotNull(), F.struct(*fields)))
+
+    return bind(json_object(quoted, schema), restore)
+
+
+def _unmark(text: Column) -> Column:
+    unmarked = F.regexp_replace(text, f'"?{_TOKEN}([^t]++){_TOKEN}"?', "$1")
+    return F.when(text.contains(_TOKEN), unmarked).otherwise(text)
+
+
 def json_string_field(line: ColumnOrName, field: str) -> Column:
     """A top-level field of a JSON object, or null if it is absent or not a string."""
     value = json_object(line, StructType().add(field, VariantType()))["value"][field]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmood.functions.lines import csv_fields, json_field_types, json_object
+from threadmood.functions.lines import csv_fields, json_field_types, json_record
 from threadmood.operators.skew import join_skewed
 from threadmood.sources import schemas
 from threadmood.sources.scratch import materialize
@@ -17,7 +17,7 @@ OK, SKIPPED, REJECTED = "ok", "skipped", "rejected"
 
 def parse_json_lines(lines: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
     """Add the fields of `schema` for each `line` that is one fitting JSON object with a `key`."""
-    parsed = lines.withColumn("_parsed", json_object("line", schema))
+    parsed = lines.withColumn("_parsed", json_record("line", schema))
     record = F.col("_parsed.value")
     reason = (
         F.when(record.isNull(), "not one complete JSON object")
@@ -57,8 +57,9 @@ def records(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
-    """The rejected lines, unchanged, each with its reason."""
-    return parsed.where(F.col("status") == REJECTED).select(*schemas.LINES.names, "reason")
+    """The rejected lines, unchanged, each with its reason and, where known, its place."""
+    kept = [name for name in schemas.LINES.names if name in parsed.columns]
+    return parsed.where(F.col("status") == REJECTED).select(*kept, "reason")
 
 
 def profile_fields(lines: DataFrame, *by: str) -> DataFrame:
