@@ -115,3 +115,31 @@ def test_parts_are_merged_once_there_are_many(spark, tmp_path):
 
     assert_same_rows(table.read().collect(), [("last", 3), *((str(n), n) for n in range(4))])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def numbered(spark, count):
+    return spark.range(count).selectExpr("string(id) AS key", "int(id) AS value")
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr("threadmood.plans.keyed_table.BUCKET_BYTES", 20_000)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(numbered(spark, 20_000), "start")
+    table.upsert(rows(spark, ("7", -1), (None, -2)), "one")
+
+    found = table.read(keys=rows(spark, ("7", 0), ("8", 0), (None, 0)))
+    assert_same_rows(found.collect(), [("7", -1), ("8", 8), (None, -2)])
+    buckets = [sum("bucket=" in file for file in it.inputFiles()) for it in (found, table.read())]
+    assert buckets[0] <= 3 < buckets[1]
+    assert table.read().count() == 20_001 and table.read(keys=rows(spark)).count() == 0
+
+
+def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_parts=3)
+    table.replace(numbered(spark, 20_000), "start")
+    first_files = set(table.read().inputFiles())
+    for n in range(4):
+        table.upsert(rows(spark, ("new", n)), f"change-{n}", remove=rows(spark, (str(n), 0)))
+
+    assert first_files < set(table.read().inputFiles())
+    assert_same_rows(table.read().where("value < 5").collect(), [("new", 3), ("4", 4)])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from threadmood.sources.sizes import fits_broadcast
 
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 256
 _PROBE_FRACTION = 0.01
 
 
@@ -26,8 +25,8 @@ def join_skewed(
     shuffled, and the rows of each hot key are dealt out over many tasks that each get a copy of
     their partners.
 
-    `left_keys` is a table to look for hot keys in instead of `left`: the cheap input of a costly
-    `left`, or the stored history of a stream.
+    `left_keys` is a table to look for hot keys in instead of `left`, such as the cheap input of a
+    costly `left`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot split the hot keys of a {how} join")
@@ -53,9 +52,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the heaviest keys, each with the number of tasks that should share it.
 
     This is an estimate from a sample and only steers the layout of a join, never its result.
+    A key that is left out is light, or holds less than a quarter of an average partition.
     """
-    if rows.isStreaming or fits_broadcast(rows):
+    if fits_broadcast(rows):
         return {}
+    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heaviest = (
         rows.select(F.xxhash64(*keys).alias("hash"))
         .sample(_PROBE_FRACTION, seed=0)
@@ -63,9 +64,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .agg((F.count("*") / _PROBE_FRACTION / HOT_KEY_ROWS).alias("tasks"))
         .where(F.col("tasks") > 1)
         .orderBy(F.desc("tasks"))
-        .take(MAX_HOT_KEYS)
+        .take(most)
     )
-    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return {row.hash: min(math.ceil(row.tasks), most) for row in heaviest}
 
 

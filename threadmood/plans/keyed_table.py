@@ -1,5 +1,6 @@
-"""A Parquet table that takes upserts without being rewritten."""
+"""A Parquet table that takes upserts and lookups at the cost of their own keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,24 @@ from pyspark.sql.types import StructType
 from threadmood.operators.skew import join_skewed
 from threadmood.sources.commits import CommitLog
 from threadmood.sources.files import small_table
+from threadmood.sources.sizes import broadcast_limit
 
+BUCKET_BYTES = 64 * 2**20
+# More keys than this are in nearly every bucket, so looking them up is a plain scan.
+_MAX_LISTED_KEYS = 20_000
 _COMPACTION = "compaction-"
+_BUCKET = "key_bucket"
 
 
 class KeyedTable:
     """Rows grouped by `key`, in which null is a value like any other.
 
     Each change is written as one more part that holds only the rows it brings, and reading leaves
-    out those that a later part replaces. Every `max_parts` changes, the parts are merged into one.
-    A change has a tag, and one whose tag is already there is skipped, so work can be retried.
+    out those that a later part replaces. Once there are `max_parts`, the newer ones are merged. A
+    large part is divided into buckets by a hash of the first key column.
 
-    With a `schema`, the table reads as empty before its first change.
+    A change has a tag, and one whose tag is already there is skipped, so work can be retried. With
+    a `schema`, the table reads as empty before its first change.
     """
 
     def __init__(
@@ -28,7 +35,7 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         key: Sequence[str] = (),
-        schema: StructType | None = None,
+        schema: StructType | str | None = None,
         max_parts: int = 32,
     ):
         self.spark = spark
@@ -45,8 +52,8 @@ class KeyedTable:
     def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were there just `before` the change with this tag.
 
-        With `keys`, only the rows that share a key with that table. They are picked out first, so
-        looking up a small batch scans the table but does not shuffle it.
+        With `keys`, only the rows that agree with a row of that table in the key columns that it
+        has. Only their buckets are read. `keys` is read twice, so it should be cheap or stored.
         """
         end = len(self._log.tags) if before is None else self._log.tags.index(before)
         if end == 0:
@@ -54,20 +61,20 @@ class KeyedTable:
                 raise FileNotFoundError(f"nothing had been stored in {self._log.folder}")
             return small_table(self.spark, [], self.schema)
         record = self._log.record(end - 1)
-        rows = self._read_parts(record, record["parts"], keys)
-        if len(record["parts"]) > 1:
-            rows = _without_replaced(rows, self._read_parts(record, record["parts"][1:]))
-        return _live(rows)
+        return _live(self._newest(record, record["parts"], keys))
 
     def changes(self, tag: str) -> DataFrame:
         """The rows that the change with this tag brought."""
-        record = self._log.record(self._log.tags.index(tag))
-        return _live(self._read_parts(record, record["parts"][-1:]))
+        return _live(self._part_of(tag))
+
+    def replaced(self, tag: str) -> DataFrame:
+        """The rows that the upsert with this tag replaced or removed."""
+        return self.read(before=tag, keys=self._part_of(tag))
 
     def replace(self, rows: DataFrame, tag: str) -> None:
         """Make `rows` the whole table."""
         if tag not in self._log.tags:
-            self._commit(rows.withColumn("_removed", F.lit(False)), tag, earlier=[])
+            self._add_part(rows.withColumn("_removed", F.lit(False)), tag, earlier=[])
 
     def upsert(self, rows: DataFrame, tag: str, remove: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows that have one of their keys or one in `remove`."""
@@ -78,39 +85,104 @@ class KeyedTable:
             markers = remove.select(*self.key, F.lit(True).alias("_removed"))
             part = part.unionByName(markers, allowMissingColumns=True)
         if len(self._parts()) >= self.max_parts:
-            self.compact()
-        self._commit(part, tag, self._parts())
+            self._merge_from(_first_to_merge([part["bytes"] for part in self._parts()]))
+        self._add_part(part, tag, self._parts())
+
+    def add(self, counts: DataFrame, tag: str) -> None:
+        """Add stored `counts` to the table's, which are all its columns outside the key."""
+        if tag not in self._log.tags:
+            both = counts.unionByName(self.read(keys=counts)) if self.tags else counts
+            sums = (F.sum(name).alias(name) for name in counts.columns if name not in self.key)
+            self.upsert(both.groupBy(*self.key).agg(*sums), tag)
 
     def compact(self) -> None:
-        """Merge the parts into one, after which reading is a plain scan."""
-        self.replace(self.read(), f"{_COMPACTION}{len(self._log.tags)}")
+        """Merge all parts into one, after which reading is a plain scan."""
+        self._merge_from(0)
 
-    def _parts(self) -> list[str]:
+    def _parts(self) -> list[dict]:
         return self._log.record()["parts"] if self._log.tags else []
 
-    def _commit(self, part: DataFrame, tag: str, earlier: list[str]) -> None:
+    def _part_of(self, tag: str) -> DataFrame:
+        record = self._log.record(self._log.tags.index(tag))
+        return self._scan(record, record["parts"][-1:])
+
+    def _add_part(self, rows: DataFrame, tag: str, earlier: list[dict]) -> None:
+        if self._commit(rows, tag, earlier) > BUCKET_BYTES and self.key:
+            self._merge_from(len(earlier))
+
+    def _merge_from(self, first: int) -> None:
+        record = self._log.record()
+        earlier, merged = record["parts"][:first], record["parts"][first:]
+        rows = self._newest(record, merged)
+        size = sum(part["bytes"] for part in merged)
+        self._commit(
+            rows if earlier else rows.where(~F.col("_removed")),
+            f"{_COMPACTION}{len(self._log.tags)}",
+            earlier,
+            math.ceil(size / BUCKET_BYTES) if self.key else 1,
+        )
+
+    def _commit(self, rows: DataFrame, tag: str, earlier: list[dict], buckets: int = 1) -> int:
+        """Store one more part and return its size."""
         name = self._log.new_data_name()
-        part = part.withColumn("_version", F.lit(len(self._log.tags)))
-        part.write.parquet(self._log.path(name))
-        self._log.commit(tag, {"parts": [*earlier, name], "schema": part.schema.jsonValue()})
-
-    def _read_parts(
-        self, record: dict, names: Sequence[str], keys: DataFrame | None = None
-    ) -> DataFrame:
-        # Unlike plain columns, structs are equal where both have a null.
-        key = F.struct(*self.key).alias("_key")
-        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
-        rows = reader.parquet(*map(self._log.path, names)).select("*", key)
-        if keys is None:
+        path, rows = self._log.path(name), rows.withColumn("_version", F.lit(len(self._log.tags)))
+        if buckets > 1:
+            bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.key[0]), F.lit(buckets)))
+            bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        else:
+            rows.write.parquet(path)
+        part = {"name": name, "bytes": self._log.files.size(path), "buckets": buckets}
+        self._log.commit(tag, {"parts": [*earlier, part], "schema": rows.schema.jsonValue()})
+        return part["bytes"]
+
+    def _newest(self, record: dict, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's rows or removal markers from the last of the parts that has any."""
+        hashes = None
+        if keys is not None and sum(part["bytes"] for part in parts) > broadcast_limit(self.spark):
+            listed = keys.select(F.xxhash64(self.key[0])).distinct().take(_MAX_LISTED_KEYS + 1)
+            hashes = [value for (value,) in listed] if len(listed) <= _MAX_LISTED_KEYS else None
+        rows = self._scan(record, parts, hashes)
+        if keys is not None:
+            given = [name for name in self.key if name in keys.columns]
+            rows = _join_on(given, rows, keys.select(*given).distinct(), "left_semi")
+        if len(parts) == 1:
+            return rows
+        updates = self._scan(record, parts[1:], hashes)
+        latest = updates.groupBy(*self.key).agg(F.max("_version").alias("_latest"))
+        current = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
+        return _join_on(self.key, rows, latest, "left").where(current).drop("_latest")
+
+    def _scan(self, record: dict, parts: list[dict], hashes: list[int] | None = None) -> DataFrame:
+        """All rows of the parts, or those whose first key column has one of the `hashes`."""
+        paths = []
+        for part in parts:
+            path = self._log.path(part["name"])
+            if part["buckets"] == 1:
+                paths.append(path)
+                continue
+            wanted = {f"{_BUCKET}={value % part['buckets']}" for value in hashes or ()}
+            present = self._log.files.names(path)
+            paths += [f"{path}/{name}" for name in present if hashes is None or name in wanted]
+        rows = self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(*paths)
+        if hashes is None:
             return rows
-        return join_skewed(rows, keys.select(*self.key).distinct().select(key), "_key", "left_semi")
+        listed = ", ".join(f"{value}L" for value in hashes) or "NULL"
+        return rows.where(f"xxhash64(`{self.key[0]}`) IN ({listed})")
+
+
+def _first_to_merge(sizes: list[int]) -> int:
+    """A part joins a merge once the newer ones reach half its size, so it is seldom rewritten."""
+    first = max(len(sizes) - 2, 0)
+    while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return first
 
 
-def _without_replaced(rows: DataFrame, updates: DataFrame) -> DataFrame:
-    latest = updates.groupBy("_key").agg(F.max("_version").alias("_latest"))
-    current = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
-    return join_skewed(rows, latest, "_key", "left").where(current).drop("_latest")
+def _join_on(columns: Sequence[str], rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    # Unlike plain columns, structs are equal where both have a null.
+    left, right = (side.withColumn("_key", F.struct(*columns)) for side in (rows, other))
+    return join_skewed(left, right.drop(*columns), "_key", how).drop("_key")
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_removed")).drop("_key", "_removed", "_version")
+    return rows.where(~F.col("_removed")).drop("_removed", "_version")

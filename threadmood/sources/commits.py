@@ -48,3 +48,7 @@ class CommitLog:
     def record(self, position: int = -1) -> dict:
         """The record at a position of `tags`, by default the latest."""
         return json.loads(self.files.read_text(self.path(f"_commits/{self._names[position]}")))
+
+    def data_paths(self) -> list[str]:
+        """The subfolders that the records name as their `data`, oldest first."""
+        return [self.path(self.record(position)["data"]) for position in range(len(self._names))]

@@ -26,6 +26,10 @@ class FileSystem:
         names = (e.getPath().getName() for e in self._fs.listStatus(self._path_class(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path_class(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path_class(path))
         try:
