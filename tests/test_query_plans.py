@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from threadmood.operators import edits
 from threadmood.queries import analysis, quality, reports, scoring, text
+from threadmood.sources.forum import Forum
 
 CLEAN_TEXT_ONCE = [
     text.comment_ngrams,
@@ -62,3 +64,11 @@ def test_a_report_reads_only_its_columns_and_joins_only_tallies(spark, odd_forum
 def test_the_sample_is_drawn_before_any_text_is_cleaned(spark, odd_forum):
     above_text, below_text = plan_of(scoring.sampled_rates(spark, odd_forum)).split("http[^ ]+")
     assert "md5" in below_text and "md5" not in above_text
+
+
+def test_edits_are_found_without_shuffling_a_body(spark, odd_forum, large_tables):
+    finding = edits.edited_ids(Forum(spark, odd_forum).table("comments"))
+    for rows in (finding, analysis.edit_mood_changes(spark, odd_forum)):
+        above_the_scan = plan_of(rows).split("FileScan")[0]
+        assert "body" not in above_the_scan.rpartition("Exchange")[0]
+        assert "body" not in above_the_scan.rpartition("Exchange")[2].splitlines()[1]

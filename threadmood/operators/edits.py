@@ -5,22 +5,33 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.polarity import mood
 from threadmood.learning.model import SentimentModel
+from threadmood.sources.scratch import materialize
+from threadmood.sources.sizes import fits_broadcast
+
+
+def edited_ids(comments: DataFrame) -> DataFrame:
+    """The ids whose first and newest fetch differ in body, found by shuffling only digests."""
+    digested = comments.select("id", "retrieved_on", F.xxhash64("body").alias("digest"))
+    changed = F.min_by("digest", "retrieved_on") != F.max_by("digest", "retrieved_on")
+    return digested.groupBy("id").agg(changed.alias("changed")).where("changed").select("id")
 
 
 def edit_mood_changes(comments: DataFrame, model: SentimentModel) -> DataFrame:
     """How many comments whose body changed went from each `first_mood` to each `last_mood`.
 
-    The first and the newest fetch are compared. A null body has a null mood. Edits are rare, so
-    they are found first and only their texts are scored.
+    The first and the newest fetch are compared. A null body has a null mood. Texts are flagged
+    where they are read, and only those of the edited comments if their ids can be broadcast.
     """
-    edited = (
-        comments.groupBy("id")
+    edited = materialize(edited_ids(comments), "edited-ids")
+    if fits_broadcast(edited):
+        comments = comments.join(F.broadcast(edited), "id", "left_semi")
+    moods = (
+        model.flag(comments)
+        .groupBy("id")
         .agg(
-            F.min_by("body", "retrieved_on").alias("first"),
-            F.max_by("body", "retrieved_on").alias("last"),
+            F.min_by(mood(), "retrieved_on").alias("first_mood"),
+            F.max_by(mood(), "retrieved_on").alias("last_mood"),
         )
-        .where(~F.col("first").eqNullSafe(F.col("last")))
     )
-    before = model.flag(edited, "first").select(mood().alias("first_mood"), "last")
-    changes = model.flag(before, "last").groupBy("first_mood", mood().alias("last_mood"))
+    changes = moods.join(edited, "id", "left_semi").groupBy("first_mood", "last_mood")
     return changes.agg(F.count("*").alias("n_comments"))
