@@ -28,7 +28,7 @@ ADRIFT = [
 @pytest.mark.parametrize("length", [0, 1, 2, 4, 5, 300])
 def test_chains_of_any_depth_are_followed_to_their_root(spark, length):
     positions = threads.thread_positions(small_table(spark, chain(length) + ADRIFT, SCHEMA))
-    assert_same_rows(positions.collect(), [(f"c{n}", "c0", n) for n in range(length)])
+    assert_same_rows(positions.collect(), [(f"c{n}", "c0", n, 1, 0) for n in range(length)])
 
 
 def test_comments_outside_any_thread_have_no_depth_and_no_branch(spark):

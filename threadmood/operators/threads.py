@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from threadmood.functions.polarity import mood
 from threadmood.operators.comments import strip_id_prefix
 from threadmood.operators.skew import join_skewed
-from threadmood.operators.tallies import mean_flags
 from threadmood.sources.scratch import materialize
 
 COMMENT_PREFIX = "t1_"
 SUBMISSION_PREFIX = "t3_"
+_POINTER = ("id", "ancestor", "steps", "arrived")
 
 
 def _answered_id() -> Column:
@@ -37,7 +37,7 @@ def reply_mood_pairs(comments: DataFrame) -> DataFrame:
 
 
 def thread_positions(comments: DataFrame) -> DataFrame:
-    """`id`, `root_id` and `depth` of every comment that leads up to a top-level comment.
+    """`id`, `root_id`, `depth` and both flags of every comment that leads up to a top-level one.
 
     Each comment points at an ancestor, and each pass replaces that pointer by the ancestor's own.
     The reach doubles, so chains of depth d take log2(d) passes. Comments below a missing ancestor
@@ -49,20 +49,23 @@ def thread_positions(comments: DataFrame) -> DataFrame:
         F.when(is_root, F.col("id")).otherwise(_answered_id()).alias("ancestor"),
         (~is_root).cast("long").alias("steps"),
         is_root.alias("arrived"),
+        "pos",
+        "neg",
     )
-    arrived, reach = [], 1
+    position = ["id", F.col("ancestor").alias("root_id"), F.col("steps").cast("int"), "pos", "neg"]
+    targets, passes, reach = pointers.select(*_POINTER), [pointers], 1
     while True:
-        targets = reduce(DataFrame.union, arrived, pointers)
-        arrived.append(pointers.where("arrived"))
         pointers, deepest = _jump(pointers.where(~F.col("arrived")), targets)
-        reach *= 2
+        passes.append(pointers)
         # Depths have no gaps, so unless the deepest one in reach occurs, nothing lies beyond it.
-        if deepest != reach - 1:
+        if deepest != 2 * reach - 1:
             break
-    positions = reduce(DataFrame.union, arrived, pointers.where("arrived"))
-    return positions.select(
-        "id", F.col("ancestor").alias("root_id"), F.col("steps").cast("int").alias("depth")
-    )
+        # For the same reason, a comment that was not pointed at just now never will be again.
+        reached = pointers.where("arrived").withColumn("steps", F.col("steps") - reach)
+        still_pointed_at = reached.select("via", *_POINTER[1:]).distinct()
+        targets, reach = pointers.select(*_POINTER).union(still_pointed_at), 2 * reach
+    arrived = (rows.where("arrived").select(*position) for rows in passes)
+    return reduce(DataFrame.union, arrived).withColumnRenamed("steps", "depth")
 
 
 def _jump(travelling: DataFrame, targets: DataFrame) -> tuple[DataFrame, int | None]:
@@ -73,6 +76,9 @@ def _jump(travelling: DataFrame, targets: DataFrame) -> tuple[DataFrame, int | N
         F.col("next_ancestor").alias("ancestor"),
         (F.col("steps") + F.col("next_steps")).alias("steps"),
         F.col("next_arrived").alias("arrived"),
+        "pos",
+        "neg",
+        F.col("ancestor").alias("via"),
     )
     seen = Observation()
     deepest = F.max(F.when(F.col("arrived"), F.col("steps"))).alias("deepest")
@@ -81,15 +87,28 @@ def _jump(travelling: DataFrame, targets: DataFrame) -> tuple[DataFrame, int | N
 
 def rates_by_depth(comments: DataFrame) -> DataFrame:
     """The number of comments and their rates per `depth`, which is null outside any thread."""
-    placed = comments.join(thread_positions(comments), "id", "left")
-    return placed.groupBy("depth").agg(F.count("*").alias("n_comments"), *mean_flags())
+    # Those outside are all comments less the placed ones, which spares a join.
+    unplaced = F.lit(None).cast("int").alias("depth")
+    counted = F.struct("depth", F.lit(1).alias("n")), F.struct(unplaced, F.lit(-1).alias("n"))
+    placed = thread_positions(comments).select("pos", "neg", F.inline(F.array(*counted)))
+    n, n_flagged = F.col("n"), F.sum(F.when(F.col("pos").isNotNull(), F.col("n")))
+    return (
+        placed.union(comments.select("pos", "neg", unplaced, F.lit(1)))
+        .groupBy("depth")
+        .agg(
+            F.sum(n).alias("n_comments"),
+            F.try_divide(F.sum(n * F.col("pos")), n_flagged).alias("positive"),
+            F.try_divide(F.sum(n * F.col("neg")), n_flagged).alias("negative"),
+        )
+        .where(F.col("n_comments") > 0)
+    )
 
 
 def branch_rates(comments: DataFrame) -> DataFrame:
     """For each top-level comment with replies: its flags, and the size and rates of its branch."""
     is_root = F.col("depth") == 0
     return (
-        comments.join(thread_positions(comments), "id")
+        thread_positions(comments)
         .groupBy("root_id")
         .agg(
             F.max(F.when(is_root, F.col("pos"))).alias("root_pos"),
