@@ -15,7 +15,7 @@ from threadmood.learning.effects import odds_factors
 from threadmood.learning.three_way import ThreeWayModel, classify_examples
 from threadmood.learning.training import TrainedClassifier, TrainingSettings, with_split
 from threadmood.learning.training_sets import TrainingSets
-from threadmood.learning.vocabulary import rank_terms
+from threadmood.learning.vocabulary import MAX_TERMS, Vocabulary, rank_terms
 from threadmood.operators.labels import labelled_examples
 from threadmood.queries import analysis, training
 from threadmood.sources.files import small_table
@@ -52,6 +52,11 @@ def test_the_vocabulary_is_cut_by_occurrences_then_by_term(spark):
     assert_same_rows(ranked.collect(), expected)
 
 
+def test_a_vocabulary_can_be_larger_than_the_usual_one(spark):
+    bags = spark.range(MAX_TERMS + 9).selectExpr("array(string(id)) AS ngrams")
+    assert len(Vocabulary.from_table(rank_terms(bags, MAX_TERMS + 5))) == MAX_TERMS + 5
+
+
 def test_splits_are_even_independent_and_repeatable(spark):
     n = 10_000
     ids = spark.range(n).select(F.col("id").cast("string"))
@@ -224,3 +229,20 @@ def test_topics_keep_planted_themes_apart(spark, tmp_path):
     for row in (row for row in topics if row.topic is not None):
         mood = {(1.0, 0.0): "good", (0.0, 1.0): "bad", (0.0, 0.0): ""}[row.positive, row.negative]
         assert set(row.top_terms.split()) <= {mood, *themes[mood]}
+
+
+def test_themes_with_many_words_are_all_found_in_any_partitioning(spark, tmp_path, configure):
+    draw, comments = random.Random(4), []
+    for story in range(120):
+        words = [f"theme{story % 6}word{n}" for n in range(150)]
+        bodies = (". ".join(draw.choices(words, k=25)) for _ in range(15))
+        comments += [comment("c", body, link_id=f"t3_{story}") for body in bodies]
+    stories = [submission(str(story)) for story in range(120)]
+    folder = write_forum(tmp_path, comments=comments, submissions=stories)
+    topics = analysis.topic_sentiment(spark, folder).collect()
+
+    assert [row.n_submissions for row in topics] == [20] * 6
+    assert len({frozenset(word[:6] for word in row.top_terms.split()) for row in topics}) == 6
+    configure("spark.sql.shuffle.partitions", 11)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_same_rows(analysis.topic_sentiment(spark, folder).collect(), topics)

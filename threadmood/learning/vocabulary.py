@@ -15,11 +15,9 @@ RANKED_TERMS = "term string, term_index int, occurrences bigint, n_examples bigi
 
 
 class Vocabulary:
-    """An ordered list of terms, small enough to be sent to every executor."""
+    """An ordered list of terms that is sent to every executor. Its maker chooses the size."""
 
     def __init__(self, spark: SparkSession, terms: Sequence[str]):
-        if len(terms) > MAX_TERMS:
-            raise ValueError(f"a vocabulary holds at most {MAX_TERMS} terms")
         if any(" " in term for term in terms):
             raise ValueError("the words of a term are joined by '_' and not by spaces")
         self.terms = list(terms)
@@ -31,7 +29,7 @@ class Vocabulary:
     @classmethod
     def from_table(cls, ranked_terms: DataFrame) -> "Vocabulary":
         """The vocabulary of a table with `term` and `term_index`, as `rank_terms` makes it."""
-        table = ranked_terms.select("term", "term_index").limit(MAX_TERMS + 1).toArrow()
+        table = ranked_terms.select("term", "term_index").toArrow()
         return cls(ranked_terms.sparkSession, table.sort_by("term_index")["term"].to_pylist())
 
     def vectorize(self, bags: DataFrame, binary: bool = True) -> DataFrame:
