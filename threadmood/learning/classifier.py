@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.polarity import sigmoid
@@ -98,18 +98,25 @@ def fit_regression(
         return regression.fit(packed, {regression.aggregationDepth: depth})
 
 
+def label_counts() -> list[Column]:
+    """The aggregates that count all examples, and those with label 1."""
+    return [F.count("*"), F.count_if(F.col("label") == 1)]
+
+
 def fit_classifier(
     examples: DataFrame,
     n_features: int,
     penalty: float = 1.0,
     max_iterations: int = 10,
     tolerance: float = 1e-6,
+    counts: tuple[int, int] | None = None,
 ) -> Classifier:
     """Logistic regression of `label` on `features`, with an L2 penalty on standardised weights.
 
-    Examples of one class give that class everywhere, and no examples give even odds.
+    Examples of one class give that class everywhere, and no examples give even odds. `counts` are
+    their `label_counts`, where the caller knows them.
     """
-    count, ones = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    count, ones = counts or examples.agg(*label_counts()).first()
     if count == 0:
         return Classifier(np.zeros(n_features), 0.0, count)
     if ones in (0, count):

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.draws import uniform
-from threadmood.learning.classifier import Classifier, fit_classifier
+from threadmood.learning.classifier import Classifier, fit_classifier, label_counts
 from threadmood.learning.evaluation import area_under_roc
 from threadmood.learning.training_sets import TrainingSets
 from threadmood.session import map_concurrently, run_together
 from threadmood.sources.files import read_parquet, small_table
-from threadmood.sources.scratch import scratch_path
+from threadmood.sources.scratch import materialize, scratch_path
 from threadmood.sources.sizes import is_small
 
 # Every running fit caches its own copy of the examples, so many run at once only on small sets.
@@ -72,6 +72,7 @@ class Trial:
     held_out: DataFrame
     n_features: int
     penalty: float
+    counts: tuple[int, int] | None = None
 
 
 def run_trials(trials: Sequence[Trial], tag_schema: str, max_iterations: int) -> DataFrame:
@@ -84,7 +85,9 @@ def run_trials(trials: Sequence[Trial], tag_schema: str, max_iterations: int) ->
 
     def run(number: int) -> tuple:
         trial = trials[number]
-        fitted = fit_classifier(trial.training, trial.n_features, trial.penalty, max_iterations)
+        fitted = fit_classifier(
+            trial.training, trial.n_features, trial.penalty, max_iterations, counts=trial.counts
+        )
         predictions = fitted.predict(trial.held_out).select("label", "probability")
         predictions.write.parquet(posixpath.join(folder, f"trial={number}"))
         return number, *trial.tags, fitted.n_examples, fitted.saw_both_labels
@@ -108,6 +111,12 @@ def cross_validate(
 
     The table has a row per `penalty` and `fold`, with `n_examples`, `auc`, `mean_auc` and `chosen`.
     """
+    per_fold = training.groupBy("fold").agg(*label_counts()).collect()
+
+    def counts_without(fold: int) -> tuple[int, int]:
+        others = [counts for number, *counts in per_fold if number != fold]
+        return sum(count for count, _ in others), sum(ones for _, ones in others)
+
     trials = [
         Trial(
             (penalty, fold),
@@ -115,6 +124,7 @@ def cross_validate(
             training.where(F.col("fold") == fold),
             n_features,
             penalty,
+            counts_without(fold),
         )
         for penalty in settings.penalties
         for fold in range(1, settings.folds + 1)
@@ -147,7 +157,8 @@ class TrainedClassifier:
     ) -> "TrainedClassifier":
         """Cross-validate on the training share, refit on all of it, and save the result."""
         trained = cls(sets.spark, folder)
-        training, _ = halves(sets.examples(polarity), polarity, settings)
+        drawn, _ = halves(sets.examples(polarity), polarity, settings)
+        training = materialize(drawn.select("fold", "label", "features"), "training-share")
         n_terms = sets.n_terms
 
         def validate() -> float:
