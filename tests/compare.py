@@ -1,22 +1,19 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same folder of tables."""
 
 import math
-import os
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from threadmood.sources.forum import TABLES
-
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each of the folder's tables."""
     database = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        database.read_parquet(files).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 

@@ -59,6 +59,20 @@ def odd_forum(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def sample_forum() -> str:
+def sample_tables() -> str:
+    """The folder that holds the sample tables in their several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_forum(sample_tables: str) -> str:
     """A forum with enough hand labels to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(sample_tables, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_forum(sample_tables: str) -> str:
+    """A forum with more than 10,000 labelled examples."""
+    return os.path.join(sample_tables, "sf0.1")

@@ -125,6 +125,7 @@ SQL = {
     quality.term_label_association: quality_sql.TERM_LABEL_ASSOCIATION,
     training.fit_vocabulary: training_sql.VOCABULARY,
     training.build_training_sets: training_sql.TRAINING_SETS,
+    streams.stream_sentiment_job: deliveries_sql.REPORTS_ON_MERGED_TABLES,
     streams.stream_ingest_comments: streams_sql.DISTINCT_COMMENT_RECORDS,
     streams.stream_latest_comments: streams_sql.NEWEST_COMMENT_FLAGS,
     streams.stream_score_comments: streams_sql.SCORED_ROWS,
@@ -182,3 +183,8 @@ def test_on_empty_tables(spark, tmp_path, query):
 @each(WITH_LARGE_JOINS)
 def test_with_nothing_small_enough_to_broadcast(spark, odd_forum, no_broadcast, query):
     assert_matches_sql(query(spark, odd_forum), SQL[query], odd_forum)
+
+
+def test_the_stories_behind_the_shifts_of_a_larger_forum(spark, sample_forum):
+    stories = analysis.shift_day_stories(spark, sample_forum)
+    assert_matches_sql(stories, analysis_sql.SHIFT_DAY_STORIES, sample_forum)

@@ -7,19 +7,32 @@ import shutil
 
 import pytest
 
-from tests.compare import assert_same_rows, connect
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.forums import odd_tables
 from tests.stops import stopped_at
 from threadmood import cli
 from threadmood.functions.polarity import Cutoffs
 from threadmood.operators.reports import REPORTS, read_all_reports
 from threadmood.operators.scoring import SCORED_COLUMNS
-from threadmood.plans.sentiment_job import Dumps, JobSettings, run_sentiment_job, trained_model
+from threadmood.plans.corpus_job import read_corpus
+from threadmood.plans.sentiment_job import (
+    Dumps,
+    JobSettings,
+    ingested_path,
+    quarantined_lines,
+    run_sentiment_job,
+    score_dumps,
+    trained_model,
+)
 from threadmood.plans.stages import BUILT, REUSED, current_path, stage_log
 from threadmood.queries.inputs_sql import SCORABLE_COMMENTS
-from threadmood.sources.forum import Forum
+from threadmood.queries.reports_sql import ALL_REPORTS
+from threadmood.sources.forum import TABLES, Forum
 
 REPORT_NAMES = [report.name for report in REPORTS]
+DUMP_NAMES = ("comments", "submissions")
+# Made up to be rejected.
+BROKEN_LINES = ["", '{"id": "cut', '{"id":"x","score":"high"}']
 
 
 def built_by(run):
@@ -32,6 +45,7 @@ def dumps(tmp_path_factory):
     for name in ("comments", "submissions"):
         with bz2.open(folder / f"{name}.json.bz2", "wt") as file:
             file.writelines(json.dumps(record) + "\n" for record in tables[name])
+            file.writelines(line + "\n" for line in BROKEN_LINES)
     with open(folder / "labels.csv", "w", newline="") as file:
         csv.writer(file).writerows([("comment", "mood"), *tables["hand_labels"]])
     names = ("comments.json.bz2", "submissions.json.bz2", "labels.csv")
@@ -59,8 +73,10 @@ def test_each_stage_is_completed_once_despite_the_stops(spark, finished):
 
 def test_no_row_is_lost_or_doubled(spark, finished, odd_forum):
     for name in ("comments", "submissions"):
-        stored = spark.read.parquet(finished.paths[name])
+        stored = spark.read.schema(TABLES[name]).parquet(ingested_path(finished.paths[name]))
         assert_same_rows(stored.collect(), Forum(spark, odd_forum).table(name).collect())
+        set_aside = quarantined_lines(spark, finished.folder, name).dropna().select("line")
+        assert_same_rows(set_aside.collect(), zip(BROKEN_LINES))
     scored = spark.read.parquet(finished.paths["scored"])
     assert tuple(scored.columns) == SCORED_COLUMNS
     assert_same_rows(
@@ -84,7 +100,7 @@ def test_reruns_rebuild_only_what_is_stale(spark, dumps, finished, capsys):
 
 def test_an_exported_model_gives_the_same_reports(spark, finished, tmp_path):
     model, output = str(tmp_path / "model"), str(tmp_path / "job")
-    tables = [f"--{name}={finished.paths[name]}" for name in ("comments", "submissions")]
+    tables = [f"--{name}={ingested_path(finished.paths[name])}" for name in DUMP_NAMES]
     cli.main(["export", "--job", finished.folder, "--output", model])
     cli.main(["score", *tables, "--model", model, "--output", output])
 
@@ -92,6 +108,15 @@ def test_an_exported_model_gives_the_same_reports(spark, finished, tmp_path):
     assert_same_rows(*(read_all_reports(spark, p).collect() for p in (paths, finished.paths)))
 
 
+def test_raw_dumps_are_scored_with_a_saved_model_and_no_training(spark, dumps, odd_forum, tmp_path):
+    inputs = ["--comments", dumps.comments, "--submissions", dumps.submissions]
+    cli.main(["score-dumps", *inputs, "--model", odd_forum, "--output", str(tmp_path)])
+    rerun = score_dumps(spark, dumps, odd_forum, str(tmp_path))
+
+    assert rerun.actions == dict.fromkeys([*DUMP_NAMES, "scored", *REPORT_NAMES], REUSED)
+    assert_matches_sql(read_all_reports(spark, rerun.paths), ALL_REPORTS, odd_forum)
+
+
 def test_classifiers_are_never_paired_with_a_newer_vocabulary(spark, dumps, finished, tmp_path):
     folder = shutil.copytree(finished.folder, str(tmp_path / "job"))
     with stopped_at("vocabulary", committed=True):
@@ -102,12 +127,25 @@ def test_classifiers_are_never_paired_with_a_newer_vocabulary(spark, dumps, fini
 
 def test_a_corpus_is_cleaned_from_the_command_line(spark, tmp_path):
     # The second line is made up to be unusable.
-    (tmp_path / "corpus.json").write_text('{"text": "Hi there!"}\n{"text": "cut\n')
+    (tmp_path / "corpus.json").write_text('{"id": "a", "text": "Hi there!"}\n{"text": "cut\n')
     paths = ["--corpus", str(tmp_path / "corpus.json"), "--output", str(tmp_path / "clean")]
     cli.main(["clean", *paths, "--field", "text"])
+    file = f"file:{tmp_path}/corpus.json"
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "clean")).collect(),
-        [("hi there !", "hi there", "hi_there", ""), (None, None, None, None)],
+        [(file, 1, "a", "hi there !", "hi there", "hi_there", ""), (file, 2, *[None] * 5)],
+    )
+
+
+def test_lines_keep_their_positions_however_a_file_is_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    configure("spark.sql.files.openCostInBytes", 0)
+    content = {name: ["x" * (n % 7) for n in range(size)] for name, size in [("a", 900), ("b", 9)]}
+    for name, texts in content.items():
+        (tmp_path / name).write_text("".join(f"{text}\n" for text in texts))
+    assert_same_rows(
+        ((file[-1], *line) for file, *line in read_corpus(spark, str(tmp_path)).collect()),
+        ((name, *line) for name, texts in content.items() for line in enumerate(texts, 1)),
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same_rows
 from tests.forums import comment, table
-from threadmood.session import PREFERRED_SETTINGS, map_concurrently, prepare_session
+from threadmood.queries.reports import rate_overall
+from threadmood.session import PREFERRED_SETTINGS, map_concurrently, preferring, prepare_session
 from threadmood.sources import files, schemas
 from threadmood.sources.filesystem import FileSystem
 from threadmood.sources.scratch import materialize, scratch_path
@@ -43,6 +44,19 @@ def test_labels_are_found_by_their_headings(spark, tmp_path):
         files.read_labels_csv(spark, str(path), ("Comment", "verdict"))
 
 
+def test_labels_without_line_breaks_are_read_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    path = tmp_path / "labels.csv"
+    path.write_text("input_id,label_text\n" + "".join(f"c{n},1\n" for n in range(5_000)))
+
+    whole, split = (
+        files.read_labels_csv(spark, str(path), schemas.LABELS.names, multiline)
+        for multiline in (True, False)
+    )
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert_same_rows(split.collect(), whole.collect())
+
+
 def test_writers_leave_an_existing_path_alone(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     for write in (files.write_and_read, files.write_csv, files.write_json_lines):
@@ -82,6 +96,20 @@ def test_settings_of_the_sessions_owner_are_kept(spark, configure):
     assert prepare_session(spark).conf.get(name) == "true"
 
 
+def test_forums_and_jobs_change_no_session_setting(spark, odd_forum):
+    session = spark.newSession()
+    before = session.conf.getAll
+    rate_overall(session, odd_forum).collect()
+    assert session.conf.getAll == before
+
+
+def test_preferred_settings_last_for_one_block(spark):
+    with preferring(spark, {"made.up": "1", "spark.sql.shuffle.partitions": "99"}):
+        assert spark.conf.get("made.up") == "1"
+        assert spark.conf.get("spark.sql.shuffle.partitions") != "99"
+    assert spark.conf.get("made.up", None) is None
+
+
 def test_concurrent_actions_keep_their_order_and_pass_errors_on(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -8,21 +8,24 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.forums import (
     FALSE_DAY,
+    MODEL_INTERCEPTS,
+    MODEL_TERMS,
     NEW_YEAR,
     comment,
     lines,
     submission,
     table,
-    write_forum,
     write_rows,
 )
 from tests.stops import stopped_at
-from threadmood.learning.model import load_model
+from threadmood.learning.model import MODEL_TABLES, JoinedModel, load_model, model_from_tables
+from threadmood.learning.vocabulary import MAX_TERMS
 from threadmood.operators import intake
-from threadmood.operators.scoring import flag_comments
 from threadmood.sources.forum import TABLES, Forum
 from threadmood.streaming import comments, labels, reports
 from threadmood.streaming.replay import stream_folder
+from threadmood.streaming.scoring import BatchScorer
+from threadmood.streaming.sentiment_job import LiveSentimentJob, live_sentiment_job
 
 
 class Inbox:
@@ -37,9 +40,14 @@ class Inbox:
         write_rows(self.folder / f"{next(self.numbers)}.parquet", self.name, rows)
 
 
-@pytest.fixture(scope="module")
-def model(spark, tmp_path_factory):
-    return load_model(Forum(spark, write_forum(tmp_path_factory.mktemp("model"))))
+def tiny_model(spark, **options):
+    terms, intercepts = zip(MODEL_TABLES, (MODEL_TERMS, MODEL_INTERCEPTS))
+    return model_from_tables(table(spark, *terms), table(spark, *intercepts), **options)
+
+
+@pytest.fixture(params=[100, 0], ids=["broadcast", "joined"])
+def model(request, spark):
+    return tiny_model(spark, max_broadcast_terms=request.param)
 
 
 @pytest.fixture
@@ -48,8 +56,8 @@ def inbox(spark, tmp_path):
 
 
 @pytest.fixture
-def scored(spark, inbox, model):
-    return flag_comments(inbox.stream, table(spark, "submissions", [submission("s1")]), model)
+def scorer(spark, model):
+    return BatchScorer(table(spark, "submissions", [submission("s1")]), model)
 
 
 @pytest.fixture
@@ -58,13 +66,13 @@ def output(tmp_path):
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_a_batch_that_is_cut_short_counts_once(inbox, scored, output, committed):
+def test_a_batch_that_is_cut_short_counts_once(inbox, scorer, output, committed):
     inbox.arrive(comment("a"), comment("from the future", created_utc=FALSE_DAY))
     with stopped_at("table", "batch-0", committed):
-        reports.live_daily_rates(scored, output).catch_up()
+        reports.live_daily_rates(inbox.stream, scorer, output).catch_up()
 
     inbox.arrive(comment("late", "bad"), comment("undated", created_utc=None))
-    live = reports.live_daily_rates(scored, output)
+    live = reports.live_daily_rates(inbox.stream, scorer, output)
     live.catch_up()
     assert_same_rows(
         live.read().collect(),
@@ -76,9 +84,9 @@ def test_a_batch_that_is_cut_short_counts_once(inbox, scored, output, committed)
     )
 
 
-def test_a_late_comment_joins_two_bursts(inbox, scored, output):
+def test_a_late_comment_joins_two_bursts(inbox, scorer, output):
     def bursts():
-        live = reports.live_bursts(scored, output)
+        live = reports.live_bursts(inbox.stream, scorer, output)
         live.catch_up()
         spans = live.read().collect()
         return sorted((r.first_utc - NEW_YEAR, r.last_utc - NEW_YEAR, r.n_comments) for r in spans)
@@ -94,7 +102,7 @@ def test_a_late_comment_joins_two_bursts(inbox, scored, output):
 
 def test_a_title_returns_to_the_top_with_its_full_count(spark, inbox, model, output):
     stories = table(spark, "submissions", [submission("s1", "One"), submission("s2", "Two")])
-    live = reports.live_top_titles(flag_comments(inbox.stream, stories, model), output, 1, 1)
+    live = reports.live_top_titles(inbox.stream, BatchScorer(stories, model), output, 1, 1)
     leaders = []
     for link, bodies in [("s1", ["good", "bad"]), ("s2", ["good"]), ("s2", ["bad", "bad"])]:
         inbox.arrive(*(comment("a", body, link_id=f"t3_{link}") for body in bodies))
@@ -103,6 +111,73 @@ def test_a_title_returns_to_the_top_with_its_full_count(spark, inbox, model, out
     assert list(map(tuple, leaders)) == [("One", 2), ("Two", 1), ("One", 2)]
 
 
+def test_a_title_that_was_cut_off_leads_once_the_others_fall(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr("threadmood.streaming.leaders.SPARE_PLACES", 1)
+    stories = table(spark, "submissions", [submission(name, name) for name in "abcd"])
+    scorer = BatchScorer(stories, tiny_model(spark))
+    live = reports.live_top_titles(inbox.stream, scorer, output, 1, 1)
+    leaders = ""
+    for names, body in [("abcd", "good"), ("a", "bad"), ("bc", "bad")]:
+        inbox.arrive(*(comment("x", body, link_id=f"t3_{name}") for name in names))
+        live.catch_up()
+        leaders += live.read().where("polarity = 'pos'").first().title
+    assert leaders == "abd"
+
+
+def test_scored_rows_and_windows_survive_a_stop(spark, inbox, scorer, output):
+    states = table(spark, "us_states", [("Ohio",)])
+    inbox.arrive(*[comment("a", author_flair_text="Ohio")] * 2, comment("b", "bad"))
+
+    def resumed(start):
+        with stopped_at("table", "batch-0", committed=True):
+            start().catch_up()
+        live = start()
+        live.catch_up()
+        return live.read()
+
+    scored = resumed(lambda: comments.live_scored_comments(inbox.stream, scorer, f"{output}/rows"))
+    flags = scored.select("comment_id", "pos", "neg").collect()
+    assert_same_rows(flags, [("a", 1, 0), ("a", 1, 0), ("b", 0, 1)])
+    windows = resumed(lambda: reports.live_state_windows(inbox.stream, scorer, states, output))
+    starts = (datetime.date(2018, 1, 1) - datetime.timedelta(days) for days in range(7))
+    assert_same_rows(windows.collect(), [("Ohio", start, 2, 1.0, 0.0) for start in starts])
+
+
+def test_a_batch_meets_only_the_submissions_that_it_links_to(spark, no_broadcast):
+    stories = spark.range(50_000).selectExpr("string(id) AS id", "'Title' AS title", "id AS score")
+    batch = table(spark, "comments", [comment("a", link_id="t3_7"), comment("b")])
+    scorer = BatchScorer(stories, tiny_model(spark))
+    assert scorer.submissions_of(batch).collect() == [("7", "Title", 7)]
+    assert scorer.tally(batch, "submission_score").collect() == [(7, 1, 1, 0)]
+
+
+def test_the_live_job_follows_edits_and_late_submissions(spark, tmp_path, output):
+    posts, stories = (Inbox(spark, tmp_path, f"{name}_lines") for name in ("comment", "submission"))
+    first = [comment("a"), comment("b"), comment("w", "bad", link_id="t3_s2")]
+    stored = table(spark, "comments", first), table(spark, "submissions", [submission("s1", "Old")])
+    model, states = tiny_model(spark), table(spark, "us_states", [])
+
+    def reports_now():
+        live = live_sentiment_job(stored, (posts.stream, stories.stream), model, states, output)
+        live.catch_up()
+        wanted = live.read().where("report IN ('top_positive', 'submission_score')")
+        return {row.item: row.positive for row in wanted.collect()}
+
+    edited, stale = comment("a", "good /s", retrieved_on=2), comment("b", "", retrieved_on=0)
+    posts.arrive(*lines([edited, stale]))
+    # The last line is made up to be broken.
+    fetches = submission("s1", "New", score=5), submission("s2", "Late", score=5), "{"
+    stories.arrive(*lines(fetches))
+    with stopped_at("waiting", "batch-0"):
+        reports_now()
+    assert reports_now() == {"New": 1.0, "Late": 0.0, "5": 0.5}
+
+    job = LiveSentimentJob(spark, output, model, states)
+    scored = job.scored.read().select("comment_id", "title").collect()
+    assert_same_rows(scored, [("b", "New"), ("w", "Late")])
+    assert [row.line for row in job.submissions.quarantine("batch-0").collect()] == ["{"]
+
+
 def test_an_older_fetch_never_replaces_a_newer_one(inbox, model, output):
     newer, older = comment("a", None, retrieved_on=9), comment("a", "good", score=3)
     for arrival in ([newer], [older, newer]):
@@ -159,3 +234,20 @@ def test_the_model_learns_new_words_and_resumes_after_a_stop(spark, model, tmp_p
     by_id = {row.id: row for row in latest.flag(stored).collect()}
     assert by_id["up"].p_pos > 0.5 > by_id["up"].p_neg
     assert by_id["down"].p_neg > 0.5 > by_id["down"].p_pos
+
+
+def test_a_full_model_learns_a_word_that_trickles_in(spark, tmp_path, output):
+    columns = "concat('t', id) AS term", "0d AS pos_weight", "0d AS neg_weight"
+    terms = spark.range(MAX_TERMS + 1).selectExpr(*columns)
+    full = model_from_tables(terms, table(spark, "model_intercepts", MODEL_INTERCEPTS))
+    stored = table(spark, "comments", [comment("a", "wow")])
+    ratings = Inbox(spark, tmp_path, "hand_labels")
+    for _ in range(2):
+        ratings.arrive(*[("a", "1")] * 5)
+    labels.live_model(ratings.stream, stored, full, output).catch_up()
+
+    first, second = (
+        Forum(spark, path).table("model_terms").where("term = 'wow'").collect()
+        for path in labels.model_versions(spark, output)
+    )
+    assert isinstance(full, JoinedModel) and first == [] and second[0].pos_weight > 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmood.functions.polarity import Cutoffs
 from threadmood.learning.training import TrainingSettings
 from threadmood.plans import sentiment_job
-from threadmood.plans.corpus_job import read_corpus, run_corpus_job
+from threadmood.plans.corpus_job import clean_corpus_files
 from threadmood.plans.stages import Run
 from threadmood.queries import (
     analysis,
@@ -57,7 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Store raw dumps, train both classifiers, score the comments and write the reports."""
-    dumps = sentiment_job.Dumps(args.comments, args.submissions, args.labels, args.label_columns)
+    dumps = sentiment_job.Dumps(
+        args.comments, args.submissions, args.labels, args.label_columns, args.multiline_labels
+    )
     settings = _job_settings(args, TrainingSettings(tuple(args.penalties), seed=args.seed))
     _print_stages(sentiment_job.run_sentiment_job(build_session(), dumps, args.output, settings))
 
@@ -68,6 +70,13 @@ def _score(args: argparse.Namespace) -> None:
     _print_stages(sentiment_job.run_with_saved_model(build_session(), *paths, _job_settings(args)))
 
 
+def _score_dumps(args: argparse.Namespace) -> None:
+    """Store raw dumps, score them with a saved model and write the reports."""
+    dumps, settings = sentiment_job.Dumps(args.comments, args.submissions), _job_settings(args)
+    run = sentiment_job.score_dumps(build_session(), dumps, args.model, args.output, settings)
+    _print_stages(run)
+
+
 def _export(args: argparse.Namespace) -> None:
     """Save the model that `run` trained in the form that `score` and the queries load."""
     spark = build_session()
@@ -75,8 +84,8 @@ def _export(args: argparse.Namespace) -> None:
 
 
 def _clean(args: argparse.Namespace) -> None:
-    """Clean a JSON-lines corpus into parsed text, unigrams, bigrams and trigrams."""
-    run_corpus_job(read_corpus(build_session(), args.corpus), args.output, args.field)
+    """Clean a JSON-lines corpus into parsed text and n-grams, with each line's place and id."""
+    clean_corpus_files(build_session(), args.corpus, args.output, args.field)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -129,6 +138,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("ID", "LABEL"),
         help="headings of the comment id and the label",
     )
+    run.add_argument(
+        "--multiline-labels",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether a label may hold a line break, which ties each file to one task",
+    )
     run.add_argument(
         "--penalties",
         nargs="+",
@@ -138,7 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     model = "folder with model_terms.parquet and model_intercepts.parquet"
     score = add("score", _score, comments=table, submissions=table, model=model, output=output)
-    for job in (run, score):
+    raw = add(
+        "score-dumps", _score_dumps, comments=dump, submissions=dump, model=model, output=output
+    )
+    for job in (run, score, raw):
         job.add_argument("--pos-cutoff", type=float, default=Cutoffs.pos)
         job.add_argument("--neg-cutoff", type=float, default=Cutoffs.neg)
         job.add_argument("--share", type=float, default=1.0, help="share of comments to score")

@@ -33,6 +33,15 @@ class SentimentModel(ABC):
     def probabilities(self, bags: DataFrame) -> DataFrame:
         """Add `known_terms`, `p_pos` and `p_neg` for `ngrams`, taking a null bag as empty."""
 
+    @abstractmethod
+    def tables(self, spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame]:
+        """The model as the tables `model_terms` and `model_intercepts`."""
+
+    def save(self, spark: SparkSession, folder: str, name: str) -> None:
+        """Write the two `tables` into a folder, for `load_model` to read."""
+        for table_name, table in zip(MODEL_TABLES, self.tables(spark, name)):
+            table.write.parquet(Forum(spark, folder).path(table_name))
+
     def flag(self, rows: DataFrame, text: ColumnOrName = "body") -> DataFrame:
         """Add `ngrams`, `known_terms`, `p_pos`, `p_neg`, `pos` and `neg`; null for a null text."""
         scored = self.probabilities(rows.withColumn("ngrams", term_bag(text)))
@@ -67,16 +76,12 @@ class BroadcastModel(SentimentModel):
             rows = self.classifiers[polarity].predict(rows, f"p_{polarity}")
         return rows.drop("features")
 
-    def save(self, spark: SparkSession, folder: str, name: str) -> None:
-        """Write the tables `model_terms` and `model_intercepts`, which `load_model` reads."""
-        target = Forum(spark, folder)
+    def tables(self, spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame]:
         pos, neg = (self.classifiers[polarity] for polarity in POLARITIES)
         columns = [pa.array(self.vocabulary.terms, pa.string()), pos.weights, neg.weights]
         terms = spark.createDataFrame(pa.table(columns, names=schemas.MODEL_TERMS.names))
-        terms.write.parquet(target.path("model_terms"))
         row = (name, pos.intercept, neg.intercept)
-        intercepts = small_table(spark, [row], schemas.MODEL_INTERCEPTS)
-        intercepts.write.parquet(target.path("model_intercepts"))
+        return terms, small_table(spark, [row], schemas.MODEL_INTERCEPTS)
 
 
 class JoinedModel(SentimentModel):
@@ -90,8 +95,6 @@ class JoinedModel(SentimentModel):
         self.intercepts = intercepts
 
     def probabilities(self, bags: DataFrame) -> DataFrame:
-        if bags.isStreaming:
-            raise ValueError("a model this large can score a stream only inside foreachBatch")
         digest = F.unhex(F.sha2(F.array_join("ngrams", " "), 256))
         keyed = materialize(bags.withColumn("_bag", digest), "bags")
         present = keyed.select("_bag", F.explode("ngrams").alias("term")).distinct()
@@ -110,6 +113,11 @@ class JoinedModel(SentimentModel):
             *(sigmoid(F.col(f"_{p}") + self.intercepts[p]).alias(f"p_{p}") for p in POLARITIES),
         )
 
+    def tables(self, spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame]:
+        row = (name, *(self.intercepts[polarity] for polarity in POLARITIES))
+        terms = self.terms.select(*schemas.MODEL_TERMS.names)
+        return terms, small_table(spark, [row], schemas.MODEL_INTERCEPTS)
+
 
 def model_from_tables(
     terms: DataFrame,

@@ -1,98 +1,119 @@
 """Updating a model with each new batch of labelled examples, without going back to old ones.
 
 This is Bayesian logistic regression with a diagonal Laplace approximation. Next to each weight the
-model keeps a precision: how much evidence stands behind it. A batch moves the weights towards the
+model keeps a precision: how much evidence stands behind it. A batch moves the weights to the
 minimum of its own log loss plus the precision-weighted distance from where they were, and then adds
 its evidence. Terms seen often so far move little, and new ones learn fast.
+
+The model stays a table, so it can have any size. A batch can only move the weights of its own
+terms, and only those are taken out of the table.
 """
 
-import posixpath
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.polarity import POLARITIES, per_polarity
-from threadmood.learning.classifier import Classifier
-from threadmood.learning.model import BroadcastModel, SentimentModel, load_model
+from threadmood.learning.classifier import pack_for_fitting
+from threadmood.learning.model import MODEL_TABLES, SentimentModel, model_from_tables
 from threadmood.learning.newton import Prior, newton_step
-from threadmood.learning.vocabulary import MAX_TERMS, Vocabulary
+from threadmood.learning.vocabulary import Vocabulary
 from threadmood.operators.bags import explode_bags
 from threadmood.operators.labels import TARGETS
 from threadmood.session import map_concurrently
-from threadmood.sources.files import read_parquet, small_table
+from threadmood.sources.files import read_parquet
 from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import cached
 
 INITIAL_PRECISION = 5.0
-STEPS_PER_BATCH = 2
 MIN_EXAMPLES_FOR_NEW_TERM = 10
-_PRECISIONS_SCHEMA = "pos array<double>, neg array<double>"
+TOLERANCE = 0.005
+_MAX_STEPS = 200
+_MAX_PASSES = 200
+_NO_EVIDENCE = {f"{polarity}_precision": INITIAL_PRECISION for polarity in POLARITIES}
 
 
+@dataclass(frozen=True)
 class OnlineModel:
-    """A model and, per polarity, the precision of each of its weights, the intercept's last."""
+    """The two tables of a saved model, each with `pos_precision` and `neg_precision` added."""
 
-    def __init__(self, model: SentimentModel, precisions: Mapping[str, np.ndarray] | None = None):
-        if not isinstance(model, BroadcastModel):
-            raise ValueError(f"online learning needs a model of at most {MAX_TERMS} terms")
-        self.model = model
-        initial = np.full(len(model.vocabulary) + 1, INITIAL_PRECISION)
-        self.precisions = precisions or dict.fromkeys(POLARITIES, initial)
+    terms: DataFrame
+    intercepts: DataFrame
 
-    def save(self, spark: SparkSession, folder: str, name: str) -> None:
-        """Write a folder that `load_model` can score with and `load` can go on learning from."""
-        self.model.save(spark, folder, name)
-        row = [self.precisions[polarity] for polarity in POLARITIES]
-        table = small_table(spark, [row], _PRECISIONS_SCHEMA)
-        table.write.parquet(posixpath.join(folder, "precisions"))
+    @classmethod
+    def starting_from(cls, spark: SparkSession, model: SentimentModel) -> "OnlineModel":
+        precisions = {name: F.lit(value) for name, value in _NO_EVIDENCE.items()}
+        return cls(*(table.withColumns(precisions) for table in model.tables(spark, "initial")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OnlineModel":
-        path = posixpath.join(folder, "precisions")
-        table = read_parquet(spark, path, _PRECISIONS_SCHEMA).toArrow()
-        precisions = {polarity: table[polarity][0].values.to_numpy() for polarity in POLARITIES}
-        return cls(load_model(Forum(spark, folder)), precisions)
-
-    def learn(self, bags: DataFrame) -> "OnlineModel":
-        """The model after a batch of examples with `ngrams`, `positive` and `negative`."""
-        spark = bags.sparkSession
-        # Saved models load with their terms sorted, and the precisions have to line up with them.
-        vocabulary = Vocabulary(spark, sorted(self.model.vocabulary.terms + self._new_terms(bags)))
-
-        def update(polarity: str) -> tuple[Classifier, np.ndarray]:
-            examples = vectors.withColumnRenamed(TARGETS[polarity], "label")
-            prior = self._prior(polarity, vocabulary)
-            coefficients = prior.mean
-            for _ in range(STEPS_PER_BATCH):
-                coefficients, precision = newton_step(examples, coefficients, prior, max_passes=2)
-            return Classifier.of(coefficients), precision
-
-        with cached(vocabulary.vectorize(bags).drop("ngrams")) as vectors:
-            classifiers, precisions = zip(*map_concurrently(spark, update, POLARITIES))
-        model = BroadcastModel(vocabulary, dict(zip(POLARITIES, classifiers)), self.model.cutoffs)
-        return OnlineModel(model, dict(zip(POLARITIES, precisions)))
-
-    def _new_terms(self, bags: DataFrame) -> list[str]:
-        """The batch's commonest unknown terms, as far as the vocabulary has room."""
-        counts = explode_bags(bags).where("is_first").groupBy("term").count()
-        common = counts.where(F.col("count") >= MIN_EXAMPLES_FOR_NEW_TERM)
-        ranked = common.orderBy(F.desc("count"), "term").take(MAX_TERMS)
-        known = set(self.model.vocabulary.terms)
-        return [row.term for row in ranked if row.term not in known][: MAX_TERMS - len(known)]
-
-    def _prior(self, polarity: str, vocabulary: Vocabulary) -> Prior:
-        """What is known so far, laid out for a wider vocabulary whose new terms have no weight."""
-        index = {term: place for place, term in enumerate(vocabulary.terms)}
-        places = [*(index[term] for term in self.model.vocabulary.terms), len(index)]
-        mean, precision = np.zeros(len(index) + 1), np.full(len(index) + 1, INITIAL_PRECISION)
-        mean[places] = self.model.classifiers[polarity].coefficients
-        precision[places] = self.precisions[polarity]
-        return Prior(mean, precision)
-
-
-def log_losses(bags: DataFrame, models: Mapping[str, SentimentModel]) -> DataFrame:
+        return cls(*(read_parquet(spark, Forum(spark, folder).path(name)) for name in MODEL_TABLES))
+
+    def save(self, folder: str, name: str) -> None:
+        """Write a folder that `load_model` can score with and `load` can go on learning from."""
+        tables = self.terms, self.intercepts.withColumn("model_name", F.lit(name))
+        for table_name, table in zip(MODEL_TABLES, tables):
+            table.write.parquet(Forum(table.sparkSession, folder).path(table_name))
+
+    def for_scoring(self) -> SentimentModel:
+        return model_from_tables(self.terms, self.intercepts)
+
+    def learn(self, bags: DataFrame, seen: DataFrame) -> "OnlineModel":
+        """The model after a batch of examples with `ngrams`, `positive` and `negative`.
+
+        `seen` has each `term` of the batch with its `n_examples` in all batches so far. An unknown
+        term enters the model once they reach `MIN_EXAMPLES_FOR_NEW_TERM`.
+        """
+        spark, count = bags.sparkSession, bags.count()
+        if count == 0:
+            return self
+        admitted = F.isnotnull("pos_weight") | (F.col("n_examples") >= MIN_EXAMPLES_FOR_NEW_TERM)
+        in_play = seen.join(self.terms, "term", "left").where(admitted)
+        old, base = in_play.fillna(_NO_EVIDENCE).fillna(0.0).toArrow(), self.intercepts.first()
+        vocabulary = Vocabulary(spark, old["term"].to_pylist())
+        terms, intercepts = {"term": old["term"]}, {"model_name": [base["model_name"]]}
+
+        def update(polarity: str) -> tuple[np.ndarray, np.ndarray]:
+            prior = Prior(
+                np.append(old[f"{polarity}_weight"], base[f"{polarity}_intercept"]),
+                np.append(old[f"{polarity}_precision"], base[f"{polarity}_precision"]),
+            )
+            return _posterior(vectors.withColumnRenamed(TARGETS[polarity], "label"), prior)
+
+        with cached(pack_for_fitting(vocabulary.vectorize(bags).drop("ngrams"), count)) as vectors:
+            posteriors = map_concurrently(spark, update, POLARITIES)
+        for p, (mean, precision) in zip(POLARITIES, posteriors):
+            terms |= {f"{p}_weight": mean[:-1], f"{p}_precision": precision[:-1]}
+            intercepts |= {f"{p}_intercept": mean[-1:], f"{p}_precision": precision[-1:]}
+        untouched = self.terms.join(seen, "term", "left_anti")
+        return OnlineModel(
+            untouched.unionByName(spark.createDataFrame(pa.table(terms))),
+            spark.createDataFrame(pa.table(intercepts)),
+        )
+
+
+def _posterior(examples: DataFrame, prior: Prior) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients within about `TOLERANCE` of the minimum, and their precisions there."""
+    current = prior.mean
+    for _ in range(_MAX_STEPS):
+        previous = current
+        current, precision = newton_step(examples, previous, prior, _MAX_PASSES, TOLERANCE)
+        # Near the minimum, a step leaves an error of about the square of its own length.
+        if np.abs(current - previous).max() ** 2 <= TOLERANCE:
+            return current, precision
+    raise ArithmeticError("the update of a classifier did not converge")
+
+
+def count_examples(bags: DataFrame) -> DataFrame:
+    """For each `term`, the `n_examples` whose `ngrams` have it."""
+    once_per_bag = explode_bags(bags).where("is_first")
+    return once_per_bag.groupBy("term").agg(F.count("*").alias("n_examples"))
+
+
+def log_losses(bags: DataFrame, models: dict[str, SentimentModel]) -> DataFrame:
     """Per `polarity`: `n_examples` and, under each model's name, its mean log loss on them."""
     for name, model in models.items():
         renamed = {f"p_{polarity}": f"{name}_{polarity}" for polarity in POLARITIES}

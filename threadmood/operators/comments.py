@@ -62,15 +62,9 @@ def attach_submissions(rows: DataFrame, submissions: DataFrame, comments: DataFr
     return join_skewed(rows, submission_side(submissions), "submission_id", left_keys=links)
 
 
-def scorable_comments(
-    comments: DataFrame, submissions: DataFrame, history: DataFrame | None = None
-) -> DataFrame:
-    """The `SCORABLE_COLUMNS` of each pair of a comment that `is_scorable` and its submission.
-
-    For a stream of comments, `history` is a stored table in which large threads can be found.
-    """
-    usable = comment_side(comments).where(is_scorable())
-    joined = attach_submissions(usable, submissions, comments if history is None else history)
+def scorable_comments(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The `SCORABLE_COLUMNS` of each pair of a comment that `is_scorable` and its submission."""
+    joined = attach_submissions(comment_side(comments).where(is_scorable()), submissions, comments)
     return joined.withColumn("link_id", F.col("submission_id")).select(*SCORABLE_COLUMNS)
 
 
@@ -84,12 +78,8 @@ def newest_fetch(fetches: DataFrame, key: str = "id") -> DataFrame:
     return top_per_group(fetches, [key], [F.desc("retrieved_on")], 1).drop("place")
 
 
-def in_states(rows: DataFrame, states: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The rows whose author flair is exactly a `state_name`, which is added as `state`.
-
-    For a stream, `history` is a stored table of such rows in which hot flairs can be found.
-    """
-    state = F.col("author_flair_text").alias("state")
+def in_states(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """The rows whose author flair is exactly a `state_name`, which is added as `state`."""
     names = states.select(F.col("state_name").alias("state"))
-    flairs = (rows if history is None else history).select(state)
-    return join_skewed(rows.select("*", state), names, "state", "left_semi", flairs)
+    flaired = rows.withColumn("state", F.col("author_flair_text"))
+    return join_skewed(flaired, names, "state", "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions import ColumnOrName
+from threadmood.sources.scratch import materialize
 
 _BLOCK_BITS = 22
 
@@ -22,6 +23,21 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `place`: each row's number from 1 within its group, whose keys must not be null.
+
+    The rows are sorted into ranges, which are numbered apart and then offset by their sizes.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    through = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
+    sizes = ranged.groupBy(*keys, "_range").count()
+    offsets = sizes.select(*keys, "_range", (through - F.col("count")).alias("place"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    numbered = ranged.join(offsets, [*keys, "_range"]).withColumn("place", F.col("place") + within)
+    return numbered.select(*rows.columns, "place")
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], position: str, totals: dict[str, str], bits: int = 64
 ) -> DataFrame:

@@ -1,13 +1,14 @@
 """The seven sentiment reports, and the CSV folders that they are published as."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.operators.tallies import rates
+from threadmood.operators.comments import in_states
+from threadmood.operators.tallies import Grouping, pick_grouping, rates
 from threadmood.sources.files import read_csv, write_single_csv
 
 _COLUMN_TYPES = {
@@ -35,6 +36,11 @@ class Report:
     by: tuple[str, ...]
     header: Mapping[str, str]
 
+    @property
+    def grouping(self) -> Grouping:
+        """The keys to tally by. A state is found among the flairs afterwards."""
+        return tuple("author_flair_text" if key == "state" else key for key in self.by)
+
     def from_tallies(self, tallies: DataFrame) -> DataFrame:
         """The report's rows, from tallies with one row per value of `by`."""
         return rates(tallies).select(*self.header)
@@ -114,6 +120,17 @@ REPORTS = (
 )
 
 
+def groupings_for(reports: Iterable[Report]) -> list[Grouping]:
+    """The sets of keys that the reports need tallies by."""
+    return sorted({report.grouping for report in reports})
+
+
+def tallies_of(report: Report, shared: DataFrame, states: DataFrame | None) -> DataFrame:
+    """One report's tallies, from `tally_groupings` that were taken for several reports."""
+    tallies = pick_grouping(shared, report.grouping)
+    return in_states(tallies, states) if "state" in report.by else tallies
+
+
 def read_all_reports(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The stored `REPORTS`, found by name in `paths`, as one table.
 

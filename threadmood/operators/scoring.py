@@ -4,6 +4,8 @@ The three forms give the same comments the same flags. They differ in what has t
 join with the submissions: whole texts, a few narrow columns, or only tallies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,17 @@ from threadmood.operators.comments import (
     sample_by_id,
     scorable_comments,
 )
-from threadmood.operators.tallies import ALL, dimension, pool, rates, tally, with_subtotals
+from threadmood.operators.tallies import (
+    ALL,
+    Grouping,
+    dimension,
+    pool,
+    pool_groupings,
+    rates,
+    tally,
+    tally_groupings,
+    with_subtotals,
+)
 from threadmood.sources.files import small_table
 
 SCORED_COLUMNS = (*SCORABLE_COLUMNS, "ngrams", "pos", "neg")
@@ -35,28 +47,18 @@ def score_comments(
     submissions: DataFrame,
     model: SentimentModel,
     with_probabilities: bool = False,
-    history: DataFrame | None = None,
 ) -> DataFrame:
     """The full scored table: the `SCORED_COLUMNS` of every scorable comment.
 
     Terms are several times the size of their text, so they are made after the join.
     """
-    scored = model.flag(scorable_comments(comments, submissions, history))
+    scored = model.flag(scorable_comments(comments, submissions))
     return scored.select(*SCORED_COLUMNS, *(("p_pos", "p_neg") if with_probabilities else ()))
 
 
-def flag_comments(
-    comments: DataFrame,
-    submissions: DataFrame,
-    model: SentimentModel,
-    history: DataFrame | None = None,
-) -> DataFrame:
-    """The scored rows without their text, which is flagged where it is read and never shuffled.
-
-    For a stream of comments, `history` is a stored table in which large threads can be found.
-    """
-    flagged = flag_scorable(comments, model)
-    return attach_submissions(flagged, submissions, comments if history is None else history)
+def flag_comments(comments: DataFrame, submissions: DataFrame, model: SentimentModel) -> DataFrame:
+    """The scored rows without their text, which is flagged where it is read and never shuffled."""
+    return attach_submissions(flag_scorable(comments, model), submissions, comments)
 
 
 def tally_comments(
@@ -68,6 +70,17 @@ def tally_comments(
     return pool(attach_submissions(per_thread, submissions, comments), *by)
 
 
+def tally_comment_groupings(
+    comments: DataFrame,
+    submissions: DataFrame,
+    model: SentimentModel,
+    groupings: Sequence[Grouping],
+) -> DataFrame:
+    """The `tally_groupings` of the scored rows, likewise taken per thread before the join."""
+    per_thread = tally_groupings(flag_scorable(comments, model), groupings, "submission_id")
+    return pool_groupings(attach_submissions(per_thread, submissions, comments), groupings)
+
+
 def flag_scorable(comments: DataFrame, model: SentimentModel) -> DataFrame:
     """The flagged `comment_side` of the comments with a scorable body, without their text."""
     return model.flag(comment_side(comments).where(is_scorable())).drop("body", "ngrams")

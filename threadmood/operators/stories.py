@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions.polarity import per_polarity
@@ -19,17 +19,24 @@ from threadmood.operators.skew import join_skewed
 from threadmood.operators.tallies import COUNTS, rates, summed_counts, tally
 
 
+def rates_by_polarity(tallies: DataFrame, min_comments: int) -> DataFrame:
+    """Each tally of at least `min_comments` once per `polarity`, with that flag's `rate`."""
+    discussed = rates(tallies.where(F.col("n_comments") >= min_comments))
+    sides = discussed.select("*", per_polarity(rate=("positive", "negative")))
+    return sides.drop("positive", "negative")
+
+
+def reception_order(item: str) -> list[Column]:
+    """Highest `rate` first. Ties go to more comments, then to the first `item`, null last."""
+    return [F.desc("rate"), F.desc("n_comments"), F.asc_nulls_last(item)]
+
+
 def best_received(
     tallies: DataFrame, item: str, within: Sequence[str] = (), size: int = 10, min_comments: int = 5
 ) -> DataFrame:
-    """Per `polarity` and value of `within`, the tallies with the highest `rate`, by `place`.
-
-    Ties go to more comments, then to the first `item` in code-point order, null last.
-    """
-    discussed = rates(tallies.where(F.col("n_comments") >= min_comments))
-    sides = discussed.select("*", per_polarity(rate=("positive", "negative")))
-    order = [F.desc("rate"), F.desc("n_comments"), F.asc_nulls_last(item)]
-    return top_per_group(sides.drop("positive", "negative"), [*within, "polarity"], order, size)
+    """Per `polarity` and value of `within`, the first tallies in `reception_order`, by `place`."""
+    sides = rates_by_polarity(tallies, min_comments)
+    return top_per_group(sides, [*within, "polarity"], reception_order(item), size)
 
 
 def top_stories_by_month(

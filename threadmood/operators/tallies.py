@@ -4,6 +4,8 @@ Tallies can be added up, so they are taken as early as possible, and joins, subt
 state all work on them instead of on comments. Rates are derived last.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,12 @@ from threadmood.functions import ColumnOrName
 from threadmood.functions.dates import utc_date, utc_month, utc_week
 
 COUNTS = ("n_comments", "n_pos", "n_neg")
+COUNTS_SCHEMA = ", ".join(f"{count} bigint" for count in COUNTS)
 PERIODS = {"date": utc_date, "week": utc_week, "month": utc_month}
 ALL = "all"
 
+Grouping = tuple[str, ...]
+
 
 def dimension(key: ColumnOrName) -> ColumnOrName:
     """A grouping key. The names of `PERIODS` stand for that UTC period of `created_utc`."""
@@ -46,6 +51,39 @@ def pool(tallies: DataFrame, *by: ColumnOrName) -> DataFrame:
     return tallies.groupBy(*by).agg(*summed_counts())
 
 
+def tally_groupings(scored: DataFrame, groupings: Sequence[Grouping], *always: str) -> DataFrame:
+    """The `tally` by each of several sets of keys, in one pass. `grouping` names a row's set.
+
+    Every set includes the keys in `always`. Keys that the rows do not have yet are passed over, so
+    that a join can add them before `pool_groupings`.
+    """
+    periods = {key for keys in groupings for key in keys} & PERIODS.keys()
+    dated = scored.withColumns({name: PERIODS[name]("created_utc") for name in sorted(periods)})
+    copies = dated.withColumn("grouping", F.explode(F.lit(sorted({*map(",".join, groupings)}))))
+    return copies.groupBy(*_grouping_keys(copies, groupings, always)).agg(*flag_counts())
+
+
+def pool_groupings(tallies: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
+    """Add `tally_groupings` up to one row per group of each set."""
+    return pool(tallies, *_grouping_keys(tallies, groupings))
+
+
+def pick_grouping(tallies: DataFrame, keys: Grouping) -> DataFrame:
+    """The plain tallies of one set among `tally_groupings`."""
+    return pool(tallies.where(F.col("grouping") == ",".join(keys)), *keys)
+
+
+def _grouping_keys(
+    rows: DataFrame, groupings: Sequence[Grouping], always: Sequence[str] = ()
+) -> list[ColumnOrName]:
+    """Each key as a column that is null in the rows of the sets without it."""
+    columns = ["grouping", *always]
+    for key in sorted({key for keys in groupings for key in keys} & {*rows.columns} - {*always}):
+        with_key = [",".join(keys) for keys in groupings if key in keys]
+        columns.append(F.when(F.col("grouping").isin(with_key), F.col(key)).alias(key))
+    return columns
+
+
 def with_subtotals(rows: DataFrame, *keys: str) -> DataFrame:
     """Repeat each row with `ALL` in every combination of the string `keys`, ready to be pooled."""
     for key in keys:

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.polarity import per_polarity
 from threadmood.operators.charts import without_days
-from threadmood.operators.tallies import rates
+from threadmood.operators.comments import newest_fetch, submission_side
+from threadmood.operators.ranking import number_rows
+from threadmood.operators.skew import join_skewed
+from threadmood.operators.tallies import pool, rates
 from threadmood.sources.scratch import materialize
 
 
@@ -74,3 +77,30 @@ def shift_days(daily: DataFrame, days_before: int = 28, z_limit: float = 3.0) ->
         z.alias("z"),
         F.coalesce(F.abs(F.round(z, 6)) > z_limit, F.lit(False)).alias("is_shift"),
     )
+
+
+def shift_stories(per_story: DataFrame, submissions: DataFrame) -> DataFrame:
+    """What each submission contributed to each of the `shift_days`, from tallies by it and `date`.
+
+    A `contribution` is the submission's flags beyond those that the earlier rate would give, as a
+    share of the day's comments, so a shift's contributions add up to its `day_change`. `place`
+    ranks them in the direction of the shift, and ties go to the first `submission_id`.
+    """
+    per_story = materialize(per_story, "story-days")
+    shifts = shift_days(pool(per_story, "date")).where("is_shift")
+    shifts = materialize(shifts.withColumnRenamed("n_comments", "n_day"), "shifts")
+    sides = per_story.select("*", per_polarity(n_flagged=("n_pos", "n_neg")))
+    excess = F.col("n_flagged") - F.col("n_comments") * F.col("rate_before")
+    explained = join_skewed(sides, shifts, ["date", "polarity"]).withColumns(
+        {
+            "day_change": F.col("rate") - F.col("rate_before"),
+            "contribution": excess / F.col("n_day"),
+        }
+    )
+    against = F.when(F.col("day_change") > 0, -1).otherwise(1) * F.round("contribution", 12)
+    ranked = number_rows(
+        explained.withColumn("against", against), ["date", "polarity"], ["against", "submission_id"]
+    )
+    titled = ranked.join(submission_side(newest_fetch(submissions)), "submission_id")
+    columns = ["submission_id", "title", "n_comments", "n_flagged", "day_change", "contribution"]
+    return titled.select("date", "polarity", *columns, F.col("place").cast("int"))

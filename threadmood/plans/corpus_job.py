@@ -1,17 +1,48 @@
 """The corpus job: clean the text of every record of a JSON-lines corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from threadmood.functions.lines import json_string_field
 from threadmood.operators.corpus import clean_lines
+from threadmood.operators.skew import join_skewed
 from threadmood.sources.files import write_and_read
+from threadmood.sources.scratch import materialize
 from threadmood.sources.sizes import spread
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Plain or compressed text files as one row per `line`."""
-    return spark.read.text(path).toDF("line")
+    """Plain or compressed text files as one row per `line`, with its `file` and `position` from 1.
+
+    A large file is read in many splits. Each numbers its own lines, and is then moved up by the
+    number of lines in the splits before it, so no file has to pass through one task.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("line"),
+    )
+    lines = materialize(lines, "numbered-lines")
+    sizes = F.max("number").alias("last"), F.count("*").alias("n")
+    splits = lines.groupBy("file", "split").agg(*sizes)
+    through = F.sum("n").over(Window.partitionBy("file").orderBy("split"))
+    shifts = splits.select("file", "split", (through - F.col("last")).alias("shift"))
+    placed = join_skewed(lines, materialize(shifts, "splits"), ["file", "split"], "left")
+    return placed.select("file", (F.col("number") + F.col("shift")).alias("position"), "line")
 
 
 def run_corpus_job(corpus: DataFrame, folder: str, field: str = "body") -> DataFrame:
     """Write the `clean_lines` of the corpus to a new Parquet folder and return the stored rows."""
     return write_and_read(clean_lines(spread(corpus), field), folder)
+
+
+def clean_corpus_files(
+    spark: SparkSession, path: str, folder: str, field: str = "body"
+) -> DataFrame:
+    """Run the job on raw files, tying each cleaned text to its `file`, `position` and `id`.
+
+    `id` is the record's own, and null unless the line is an object with a string there.
+    """
+    corpus = read_corpus(spark, path).withColumn("id", json_string_field("line", "id"))
+    return run_corpus_job(corpus, folder, field)

@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import cache
 
 from pyspark.sql import DataFrame
 
 from threadmood.functions.polarity import Cutoffs
 from threadmood.learning.model import MODEL_TABLES, load_model
 from threadmood.operators.comments import in_states
-from threadmood.operators.reports import Report
-from threadmood.operators.scoring import tally_comments
-from threadmood.operators.tallies import pool
+from threadmood.operators.reports import Report, groupings_for, tallies_of
+from threadmood.operators.scoring import tally_comment_groupings, tally_comments
 from threadmood.plans.stages import Run
+from threadmood.session import map_concurrently, once
 from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import materialize
 
@@ -31,17 +30,15 @@ def run_reports(
     However many reports have to be built, the comments are scored once.
     """
 
-    @cache
+    @once
     def shared_tallies() -> DataFrame:
-        keys = {"author_flair_text" if key == "state" else key for r in reports for key in r.by}
-        return materialize(tally_forum(forum, *sorted(keys), cutoffs=cutoffs), "tallies")
+        inputs = forum.comments, forum.submissions, load_model(forum, cutoffs)
+        return materialize(tally_comment_groupings(*inputs, groupings_for(reports)), "tallies")
 
     def tallies(report: Report) -> DataFrame:
         if len(reports) == 1:
             return tally_forum(forum, *report.by, cutoffs=cutoffs)
-        if "state" in report.by:
-            return pool(in_states(shared_tallies(), forum.states), *report.by)
-        return pool(shared_tallies(), *report.by)
+        return tallies_of(report, shared_tallies(), forum.states if "state" in report.by else None)
 
     def publish(run: Run, report: Report) -> DataFrame:
         tables = ["comments", "submissions", *MODEL_TABLES]
@@ -55,4 +52,4 @@ def run_reports(
         return report.read(forum.spark, stored.path)
 
     with Run(forum.spark, folder) as run:
-        return [publish(run, report) for report in reports]
+        return map_concurrently(forum.spark, lambda report: publish(run, report), reports)

@@ -1,7 +1,8 @@
 """The sentiment job: store the inputs, train two classifiers, score the comments and report."""
 
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,20 @@ from threadmood.learning.model import MODEL_TABLES, BroadcastModel, SentimentMod
 from threadmood.learning.training import TrainedClassifier, TrainingSettings
 from threadmood.learning.training_sets import TrainingSets
 from threadmood.learning.vocabulary import MAX_TERMS
-from threadmood.operators.comments import in_states, sample_by_id
+from threadmood.operators import intake
+from threadmood.operators.comments import sample_by_id
 from threadmood.operators.labels import labelled_examples
-from threadmood.operators.reports import REPORTS, Report
+from threadmood.operators.reports import REPORTS, Report, groupings_for, tallies_of
 from threadmood.operators.scoring import SCORED_SCHEMA, score_comments
-from threadmood.operators.tallies import tally
+from threadmood.operators.tallies import tally_groupings
+from threadmood.plans.deliveries import store_intake
 from threadmood.plans.stages import Run, Stored, current_path, stage_log
-from threadmood.session import map_concurrently
+from threadmood.session import map_concurrently, once
 from threadmood.sources import schemas
-from threadmood.sources.files import read_json_lines, read_labels_csv, read_parquet
+from threadmood.sources.files import read_labels_csv, read_parquet
+from threadmood.sources.filesystem import FileSystem
 from threadmood.sources.forum import TABLES, Forum
+from threadmood.sources.scratch import materialize
 from threadmood.sources.sizes import spread
 from threadmood.sources.states import us_states
 
@@ -29,13 +34,16 @@ from threadmood.sources.states import us_states
 class Dumps:
     """The raw inputs, each a file, folder or glob: two of JSON lines, and the CSV of hand labels.
 
-    `label_columns` are the headings of the comment id and of the label in that CSV.
+    Labels are only needed for training. `label_columns` are the headings of the comment id and of
+    the label. If no value holds a line break, turn `multiline_labels` off, so that a large file can
+    be read by many tasks.
     """
 
     comments: str
     submissions: str
-    labels: str
+    labels: str | None = None
     label_columns: Sequence[str] = ("input_id", "label_text")
+    multiline_labels: bool = True
 
 
 @dataclass(frozen=True)
@@ -91,6 +99,35 @@ def run_with_saved_model(
     return run
 
 
+def score_dumps(
+    spark: SparkSession,
+    dumps: Dumps,
+    model_folder: str,
+    folder: str,
+    settings: JobSettings = JobSettings(),
+) -> Run:
+    """Store raw dumps, score them with the model saved in `model_folder`, and report.
+
+    No labels are read and nothing is trained.
+    """
+    with Run(spark, folder) as run:
+        job = SentimentJob(run, settings)
+        tables = job.ingest(replace(dumps, labels=None))
+        job.report(job.score(*tables, job.saved_model(model_folder)))
+    return run
+
+
+def ingested_path(stage_path: str, status: str = intake.OK) -> str:
+    """The Parquet table of a stored dump's records or, with `intake.REJECTED`, its quarantine."""
+    return posixpath.join(stage_path, f"status={status}")
+
+
+def quarantined_lines(spark: SparkSession, folder: str, dump: str) -> DataFrame:
+    """Each `line` that the job set aside from `comments` or `submissions`, with its `reason`."""
+    path = ingested_path(current_path(spark, folder, dump), intake.REJECTED)
+    return read_parquet(spark, path, "line string, reason string")
+
+
 def run_training(
     spark: SparkSession,
     comments: str,
@@ -128,25 +165,40 @@ class SentimentJob:
 
     def from_dumps(self, dumps: Dumps) -> None:
         """All stages, in order."""
+        if dumps.labels is None:
+            raise ValueError("training needs hand labels")
         comments, submissions, labels = self.ingest(dumps)
         self.report(self.score(comments, submissions, self.train(comments, labels)))
 
     def ingest(self, dumps: Dumps) -> list[Stored]:
-        """The stages `comments`, `submissions` and `labels`: the raw inputs as Parquet."""
+        """The stages `comments`, `submissions` and, if given, `labels`: the inputs as Parquet.
 
-        def store(name: str) -> Stored:
+        A broken line of a dump stops nothing. It is kept, with a reason, in `quarantined_lines`.
+        """
+
+        def store_dump(name: str) -> Stored:
             raw = self.run.source(name, getattr(dumps, name))
 
             def write(path: str) -> None:
-                if name == "labels":
-                    read_labels_csv(self.spark, raw.path, dumps.label_columns).write.parquet(path)
-                else:
-                    read_json_lines(self.spark, raw.path, TABLES[name]).write.parquet(path)
+                lines = self.spark.read.text(raw.path).toDF("line")
+                store_intake(intake.parse_json_lines(lines, TABLES[name]), path)
+                for status in (intake.OK, intake.REJECTED):
+                    FileSystem(self.spark, path).make_folder(ingested_path(path, status))
+
+            stored = self.run.stage(name, write, [raw], {"quarantine": True})
+            return replace(stored, path=ingested_path(stored.path))
+
+        def store_labels() -> Stored:
+            raw = self.run.source("labels", dumps.labels)
+            options = {"columns": dumps.label_columns, "multiline": dumps.multiline_labels}
+
+            def write(path: str) -> None:
+                read_labels_csv(self.spark, raw.path, **options).write.parquet(path)
 
-            parameters = {"columns": dumps.label_columns} if name == "labels" else {}
-            return self.run.stage(name, write, [raw], parameters)
+            return self.run.stage("labels", write, [raw], options)
 
-        return self._each(store, ("comments", "submissions", "labels"))
+        stages = [partial(store_dump, "comments"), partial(store_dump, "submissions")]
+        return self._each(lambda store: store(), stages + [store_labels] * bool(dumps.labels))
 
     def train(self, comments: Stored, labels: Stored) -> StoredModel:
         """The stages `vocabulary`, which has the training sets too, `pos_model` and `neg_model`."""
@@ -199,11 +251,14 @@ class SentimentJob:
         return self.run.stage("scored", write, [comments, submissions, *model.parts], parameters)
 
     def report(self, scored: Stored) -> list[Stored]:
-        """One stage per report, each a folder with one CSV file."""
-        rows = read_parquet(self.spark, scored.path, SCORED_SCHEMA)
+        """One stage per report, each a folder with one CSV file. They share one scan."""
+        states = self._states()
 
-        def tallies(by: Sequence[str]) -> DataFrame:
-            return tally(in_states(rows, self._states()) if "state" in by else rows, *by)
+        @once
+        def shared_tallies() -> DataFrame:
+            rows = read_parquet(self.spark, scored.path, SCORED_SCHEMA)
+            groupings = groupings_for(self.settings.reports)
+            return materialize(tally_groupings(rows, groupings), "tallies")
 
         def publish(report: Report) -> Stored:
             inputs = [scored]
@@ -211,7 +266,7 @@ class SentimentJob:
                 inputs.append(self.run.source("states", self.settings.states))
             return self.run.stage(
                 report.name,
-                lambda path: report.write(tallies(report.by), path),
+                lambda path: report.write(tallies_of(report, shared_tallies(), states), path),
                 inputs,
                 asdict(report),
             )

@@ -16,7 +16,6 @@ from types import TracebackType
 
 from pyspark.sql import SparkSession
 
-from threadmood.session import prepare_session
 from threadmood.sources.commits import CommitLog
 from threadmood.sources.filesystem import FileSystem
 
@@ -54,7 +53,7 @@ class Run:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = prepare_session(spark)
+        self.spark = spark
         self.folder = folder
         self.actions: dict[str, str] = {}
         self.paths: dict[str, str] = {}

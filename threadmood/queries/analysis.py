@@ -21,6 +21,12 @@ def sentiment_shift_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.shift_days(tally_forum(Forum(spark, sf_dir), "date"))
 
 
+def shift_day_stories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each day on which sentiment broke, how much every submission contributed to that."""
+    forum = Forum(spark, sf_dir)
+    return trends.shift_stories(tally_forum(forum, "date", "submission_id"), forum.submissions)
+
+
 def state_month_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rates by state and month with all subtotals and standard errors, for maps over time."""
     return states.state_month_totals(tally_forum(Forum(spark, sf_dir), "state", "month"))

@@ -68,6 +68,26 @@ SELECT date, polarity, n AS n_comments, k / n AS rate, coalesce(m, 0)::BIGINT AS
 FROM (SELECT *, (k + j) / (n + m) AS p FROM compared)
 """
 
+SHIFT_DAY_STORIES = f"""
+WITH shifts AS (FROM ({SHIFT_DAYS}) WHERE is_shift), {SCORED_BY_POLARITY},
+stories AS (
+    SELECT {UTC_DATE} AS date, polarity, submission_id, count(*) AS n,
+        sum(flag)::BIGINT AS n_flagged
+    FROM sides GROUP BY ALL
+), explained AS (
+    SELECT date, polarity, submission_id, title, n AS n_comments, n_flagged,
+        rate - rate_before AS day_change,
+        (n_flagged - n * rate_before) / shifts.n_comments AS contribution
+    FROM stories JOIN shifts USING (date, polarity)
+    JOIN {newest("submissions")} ON id = submission_id
+)
+SELECT *, row_number() OVER (
+    PARTITION BY date, polarity
+    ORDER BY round(contribution, 12) * if(day_change > 0, -1, 1), submission_id
+)::INTEGER AS place
+FROM explained
+"""
+
 STATE_MONTH_TOTALS = f"""
 WITH {SCORED}
 SELECT if(grouping(state_name) = 1, 'all', state_name) AS state,

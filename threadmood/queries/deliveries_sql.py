@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import LongType, StructType
 
+from threadmood.queries.reports_sql import all_reports
 from threadmood.queries.shared_sql import COUNT_AND_RATES, RATES, UTC_DATE, scorable, text_scores
 from threadmood.sources import schemas
 
@@ -106,6 +107,15 @@ LEFT JOIN (FROM {scorable(submissions="merged")} JOIN flags USING (body)) ON id
 GROUP BY id, merged.title, score
 """
 
+ALL_COMMENT_FETCHES = _candidates("comments", _COMMENT_LINES)
+ALL_SUBMISSION_FETCHES = _candidates("submissions", _SUBMISSION_LINES)
+_WINNERS = f"QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_RECENCY}) = 1"
+
+REPORTS_ON_MERGED_TABLES = all_reports(
+    comments=f"(FROM {ALL_COMMENT_FETCHES} {_WINNERS})",
+    submissions=f"(FROM {ALL_SUBMISSION_FETCHES} {_WINNERS})",
+)
+
 CORRECTED_LABELS = f"""
 WITH winners AS (
     FROM {_LABEL_LINES} WHERE input_id IS NOT NULL

@@ -34,9 +34,16 @@ def _intensity(value: str, low: float, high: float) -> str:
     return f"1 - sqrt(CASE WHEN {along} >= 0 THEN {along} END)"
 
 
-def _all_reports(pos: float, neg: float) -> str:
+def all_reports(
+    pos: float = 0.2,
+    neg: float = 0.25,
+    comments: str = "comments",
+    submissions: str = "submissions",
+) -> str:
+    """The seven reports on two tables or subqueries, at the given cutoffs."""
     return f"""
-    WITH {text_scores(pos=pos, neg=neg)}, scored AS (FROM {scorable()} JOIN flags USING (body))
+    WITH reported AS (FROM {comments}), {text_scores("SELECT body FROM reported", pos, neg)},
+    scored AS (FROM {scorable("reported", submissions)} JOIN flags USING (body))
     SELECT 'percentage_value' AS report, NULL::VARCHAR AS item, {RATES}, count(*) AS total_rows
     FROM scored
     UNION ALL SELECT 'time_data', *, NULL FROM ({_BY_DAY})
@@ -64,8 +71,8 @@ RATES_BY_COMMENT_SCORE = f"WITH {SCORED} {_BY_COMMENT_SCORE}"
 RATES_BY_TITLE = f"WITH {SCORED} SELECT title, {COUNT_AND_RATES} FROM scored GROUP BY 1"
 TOP_POSITIVE_TITLES = f"WITH {SCORED} {_top_titles('pos')}"
 TOP_NEGATIVE_TITLES = f"WITH {SCORED} {_top_titles('neg')}"
-ALL_REPORTS = _all_reports(0.2, 0.25)
-ALL_REPORTS_AT_EVEN_ODDS = _all_reports(0.5, 0.5)
+ALL_REPORTS = all_reports()
+ALL_REPORTS_AT_EVEN_ODDS = all_reports(0.5, 0.5)
 
 RATES_BY_FLAIR = f"""
 WITH {SCORED}

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.learning.model import load_model
 from threadmood.operators import intake
-from threadmood.operators.comments import in_states
-from threadmood.operators.scoring import flag_comments
 from threadmood.sources import schemas
 from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import scratch_path
 from threadmood.streaming import comments, labels, reports
 from threadmood.streaming.replay import Replay, backfill
+from threadmood.streaming.scoring import BatchScorer
+from threadmood.streaming.sentiment_job import live_sentiment_job
 
 
-def _flagged(forum: Forum, stream: DataFrame) -> DataFrame:
-    history = forum.table("comments")
-    return flag_comments(stream, forum.submissions, load_model(forum), history)
+def _scorer(forum: Forum) -> BatchScorer:
+    return BatchScorer(forum.submissions, load_model(forum))
+
+
+def stream_sentiment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All seven reports, kept current while raw comments and submissions arrive and change."""
+    forum = Forum(spark, sf_dir)
+    feeds = [Replay(forum.table(name)) for name in ("comment_lines", "submission_lines")]
+    stored, lines = (forum.table("comments"), forum.submissions), (feeds[0].stream, feeds[1].stream)
+    output = scratch_path(spark, "live")
+    live = live_sentiment_job(stored, lines, load_model(forum), forum.states, output)
+    return backfill(live, *feeds)
 
 
 def stream_ingest_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,9 +45,7 @@ def stream_score_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scored table that arriving comments were appended to, shown without its texts."""
     forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
-    live = comments.live_scored_comments(
-        feed.stream, forum.submissions, load_model(forum), output, forum.table("comments")
-    )
+    live = comments.live_scored_comments(feed.stream, _scorer(forum), output)
     stored = backfill(live, feed).drop("link_id", "body", "ngrams")
     ids = ["comment_id", "submission_id"]
     return stored.select(*ids, *stored.drop(*ids).columns)
@@ -48,29 +55,29 @@ def stream_rate_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily report, kept current from the stream, with late comments correcting past days."""
     forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
-    return backfill(reports.live_daily_rates(_flagged(forum, feed.stream), output), feed)
+    return backfill(reports.live_daily_rates(feed.stream, _scorer(forum), output), feed)
 
 
 def stream_state_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each state's sentiment over seven-day windows that move daily, to feed a live map."""
     forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
-    from_states = in_states(feed.stream, forum.states, forum.table("comments"))
-    return backfill(reports.live_state_windows(_flagged(forum, from_states), output), feed)
+    live = reports.live_state_windows(feed.stream, _scorer(forum), forum.states, output)
+    return backfill(live, feed)
 
 
 def stream_top_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live top-ten lists of the most positively and most negatively received headlines."""
     forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
-    return backfill(reports.live_top_titles(_flagged(forum, feed.stream), output), feed)
+    return backfill(reports.live_top_titles(feed.stream, _scorer(forum), output), feed)
 
 
 def stream_thread_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bursts of discussion under each submission, found as comments arrive."""
     forum = Forum(spark, sf_dir)
     feed, output = Replay(forum.comments), scratch_path(spark, "live")
-    return backfill(reports.live_bursts(_flagged(forum, feed.stream), output), feed)
+    return backfill(reports.live_bursts(feed.stream, _scorer(forum), output), feed)
 
 
 def stream_label_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:

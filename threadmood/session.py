@@ -4,6 +4,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,11 +17,6 @@ Result = TypeVar("Result")
 PREFERRED_SETTINGS = {
     # The JVM's own lower-casing starts at once; loading the ICU tables stalls every new executor.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # The live tables never drop a late row, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -70,6 +67,17 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """`compute`, but run only at the first call, even if several threads ask at the same time."""
+    remembered, lock = cache(compute), Lock()
+
+    def get() -> Result:
+        with lock:
+            return remembered()
+
+    return get
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run a few independent actions at the same time and return their results in order."""
     return map_concurrently(spark, lambda action: action(), actions)

@@ -29,7 +29,8 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as Parquet and return the stored table, so that nothing is computed twice."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    stored = read_parquet(rows.sparkSession, path, rows.schema)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
@@ -70,9 +71,12 @@ def read_csv(
     )
 
 
-def read_labels_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_labels_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True
+) -> DataFrame:
     """Hand labels: the two `columns` under the names of the `LABELS` schema, then all others."""
-    named = read_csv(spark, path).withColumnsRenamed(dict(zip(columns, schemas.LABELS.names)))
+    rows = read_csv(spark, path, multiline=multiline)
+    named = rows.withColumnsRenamed(dict(zip(columns, schemas.LABELS.names)))
     declared = StructType(schemas.LABELS.fields + named.drop(*schemas.LABELS.names).schema.fields)
     if missing := set(declared.names) - set(named.columns):
         raise ValueError(f"the header of {path} has no column for {sorted(missing)}")

@@ -4,7 +4,6 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmood.session import prepare_session
 from threadmood.sources import schemas
 from threadmood.sources.files import read_parquet
 from threadmood.sources.sizes import spread
@@ -26,7 +25,7 @@ class Forum:
     """The `TABLES` under `folder`. Only those that are used need to exist."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = prepare_session(spark)
+        self.spark = spark
         self.folder = folder
 
     def path(self, name: str) -> str:

@@ -3,4 +3,7 @@
 Comments are fetched up to weeks late, and some bear a false date months ahead that would drag a
 watermark past every honest row. These jobs therefore use no watermark and drop nothing: their
 results do not depend on arrival order or on where batches begin and end.
+
+Each micro-batch is handled as a plain table, with the same code as the batch jobs. State lies in
+stored tables, of which a batch reads and rewrites only its own keys.
 """

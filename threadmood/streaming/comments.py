@@ -7,52 +7,71 @@ from pyspark.sql import functions as F
 
 from threadmood.learning.model import SentimentModel
 from threadmood.operators import intake
-from threadmood.operators.scoring import score_comments
+from threadmood.operators.scoring import SCORED_SCHEMA
+from threadmood.plans.keyed_table import KeyedTable
 from threadmood.sources import schemas
-from threadmood.sources.files import read_parquet
-from threadmood.streaming.live import LiveTable, checkpointed, keep_upserted
+from threadmood.sources.commits import CommitLog
+from threadmood.sources.scratch import materialize
+from threadmood.streaming.live import LiveTable, for_each_batch, stored_table
+from threadmood.streaming.scoring import BatchScorer
 
-
-def _keep_appended(rows: DataFrame, folder: str, *partition_by: str) -> LiveTable:
-    """Spark's file sink logs each batch's files, so readers see every row exactly once."""
-    path = posixpath.join(folder, "table")
-    writer = checkpointed(rows, folder).format("parquet").partitionBy(*partition_by)
-    return LiveTable(
-        writer.option("path", path), lambda: read_parquet(rows.sparkSession, path, rows.schema)
-    )
+_FETCH = "id string, retrieved_on bigint, score bigint, pos int, neg int"
 
 
 def live_intake(lines: DataFrame, folder: str) -> LiveTable:
     """Parse arriving comment lines, storing each distinct record and each rejected line once.
 
     `intake.records` and `intake.quarantined` take the table apart. A repeat is recognised however
-    late it comes, for which the state holds one SHA-256 digest per record. Copies of one record
-    pass through one task without being kept, so the source's batch size bounds that task's work.
+    late it comes, by a SHA-256 digest that is stored with each record.
     """
-    parsed = intake.parse_json_lines(lines, schemas.COMMENTS)
-    rejected_line = F.when(F.col("status") == intake.REJECTED, F.struct("delivery", "line_no"))
-    identity = F.to_json(F.struct(*schemas.COMMENTS.names, rejected_line.alias("rejected_line")))
-    digested = parsed.withColumn("digest", F.unhex(F.sha2(identity, 256)))
-    return _keep_appended(digested.dropDuplicates(["digest"]).drop("digest"), folder, "status")
+
+    def parse(batch: DataFrame) -> DataFrame:
+        parsed = intake.parse_json_lines(batch, schemas.COMMENTS)
+        rejected = F.col("status") == intake.REJECTED
+        place = {name: F.when(rejected, F.col(name)) for name in ("delivery", "line_no")}
+        placed = parsed.withColumns(place)
+        return placed.withColumn("digest", F.sha2(F.to_json(F.struct("*")), 256))
+
+    table = stored_table(lines, folder, "table", ["digest"], parse(lines).schema.toDDL())
+    writer = for_each_batch(lines, folder, lambda batch, tag: _add_unseen(table, parse(batch), tag))
+    return LiveTable(writer, lambda: table.read().drop("digest"))
 
 
 def live_newest_comments(comments: DataFrame, model: SentimentModel, folder: str) -> LiveTable:
     """Per `id`: the newest fetch's `retrieved_on`, `score` and flags, and `n_fetches` so far."""
     columns = ["retrieved_on", "score", "pos", "neg"]
-    fetches = model.flag(comments).select("id", *columns).dropDuplicates(["id", "retrieved_on"])
-    newest = fetches.groupBy("id").agg(
-        *(F.max_by(column, "retrieved_on").alias(column) for column in columns),
-        F.count("*").alias("n_fetches"),
-    )
-    return keep_upserted(newest, folder, ["id"])
+    fetches = stored_table(comments, folder, "fetches", ["id", "retrieved_on"], _FETCH)
+    newest = stored_table(comments, folder, "table", ["id"], f"{_FETCH}, n_fetches bigint")
+
+    def merge(batch: DataFrame, tag: str) -> None:
+        _add_unseen(fetches, model.flag(batch).select("id", *columns), tag)
+        unseen = fetches.changes(tag).withColumn("n_fetches", F.lit(1))
+        per_id = unseen.unionByName(newest.read(keys=unseen)).groupBy("id")
+        latest = (F.max_by(column, "retrieved_on").alias(column) for column in columns)
+        newest.upsert(per_id.agg(*latest, F.sum("n_fetches").alias("n_fetches")), tag)
 
+    return LiveTable(for_each_batch(comments, folder, merge), newest.read)
 
-def live_scored_comments(
-    comments: DataFrame,
-    submissions: DataFrame,
-    model: SentimentModel,
-    folder: str,
-    history: DataFrame | None = None,
-) -> LiveTable:
+
+def live_scored_comments(comments: DataFrame, scorer: BatchScorer, folder: str) -> LiveTable:
     """Append the rows of `score_comments` as comments arrive."""
-    return _keep_appended(score_comments(comments, submissions, model, history=history), folder)
+    spark = comments.sparkSession
+    log = CommitLog(spark, posixpath.join(folder, "table"))
+
+    def append(batch: DataFrame, tag: str) -> None:
+        if tag not in log.tags:
+            name = log.new_data_name()
+            scorer.score(batch).write.parquet(log.path(name))
+            log.commit(tag, {"data": name})
+
+    return LiveTable(
+        for_each_batch(comments, folder, append),
+        lambda: spark.read.schema(SCORED_SCHEMA).parquet(*log.data_paths()),
+    )
+
+
+def _add_unseen(table: KeyedTable, rows: DataFrame, tag: str) -> None:
+    """Store the rows whose keys are new. Copies collapse within each partition before a shuffle."""
+    if tag not in table.tags:
+        distinct = materialize(rows.distinct(), "batch-rows")
+        table.upsert(distinct.join(table.read(keys=distinct), table.key, "left_anti"), tag)

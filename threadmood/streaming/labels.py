@@ -9,15 +9,15 @@ from threadmood.functions.ngrams import term_bag
 from threadmood.functions.polarity import per_polarity
 from threadmood.learning.evaluation import CONFUSION, for_both_polarities
 from threadmood.learning.model import SentimentModel
-from threadmood.learning.online import OnlineModel, log_losses
+from threadmood.learning.online import OnlineModel, count_examples, log_losses
 from threadmood.operators.labels import TARGETS, labelled_examples, with_targets
 from threadmood.sources.commits import CommitLog
-from threadmood.sources.scratch import cached
-from threadmood.streaming.live import LiveTable, batch_tag, checkpointed, keep_summarized
+from threadmood.sources.scratch import materialize
+from threadmood.streaming.live import LiveTable, add_counts, for_each_batch, lookup_by, stored_table
 
 _ID_COUNTS = ("n_fetches", "pos", "neg", "n_ratings", "positive", "negative")
 _PROGRESS_SCHEMA = (
-    "version int, polarity string, n_terms int, n_examples bigint, "
+    "version int, polarity string, n_terms bigint, n_examples bigint, "
     "log_loss_initial double, log_loss_before double, log_loss_after double"
 )
 
@@ -28,39 +28,48 @@ def live_confusion(
     """Per polarity, `tp`, `fp`, `fn` and `tn` over all pairs of a comment and a rating of it.
 
     Either side may come first, by any time. Both streams are counted per comment id, and pairs are
-    products of those counts, so an id with many fetches and ratings is still one row of state.
+    products of those counts. A batch adds the pairs that its ids have now, less those they had.
     """
-    flagged = model.flag(comments.where(F.col("body").isNotNull()))
-    fetches = flagged.select("id", F.lit(1).alias("n_fetches"), "pos", "neg")
+    fetches = comments.where(F.col("body").isNotNull()).select("id", "body")
     ratings = with_targets(labels).select(
         F.col("input_id").alias("id"), F.lit(1).alias("n_ratings"), *TARGETS.values()
     )
-    per_id = (
-        fetches.unionByName(ratings, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(*(F.count_if(F.col(name) == 1).alias(name) for name in _ID_COUNTS))
-        .where((F.col("n_fetches") > 0) & (F.col("n_ratings") > 0))
-    )
-    return keep_summarized(per_id, folder, ["id"], _count_pairs)
+    both = fetches.unionByName(ratings, allowMissingColumns=True).dropna(subset="id")
+    per_id = stored_table(both, folder, "details", ["id"], _counts_by("id", _ID_COUNTS))
+    totals = stored_table(both, folder, "table", [], _counts_by("polarity", CONFUSION))
+
+    def add(batch: DataFrame, tag: str) -> None:
+        flagged = model.flag(batch).withColumn("n_fetches", F.isnotnull("body").cast("int"))
+        counts = (F.count_if(F.col(name) == 1).alias(name) for name in _ID_COUNTS)
+        add_counts(per_id, flagged.groupBy("id").agg(*counts), tag)
+        changes = _pairs(per_id.changes(tag), 1).union(_pairs(per_id.replaced(tag), -1))
+        sums = (F.sum(name).alias(name) for name in CONFUSION)
+        totals.replace(changes.unionByName(totals.read()).groupBy("polarity").agg(*sums), tag)
+
+    writer = for_each_batch(both, folder, add)
+    return LiveTable(writer, lambda: for_both_polarities(totals.read(), CONFUSION))
 
 
-def _count_pairs(per_id: DataFrame) -> DataFrame:
+def _counts_by(key: str, counts: tuple[str, ...]) -> str:
+    return ", ".join([f"{key} string", *(f"{name} bigint" for name in counts)])
+
+
+def _pairs(per_id: DataFrame, sign: int) -> DataFrame:
     sides = per_id.select("*", per_polarity(flagged=("pos", "neg"), ones=("positive", "negative")))
     flagged, ones = F.col("flagged"), F.col("ones")
     unflagged, zeros = F.col("n_fetches") - flagged, F.col("n_ratings") - ones
-    counts = sides.groupBy("polarity").agg(
-        F.sum(flagged * ones).alias("tp"),
-        F.sum(flagged * zeros).alias("fp"),
-        F.sum(unflagged * ones).alias("fn"),
-        F.sum(unflagged * zeros).alias("tn"),
+    return sides.select(
+        "polarity",
+        (sign * flagged * ones).alias("tp"),
+        (sign * flagged * zeros).alias("fp"),
+        (sign * unflagged * ones).alias("fn"),
+        (sign * unflagged * zeros).alias("tn"),
     )
-    return for_both_polarities(counts, CONFUSION)
 
 
 def model_versions(spark: SparkSession, folder: str) -> list[str]:
     """The folders of the versions that `live_model` saved, oldest first, for `load_model`."""
-    log = CommitLog(spark, posixpath.join(folder, "versions"))
-    return [log.path(log.record(position)["data"]) for position in range(len(log.tags))]
+    return CommitLog(spark, posixpath.join(folder, "versions")).data_paths()
 
 
 def live_model(
@@ -74,31 +83,36 @@ def live_model(
     """
     spark = labels.sparkSession
     versions = CommitLog(spark, posixpath.join(folder, "versions"))
+    seen = stored_table(labels, folder, "term-counts", ["term"], "term string, n_examples bigint")
+    look_up = lookup_by(comments.select("id", "body"), "id")
 
-    def learn(batch: DataFrame, batch_id: int) -> None:
-        if batch_tag(batch_id) in versions.tags:
+    def learn(batch: DataFrame, tag: str) -> None:
+        if tag in versions.tags:
             return
         if versions.tags:
             before = OnlineModel.load(spark, versions.path(versions.record()["data"]))
         else:
-            before = OnlineModel(initial)
+            before = OnlineModel.starting_from(spark, initial)
+        examples = labelled_examples(look_up(batch.withColumnRenamed("input_id", "id")), batch)
+        bags = examples.select(*TARGETS.values(), term_bag("body").alias("ngrams"))
+        bags = materialize(bags, "bags")
+        add_counts(seen, count_examples(bags), tag)
+
         version, name = len(versions.tags) + 1, versions.new_data_name()
-        examples = labelled_examples(comments, batch)
-        with cached(examples.select(*TARGETS.values(), term_bag("body").alias("ngrams"))) as bags:
-            after = before.learn(bags)
-            after.save(spark, versions.path(name), f"version {version}")
-            models = {
-                "log_loss_initial": initial,
-                "log_loss_before": before.model,
-                "log_loss_after": after.model,
-            }
-            log_losses(bags, models).withColumns(
-                {"version": F.lit(version), "n_terms": F.lit(len(after.model.vocabulary))}
-            ).write.parquet(posixpath.join(versions.path(name), "progress"))
-        versions.commit(batch_tag(batch_id), {"data": name})
+        before.learn(bags, seen.changes(tag)).save(versions.path(name), f"version {version}")
+        after = OnlineModel.load(spark, versions.path(name))
+        models = {
+            "log_loss_initial": initial,
+            "log_loss_before": before.for_scoring(),
+            "log_loss_after": after.for_scoring(),
+        }
+        log_losses(bags, models).withColumns(
+            {"version": F.lit(version), "n_terms": F.lit(after.terms.count()).cast("long")}
+        ).write.parquet(posixpath.join(versions.path(name), "progress"))
+        versions.commit(tag, {"data": name})
 
     def progress() -> DataFrame:
         paths = [posixpath.join(path, "progress") for path in model_versions(spark, folder)]
         return spark.read.schema(_PROGRESS_SCHEMA).parquet(*paths)
 
-    return LiveTable(checkpointed(labels, folder).foreachBatch(learn), progress)
+    return LiveTable(for_each_batch(labels, folder, learn), progress)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadmood.plans.keyed_table import KeyedTable
+from threadmood.sources.scratch import materialize, scratch_path
+from threadmood.sources.sizes import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -26,53 +28,38 @@ class LiveTable:
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that keeps its offsets and state under `folder`."""
-    return stream.writeStream.option("checkpointLocation", posixpath.join(folder, "checkpoint"))
+def for_each_batch(
+    stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """A writer that hands `apply` each micro-batch with its tag, keeping offsets under `folder`.
 
+    A batch that is run again after a stop has the same rows and the same tag.
+    """
+    writer = stream.writeStream.option("checkpointLocation", posixpath.join(folder, "checkpoint"))
+    return writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
 
-def batch_tag(batch_id: int) -> str:
-    """The tag of a micro-batch's changes, by which one that is run again after a stop is known."""
-    return f"batch-{batch_id}"
 
+def stored_table(
+    stream: DataFrame, folder: str, name: str, key: Sequence[str], schema: str
+) -> KeyedTable:
+    """One of the tables under the folder of the job that reads `stream`."""
+    return KeyedTable(stream.sparkSession, posixpath.join(folder, name), key, schema)
 
-def _upsert_once(table: KeyedTable, updates: DataFrame, batch_id: int) -> None:
-    """Upsert the rows that a stateful query changed in one micro-batch."""
-    if batch_tag(batch_id) in table.tags:
-        # The rows are stored, but the query's state only moves on if the batch is computed.
-        updates.write.format("noop").mode("append").save()
-    else:
-        table.upsert(updates, batch_tag(batch_id))
 
+def add_counts(table: KeyedTable, counts: DataFrame, tag: str) -> None:
+    """Compute a batch's `counts` once and add them to the table, unless that has been done."""
+    if tag not in table.tags:
+        table.add(materialize(counts, "batch-counts"), tag)
 
-def keep_upserted(
-    updates: DataFrame,
-    folder: str,
-    key: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> LiveTable:
-    """Store a streaming aggregate with one row per `key`; reading applies `finish` to the rows."""
-    table = KeyedTable(updates.sparkSession, posixpath.join(folder, "table"), key, updates.schema)
-    writer = checkpointed(updates, folder).outputMode("update")
-    return LiveTable(
-        writer.foreachBatch(lambda batch, batch_id: _upsert_once(table, batch, batch_id)),
-        lambda: finish(table.read()),
-    )
 
+def lookup_by(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the part of a static table which a batch's `key` values can join.
 
-def keep_summarized(
-    updates: DataFrame, folder: str, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
-) -> LiveTable:
-    """Store a streaming aggregate with one row per `key`, and its summary after every batch."""
-    spark = updates.sparkSession
-    details = KeyedTable(spark, posixpath.join(folder, "details"), key, updates.schema)
-    summary = KeyedTable(spark, posixpath.join(folder, "table"))
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        _upsert_once(details, batch, batch_id)
-        summary.replace(summarize(details.read()), batch_tag(batch_id))
-
-    def read() -> DataFrame:
-        return summary.read() if summary.tags else summarize(details.read())
-
-    return LiveTable(checkpointed(updates, folder).outputMode("update").foreachBatch(refresh), read)
+    A table that is too large to broadcast is copied into buckets once, so that no batch has to
+    scan or shuffle all of it.
+    """
+    if fits_broadcast(rows):
+        return lambda keys: rows
+    table = KeyedTable(rows.sparkSession, scratch_path(rows.sparkSession, "lookup"), [key])
+    table.replace(rows, "all")
+    return lambda keys: materialize(table.read(keys=keys), "looked-up")

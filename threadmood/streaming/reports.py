@@ -1,63 +1,76 @@
-"""Live reports over a stream of scored rows, such as `flag_comments` makes of arriving comments."""
+"""Live reports on a stream of comments. A batch reads and rewrites only the groups that it has."""
 
 import posixpath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.functions.dates import utc_date
 from threadmood.operators.bursts import MAX_GAP_SECONDS, burst_pieces, merge_bursts
-from threadmood.operators.stories import best_received
-from threadmood.operators.tallies import COUNTS, rates, tally
-from threadmood.plans.keyed_table import KeyedTable
-from threadmood.sources.scratch import cached
-from threadmood.streaming.live import (
-    LiveTable,
-    batch_tag,
-    checkpointed,
-    keep_summarized,
-    keep_upserted,
-)
-
-
-def live_daily_rates(scored: DataFrame, folder: str) -> LiveTable:
+from threadmood.operators.comments import attach_submissions, in_states
+from threadmood.operators.scoring import flag_scorable
+from threadmood.operators.stories import reception_order
+from threadmood.operators.tallies import COUNTS_SCHEMA, pool, rates
+from threadmood.sources.scratch import materialize
+from threadmood.streaming.leaders import Leaders
+from threadmood.streaming.live import LiveTable, add_counts, for_each_batch, stored_table
+from threadmood.streaming.scoring import BatchScorer
+
+
+def live_daily_rates(comments: DataFrame, scorer: BatchScorer, folder: str) -> LiveTable:
     """The count and rates per `date`. A late comment corrects its own day, however old."""
-    return keep_upserted(tally(scored, "date"), folder, ["date"], rates)
+    days = stored_table(comments, folder, "table", ["date"], f"date date, {COUNTS_SCHEMA}")
+
+    def add(batch: DataFrame, tag: str) -> None:
+        add_counts(days, scorer.tally(batch, "date"), tag)
+
+    return LiveTable(for_each_batch(comments, folder, add), lambda: rates(days.read()))
 
 
-def live_state_windows(scored: DataFrame, folder: str, days: int = 7) -> LiveTable:
+def live_state_windows(
+    comments: DataFrame, scorer: BatchScorer, states: DataFrame, folder: str, days: int = 7
+) -> LiveTable:
     """The count and rates per `state` in windows of `days` that start at every UTC midnight."""
-    window = F.window(F.timestamp_seconds("created_utc"), f"{days} days", "1 day")
-    start = utc_date(F.unix_seconds("window.start")).alias("window_start")
-    tallies = tally(scored, "state", window).select("state", start, *COUNTS)
-    return keep_upserted(tallies, folder, ["state", "window_start"], rates)
+    key, schema = ["state", "window_start"], f"state string, window_start date, {COUNTS_SCHEMA}"
+    windows = stored_table(comments, folder, "table", key, schema)
+
+    def add(batch: DataFrame, tag: str) -> None:
+        daily = scorer.tally(in_states(batch, states), "state", "date").dropna(subset="date")
+        aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        add_counts(windows, pool(aged, "state", F.date_sub("date", "age").alias(key[1])), tag)
+
+    return LiveTable(for_each_batch(comments, folder, add), lambda: rates(windows.read()))
 
 
 def live_top_titles(
-    scored: DataFrame, folder: str, size: int = 10, min_comments: int = 5
+    comments: DataFrame, scorer: BatchScorer, folder: str, size: int = 10, min_comments: int = 5
 ) -> LiveTable:
     """The `best_received` titles. All titles' tallies are kept, so one that left can return."""
+    titles = stored_table(comments, folder, "details", ["title"], f"title string, {COUNTS_SCHEMA}")
+    order = reception_order("title")
+    leaders = Leaders(posixpath.join(folder, "table"), titles, order, size, min_comments)
 
-    def top_lists(rows: DataFrame) -> DataFrame:
-        top = best_received(rows, "title", size=size, min_comments=min_comments)
-        return top.select("polarity", "place", "title", "n_comments", "rate")
+    def add(batch: DataFrame, tag: str) -> None:
+        add_counts(titles, scorer.tally(batch, "title"), tag)
+        leaders.update(tag)
 
-    return keep_summarized(tally(scored, "title"), folder, ["title"], top_lists)
+    return LiveTable(for_each_batch(comments, folder, add), leaders.read)
 
 
-def live_bursts(scored: DataFrame, folder: str, max_gap: int = MAX_GAP_SECONDS) -> LiveTable:
+def live_bursts(
+    comments: DataFrame, scorer: BatchScorer, folder: str, max_gap: int = MAX_GAP_SECONDS
+) -> LiveTable:
     """Every burst of discussion with its span, count and rates, including those still open.
 
     Without a watermark Spark's session windows would write out all bursts after every batch.
     Instead, a batch is merged with the stored bursts of just the submissions that it touches.
     """
-    narrow = scored.select("submission_id", "created_utc", "pos", "neg")
-    path, schema = posixpath.join(folder, "table"), burst_pieces(narrow).schema
-    bursts = KeyedTable(scored.sparkSession, path, ["submission_id"], schema)
+    schema = f"submission_id string, first_utc bigint, last_utc bigint, {COUNTS_SCHEMA}"
+    bursts = stored_table(comments, folder, "table", ["submission_id"], schema)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(burst_pieces(batch, max_gap)) as pieces:
-            with_earlier = pieces.unionByName(bursts.read(keys=pieces))
-            bursts.upsert(merge_bursts(with_earlier, max_gap), batch_tag(batch_id))
+    def merge(batch: DataFrame, tag: str) -> None:
+        per_thread = burst_pieces(flag_scorable(batch, scorer.model), max_gap)
+        matched = attach_submissions(per_thread, scorer.submissions_of(batch), batch)
+        pieces = materialize(matched.select(*per_thread.columns), "burst-pieces")
+        bursts.upsert(merge_bursts(pieces.unionByName(bursts.read(keys=pieces)), max_gap), tag)
 
-    return LiveTable(checkpointed(narrow, folder).foreachBatch(merge), lambda: rates(bursts.read()))
+    return LiveTable(for_each_batch(comments, folder, merge), lambda: rates(bursts.read()))
