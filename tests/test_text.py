@@ -159,3 +159,20 @@ def test_exploded_terms_are_those_of_the_bag(spark):
     from_bags = explode_bags(rows.withColumn("ngrams", term_bag("body")), "body").collect()
     assert sorted((row.body, row.term) for row in from_bags) == every_term
     assert sorted((r.body, r.term) for r in from_bags if r.is_first) == sorted(set(every_term))
+
+
+def test_the_listed_contractions_are_these_stems_with_these_endings():
+    stems = {
+        "t": "ain amn aren can couldn didn doesn don hadn hasn haven isn mightn mustn needn oughtn "
+        "shan shouldn wasn weren won wouldn",
+        "d": "he how i it she that there they we what where who why you",
+        "ll": "he how i it she that they we what who you",
+        "s": "he how it she somebody someone something that there what when where who why",
+        "ve": "could i might must should they we wed what where who whod would you",
+        "re": "there they we what who why you",
+        "m": "i",
+        "clock": "o",
+        "all": "y",
+    }
+    forms = [f"{stem}'{ending}" for ending, words in stems.items() for stem in words.split()]
+    assert sorted(text.CONTRACTIONS) == sorted(forms)
