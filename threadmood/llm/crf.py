@@ -52,7 +52,9 @@ class _Chains:
         self._by_place = positions_by_value(places)[1:]
         self._chain, self._last = owners_of(lengths), bounds_of(lengths)[1:] - 1
 
-    def infer(self, model: ChainModel, features: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def infer(
+        self, model: ChainModel, features: np.ndarray
+    ) -> tuple[float, np.ndarray, np.ndarray]:
         """Forward-backward: the log partition, the marginals and the expected transition counts."""
         emissions = np.column_stack([np.zeros(len(features)), features @ model.weights])
         moves = model.transitions

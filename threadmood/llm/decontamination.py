@@ -97,7 +97,9 @@ def _allowed_misses(shingles: int, min_containment: float) -> int:
     return shingles - max(math.ceil(shingles * min_containment - 1e-6), 1)
 
 
-def _sketch(items: pa.RecordBatch, shingle_words: int, min_containment: float) -> Iterator[Sequence]:
+def _sketch(
+    items: pa.RecordBatch, shingle_words: int, min_containment: float
+) -> Iterator[Sequence]:
     """The smallest hashes of each item, and how many of them a candidate needs."""
     text, hashes = _shingle_hashes(items["text"], shingle_words)
     names, rows = items["item"].to_pylist(), []

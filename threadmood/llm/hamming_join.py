@@ -119,7 +119,7 @@ def _child_pairs(pairs: DataFrame, members: DataFrame, step: int, max_distance:
         child = F.struct("prefix", "count").alias(f"{side}_child")
         descended = descended.join(children.select("trie", parent, child), ["trie", side])
     left, right = F.col("left_child.prefix"), F.col("right_child.prefix")
-    count = F.col("left_child.count") + F.when(left < right, F.col("right_child.count")).otherwise(0)
+    count = F.col("left_child.count") + (left < right).cast("int") * F.col("right_child.count")
     close = descended.where((left <= right) & (F.bit_count(left.bitwiseXOR(right)) <= max_distance))
     return close.select("trie", left.alias("left"), right.alias("right"), count.alias("count"))
 
@@ -127,7 +127,7 @@ def _child_pairs(pairs: DataFrame, members: DataFrame, step: int, max_distance:
 def _link_subtries(batch: pa.RecordBatch, max_distance: int) -> Iterator[Sequence]:
     starts = group_starts(batch, _PAIR)
     forest = _Tries(batch["path"].to_numpy().view(np.uint64), starts)
-    # A pair of different subtries parts at its trie's root; pairs within either are found elsewhere.
+    # Two different subtries part at their trie's root. Pairs within either are found elsewhere.
     with_itself = batch["left"].to_numpy() == batch["right"].to_numpy()
     wanted = with_itself[forest.first] | (np.arange(len(forest.first)) < len(starts))
     roots = np.arange(batch.num_rows)
@@ -176,7 +176,8 @@ class _Tries:
             yield self.first[left[close & leaves]], self.first[right[close & leaves]]
 
             onward = np.flatnonzero(close & ~leaves)
-            left, right, left_is_higher = left[onward], right[onward], (left_bits > right_bits)[onward]
+            left, right = left[onward], right[onward]
+            left_is_higher = (left_bits > right_bits)[onward]
             children = self._child[np.where(left_is_higher, left, right)]
             left, right = np.append(children, children + 1), np.where(left_is_higher, right, left)
             right = np.tile(right, 2)

@@ -143,7 +143,9 @@ SENTENCES = {
         "this source code form is subject to the terms of the mozilla public license v 2 0"
     ),
     "unlicense_release": "this is free and unencumbered software released into the public domain",
-    "unlicense_grant": f"anyone is free to copy modify publish use compile sell or distribute{_REST}",
+    "unlicense_grant": (
+        f"anyone is free to copy modify publish use compile sell or distribute{_REST}"
+    ),
     "gnu_free_software": r"(?:\S+ ){1,3}?is free software",
     "gnu_verbatim": (
         "everyone is permitted to copy and distribute verbatim copies of this license document but "

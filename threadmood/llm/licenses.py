@@ -43,7 +43,10 @@ def find_licenses(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     precedence = [*(name for name in reversed(CATEGORIES) if name != RESERVED), RESERVED]
     present = F.filter(F.lit(precedence), lambda name: F.array_contains("matches.category", name))
     return matched.withColumns(
-        {"licenses": F.sort_array(F.array_distinct("matches.license")), "category": F.get(present, 0)}
+        {
+            "licenses": F.sort_array(F.array_distinct("matches.license")),
+            "category": F.get(present, 0),
+        }
     )
 
 

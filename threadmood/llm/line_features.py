@@ -45,7 +45,8 @@ class Lines:
         """
         own, line = self._measures(), np.arange(len(self.numbers))
         bounds, text = bounds_of(self.per_text), owners_of(self.per_text)
-        before, after = np.maximum(line - 1, bounds[text]), np.minimum(line + 1, bounds[text + 1] - 1)
+        before = np.maximum(line - 1, bounds[text])
+        after = np.minimum(line + 1, bounds[text + 1] - 1)
         return np.hstack([own, own[before], own[after]])
 
     def _measures(self) -> np.ndarray:

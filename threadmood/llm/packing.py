@@ -61,9 +61,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = _rank_within_length(stored, max(histogram.values(), default=0))
     place, per_sequence = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
     placed = ranked.join(F.broadcast(plan), "length").where(place.between(0, F.col("count") - 1))
+    sequences_before = F.call_function("div", place, per_sequence)
     return placed.select(
         "row.*",
-        (F.col("first_sequence") + F.call_function("div", place, per_sequence)).alias("sequence_id"),
+        (F.col("first_sequence") + sequences_before).alias("sequence_id"),
         (F.col("first_offset") + place % per_sequence * F.col("length")).alias("offset"),
     )
 
@@ -76,7 +77,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

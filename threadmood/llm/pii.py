@@ -55,7 +55,8 @@ def find_personal_data(
     for _ in range(iterations):
         patterns = _trusted_patterns(graph, known, min_confidence, min_support)
         vouched = join_skewed(graph, materialize(patterns, "patterns"), "pattern")
-        new = materialize(_surest(vouched, "value").join(known, "value", "left_anti"), "identifiers")
+        unknown = _surest(vouched, "value").join(known, "value", "left_anti")
+        new = materialize(unknown, "identifiers")
         if new.count() == 0:
             break
         known = known.unionByName(new)

@@ -112,7 +112,7 @@ def _fold(folds: int) -> Column:
 def _span_report(docs: DataFrame, spans: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Per document: counts and a digest of the spans found by rule, and a list of all spans."""
     rank = F.coalesce(
-        F.nullif(F.array_position(F.lit(list(kinds)), F.col("kind")), F.lit(0)), F.lit(len(kinds) + 1)
+        *(F.when(F.col("kind") == kind, n) for n, kind in enumerate(kinds)), F.lit(len(kinds))
     )
     span = F.struct("start", rank.alias("rank"), "kind", "end", "by_rule")
     by_document = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
@@ -124,7 +124,7 @@ def _span_report(docs: DataFrame, spans: DataFrame, kinds: Sequence[str]) -> Dat
         return F.size(F.filter(by_rule, lambda one: one["kind"] == kind)).cast("long")
 
     def listed(some: Column) -> Column:
-        entries = F.transform(some, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        entries = F.transform(some, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(entries, ",")
 
     return ids.join(by_document, "doc_id", "left").select(

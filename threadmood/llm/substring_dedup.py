@@ -86,7 +86,7 @@ def _cut_blocks(batch: pa.RecordBatch, window_words: int, block_windows: int) ->
 def _parse(batch: pa.RecordBatch, window_words: int) -> Iterator[Sequence]:
     words = Words(utf8(batch["text"]))
     windows = words.windows(window_words)
-    hashes, block_ends = words.hash(windows), words.bounds[windows.text + 1]
+    hashes, starts, block_ends = words.hash(windows), windows.start, words.bounds[windows.text + 1]
     first_window = np.searchsorted(windows.text, np.arange(batch.num_rows + 1))
 
     factors = []
@@ -94,14 +94,14 @@ def _parse(batch: pa.RecordBatch, window_words: int) -> Iterator[Sequence]:
         first, own, end = first_window[[first_row, end_row - 1, end_row]]
         group = slice(first, end)
         found = _factorise(
-            words.ids, windows.start[group], block_ends[group], hashes[group], own - first, window_words
+            words.ids, starts[group], block_ends[group], hashes[group], own - first, window_words
         )
         factors += [(first + target, first + source, length) for target, source, length in found]
 
     target, source, length = np.array(factors, np.int64).reshape(-1, 3).T
     ids = batch["source_id"].to_numpy()
     shift = batch["source_block"].to_numpy() - words.bounds[:-1]
-    start, source_start = (windows.start[at] + shift[windows.text[at]] for at in (target, source))
+    start, source_start = (starts[at] + shift[windows.text[at]] for at in (target, source))
     yield ids[windows.text[target]], start, start + length, ids[windows.text[source]], source_start
 
 
