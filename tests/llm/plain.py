@@ -114,7 +114,8 @@ def contamination(texts, items, threshold=0.8):
         present = shingle_set(text)
         for item_id, item in wanted:
             if item and len(item & present) / len(item) >= threshold:
-                yield doc_id, item_id, len(item), len(item & present), len(item & present) / len(item)
+                shared = len(item & present)
+                yield doc_id, item_id, len(item), shared, shared / len(item)
 
 
 def _digits(match):
