@@ -37,14 +37,16 @@ def reference_blocks(rows: DataFrame, window_words: int, block_windows: int) ->
         block_windows=block_windows,
         ranges=max(_MIN_RANGES, size // TEXT_BYTES_PER_RANGE),
     )
-    messages = map_texts(rows, send, "range long, hashes binary, blocks binary, repeats binary")
+    # A task that is run again must form the same batches, since some ranges may have read the first
+    # attempt's messages already.
+    ordered = rows.sortWithinPartitions("doc_id")
+    messages = map_texts(ordered, send, "range long, hashes binary, blocks binary, repeats binary")
     return map_groups(messages, ["range"], [], _resolve, _PAIRS).distinct()
 
 
 def _send(
     batch: pa.RecordBatch, window_words: int, block_windows: int, ranges: int
 ) -> Iterator[Sequence]:
-    batch = batch.sort_by("doc_id")
     words = Words(utf8(batch["text"]))
     windows = words.windows(window_words)
     hashes = words.hash(windows)
