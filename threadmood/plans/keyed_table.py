@@ -1,20 +1,20 @@
 """A Parquet table that takes upserts and lookups at the cost of their own keys."""
 
 import math
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmood.operators.skew import join_skewed
 from threadmood.sources.commits import CommitLog
 from threadmood.sources.files import small_table
-from threadmood.sources.sizes import broadcast_limit
+from threadmood.sources.sizes import fits_broadcast
 
 BUCKET_BYTES = 64 * 2**20
-# More keys than this are in nearly every bucket, so looking them up is a plain scan.
-_MAX_LISTED_KEYS = 20_000
 _COMPACTION = "compaction-"
 _BUCKET = "key_bucket"
 
@@ -53,7 +53,8 @@ class KeyedTable:
         """The current rows, or those that were there just `before` the change with this tag.
 
         With `keys`, only the rows that agree with a row of that table in the key columns that it
-        has. Only their buckets are read. `keys` is read twice, so it should be cheap or stored.
+        has, which must include the first. Only their buckets are read. `keys` is read several
+        times, so it should be cheap or stored.
         """
         end = len(self._log.tags) if before is None else self._log.tags.index(before)
         if end == 0:
@@ -104,7 +105,7 @@ class KeyedTable:
 
     def _part_of(self, tag: str) -> DataFrame:
         record = self._log.record(self._log.tags.index(tag))
-        return self._scan(record, record["parts"][-1:])
+        return self._scan(record, self._folders(record["parts"][-1]))
 
     def _add_part(self, rows: DataFrame, tag: str, earlier: list[dict]) -> None:
         if self._commit(rows, tag, earlier) > BUCKET_BYTES and self.key:
@@ -127,7 +128,7 @@ class KeyedTable:
         name = self._log.new_data_name()
         path, rows = self._log.path(name), rows.withColumn("_version", F.lit(len(self._log.tags)))
         if buckets > 1:
-            bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.key[0]), F.lit(buckets)))
+            bucketed = rows.withColumn(_BUCKET, self._bucket(buckets))
             bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
         else:
             rows.write.parquet(path)
@@ -137,37 +138,48 @@ class KeyedTable:
 
     def _newest(self, record: dict, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows or removal markers from the last of the parts that has any."""
-        hashes = None
-        if keys is not None and sum(part["bytes"] for part in parts) > broadcast_limit(self.spark):
-            listed = keys.select(F.xxhash64(self.key[0])).distinct().take(_MAX_LISTED_KEYS + 1)
-            hashes = [value for (value,) in listed] if len(listed) <= _MAX_LISTED_KEYS else None
-        rows = self._scan(record, parts, hashes)
-        if keys is not None:
-            given = [name for name in self.key if name in keys.columns]
-            rows = _join_on(given, rows, keys.select(*given).distinct(), "left_semi")
+        folders = [self._folders(part, keys) for part in parts]
+
+        def scan(first: int) -> DataFrame:
+            rows = self._scan(record, chain(*folders[first:]))
+            return rows if keys is None else _having_keys(rows, keys, self.key)
+
         if len(parts) == 1:
-            return rows
-        updates = self._scan(record, parts[1:], hashes)
-        latest = updates.groupBy(*self.key).agg(F.max("_version").alias("_latest"))
+            return scan(0)
+        latest = scan(1).groupBy(*self.key).agg(F.max("_version").alias("_latest"))
         current = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
-        return _join_on(self.key, rows, latest, "left").where(current).drop("_latest")
-
-    def _scan(self, record: dict, parts: list[dict], hashes: list[int] | None = None) -> DataFrame:
-        """All rows of the parts, or those whose first key column has one of the `hashes`."""
-        paths = []
-        for part in parts:
-            path = self._log.path(part["name"])
-            if part["buckets"] == 1:
-                paths.append(path)
-                continue
-            wanted = {f"{_BUCKET}={value % part['buckets']}" for value in hashes or ()}
-            present = self._log.files.names(path)
-            paths += [f"{path}/{name}" for name in present if hashes is None or name in wanted]
-        rows = self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(*paths)
-        if hashes is None:
-            return rows
-        listed = ", ".join(f"{value}L" for value in hashes) or "NULL"
-        return rows.where(f"xxhash64(`{self.key[0]}`) IN ({listed})")
+        return _join_on(self.key, scan(0), latest, "left").where(current).drop("_latest")
+
+    def _folders(self, part: dict, keys: DataFrame | None = None) -> list[str]:
+        """The folders of a part that can hold any of the `keys`."""
+        path = self._log.path(part["name"])
+        if part["buckets"] == 1:
+            return [path]
+        names = set(self._log.files.names(path))
+        if keys is not None:
+            wanted = keys.select(self._bucket(part["buckets"])).distinct().collect()
+            names &= {f"{_BUCKET}={bucket}" for (bucket,) in wanted}
+        return [posixpath.join(path, name) for name in sorted(names)]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(buckets))
+
+    def _scan(self, record: dict, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(*folders)
+
+
+def _having_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    given = [name for name in key if name in keys.columns]
+    wanted = keys.select(*given).distinct()
+    if not fits_broadcast(wanted):
+        # A bitmap of at most 2**20 words keeps nearly all other rows out of the shuffle.
+        hashed = F.xxhash64(*given)
+        word = F.shiftrightunsigned(hashed, 64 - 20)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        rows = rows.join(F.broadcast(bitmap), marked, "left_semi")
+    return _join_on(given, rows, wanted, "left_semi")
 
 
 def _first_to_merge(sizes: list[int]) -> int:

@@ -1,6 +1,6 @@
 """Decisions that depend on how large a table is. None of them runs a Spark job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 _SMALL_BYTES_PER_CORE = 8 * 2**20
 
@@ -10,14 +10,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the table is within the `broadcast_limit`."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
 
 
 def is_small(rows: DataFrame) -> bool:
