@@ -1,8 +1,10 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from threadmood.llm.words import binary_array
 CAPACITY = 2048
 TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 256
 
 
 def token_pieces(
@@ -48,7 +50,8 @@ def token_pieces(
         content = binary_array(ids.tobytes(), bounds_of(length) * ID_TYPE.itemsize)
         yield batch["doc_id"].take(doc), piece, end - length, length, content
 
-    return map_texts(texts(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_texts(texts(docs), cut, schema)
 
 
 class Encoder:
@@ -59,12 +62,16 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_before_spaces(json.loads(definition))
+        # A byte-level vocabulary spells each byte of a token with one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._memo = WordMemo(self._encode_chunks)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         buffer, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
-        is_cut = _word_ends(buffer) if self._by_word else np.zeros(len(buffer) + 1, bool)
+        is_cut = self._sure_cuts(buffer)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(buffer, cuts).dictionary_encode()
@@ -75,10 +82,21 @@ class Encoder:
         return ids, ids_before[np.searchsorted(cuts, text_bounds)]
 
     def _encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            decoded = [chunk.decode() for chunk in chunks[start : start + _CHUNKS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+        """Encode many chunks in one call wherever no token can reach from one into the next."""
+        buffer, bounds = b"".join(chunks), bounds_of([len(chunk) for chunk in chunks])
+        apart = ~self._sure_cuts(buffer)[bounds]
+        apart[::_CHUNKS_PER_CALL] = apart[-1] = True
+        for first, last in pairwise(np.flatnonzero(apart).tolist()):
+            joined = buffer[bounds[first] : bounds[last]].decode()
+            (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            seams = bounds[first + 1 : last] - bounds[first]
+            cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), seams) * ID_TYPE.itemsize
+            content = ids.tobytes()
+            yield from [content[start:end] for start, end in pairwise([0, *cuts.tolist(), None])]
+
+    def _sure_cuts(self, buffer: bytes) -> np.ndarray:
+        return _word_ends(buffer) if self._by_word else np.zeros(len(buffer) + 1, bool)
 
 
 @lru_cache(maxsize=1)
@@ -89,15 +107,12 @@ def _encoder(definition: str) -> Encoder:
 def _splits_before_spaces(definition: dict) -> bool:
     """Whether no token can reach from a visible character into the white space after it."""
     splitter = definition["pre_tokenizer"] or {}
-    spacious = [
-        token
-        for token in definition["added_tokens"]
-        if token["rstrip"] or any(character.isspace() for character in token["content"])
-    ]
+    added = definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"] or spacious)
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and all(re.fullmatch("[!-~]+", token["content"]) and not token["rstrip"] for token in added)
     )
 
 

@@ -16,22 +16,27 @@ def read_tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Remembers the bytes that `compute` gives for each word, and starts afresh when it is full."""
+    """Remembers the bytes that `compute` gives for each word, up to about `max_bytes` in all.
+
+    Once it is full, it takes no more. The common words are among the first that it meets.
+    """
 
     def __init__(
-        self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 128 * 2**20
+        self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 96 * 2**20
     ):
         self._compute, self._max_bytes = compute, max_bytes
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
     def look_up(self, words: Sequence[bytes]) -> list[bytes]:
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
+        """The result for each of the distinct `words`."""
         results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        computed = self._compute([words[place] for place in missing])
-        for place, result in zip(missing, computed, strict=True):
-            results[place] = self._known[words[place]] = result
-            self._bytes += len(words[place]) + len(result) + _ENTRY_BYTES
+        places = [place for place, result in enumerate(results) if result is None]
+        missing = [words[place] for place in places]
+        computed = list(self._compute(missing))
+        for place, result in zip(places, computed, strict=True):
+            results[place] = result
+        if self._bytes < self._max_bytes:
+            self._known.update(zip(missing, computed))
+            self._bytes += sum(map(len, missing + computed)) + _ENTRY_BYTES * len(missing)
         return results
