@@ -71,11 +71,11 @@ class LanguageModel:
     def _score_words(self, words: list[bytes]) -> Iterator[bytes]:
         """Log likelihoods in each language, and last under a rival that favours no piece."""
         trie = piece_trie(self.vocabulary)
-        uniform = np.full((trie.size, 1), -np.log(trie.size), np.float32)
-        rivals = np.hstack([self.log_probabilities, uniform])
+        rivals = [*self.log_probabilities.T, np.full(trie.size, -np.log(trie.size))]
         for start in range(0, len(words), _WORDS_PER_LATTICE):
             lattice = Lattice(trie, words[start : start + _WORDS_PER_LATTICE])
-            yield from map(np.ndarray.tobytes, lattice.log_likelihoods(rivals[lattice.piece]))
+            scores = [lattice.log_likelihoods(rival[lattice.piece]) for rival in rivals]
+            yield from map(np.ndarray.tobytes, np.column_stack(scores).astype(np.float32))
 
 
 def train_language_model(

@@ -1,37 +1,48 @@
 """Sums over all the ways to cut words into the pieces of a fixed vocabulary."""
 
 import base64
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
-from threadmood.llm.arrays import bounds_of, owners_of, places_of, positions_by_value, run_starts
+from threadmood.llm.arrays import bounds_of, owners_of, places_of, run_starts
 
+MAX_WORD_BYTES = 72
+# Every path through a word gains this much log weight per byte. That changes no ratio, and keeps
+# the sums of the longest word within floating-point range for probabilities down to 1e-7.
+_LIFT = 7.5
 _END_OF_WORD = 256
-_SYMBOLS = 257
+_SLOTS_PER_NODE = _END_OF_WORD // 64 + 1
 
 
 class PieceTrie:
-    """The pieces of a `tiktoken` rank file, numbered by line. Every single byte is one."""
+    """The pieces of a `tiktoken` rank file, numbered by line. Every single byte is one.
+
+    A node's children are numbered in a row, and bitmaps of 64 bytes each say which of them exist.
+    """
 
     def __init__(self, rank_file: str):
         pieces = [base64.b64decode(line.split()[0]) for line in rank_file.splitlines() if line]
-        nodes, steps = {b"": 0}, {}
-        for piece in pieces:
-            for end in range(1, len(piece) + 1):
-                node = nodes.setdefault(piece[:end], len(nodes))
-                steps[nodes[piece[: end - 1]] * _SYMBOLS + piece[end - 1]] = node
+        prefixes = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
+        nodes = {prefix: node for node, prefix in enumerate(sorted(sorted(prefixes), key=len))}
+        parent, byte = np.array([(nodes[prefix[:-1]], prefix[-1]) for prefix in nodes if prefix]).T
+        slots = parent * _SLOTS_PER_NODE + byte // 64
+
         self.size = len(pieces)
         self.piece_at = np.full(len(nodes), -1)
         self.piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
-        self._steps, self._targets = np.array(sorted(steps.items())).T.copy()
+        self._bitmaps = np.zeros(len(nodes) * _SLOTS_PER_NODE, np.uint64)
+        np.bitwise_or.at(self._bitmaps, slots, 1 << (byte % 64).astype(np.uint64))
+        self._first_child = np.searchsorted(slots, np.arange(len(self._bitmaps))) + 1
 
-    def follow(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The node that each symbol leads to from each node, or -1."""
-        steps = nodes * _SYMBOLS + symbols
-        found = np.minimum(np.searchsorted(self._steps, steps), len(self._steps) - 1)
-        return np.where(self._steps[found] == steps, self._targets[found], -1)
+    def follow(self, nodes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the nodes have a child for their symbol, and those children."""
+        slots = nodes * _SLOTS_PER_NODE + (symbols >> 6)
+        up_to_symbol = self._bitmaps[slots] << (63 - (symbols & 63))
+        found = np.flatnonzero(up_to_symbol >= 2**63)
+        return found, self._first_child[slots[found]] + np.bitwise_count(up_to_symbol[found]) - 1
 
 
 @lru_cache(maxsize=1)
@@ -44,50 +55,61 @@ class Lattice:
     """Every place where a piece fits in one or more words, each read with a space before it.
 
     Points lie before and after the bytes of a word, and an edge spans one piece. A path from a
-    word's first point to its last is one segmentation.
+    word's first point to its last is one segmentation. Weights are the edges' log probabilities.
     """
 
     def __init__(self, trie: PieceTrie, words: Sequence[bytes]):
-        points = np.array([len(word) + 2 for word in words])
-        self._bounds, self._depth = bounds_of(points), places_of(points)
-        symbols = np.frombuffer(b" " + b"\0 ".join(words) + b"\0", np.uint8).astype(np.int64)
-        symbols[self._bounds[1:] - 1] = _END_OF_WORD
+        self._lengths = np.fromiter(map(len, words), np.int64) + 1
+        if self._lengths.max() > MAX_WORD_BYTES + 1:
+            raise ValueError(f"a word has more than {MAX_WORD_BYTES} bytes")
+        bounds, depth = bounds_of(self._lengths + 1), places_of(self._lengths + 1).astype(np.uint8)
+        self._first, self._last = bounds[:-1], bounds[1:] - 1
+        symbols = np.frombuffer(b" " + b"\0 ".join(words) + b"\0", np.uint8).astype(np.uint16)
+        symbols[self._last] = _END_OF_WORD
 
         edges = []
         start = end = np.arange(len(symbols))
         node = np.zeros(len(symbols), np.int64)
         while len(start):
-            node = trie.follow(node, symbols[end])
-            start, end, node = start[node >= 0], end[node >= 0] + 1, node[node >= 0]
-            piece = trie.piece_at[node]
-            edges.append((start[piece >= 0], end[piece >= 0], piece[piece >= 0]))
-        self._start, self._end, self.piece = map(np.concatenate, zip(*edges))
-        self.word = owners_of(points)[self._start]
+            found, node = trie.follow(node, symbols[end])
+            start, end, piece = start[found], end[found] + 1, trie.piece_at[node]
+            edges.append(np.array([start, end, piece]).compress(piece >= 0, axis=1))
+        edges = np.hstack(edges)
+        in_order = np.argsort(depth[edges[0]], kind="stable")
+        self._start, self._end, self.piece = edges.take(in_order, axis=1)
+        self.word = owners_of(self._lengths + 1)[self._start]
+        # Edges between the same two depths lie in different words, so they can be taken at once.
+        layers = run_starts(depth[self._start], depth[self._end])
+        self._layers = [slice(*span) for span in pairwise([*layers, len(self.piece)])]
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
-        """Each word's log probability, given that of each edge's piece in one or more columns."""
-        return self._forward(weights)[self._bounds[1:] - 1]
+        """Each word's log probability."""
+        return np.log(self._forward(self._lifted(weights))[self._last]) - _LIFT * self._lengths
 
     def edge_posteriors(self, weights: np.ndarray) -> np.ndarray:
         """The probability that each edge is part of its word's segmentation."""
-        forward = self._forward(weights)
-        backward = self._sum_paths(weights, self._end, self._start, -self._depth)
-        whole = forward[self._bounds[1:] - 1][self.word]
-        return np.exp(forward[self._start] + weights + backward[self._end] - whole)
+        factors = self._lifted(weights)
+        forward = self._forward(factors)
+        backward = self._sum_paths(factors, self._last, self._end, self._start, self._layers[::-1])
+        return forward[self._start] * factors * backward[self._end] / forward[self._last][self.word]
+
+    def _lifted(self, weights: np.ndarray) -> np.ndarray:
+        return np.exp(weights + _LIFT * (self._end - self._start))
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sum_paths(weights, self._start, self._end, self._depth)
+    def _forward(self, factors: np.ndarray) -> np.ndarray:
+        return self._sum_paths(factors, self._first, self._start, self._end, self._layers)
 
-    @staticmethod
     def _sum_paths(
-        weights: np.ndarray, origin: np.ndarray, target: np.ndarray, turn: np.ndarray
+        self,
+        factors: np.ndarray,
+        sources: np.ndarray,
+        origin: np.ndarray,
+        target: np.ndarray,
+        layers: Iterable[slice],
     ) -> np.ndarray:
-        """The log of the summed weight of all paths to each point, visiting points by `turn`."""
-        totals = np.zeros((len(turn), *weights.shape[1:]), weights.dtype)
-        by_target = np.argsort(target, kind="stable")
-        for positions in positions_by_value(turn[target[by_target]]):
-            edges = by_target[positions]
-            heads = run_starts(target[edges])
-            arriving = totals[origin[edges]] + weights[edges]
-            totals[target[edges[heads]]] = np.logaddexp.reduceat(arriving, heads)
+        """For each point, the sum over all paths from its word's source of their edges' product."""
+        totals = np.zeros(self._last[-1] + 1)
+        totals[sources] = 1
+        for layer in layers:
+            totals[target[layer]] += totals[origin[layer]] * factors[layer]
         return totals
