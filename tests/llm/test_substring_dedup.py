@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import documents
-from threadmood.llm import queries, queries_sql, substring_dedup
+from threadmood.llm import queries, queries_sql, substring_dedup, window_index
 from threadmood.llm.substring_dedup import find_repeated_spans, remove_repeated_spans
 
 
@@ -26,6 +26,13 @@ def test_blocks_of_any_size_remove_the_same_words(spark, texts, window, block):
     assert_same_rows(left.collect(), plain.without_repeats(texts, window))
 
 
+def test_relayed_index_entries_remove_the_same_words(spark, texts, monkeypatch):
+    for name, value in {"TEXT_BYTES_PER_RANGE": 200, "_MIN_RANGES": 1, "_MAX_FAN_OUT": 3}.items():
+        monkeypatch.setattr(window_index, name, value)
+    left = remove_repeated_spans(documents(spark, texts), 7, 5)
+    assert_same_rows(left.collect(), plain.without_repeats(texts, 7))
+
+
 def test_every_factor_repeats_an_earlier_source(spark, texts):
     factors = find_repeated_spans(documents(spark, texts), 7, 16).collect()
     assert factors

@@ -4,10 +4,16 @@ A block is a fixed number of consecutive windows of one document, named by the d
 first word. There is about one window per word, so entries are not shuffled as rows. Each batch of
 texts packs its distinct window hashes into one message for each range of hashes. A window that
 most documents share thus costs its range one entry per batch.
+
+A very large corpus needs so many ranges that the messages would be tiny. They then go to coarser
+ranges first, where portions of them are merged and sent on to finer ones.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +27,42 @@ from threadmood.llm.words import Words
 
 TEXT_BYTES_PER_RANGE = 8 * 2**20
 _MIN_RANGES = 512
+_MAX_FAN_OUT = 4096
+_MESSAGES = "range long, hashes binary, blocks binary, repeats binary"
 _PAIRS = "doc_id long, block long, source_id long, source_block long"
 
 
+class _Entries(NamedTuple):
+    """Distinct `hashes`, the earliest of the `blocks` with each, and the `repeats` found so far.
+
+    A column of `blocks` is a document and a block in it. One of `repeats` is two of those.
+    """
+
+    hashes: np.ndarray
+    blocks: np.ndarray
+    repeats: np.ndarray
+
+
 def reference_blocks(rows: DataFrame, window_words: int, block_windows: int) -> DataFrame:
     """Each `doc_id` and `block` with the `source_id` and `source_block` of its repeated windows.
 
     A source holds a window with the same 64-bit hash at an earlier place, and may be the block
-    itself. Every window names at most one source, which bounds the sources of a block.
+    itself. Every window names at most one source, which bounds the sources of a block. Among `n`
+    windows, one is given a wrong source with a chance of `n / 2**64`.
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    send = partial(
-        _send,
-        window_words=window_words,
-        block_windows=block_windows,
-        ranges=max(_MIN_RANGES, size // TEXT_BYTES_PER_RANGE),
-    )
+    needed = max(_MIN_RANGES, size // TEXT_BYTES_PER_RANGE)
+    ranges = min(needed, _MAX_FAN_OUT)
+    send = partial(_send, window_words=window_words, block_windows=block_windows, ranges=ranges)
     # A task that is run again must form the same batches, since some ranges may have read the first
-    # attempt's messages already.
-    ordered = rows.sortWithinPartitions("doc_id")
-    messages = map_texts(ordered, send, "range long, hashes binary, blocks binary, repeats binary")
+    # attempt's messages already. That is why all inputs here are sorted.
+    messages = map_texts(rows.sortWithinPartitions("doc_id"), send, _MESSAGES)
+    while ranges < needed:
+        shares = math.ceil(needed / ranges)
+        ranges *= min(shares, _MAX_FAN_OUT)
+        dealt = messages.withColumn("share", F.pmod(F.xxhash64("blocks"), F.lit(shares)))
+        relay = partial(_relay, ranges=ranges)
+        messages = map_groups(dealt, ["range", "share"], ["blocks", "hashes"], relay, _MESSAGES)
     return map_groups(messages, ["range"], [], _resolve, _PAIRS).distinct()
 
 
@@ -55,37 +77,49 @@ def _send(
     block = np.cumsum(opens_block) - 1
     names = np.array([batch["doc_id"].to_numpy()[windows.text[opens_block]], place[opens_block]])
 
-    # Repeats within the batch are settled here, and travel along as finished pairs.
     first = _first_of_equals(hashes)
     is_first = first == np.arange(len(hashes))
     pairs = np.divmod(np.unique((block * len(hashes) + block[first])[~is_first]), len(hashes) or 1)
     repeats = np.vstack([names[:, side] for side in pairs])
+    yield _messages(_Entries(hashes[is_first], names[:, block[is_first]], repeats), ranges)
 
-    hashes, block = hashes[is_first], block[is_first]
+
+def _relay(batch: pa.RecordBatch, ranges: int) -> Iterator[Sequence]:
+    return (_messages(entries, ranges) for entries in _merged(batch, ["range", "share"]))
+
+
+def _resolve(batch: pa.RecordBatch) -> Iterator[Sequence]:
+    return (tuple(entries.repeats) for entries in _merged(batch, ["range"]))
+
+
+def _messages(entries: _Entries, ranges: int) -> Sequence:
+    """One message for each range that has entries. The finished repeats just travel along."""
+    hashes, blocks, repeats = entries
     owner = (((hashes >> 32) * ranges) >> 32).astype(np.min_scalar_type(ranges))
     by_owner, packer = positions_by_value(owner), zstandard.ZstdCompressor(level=1)
-    yield (
-        [int(owner[entries[0]]) for entries in by_owner],
-        [hashes[entries].tobytes() for entries in by_owner],
-        [_pack(names[:, block[entries]], packer) for entries in by_owner],
+    return (
+        [int(owner[places[0]]) for places in by_owner],
+        [hashes[places].tobytes() for places in by_owner],
+        [_pack(blocks[:, places], packer) for places in by_owner],
         [_pack(repeats[:, turn :: len(by_owner)], packer) for turn in range(len(by_owner))],
     )
 
 
-def _resolve(batch: pa.RecordBatch) -> Iterator[Sequence]:
-    """Pair each block with the earliest one that has the same hash, one range at a time."""
+def _merged(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[_Entries]:
+    """Merge each group of messages, pairing every block with the earliest that has its hash."""
     unpacker = zstandard.ZstdDecompressor()
-    starts = group_starts(batch, ["range"])
-    for start, count in zip(starts, np.diff(starts, append=batch.num_rows)):
-        messages = batch.slice(start, count).to_pydict()
+    for start, end in pairwise([*group_starts(batch, keys), batch.num_rows]):
+        messages = batch.slice(start, end - start).to_pydict()
         hashes = np.frombuffer(b"".join(messages["hashes"]), np.uint64)
         blocks = np.hstack([_unpack(packed, 2, unpacker) for packed in messages["blocks"]])
         repeats = [_unpack(packed, 4, unpacker) for packed in messages["repeats"]]
         # A document sends a hash only once, so its id alone decides which entry is the earliest.
         by_document = np.argsort(blocks[0], kind="stable")
-        blocks, first = blocks[:, by_document], _first_of_equals(hashes[by_document])
-        later = np.flatnonzero(first != np.arange(len(first)))
-        yield tuple(np.hstack([np.vstack([blocks[:, later], blocks[:, first[later]]]), *repeats]))
+        hashes, blocks = hashes[by_document], blocks[:, by_document]
+        first = _first_of_equals(hashes)
+        later = first != np.arange(len(first))
+        repeats.append(np.vstack([blocks[:, later], blocks[:, first[later]]]))
+        yield _Entries(hashes[~later], blocks.compress(~later, axis=1), np.hstack(repeats))
 
 
 def _first_of_equals(values: np.ndarray) -> np.ndarray:
