@@ -48,3 +48,12 @@ def test_case_and_punctuation_hide_nothing_and_the_threshold_is_inclusive(spark)
     texts = ["x A, b c d (e) f g H! x", "a b c d e f g x", "Yes!", "yes it is so indeed"]
     found = search(spark, texts, [(1, item), (2, item), (3, "yes")])
     assert_same_rows(found, [(0, 1, 5, 4, 0.8), (0, 2, 5, 4, 0.8), (2, 3, 1, 1, 1.0)])
+
+
+def test_a_template_that_all_items_share_stays_out_of_the_sketches(spark):
+    items = [(n, f"{prose('template', 15)} {n} {prose(n, 30)}") for n in range(100)]
+    table = small_table(spark, [(bytes([n]), t) for n, t in items], "item binary, text string")
+    items_per_hash = decontamination._sketches(table, 5, 0.8).groupBy("hash").count()
+    assert items_per_hash.where("count > 1").isEmpty()
+    texts = dict(enumerate([prose("template", 15), items[7][1]]))
+    assert [row[:2] for row in search(spark, texts, items)] == [(1, 7)]

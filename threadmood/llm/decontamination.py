@@ -7,9 +7,11 @@ Items are partitioned by their number of shingles, in powers of two, and sketche
 shingle hashes. A partition's sketches are just longer than the number of shingles that its largest
 item may miss. A document is a candidate if it misses no more of a sketch than it may miss of the
 whole item, so no match is lost. Candidates are then verified on the shingles themselves.
+
+Shingles that many items share, such as those of a question template, enter a sketch last. Otherwise
+every document with that phrase would be paired with all those items.
 """
 
-import math
 import string
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -17,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.llm.arrays import positions_by_value
@@ -30,6 +32,7 @@ from threadmood.sources.scratch import materialize
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 _SPARE_HASHES = 3
+_ITEMS_PER_TEMPLATE = 8
 _MAX_FILTER_WORDS = 2**21
 _MARKS = blanking(string.punctuation)
 
@@ -54,8 +57,7 @@ def find_contamination(
     named = materialize(named.withColumn("item", F.unhex(F.sha2("text", 256))), "benchmark")
     items = named.select("item", "text").distinct()
 
-    sketch = partial(_sketch, shingle_words=shingle_words, min_containment=min_containment)
-    index = materialize(map_texts(items, sketch, "item binary, needed long, hash long"), "sketches")
+    index = _sketches(items, shingle_words, min_containment)
     suspects = _suspects(texts(docs), index, shingle_words)
     hits = join_skewed(suspects.select("doc_id", F.explode("hashes").alias("hash")), index, "hash")
     counts = hits.groupBy("doc_id", "item", "needed").count()
@@ -93,24 +95,28 @@ def _shingle_hashes(column: pa.Array, shingle_words: int) -> tuple[np.ndarray, n
     return shingles.text, (words.hash(shingles) >> 1).view(np.int64)
 
 
-def _allowed_misses(shingles: int, min_containment: float) -> int:
-    return shingles - max(math.ceil(shingles * min_containment - 1e-6), 1)
-
-
-def _sketch(
-    items: pa.RecordBatch, shingle_words: int, min_containment: float
-) -> Iterator[Sequence]:
-    """The smallest hashes of each item, and how many of them a candidate needs."""
-    text, hashes = _shingle_hashes(items["text"], shingle_words)
-    names, rows = items["item"].to_pylist(), []
-    for positions in positions_by_value(text):
-        distinct = np.unique(hashes[positions])
-        partition_size = 1 << (len(distinct) - 1).bit_length()
-        sketch = distinct[: _allowed_misses(partition_size, min_containment) + _SPARE_HASHES]
-        needed = len(sketch) - _allowed_misses(len(distinct), min_containment)
-        rows += [(names[text[positions[0]]], needed, value) for value in sketch.tolist()]
-    if rows:
-        yield tuple(zip(*rows))
+def _distinct_hashes(items: pa.RecordBatch, shingle_words: int) -> Iterator[Sequence]:
+    text, hashes = np.unique(_shingle_hashes(items["text"], shingle_words), axis=1)
+    yield items["item"].take(text), np.bincount(text)[text], hashes
+
+
+def _sketches(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+    """Each `hash` in the sketch of each `item`, and how many of them are `needed` in a match."""
+
+    def allowed_misses(shingles: Column) -> Column:
+        return shingles - F.greatest(F.ceil(shingles * min_containment - 1e-6), F.lit(1))
+
+    step = partial(_distinct_hashes, shingle_words=shingle_words)
+    hashes = materialize(map_texts(items, step, "item binary, size long, hash long"), "item-hashes")
+    counted = join_skewed(hashes, hashes.groupBy("hash").count(), "hash", "left")
+    template_last = F.greatest(F.col("count"), F.lit(_ITEMS_PER_TEMPLATE))
+    place = F.row_number().over(Window.partitionBy("item").orderBy(template_last, "hash"))
+
+    partition_size = F.pow(2, F.ceil(F.log2("size"))).cast("long")
+    length = F.least(allowed_misses(partition_size) + _SPARE_HASHES, F.col("size"))
+    needed = length - allowed_misses(F.col("size"))
+    sketched = counted.withColumn("place", place).where(F.col("place") <= length)
+    return materialize(sketched.select("item", needed.alias("needed"), "hash"), "sketches")
 
 
 def _suspects(rows: DataFrame, index: DataFrame, shingle_words: int) -> DataFrame:
