@@ -1,6 +1,6 @@
 """Words and phrases set against sentiment: their rates, their trends and their part in a flag."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.ngrams import term_bag
@@ -86,10 +86,15 @@ def label_association(examples: DataFrame, min_examples: int = 5) -> DataFrame:
 
 
 def explain_flags(flagged: DataFrame, model_terms: DataFrame, size: int = 3) -> DataFrame:
-    """For each flag of each `id`, the `size` terms of its bag with the greatest positive weight."""
-    sides = flagged.select("id", "ngrams", per_polarity(flag=("pos", "neg"))).where("flag = 1")
-    mentions = sides.select("id", "polarity", F.explode(F.array_distinct("ngrams")).alias("term"))
+    """For each flag of each fetch, the `size` terms of its bag with the greatest positive weight.
+
+    Copies of a fetch count once. Only the chosen terms are shuffled.
+    """
+    flag = ["id", "retrieved_on", "polarity"]
+    sides = flagged.select("*", per_polarity(flag=("pos", "neg"))).where("flag = 1")
+    mentions = sides.select(*flag, F.explode(F.array_distinct("ngrams")).alias("term"))
     weights = model_terms.select("term", per_polarity(weight=("pos_weight", "neg_weight")))
     pushes = join_skewed(mentions, weights.where(F.col("weight") > 0), ["polarity", "term"])
-    top = top_per_group(pushes, ["id", "polarity"], [F.desc("weight"), "term"], size)
-    return top.select("id", "polarity", "place", "term", "weight")
+    place = F.dense_rank().over(Window.partitionBy(*flag).orderBy(F.desc("weight"), "term"))
+    top = pushes.withColumn("place", place).where(F.col("place") <= size)
+    return top.select(*flag, "place", "term", "weight").distinct()

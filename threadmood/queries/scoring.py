@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from threadmood.functions.polarity import per_polarity
 from threadmood.learning.model import load_model
 from threadmood.operators import audit
-from threadmood.operators.comments import newest_fetch
 from threadmood.operators.scoring import SCORED_SCHEMA, flag_comments, sampled_monthly_rates
 from threadmood.operators.terms import explain_flags
 from threadmood.plans.sentiment_job import JobSettings, run_with_saved_model
@@ -43,8 +42,9 @@ def flagged_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def flag_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each flag of a comment's newest fetch, the three terms that pushed most towards it."""
     forum = Forum(spark, sf_dir)
-    flagged = load_model(forum).flag(newest_fetch(forum.table("comments")))
-    return explain_flags(flagged, forum.table("model_terms"))
+    explained = explain_flags(load_model(forum).flag(forum.comments), forum.table("model_terms"))
+    newest = forum.table("comments").groupBy("id").agg(F.max("retrieved_on").alias("retrieved_on"))
+    return explained.join(newest, newest.columns, "left_semi").drop("retrieved_on")
 
 
 def scoring_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
