@@ -1,6 +1,12 @@
 """Parsing raw lines. The broken lines here are made up for the tests."""
 
+import json
+import random
+
+from pyspark.sql import functions as F
+
 from tests.forums import lines, table
+from threadmood.functions.lines import json_field_types, json_string_field
 from threadmood.operators import intake
 from threadmood.operators.corpus import clean_lines
 from threadmood.plans.deliveries import store_intake
@@ -141,3 +147,35 @@ def test_the_corpus_is_cleaned_only_where_the_body_is_a_string(spark):
     }
     rows = by_line(clean_lines(table(spark, "comment_lines", lines(expected))), expected)
     assert {line: row.parsed for line, row in rows.items()} == expected
+
+
+def test_damaged_lines_are_judged_as_a_strict_json_parser_judges_them(spark):
+    whole = r'{"id":12e3,"title":"a \"1.5\", b","x":[-0,{"id":1.50}],"score":-7,"y":null}'
+    draw, texts = random.Random(6), set()
+    while len(texts) < 5_000:
+        line = whole
+        for _ in range(draw.randint(1, 3)):
+            at, patch = draw.randrange(len(line)), draw.choice([*'{}[]",:\\ -.e01', "", ",null]}"])
+            line = line[:at] + patch + line[at + draw.randint(0, 2) :]
+        texts.add(line)
+
+    def judge(line):
+        try:
+            record = json.loads(line, parse_float=str.encode, parse_int=str.encode)
+        except ValueError:
+            return False, None, None
+        if not isinstance(record, dict):
+            return False, None, None
+        title, score = record.get("title"), record.get("score")
+        is_integer = isinstance(score, bytes) and score.lstrip(b"-").isdigit()
+        accepted = record.get("id") is not None and (score is None or is_integer)
+        return accepted, title if isinstance(title, str) else None, len(record)
+
+    delivered = table(spark, "submission_lines", lines(texts)).select(
+        "*",
+        json_string_field("line", "title").alias("as_string"),
+        F.size(json_field_types("line")).alias("n_fields"),
+    )
+    rows = by_line(intake.parse_json_lines(delivered, schemas.SUBMISSIONS), texts)
+    found = {line: (row.status == "ok", row.as_string, row.n_fields) for line, row in rows.items()}
+    assert [(line, found[line]) for line in texts if found[line] != judge(line)] == []
