@@ -30,7 +30,8 @@ from threadmood.sources.scratch import cached
 
 INITIAL_PRECISION = 5.0
 MIN_EXAMPLES_FOR_NEW_TERM = 10
-TOLERANCE = 0.005
+# In log-odds. The initial precision leaves a weight uncertain by twenty times as much.
+TOLERANCE = 0.02
 _MAX_STEPS = 200
 _MAX_PASSES = 200
 _NO_EVIDENCE = {f"{polarity}_precision": INITIAL_PRECISION for polarity in POLARITIES}
