@@ -4,6 +4,7 @@ import math
 import struct
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,9 +61,9 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, texts):
 
 def test_a_full_memo_takes_no_more_and_answers_the_same():
     asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or map(bytes.upper, words), max_bytes=300)
+    memo = WordMemo(lambda words: asked.extend(words) or map(bytes.upper, words), max_bytes=35)
     for words in ([b"a"], [b"a", b"b", b"c"], [b"d", b"a"], [b"d"]):
-        assert memo.look_up(words) == [word.upper() for word in words]
+        assert memo.look_up(pa.array(words)).to_pylist() == [word.upper() for word in words]
     assert asked == [b"a", b"b", b"c", b"d", b"d"]
 
 

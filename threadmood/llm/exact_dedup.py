@@ -31,7 +31,7 @@ from threadmood.sources.files import small_table
 from threadmood.sources.scratch import materialize
 
 FINGERPRINTS_PER_OWNER = 4_000_000
-_HELD_BYTES = 32 * 2**20
+_HELD_BYTES = 8 * 2**20
 _HELD_ROWS = 100_000
 _SCREENED = "text_sha256 string, suspect_text string, doc_ids array<long>"
 _BLANKS_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")

@@ -55,8 +55,9 @@ class LanguageModel:
         if not self.languages:
             return np.full(len(column), UNDETERMINED), np.zeros(len(column))
         words = _words(column)
-        by_word = np.frombuffer(b"".join(self._memo.look_up(words.distinct)), np.float32)
-        by_rival = by_word.reshape(-1, len(self.languages) + 1).T.copy()
+        _, _, by_word = self._memo.look_up(pa.array(words.distinct, pa.binary())).buffers()
+        shape = len(words.distinct), len(self.languages) + 1
+        by_rival = np.ndarray(shape, np.float32, by_word).T.copy()
         likelihoods = np.array([words.sum_by_text(scores[words.ids]) for scores in by_rival])
         likelihoods[-1] += np.log(_RIVAL_PRIOR)
         posteriors = np.exp(likelihoods[:-1].max(axis=0) - np.logaddexp.reduce(likelihoods))
@@ -116,8 +117,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that is null or has no letter is `und` with the score 0, as are all if no language was learned.
     Null and repeated ids, other columns and empty tables are treated as `documents` states.
     """
-    classified = _classify(texts(docs).select(F.col("doc_id").alias("row"), "text"), model)
-    return classified.withColumnRenamed("row", "doc_id")
+    return _classify(texts(docs), model, ["doc_id"])
 
 
 def keep_languages(
@@ -133,17 +133,22 @@ def keep_languages(
     rows = one_row_per_id(docs)
     if not model.languages:
         return rows.where(F.col("text").rlike(r"\p{L}"))
-    whole = rows.select(F.struct("*").alias("row"), readable_text().alias("text"))
+    # The text travels once. The row holds its own only if that had to be repaired for reading.
+    unreadable = F.when(F.col("text") != readable_text(), F.col("text"))
+    packed = rows.select(F.struct("*").withField("text", unreadable), readable_text())
+    classified = _classify(packed.toDF("row", "text"), model, ["row", "text"])
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    return _classify(whole, model).where(wanted & (F.col("score") >= min_score)).select("row.*")
+    restored = F.col("row").withField("text", F.coalesce("row.text", "text")).alias("row")
+    return classified.where(wanted & (F.col("score") >= min_score)).select(restored).select("row.*")
 
 
-def _classify(rows: DataFrame, model: LanguageModel) -> DataFrame:
+def _classify(rows: DataFrame, model: LanguageModel, carried: Sequence[str]) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
+    schema = StructType([rows.schema[name] for name in carried])
+    schema.add("lang_pred", "string").add("score", "double")
 
     def classify(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        yield batch["row"], *shared.value.classify(batch["text"])
+        yield *batch.select(carried).columns, *shared.value.classify(batch["text"])
 
     return map_texts(rows, classify, schema)
 

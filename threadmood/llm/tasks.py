@@ -1,10 +1,14 @@
 """Running NumPy steps inside Spark tasks, on Arrow batches of bounded size."""
 
+import gc
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from threadmood.sources.scratch import scratch_path
 TEXT_BYTES_PER_STEP = 4 * 2**20
 _ARCHIVE = "threadmood-library.zip"
 
+Helper = TypeVar("Helper")
 # A step takes a batch of rows and yields batches of results, each as a sequence of columns.
 Step = Callable[[pa.RecordBatch], Iterable[Sequence]]
 
@@ -47,12 +52,14 @@ def map_batches(
     """The results of `step` on each batch that `rebatch` makes of a partition's non-empty ones."""
     ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(fields)
+    arrow_schema, step_id = to_arrow_schema(fields), uuid.uuid4()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _turn_to(step_id)
         for batch in rebatch(batch for batch in batches if batch.num_rows):
             for columns in step(batch):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
@@ -73,6 +80,19 @@ def map_groups(
     return map_batches(arranged, step, schema, lambda batches: _by_whole_groups(batches, keys))
 
 
+@cache
+def kept(make: Callable[[str], Helper], definition: str) -> Helper:
+    """A costly helper, which a worker process keeps while its tasks belong to the same step."""
+    return make(definition)
+
+
+@lru_cache(maxsize=1)
+def _turn_to(step_id: uuid.UUID) -> None:
+    # Spark reuses its workers, so what each step of a pipeline left behind would add up.
+    kept.cache_clear()
+    gc.collect()
+
+
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The first row of each run of equal keys."""
     return run_starts(*(batch[key].to_numpy() for key in keys))

@@ -3,7 +3,6 @@
 import json
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +12,7 @@ from tokenizers import Tokenizer
 
 from threadmood.llm.arrays import bounds_of, owners_of, places_of
 from threadmood.llm.documents import texts
-from threadmood.llm.tasks import map_texts, utf8
+from threadmood.llm.tasks import kept, map_texts, utf8
 from threadmood.llm.vocabularies import WordMemo, read_tokenizer_file
 from threadmood.llm.words import binary_array
 
@@ -41,7 +40,7 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        ids, bounds = _encoder(shared.value).encode(utf8(batch["text"]))
+        ids, bounds = kept(Encoder, shared.value).encode(utf8(batch["text"]))
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         per_doc = -(-totals // capacity)
         doc, piece = owners_of(per_doc), places_of(per_doc)
@@ -75,8 +74,7 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(buffer, cuts).dictionary_encode()
-        encoded = self._memo.look_up(chunks.dictionary.to_numpy(zero_copy_only=False))
-        _, offsets, content = pa.array(encoded, pa.large_binary()).take(chunks.indices).buffers()
+        _, offsets, content = self._memo.look_up(chunks.dictionary).take(chunks.indices).buffers()
         ids_before = np.frombuffer(offsets, np.int64, len(cuts)) // ID_TYPE.itemsize
         ids = np.frombuffer(content, ID_TYPE, ids_before[-1])
         return ids, ids_before[np.searchsorted(cuts, text_bounds)]
@@ -99,11 +97,6 @@ class Encoder:
         return _word_ends(buffer) if self._by_word else np.zeros(len(buffer) + 1, bool)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
 def _splits_before_spaces(definition: dict) -> bool:
     """Whether no token can reach from a visible character into the white space after it."""
     splitter = definition["pre_tokenizer"] or {}

@@ -4,7 +4,9 @@ import os
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
-_ENTRY_BYTES = 128
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -16,27 +18,28 @@ def read_tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Remembers the bytes that `compute` gives for each word, up to about `max_bytes` in all.
+    """Remembers the bytes that `compute` gives for each word, up to `max_bytes` in all.
 
     Once it is full, it takes no more. The common words are among the first that it meets.
     """
 
     def __init__(
-        self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 96 * 2**20
+        self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 24 * 2**20
     ):
         self._compute, self._max_bytes = compute, max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._words = self._results = pa.array([], pa.binary())
 
-    def look_up(self, words: Sequence[bytes]) -> list[bytes]:
+    def look_up(self, words: pa.Array) -> pa.LargeBinaryArray:
         """The result for each of the distinct `words`."""
-        results = list(map(self._known.get, words))
-        places = [place for place, result in enumerate(results) if result is None]
-        missing = [words[place] for place in places]
-        computed = list(self._compute(missing))
-        for place, result in zip(places, computed, strict=True):
-            results[place] = result
-        if self._bytes < self._max_bytes:
-            self._known.update(zip(missing, computed))
-            self._bytes += sum(map(len, missing + computed)) + _ENTRY_BYTES * len(missing)
-        return results
+        words, source = words.cast(pa.binary()), np.full(len(words), -1)
+        asked = pc.index_in(self._words, words)
+        source[asked.drop_null()] = np.flatnonzero(asked.is_valid())
+        missing = np.flatnonzero(source < 0)
+        source[missing] = len(self._words) + np.arange(len(missing))
+
+        new = words.take(missing)
+        computed = pa.array(list(self._compute(new.to_pylist())), pa.binary())
+        results = pa.concat_arrays([self._results, computed])
+        if self._words.nbytes + new.nbytes + results.nbytes <= self._max_bytes:
+            self._words, self._results = pa.concat_arrays([self._words, new]), results
+        return results.take(source).cast(pa.large_binary())
