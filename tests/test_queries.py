@@ -152,6 +152,7 @@ WITH_LARGE_JOINS = [
     quality.roc_curve,
     analysis.branch_sentiment,
     deliveries.merge_submission_updates,
+    streams.stream_rate_by_day,
 ]
 
 

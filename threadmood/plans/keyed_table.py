@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from threadmood.operators.skew import join_skewed
 from threadmood.sources.commits import CommitLog
 from threadmood.sources.files import small_table
+from threadmood.sources.scratch import materialize
 from threadmood.sources.sizes import fits_broadcast
 
 BUCKET_BYTES = 64 * 2**20
@@ -90,11 +91,20 @@ class KeyedTable:
         self._add_part(part, tag, self._parts())
 
     def add(self, counts: DataFrame, tag: str) -> None:
-        """Add stored `counts` to the table's, which are all its columns outside the key."""
-        if tag not in self._log.tags:
-            both = counts.unionByName(self.read(keys=counts)) if self.tags else counts
-            sums = (F.sum(name).alias(name) for name in counts.columns if name not in self.key)
-            self.upsert(both.groupBy(*self.key).agg(*sums), tag)
+        """Add `counts` to those of the table, which are all its columns outside the key."""
+        if tag in self._log.tags:
+            return
+        if not self.tags:
+            stored = counts.limit(0)
+        elif self._is_small():
+            stored = self.read()
+        else:
+            counts = materialize(counts, "added-counts")
+            stored = self.read(keys=counts)
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in self.key]
+        both = counts.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        summed = both.groupBy(*self.key).agg(*sums, F.bool_or("_new").alias("_new"))
+        self.upsert(summed.where("_new").drop("_new"), tag)
 
     def compact(self) -> None:
         """Merge all parts into one, after which reading is a plain scan."""
@@ -103,6 +113,10 @@ class KeyedTable:
     def _parts(self) -> list[dict]:
         return self._log.record()["parts"] if self._log.tags else []
 
+    def _is_small(self) -> bool:
+        folders = chain(*map(self._folders, self._parts()))
+        return fits_broadcast(self._scan(self._log.record(), folders))
+
     def _part_of(self, tag: str) -> DataFrame:
         record = self._log.record(self._log.tags.index(tag))
         return self._scan(record, self._folders(record["parts"][-1]))

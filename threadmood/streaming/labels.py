@@ -13,7 +13,7 @@ from threadmood.learning.online import OnlineModel, count_examples, log_losses
 from threadmood.operators.labels import TARGETS, labelled_examples, with_targets
 from threadmood.sources.commits import CommitLog
 from threadmood.sources.scratch import materialize
-from threadmood.streaming.live import LiveTable, add_counts, for_each_batch, lookup_by, stored_table
+from threadmood.streaming.live import LiveTable, for_each_batch, lookup_by, stored_table
 
 _ID_COUNTS = ("n_fetches", "pos", "neg", "n_ratings", "positive", "negative")
 _PROGRESS_SCHEMA = (
@@ -41,7 +41,7 @@ def live_confusion(
     def add(batch: DataFrame, tag: str) -> None:
         flagged = model.flag(batch).withColumn("n_fetches", F.isnotnull("body").cast("int"))
         counts = (F.count_if(F.col(name) == 1).alias(name) for name in _ID_COUNTS)
-        add_counts(per_id, flagged.groupBy("id").agg(*counts), tag)
+        per_id.add(flagged.groupBy("id").agg(*counts), tag)
         changes = _pairs(per_id.changes(tag), 1).union(_pairs(per_id.replaced(tag), -1))
         sums = (F.sum(name).alias(name) for name in CONFUSION)
         totals.replace(changes.unionByName(totals.read()).groupBy("polarity").agg(*sums), tag)
@@ -96,7 +96,7 @@ def live_model(
         examples = labelled_examples(look_up(batch.withColumnRenamed("input_id", "id")), batch)
         bags = examples.select(*TARGETS.values(), term_bag("body").alias("ngrams"))
         bags = materialize(bags, "bags")
-        add_counts(seen, count_examples(bags), tag)
+        seen.add(count_examples(bags), tag)
 
         version, name = len(versions.tags) + 1, versions.new_data_name()
         before.learn(bags, seen.changes(tag)).save(versions.path(name), f"version {version}")

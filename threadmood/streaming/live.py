@@ -46,12 +46,6 @@ def stored_table(
     return KeyedTable(stream.sparkSession, posixpath.join(folder, name), key, schema)
 
 
-def add_counts(table: KeyedTable, counts: DataFrame, tag: str) -> None:
-    """Compute a batch's `counts` once and add them to the table, unless that has been done."""
-    if tag not in table.tags:
-        table.add(materialize(counts, "batch-counts"), tag)
-
-
 def lookup_by(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that gives the part of a static table which a batch's `key` values can join.
 

@@ -12,7 +12,7 @@ from threadmood.operators.stories import reception_order
 from threadmood.operators.tallies import COUNTS_SCHEMA, pool, rates
 from threadmood.sources.scratch import materialize
 from threadmood.streaming.leaders import Leaders
-from threadmood.streaming.live import LiveTable, add_counts, for_each_batch, stored_table
+from threadmood.streaming.live import LiveTable, for_each_batch, stored_table
 from threadmood.streaming.scoring import BatchScorer
 
 
@@ -21,7 +21,7 @@ def live_daily_rates(comments: DataFrame, scorer: BatchScorer, folder: str) -> L
     days = stored_table(comments, folder, "table", ["date"], f"date date, {COUNTS_SCHEMA}")
 
     def add(batch: DataFrame, tag: str) -> None:
-        add_counts(days, scorer.tally(batch, "date"), tag)
+        days.add(scorer.tally(batch, "date"), tag)
 
     return LiveTable(for_each_batch(comments, folder, add), lambda: rates(days.read()))
 
@@ -36,7 +36,7 @@ def live_state_windows(
     def add(batch: DataFrame, tag: str) -> None:
         daily = scorer.tally(in_states(batch, states), "state", "date").dropna(subset="date")
         aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        add_counts(windows, pool(aged, "state", F.date_sub("date", "age").alias(key[1])), tag)
+        windows.add(pool(aged, "state", F.date_sub("date", "age").alias(key[1])), tag)
 
     return LiveTable(for_each_batch(comments, folder, add), lambda: rates(windows.read()))
 
@@ -50,7 +50,7 @@ def live_top_titles(
     leaders = Leaders(posixpath.join(folder, "table"), titles, order, size, min_comments)
 
     def add(batch: DataFrame, tag: str) -> None:
-        add_counts(titles, scorer.tally(batch, "title"), tag)
+        titles.add(scorer.tally(batch, "title"), tag)
         leaders.update(tag)
 
     return LiveTable(for_each_batch(comments, folder, add), leaders.read)
