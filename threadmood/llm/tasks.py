@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
 import numpy as np
@@ -23,6 +24,7 @@ from threadmood.sources.scratch import scratch_path
 
 TEXT_BYTES_PER_STEP = 4 * 2**20
 _ARCHIVE = "threadmood-library.zip"
+_SHIPPING = Lock()
 
 Helper = TypeVar("Helper")
 # A step takes a batch of rows and yields batches of results, each as a sequence of columns.
@@ -32,15 +34,16 @@ Step = Callable[[pa.RecordBatch], Iterable[Sequence]]
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it came in `--py-files` already."""
     package, context = Path(__file__).resolve().parents[1], spark.sparkContext
-    if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = scratch_path(spark, _ARCHIVE)
-    FileSystem(spark, path).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = scratch_path(spark, _ARCHIVE)
+        FileSystem(spark, path).write_bytes(path, content.getvalue())
+        context.addPyFile(path)
 
 
 def map_batches(
