@@ -13,20 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.sources.scratch import materialize
-from threadmood.sources.sizes import spread
+from threadmood.sources.sizes import fits_broadcast, spread
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The row that stands for each id, with all its columns.
 
-    The ids are checked first, so that texts are only shuffled if some id is repeated.
+    The ids are checked first. As long as the repeated ones are few enough to be broadcast, no other
+    row is shuffled.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0:
+    repeated = named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if repeated.count() == 0:
         return spread(named)
+    ids = materialize(repeated, "repeated-ids")
+    if not fits_broadcast(ids):
+        return spread(_first_of_each_id(named))
+    single, shared = (
+        named.join(F.broadcast(ids), named["doc_id"] == ids["doc_id"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return spread(single.union(_first_of_each_id(shared)))
+
+
+def _first_of_each_id(rows: DataFrame) -> DataFrame:
     order = F.struct(F.col("text").isNull(), "text", F.to_json(F.struct("*")))
-    chosen = named.groupBy("doc_id").agg(F.min_by(F.struct("*"), order).alias("row"))
-    return spread(chosen.select("row.*"))
+    return rows.groupBy("doc_id").agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*")
 
 
 def readable_text() -> Column:
