@@ -11,7 +11,7 @@ from tests.llm.corpora import documents
 from threadmood.llm import exact_dedup, golomb, queries, queries_sql
 
 
-@given(st.sets(st.integers(0, 2**62), min_size=1))
+@given(st.lists(st.integers(0, 2**62), min_size=1))
 def test_golomb_coding_gives_back_every_number(numbers):
     assert golomb.decode(golomb.encode(np.array(sorted(numbers)))).tolist() == sorted(numbers)
 
@@ -36,6 +36,14 @@ def test_only_suspects_leave_their_partition_and_copies_leave_as_one(spark):
     assert screened.count() == 2_000 + 5
 
 
+def test_copies_in_different_batches_of_one_partition_are_found(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    texts = ["twice", *(f"text {n}" for n in range(7)), "twice"]
+    screened = exact_dedup._screen(documents(spark, texts).coalesce(1), 1e-9)
+    suspects = screened.where("suspect_text IS NOT NULL").collect()
+    assert sorted(doc_id for row in suspects for doc_id in row.doc_ids) == [0, 8]
+
+
 def test_the_sample_corpus_matches_the_sql(spark, sample_corpus):
     found = queries.exact_duplicate_groups(spark, sample_corpus)
     assert_matches_sql(found, queries_sql.EXACT_DUPLICATE_GROUPS, sample_corpus)

@@ -7,32 +7,32 @@
    the suspects, are shuffled and compared byte for byte.
 
 The method is from Sanders, Schlag and Müller, "Communication efficient algorithms for fundamental
-big data problems" (2013). The bitmaps are zipped to the partitions that asked for them. That takes
-an RDD, because a join would shuffle the very texts that the exchange keeps in place.
+big data problems" (2013).
 """
 
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm import golomb
 from threadmood.llm.arrays import bounds_of, run_starts
 from threadmood.llm.documents import texts, without
-from threadmood.llm.tasks import ship_library
+from threadmood.llm.partitions import Partitions
+from threadmood.llm.tasks import by_text_size, map_partitions, utf8
 from threadmood.operators.skew import join_skewed
 from threadmood.sources.files import small_table
 from threadmood.sources.scratch import materialize
 
 FINGERPRINTS_PER_OWNER = 4_000_000
-_HELD_BYTES = 8 * 2**20
-_HELD_ROWS = 100_000
+_MESSAGES = "owner int, partition int, size long, code binary"
 _SCREENED = "text_sha256 string, suspect_text string, doc_ids array<long>"
 _BLANKS_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _SPACES = re.compile(b"  +")
@@ -72,29 +72,24 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _screen(rows: DataFrame, false_suspect_rate: float) -> DataFrame:
-    """The ids that share each text within a partition. Only a suspect's text is kept."""
+    """The ids that share each text within a batch of rows. Only a suspect's text is kept."""
     spark, total = rows.sparkSession, rows.count()
     if not total:
         return small_table(spark, [], _SCREENED)
-    ship_library(spark)
     owners = max(spark.sparkContext.defaultParallelism, total // FINGERPRINTS_PER_OWNER)
     exchange = _Exchange(owners, range_size=int(total / false_suspect_rate / owners) + 1)
 
-    partitions = rows.rdd
-    fingerprints = partitions.mapPartitions(exchange.fingerprint_all).cache()
-    try:
-        sent = fingerprints.mapPartitionsWithIndex(exchange.send)
-        answers = (
-            spark.createDataFrame(sent, "owner int, sender int, code binary")
-            .groupBy("owner")
-            .applyInArrow(_answer, "owner int, sender int, size long, bitmap binary")
-            .repartitionById(partitions.getNumPartitions(), "sender")
-        )
-        cleared = fingerprints.zip(answers.rdd.glom()).flatMap(lambda both: _clear(*both))
-        screened = partitions.zip(cleared).mapPartitions(exchange.set_suspects_aside)
-        return materialize(spark.createDataFrame(screened, _SCREENED), "screened-texts")
-    finally:
-        fingerprints.unpersist()
+    senders = Partitions(rows.withColumn("text", F.col("text").cast("binary")))
+    answer = F.struct("owner", "code", "bitmap")
+    replies = (
+        map_partitions(senders.rows, exchange.send, _MESSAGES)
+        .groupBy("owner")
+        .applyInArrow(_answer, f"{_MESSAGES}, bitmap binary")
+        .groupBy("partition")
+        .agg(F.sum("size").alias("size"), F.sort_array(F.collect_list(answer)).alias("reply"))
+    )
+    screened = map_partitions(senders.with_replies(replies), exchange.screen, _SCREENED)
+    return materialize(screened, "screened-texts")
 
 
 @dataclass(frozen=True)
@@ -104,61 +99,61 @@ class _Exchange:
     owners: int
     range_size: int
 
-    def _fingerprint(self, digest: bytes) -> int:
-        return int.from_bytes(digest, "big") % (self.owners * self.range_size)
-
-    def fingerprint_all(self, rows: Iterable[Row]) -> Iterator[np.ndarray]:
-        digests = (hashlib.sha256(_normalise(text)).digest() for _, text in rows)
-        yield np.fromiter(map(self._fingerprint, digests), np.int64)
-
-    def send(self, sender: int, partition: Iterable[np.ndarray]) -> Iterator[tuple]:
-        """Send each fingerprint once, however many copies the partition holds."""
-        (fingerprints,) = partition
-        owner, within_range = np.divmod(np.unique(fingerprints), self.range_size)
-        starts = run_starts(owner)
-        for start, values in zip(starts, np.split(within_range, starts[1:])):
-            yield int(owner[start]), sender, golomb.encode(values)
-
-    def set_suspects_aside(self, rows: Iterable[tuple[Row, int]]) -> Iterator[tuple]:
-        held, held_bytes = defaultdict(list), 0
-        for number, ((doc_id, text), cleared) in enumerate(rows, 1):
-            normalised = _normalise(text)
-            digest = hashlib.sha256(normalised).digest()
-            # A row is only let off by its own fingerprint, so a second reading of the partition
-            # may bring the rows in another order.
-            if self._fingerprint(digest) == cleared:
-                yield digest.hex(), None, [doc_id]
-            else:
-                copies = held[digest.hex(), normalised.decode()]
-                held_bytes += 0 if copies else len(normalised)
-                copies.append(doc_id)
-            if held_bytes > _HELD_BYTES or number % _HELD_ROWS == 0:
-                yield from ((*key, copies) for key, copies in held.items())
-                held, held_bytes = defaultdict(list), 0
-        yield from ((*key, copies) for key, copies in held.items())
-
-
-def _normalise(text: str) -> bytes:
-    return _SPACES.sub(b" ", text.encode().translate(_BLANKS_TO_SPACES))
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        """One message for each owner. Of a fingerprint's copies it holds two, which tell enough."""
+        found = [self._fingerprints(map(_digest, _normalised(b))) for b in by_text_size(batches)]
+        if not found:
+            return
+        distinct, copies = np.unique(np.concatenate(found), return_counts=True)
+        owner, values = np.divmod(distinct, self.range_size)
+        starts, sent = run_starts(owner), np.minimum(copies, 2)
+        by_owner = np.split(np.repeat(values, sent), bounds_of(sent)[starts[1:]])
+        sender = np.full(len(starts), TaskContext.get().partitionId())
+        codes = [golomb.encode(values) for values in by_owner]
+        yield owner[starts], sender, np.add.reduceat(copies, starts), codes
+
+    def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        """A text is let off by its own fingerprint, so the rows may now come in another order."""
+        for number, batch in enumerate(by_text_size(batches)):
+            if number == 0:
+                cleared = self._cleared(batch["reply"][0].as_py())
+            copies = defaultdict(list)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), _normalised(batch)):
+                copies[text].append(doc_id)
+            digests = list(map(_digest, copies))
+            fingerprints = self._fingerprints(digests)
+            is_unique = cleared[np.searchsorted(cleared, fingerprints)] == fingerprints
+            suspects = [None if unique else text for text, unique in zip(copies, is_unique)]
+            yield [digest.hex() for digest in digests], suspects, list(copies.values())
+
+    def _fingerprints(self, digests: Iterable[bytes]) -> np.ndarray:
+        limit = self.owners * self.range_size
+        return np.fromiter((int.from_bytes(digest, "big") % limit for digest in digests), np.int64)
+
+    def _cleared(self, answers: list[dict]) -> np.ndarray:
+        """The sorted fingerprints that no bitmap marks, and after them one that no text has."""
+        cleared = []
+        for answer in answers:
+            sent = golomb.decode(answer["code"]) + answer["owner"] * self.range_size
+            shared = np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8), count=len(sent))
+            cleared.append(sent[shared == 0])
+        return np.concatenate([*cleared, [self.owners * self.range_size]])
+
+
+def _normalised(batch: pa.RecordBatch) -> Iterator[bytes]:
+    return (_SPACES.sub(b" ", text.translate(_BLANKS_TO_SPACES)) for text in utf8(batch["text"]))
+
+
+def _digest(text: bytes) -> bytes:
+    return hashlib.sha256(text).digest()
 
 
 def _answer(messages: pa.Table) -> pa.Table:
-    """An owner's reply to each sender: one bit per fingerprint, set if another sent it too."""
+    """Add a bitmap to each message: one bit per fingerprint, set if it was sent more than once.
+
+    The message goes back with its bitmap, so a sender keeps no state that it could lose.
+    """
     received = [golomb.decode(code) for code in messages["code"].to_pylist()]
-    _, place, senders = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-    sizes = [len(values) for values in received]
-    shared = np.split(senders[place] > 1, bounds_of(sizes)[1:-1])
-    bitmaps = [np.packbits(bits).tobytes() for bits in shared]
-    addresses = {name: messages[name] for name in ("owner", "sender")}
-    return pa.table({**addresses, "size": sizes, "bitmap": bitmaps})
-
-
-def _clear(fingerprints: np.ndarray, answers: list[Row]) -> list[int]:
-    """For each row of a partition, its fingerprint if no other row anywhere has it, or else -1."""
-    sent, place, copies = np.unique(fingerprints, return_inverse=True, return_counts=True)
-    suspect = copies > 1
-    start = 0
-    for _, _, size, bitmap in sorted(answers):
-        suspect[start : start + size] |= np.unpackbits(np.frombuffer(bitmap, np.uint8))[:size] > 0
-        start += size
-    return np.where(suspect, -1, sent)[place].tolist()
+    _, place, times = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
+    shared = np.split(times[place] > 1, bounds_of([len(values) for values in received])[1:-1])
+    return messages.append_column("bitmap", [[np.packbits(bits).tobytes() for bits in shared]])

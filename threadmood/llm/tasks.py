@@ -46,30 +46,43 @@ def ship_library(spark: SparkSession) -> None:
         context.addPyFile(path)
 
 
-def map_batches(
+def map_partitions(
     rows: DataFrame,
-    step: Step,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
     schema: StructType | str,
-    rebatch: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
-    """The results of `step` on each batch that `rebatch` makes of a partition's non-empty ones."""
+    """The batches of results that `work` makes of each partition's non-empty batches."""
     ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema, step_id = to_arrow_schema(fields), uuid.uuid4()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _turn_to(step_id)
-        for batch in rebatch(batch for batch in batches if batch.num_rows):
-            for columns in step(batch):
-                yield pa.record_batch(list(columns), schema=arrow_schema)
+        for columns in work(batch for batch in batches if batch.num_rows):
+            yield pa.record_batch(list(columns), schema=arrow_schema)
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
 
+def map_batches(
+    rows: DataFrame,
+    step: Step,
+    schema: StructType | str,
+    rebatch: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+) -> DataFrame:
+    """The results of `step` on each batch that `rebatch` makes of a partition's non-empty ones."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in rebatch(batches):
+            yield from step(batch)
+
+    return map_partitions(rows, work, schema)
+
+
 def map_texts(rows: DataFrame, step: Step, schema: StructType | str) -> DataFrame:
     """Run `step` on a few megabytes of the `text` column at a time. No text is ever cut."""
-    return map_batches(rows, step, schema, _by_text_size)
+    return map_batches(rows, step, schema, by_text_size)
 
 
 def map_groups(
@@ -106,7 +119,8 @@ def utf8(column: pa.Array) -> list[bytes]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-def _by_text_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def by_text_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of a few megabytes of `text` each."""
     for batch in batches:
         portion = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // TEXT_BYTES_PER_STEP
         for start, end in pairwise([*run_starts(portion), batch.num_rows]):
