@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.plans import rows_shuffled
+from threadmood.learning import topics
 from threadmood.operators import edits
 from threadmood.queries import analysis, quality, reports, scoring, text
 from threadmood.sources.forum import Forum
@@ -72,3 +74,15 @@ def test_edits_are_found_without_shuffling_a_body(spark, odd_forum, large_tables
         above_the_scan = plan_of(rows).split("FileScan")[0]
         assert "body" not in above_the_scan.rpartition("Exchange")[0]
         assert "body" not in above_the_scan.rpartition("Exchange")[2].splitlines()[1]
+
+
+def test_only_the_terms_of_large_discussions_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(topics, "HOT_KEY_ROWS", 50)
+    thread = "if(id % 5 = 0, 'large', string(id div 2)) AS submission_id"
+    texts = spark.range(500, numPartitions=2).selectExpr(thread, "'so so good' AS body")
+    sizes = texts.groupBy("submission_id").count().withColumnRenamed("count", "n_comments")
+    uses = topics.term_uses(texts, sizes)
+
+    terms = "so", "good", "so_so", "so_good", "so_so_good"
+    assert rows_shuffled(uses, "term") == 2 * len(terms)
+    assert sorted(uses.collect()) == sorted((s, t, n) for s, n in sizes.collect() for t in terms)
