@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.plans import rows_shuffled
 from threadmood.plans.keyed_table import KeyedTable
 from threadmood.plans.stages import BUILT, REUSED, Run, current_path, stage_log
 from threadmood.sources.files import small_table
@@ -143,3 +144,23 @@ def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path):
 
     assert first_files < set(table.read().inputFiles())
     assert_same_rows(table.read().where("value < 5").collect(), [("new", 3), ("4", 4)])
+
+
+def test_a_table_that_takes_only_large_changes_is_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("threadmood.plans.keyed_table.BUCKET_BYTES", 20_000)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(numbered(spark, 20_000), "start")
+    table.upsert(numbered(spark, 500), "one")
+    assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == 20_500
+
+
+def test_amended_rows_are_current_and_shuffled_once(spark, tmp_path, no_broadcast):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(numbered(spark, 1_000).selectExpr("*", "'first' AS text"), "start")
+    edits = rows(spark, ("1", 0), (None, 0)).selectExpr("*", "'edited' AS text")
+    table.upsert(edits, "one", remove=rows(spark, ("2", 0)))
+
+    amended = table.amended(rows(spark, ("0", 5), ("1", 6), ("2", 7), (None, 8), ("absent", 9)))
+    assert rows_shuffled(amended, "text") < 50
+    wanted = [("0", 5, "first"), ("1", 6, "edited"), (None, 8, "edited")]
+    assert_same_rows(amended.collect(), wanted)

@@ -178,6 +178,10 @@ def test_the_live_job_follows_edits_and_late_submissions(spark, tmp_path, output
     assert [row.line for row in job.submissions.quarantine("batch-0").collect()] == ["{"]
 
 
+def test_the_live_job_needs_no_table_to_be_broadcast(spark, tmp_path, output, no_broadcast):
+    test_the_live_job_follows_edits_and_late_submissions(spark, tmp_path, output)
+
+
 def test_an_older_fetch_never_replaces_a_newer_one(inbox, model, output):
     newer, older = comment("a", None, retrieved_on=9), comment("a", "good", score=3)
     for arrival in ([newer], [older, newer]):

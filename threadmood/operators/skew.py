@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.sources.sizes import fits_broadcast
+from threadmood.sources.sizes import fits_broadcast, portions
 
 HOT_KEY_ROWS = 20_000
 _PROBE_FRACTION = 0.01
@@ -18,6 +18,7 @@ def join_skewed(
     on: str | Sequence[str],
     how: str = "inner",
     left_keys: DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """The same rows as `left.join(right, on, how)`, for an inner, left, semi or anti join.
 
@@ -27,6 +28,9 @@ def join_skewed(
 
     `left_keys` is a table to look for hot keys in instead of `left`, such as the cheap input of a
     costly `left`.
+
+    A `wide` left side, such as one with texts, is joined in small `portions` by hashing `right`, so
+    that it is never sorted and spilled. Both sides should then come straight from stored tables.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot split the hot keys of a {how} join")
@@ -36,7 +40,9 @@ def join_skewed(
     if how == "inner" and fits_broadcast(left):
         return left.join(right, keys, how)
 
-    hot_left = hot_keys(left if left_keys is None else left_keys, keys)
+    source = left if left_keys is None else left_keys
+    tasks = max(portions(source), portions(right)) if wide else None
+    hot_left = hot_keys(source, keys)
     hot_right = hot_keys(right, keys) if how == "inner" else {}
     salts = []
     if hot_left:
@@ -45,6 +51,9 @@ def join_skewed(
     if hot_right:
         salts.append("_right_salt")
         right, left = _salt(right, left, _ways(keys, hot_right), salts[-1])
+    if wide:
+        left = left.repartition(tasks, *keys, *salts)
+        right = right.repartition(tasks, *keys, *salts).hint("shuffle_hash")
     return left.join(right, keys + salts, how).drop(*salts)
 
 

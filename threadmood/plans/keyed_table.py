@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmood.operators.sieve import Sieve
 from threadmood.operators.skew import join_skewed
 from threadmood.sources.commits import CommitLog
-from threadmood.sources.files import small_table
+from threadmood.sources.files import DENSE, small_table
 from threadmood.sources.scratch import materialize
 from threadmood.sources.sizes import fits_broadcast
 
@@ -25,7 +26,8 @@ class KeyedTable:
 
     Each change is written as one more part that holds only the rows it brings, and reading leaves
     out those that a later part replaces. Once there are `max_parts`, the newer ones are merged. A
-    large part is divided into buckets by a hash of the first key column.
+    large part is divided into buckets by a hash of the first key column, when it is merged or once
+    a change has so few keys that a lookup of them would pass buckets over.
 
     A change has a tag, and one whose tag is already there is skipped, so work can be retried. With
     a `schema`, the table reads as empty before its first change.
@@ -73,10 +75,25 @@ class KeyedTable:
         """The rows that the upsert with this tag replaced or removed."""
         return self.read(before=tag, keys=self._part_of(tag))
 
+    def amended(self, values: DataFrame) -> DataFrame:
+        """The current rows with the keys of `values`, whose other columns take the place of theirs.
+
+        `values` has one row per whole key, and should be cheap or stored. Which rows are current
+        is settled on their keys alone, so their other columns are shuffled once at most.
+        """
+        record = self._log.record()
+        stored = self._scan(record, chain(*(self._folders(it, values) for it in record["parts"])))
+        likely = Sieve(values.select(*self.key)).passed(stored)
+        latest = likely.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        wanted = materialize(_join_on(self.key, values, latest, "left"), "amendments")
+        kept = likely.drop(*values.drop(*self.key).columns)
+        rows = _join_on([*self.key, "_version"], kept, wanted, "inner", stored, wide=True)
+        return _live(rows.select(*stored.columns))
+
     def replace(self, rows: DataFrame, tag: str) -> None:
         """Make `rows` the whole table."""
         if tag not in self._log.tags:
-            self._add_part(rows.withColumn("_removed", F.lit(False)), tag, earlier=[])
+            self._commit(rows.withColumn("_removed", F.lit(False)), tag, earlier=[])
 
     def upsert(self, rows: DataFrame, tag: str, remove: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows that have one of their keys or one in `remove`."""
@@ -88,7 +105,8 @@ class KeyedTable:
             part = part.unionByName(markers, allowMissingColumns=True)
         if len(self._parts()) >= self.max_parts:
             self._merge_from(_first_to_merge([part["bytes"] for part in self._parts()]))
-        self._add_part(part, tag, self._parts())
+        self._commit(part, tag, self._parts())
+        self.divide_for(self._part_of(tag))
 
     def add(self, counts: DataFrame, tag: str) -> None:
         """Add `counts` to those of the table, which are all its columns outside the key."""
@@ -110,6 +128,18 @@ class KeyedTable:
         """Merge all parts into one, after which reading is a plain scan."""
         self._merge_from(0)
 
+    def divide_for(self, keys: DataFrame) -> None:
+        """Divide the large parts into buckets, if there would be more of them than of `keys`.
+
+        A lookup of many keys reads every bucket, so for that the copy would gain nothing.
+        """
+        for number, part in enumerate(self._parts() if self.key else []):
+            if part["buckets"] == 1 and part["bytes"] > BUCKET_BYTES:
+                buckets = math.ceil(part["bytes"] / BUCKET_BYTES)
+                if 0 < keys.agg(F.approx_count_distinct(self.key[0])).first()[0] < buckets:
+                    self._merge_from(number)
+                    return
+
     def _parts(self) -> list[dict]:
         return self._log.record()["parts"] if self._log.tags else []
 
@@ -121,10 +151,6 @@ class KeyedTable:
         record = self._log.record(self._log.tags.index(tag))
         return self._scan(record, self._folders(record["parts"][-1]))
 
-    def _add_part(self, rows: DataFrame, tag: str, earlier: list[dict]) -> None:
-        if self._commit(rows, tag, earlier) > BUCKET_BYTES and self.key:
-            self._merge_from(len(earlier))
-
     def _merge_from(self, first: int) -> None:
         record = self._log.record()
         earlier, merged = record["parts"][:first], record["parts"][first:]
@@ -137,18 +163,17 @@ class KeyedTable:
             math.ceil(size / BUCKET_BYTES) if self.key else 1,
         )
 
-    def _commit(self, rows: DataFrame, tag: str, earlier: list[dict], buckets: int = 1) -> int:
-        """Store one more part and return its size."""
+    def _commit(self, rows: DataFrame, tag: str, earlier: list[dict], buckets: int = 1) -> None:
+        """Store one more part."""
         name = self._log.new_data_name()
         path, rows = self._log.path(name), rows.withColumn("_version", F.lit(len(self._log.tags)))
         if buckets > 1:
-            bucketed = rows.withColumn(_BUCKET, self._bucket(buckets))
-            bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+            bucketed = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            bucketed.write.partitionBy(_BUCKET).parquet(path, compression=DENSE)
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=DENSE)
         part = {"name": name, "bytes": self._log.files.size(path), "buckets": buckets}
         self._log.commit(tag, {"parts": [*earlier, part], "schema": rows.schema.jsonValue()})
-        return part["bytes"]
 
     def _newest(self, record: dict, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows or removal markers from the last of the parts that has any."""
@@ -204,10 +229,19 @@ def _first_to_merge(sizes: list[int]) -> int:
     return first
 
 
-def _join_on(columns: Sequence[str], rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+def _join_on(
+    columns: Sequence[str],
+    rows: DataFrame,
+    other: DataFrame,
+    how: str,
+    source: DataFrame | None = None,
+    wide: bool = False,
+) -> DataFrame:
+    """`source` is the plain scan behind `rows`, in which hot keys are cheaper to find."""
     # Unlike plain columns, structs are equal where both have a null.
-    left, right = (side.withColumn("_key", F.struct(*columns)) for side in (rows, other))
-    return join_skewed(left, right.drop(*columns), "_key", how).drop("_key")
+    sides = rows, other, rows if source is None else source
+    left, right, probed = (side.withColumn("_key", F.struct(*columns)) for side in sides)
+    return join_skewed(left, right.drop(*columns), "_key", how, probed, wide).drop("_key")
 
 
 def _live(rows: DataFrame) -> DataFrame:

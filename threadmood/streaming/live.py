@@ -49,11 +49,16 @@ def stored_table(
 def lookup_by(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that gives the part of a static table which a batch's `key` values can join.
 
-    A table that is too large to broadcast is copied into buckets once, so that no batch has to
-    scan or shuffle all of it.
+    A table that is too large to broadcast is copied into a keyed table once, so that no batch has
+    to shuffle all of it, and a small batch need not scan all of it either.
     """
     if fits_broadcast(rows):
         return lambda keys: rows
     table = KeyedTable(rows.sparkSession, scratch_path(rows.sparkSession, "lookup"), [key])
     table.replace(rows, "all")
-    return lambda keys: materialize(table.read(keys=keys), "looked-up")
+
+    def look_up(keys: DataFrame) -> DataFrame:
+        table.divide_for(keys)
+        return materialize(table.read(keys=keys), "looked-up")
+
+    return look_up

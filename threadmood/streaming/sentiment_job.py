@@ -26,6 +26,7 @@ from threadmood.operators.reports import (
     tallies_of,
 )
 from threadmood.operators.scoring import SCORED_COLUMNS, SCORED_SCHEMA, score_comments
+from threadmood.operators.sieve import Sieve
 from threadmood.operators.skew import join_skewed
 from threadmood.operators.tallies import COUNTS, pick_grouping, tally_groupings
 from threadmood.plans.deliveries import START, FetchTable
@@ -34,7 +35,7 @@ from threadmood.plans.stages import Run, Stored, current_path
 from threadmood.session import map_concurrently, run_together
 from threadmood.sources import schemas
 from threadmood.sources.scratch import materialize
-from threadmood.sources.sizes import spread
+from threadmood.sources.sizes import fits_broadcast, spread
 from threadmood.streaming.leaders import Leaders
 from threadmood.streaming.live import LiveTable, for_each_batch
 
@@ -136,8 +137,9 @@ class LiveSentimentJob:
         links = due.select(F.col("submission_id").alias("id"))
         known = materialize(submissions.read(keys=links), "linked-submissions")
 
-        kept = self.scored.read(keys=edited).join(outdated, _KEY, "left_anti")
-        moved = join_skewed(kept.drop("title", "submission_score"), edited, "submission_id")
+        kept = self.scored.read(keys=edited).select(*_KEY).join(outdated, _KEY, "left_anti")
+        moves = join_skewed(materialize(kept, "kept"), edited, "submission_id")
+        moved = self.scored.amended(materialize(moves, "moves"))
         fresh = score_comments(spread(due.drop(*_KEY)), known, self.model)
         self.scored.upsert(fresh.union(moved.select(*SCORED_COLUMNS)), tag, remove=outdated)
         no_longer_waiting = outdated.union(released.select(*_KEY))
@@ -181,4 +183,9 @@ def _keyed(comments: DataFrame) -> DataFrame:
 def _unmatched(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """The scorable ones of the `_keyed` comments that link to none of the submissions."""
     usable = comments.where(is_scorable() & F.col("submission_id").isNotNull())
-    return join_skewed(usable, submission_side(submissions), "submission_id", "left_anti")
+    known = submission_side(submissions).select("submission_id")
+    if not fits_broadcast(known):
+        # Few comments wait, so the links are matched first and the other texts stay where they are.
+        missing = comments.select("submission_id").distinct().exceptAll(known)
+        usable = Sieve(materialize(missing, "missing-submissions")).passed(usable)
+    return join_skewed(usable, known, "submission_id", "left_anti", left_keys=comments)
