@@ -86,3 +86,18 @@ def test_only_the_terms_of_large_discussions_are_shuffled(spark, monkeypatch):
     terms = "so", "good", "so_so", "so_good", "so_so_good"
     assert rows_shuffled(uses, "term") == 2 * len(terms)
     assert sorted(uses.collect()) == sorted((s, t, n) for s, n in sizes.collect() for t in terms)
+
+
+@pytest.fixture
+def small_portions(monkeypatch):
+    monkeypatch.setattr("threadmood.sources.sizes.PORTION_BYTES", 1_000)
+
+
+def text_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the last shuffle before the cleaning deals the texts to."""
+    exchange = plan_of(rows).split("http[^ ]+")[1].split("Exchange ")[1]
+    return int(re.search(r"(\d+)\), [A-Z_]+, ", exchange)[1])
+
+
+def test_more_text_means_more_tasks_that_count_its_terms(spark, odd_forum, small_portions):
+    assert text_tasks(analysis.term_sentiment_rates(spark, odd_forum)) > 10

@@ -33,6 +33,7 @@ from threadmood.operators.tallies import (
     with_subtotals,
 )
 from threadmood.sources.files import small_table
+from threadmood.sources.sizes import portions
 
 SCORED_COLUMNS = (*SCORABLE_COLUMNS, "ngrams", "pos", "neg")
 SCORED_SCHEMA = (
@@ -47,12 +48,19 @@ def score_comments(
     submissions: DataFrame,
     model: SentimentModel,
     with_probabilities: bool = False,
+    by_time: bool = False,
 ) -> DataFrame:
     """The full scored table: the `SCORED_COLUMNS` of every scorable comment.
 
     Terms are several times the size of their text, so they are made after the join.
+
+    `by_time` gives each task a small portion of comments from one stretch of time. Their terms can
+    then be counted in memory, and repeat often enough for that to spare much of the shuffle.
     """
-    scored = model.flag(scorable_comments(comments, submissions))
+    scorable = scorable_comments(comments, submissions)
+    if by_time:
+        scorable = scorable.repartitionByRange(portions(comments), "created_utc", "comment_id")
+    scored = model.flag(scorable)
     return scored.select(*SCORED_COLUMNS, *(("p_pos", "p_neg") if with_probabilities else ()))
 
 

@@ -76,14 +76,14 @@ def edit_mood_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return edits.edit_mood_changes(forum.table("comments"), load_model(forum))
 
 
-def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _scored(spark: SparkSession, sf_dir: str, by_time: bool = False) -> DataFrame:
     forum = Forum(spark, sf_dir)
-    return score_comments(forum.comments, forum.submissions, load_model(forum))
+    return score_comments(forum.comments, forum.submissions, load_model(forum), by_time=by_time)
 
 
 def term_sentiment_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every word and phrase in common use, the sentiment of the comments that mention it."""
-    return terms.term_rates(_scored(spark, sf_dir))
+    return terms.term_rates(_scored(spark, sf_dir, by_time=True))
 
 
 def trending_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
