@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.forums import DAY, NEW_YEAR, comment, lines, submission, table, write_forum
+from tests.plans import rows_shuffled
 from tests.stops import stopped_at
 from threadmood.learning.model import load_model, model_from_tables
 from threadmood.plans.deliveries import FetchTable, LabelTable
@@ -116,3 +117,15 @@ def test_submission_updates_score_only_the_comments_that_were_waiting(spark, tmp
             ("s3", "Title", 1, True, 0, None, None),
         ],
     )
+
+
+def test_comments_fetched_once_are_stored_unshuffled(spark, tmp_path, monkeypatch, no_broadcast):
+    once = [comment(str(n)) for n in range(1_000)]
+    stored = table(spark, "comments", [*once, once[3], comment("7", "edited", retrieved_on=2)])
+    comments, written = FetchTable(spark, str(tmp_path), schemas.COMMENTS), []
+    monkeypatch.setattr(comments.table, "replace", lambda rows, tag: written.append(rows))
+    comments.start(stored)
+
+    assert rows_shuffled(written[0], "body") < 50
+    wanted = [(str(n), "edited" if n == 7 else "good") for n in range(1_000)]
+    assert_same_rows(written[0].select("id", "body").collect(), wanted)

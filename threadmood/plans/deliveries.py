@@ -14,9 +14,12 @@ from pyspark.sql.types import StructType
 from threadmood.operators import intake
 from threadmood.operators.comments import newest_fetch
 from threadmood.operators.ranking import top_per_group
+from threadmood.operators.sieve import Sieve
 from threadmood.plans.keyed_table import KeyedTable
 from threadmood.sources.commits import CommitLog
 from threadmood.sources.files import write_and_read
+from threadmood.sources.scratch import materialize
+from threadmood.sources.sizes import fits_broadcast
 
 START = "start"
 
@@ -94,7 +97,7 @@ class FetchTable(DeliveredTable):
         self.schema = schema
 
     def _first_rows(self, stored: DataFrame) -> DataFrame:
-        return newest_fetch(stored).select(
+        return _without_older_fetches(stored).select(
             *self.schema.names,
             F.lit(None).cast("int").alias("from_delivery"),
             F.lit(None).cast("long").alias("line_no"),
@@ -115,6 +118,15 @@ class FetchTable(DeliveredTable):
         return winners.select(*self.schema.names, "from_delivery", "line_no", is_new)
 
 
+def _without_older_fetches(stored: DataFrame) -> DataFrame:
+    """The `newest_fetch` of each id. Most ids have only one, which need not be shuffled."""
+    if fits_broadcast(stored):
+        return newest_fetch(stored)
+    ids = stored.groupBy("id").count().where(F.col("count") > 1).select("id")
+    repeated = Sieve(materialize(ids, "repeated-ids"))
+    return repeated.stopped(stored).unionByName(newest_fetch(repeated.passed(stored)))
+
+
 def _recency() -> Column:
     """Compared field by field, with null lowest."""
     return F.struct("retrieved_on", "from_delivery", "line_no")
