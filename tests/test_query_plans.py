@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.plans import rows_shuffled
 from threadmood.learning import topics
-from threadmood.operators import edits
+from threadmood.operators import edits, terms
 from threadmood.queries import analysis, quality, reports, scoring, text
 from threadmood.sources.forum import Forum
 
@@ -83,9 +83,9 @@ def test_only_the_terms_of_large_discussions_are_shuffled(spark, monkeypatch):
     sizes = texts.groupBy("submission_id").count().withColumnRenamed("count", "n_comments")
     uses = topics.term_uses(texts, sizes)
 
-    terms = "so", "good", "so_so", "so_good", "so_so_good"
-    assert rows_shuffled(uses, "term") == 2 * len(terms)
-    assert sorted(uses.collect()) == sorted((s, t, n) for s, n in sizes.collect() for t in terms)
+    bag = "so", "good", "so_so", "so_good", "so_so_good"
+    assert rows_shuffled(uses, "term") == 2 * len(bag)
+    assert sorted(uses.collect()) == sorted((s, t, n) for s, n in sizes.collect() for t in bag)
 
 
 @pytest.fixture
@@ -101,3 +101,16 @@ def text_tasks(rows: DataFrame) -> int:
 
 def test_more_text_means_more_tasks_that_count_its_terms(spark, odd_forum, small_portions):
     assert text_tasks(analysis.term_sentiment_rates(spark, odd_forum)) > 10
+
+
+def test_weekly_terms_are_counted_in_portions(spark, odd_forum, small_portions, monkeypatch):
+    monkeypatch.setattr(terms, "trending_terms", lambda scored: scored)
+    assert text_tasks(analysis.trending_terms(spark, odd_forum)) > 10
+
+
+def test_rare_terms_stay_out_of_the_comparison_of_weeks(spark, no_broadcast):
+    bag = "array('common', string(id)) AS ngrams"
+    columns = "id % 2 * 7 * 86400 AS created_utc", bag, "1 AS pos", "0 AS neg"
+    trending = terms.trending_terms(spark.range(2_000).selectExpr(*columns))
+    assert rows_shuffled(trending, "term") < 100
+    assert trending.select("term", "n_comments", "n_before").collect() == [("common", 1_000, 1_000)]

@@ -7,8 +7,10 @@ from threadmood.functions.ngrams import term_bag
 from threadmood.functions.polarity import per_polarity
 from threadmood.operators.bags import explode_bags
 from threadmood.operators.ranking import top_per_group
+from threadmood.operators.sieve import Sieve
 from threadmood.operators.skew import join_skewed
 from threadmood.operators.tallies import dimension, flag_counts, rates
+from threadmood.sources.files import DENSE
 from threadmood.sources.scratch import materialize
 
 
@@ -38,13 +40,14 @@ def trending_terms(scored: DataFrame, size: int = 20, min_comments: int = 5) ->
     mentions = explode_bags(
         scored.where(F.col("created_utc").isNotNull()), dimension("week"), "pos", "neg"
     ).where("is_first")
-    weekly = materialize(mentions.groupBy("week", "term").agg(*flag_counts()), "weekly-terms")
+    weekly = mentions.groupBy("week", "term").agg(*flag_counts())
+    weekly = materialize(weekly, "weekly-terms", DENSE)
     before = weekly.select(
         F.date_add("week", 7).alias("week"), "term", F.col("n_comments").alias("n_before")
     )
+    common = weekly.where((F.col("term") != "") & (F.col("n_comments") >= min_comments))
     candidates = (
-        weekly.where((F.col("term") != "") & (F.col("n_comments") >= min_comments))
-        .join(before, ["week", "term"], "left")
+        common.join(Sieve(common.select("week", "term")).passed(before), ["week", "term"], "left")
         .fillna(0, ["n_before"])
         .withColumn("growth", (F.col("n_comments") + 1) / (F.col("n_before") + 1))
     )

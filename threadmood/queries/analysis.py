@@ -88,7 +88,7 @@ def term_sentiment_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def trending_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each week's fastest-rising words and phrases, with the sentiment around them."""
-    return terms.trending_terms(_scored(spark, sf_dir))
+    return terms.trending_terms(_scored(spark, sf_dir, by_time=True))
 
 
 def topic_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
