@@ -28,3 +28,8 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
     """Run the query, and count the rows of all its shuffles that carried this column."""
     shuffles = _moved(rows, "Exchange", "shuffleRecordsWritten")
     return sum(count for columns, count in shuffles if column in columns)
+
+
+def rows_broadcast(rows: DataFrame) -> int:
+    """Run the query, and count the rows of all its broadcasts."""
+    return sum(count for _, count in _moved(rows, "BroadcastExchange", "numOutputRows"))

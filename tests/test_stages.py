@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.plans import rows_shuffled
+from tests.plans import rows_broadcast, rows_shuffled
 from threadmood.plans.keyed_table import KeyedTable
 from threadmood.plans.stages import BUILT, REUSED, Run, current_path, stage_log
 from threadmood.sources.files import small_table
@@ -164,3 +164,11 @@ def test_amended_rows_are_current_and_shuffled_once(spark, tmp_path, no_broadcas
     assert rows_shuffled(amended, "text") < 50
     wanted = [("0", 5, "first"), ("1", 6, "edited"), (None, 8, "edited")]
     assert_same_rows(amended.collect(), wanted)
+
+
+def test_a_lookup_broadcasts_far_less_than_its_keys(spark, tmp_path, no_broadcast):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(numbered(spark, 20_000), "start")
+    found = table.read(keys=numbered(spark, 8_000))
+    assert rows_broadcast(found) <= 1_000
+    assert found.count() == 8_000

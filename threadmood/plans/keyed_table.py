@@ -2,7 +2,7 @@
 
 import math
 import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -178,16 +178,18 @@ class KeyedTable:
     def _newest(self, record: dict, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows or removal markers from the last of the parts that has any."""
         folders = [self._folders(part, keys) for part in parts]
+        select = (lambda rows: rows) if keys is None else _having_keys(keys, self.key)
+        stored = self._scan(record, chain(*folders))
+        if len(parts) == 1:
+            return select(stored)
+        later = select(self._scan(record, chain(*folders[1:])))
+        latest = later.groupBy(*self.key).agg(F.max("_version").alias("_latest"))
 
-        def scan(first: int) -> DataFrame:
-            rows = self._scan(record, chain(*folders[first:]))
-            return rows if keys is None else _having_keys(rows, keys, self.key)
+        def current(rows: DataFrame) -> DataFrame:
+            is_last = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
+            return _join_on(self.key, rows, latest, "left", stored).where(is_last).drop("_latest")
 
-        if len(parts) == 1:
-            return scan(0)
-        latest = scan(1).groupBy(*self.key).agg(F.max("_version").alias("_latest"))
-        current = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
-        return _join_on(self.key, scan(0), latest, "left").where(current).drop("_latest")
+        return current(select(stored))
 
     def _folders(self, part: dict, keys: DataFrame | None = None) -> list[str]:
         """The folders of a part that can hold any of the `keys`."""
@@ -207,18 +209,14 @@ class KeyedTable:
         return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(*folders)
 
 
-def _having_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+def _having_keys(keys: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows with one of the `keys`, and shuffles few of the others."""
     given = [name for name in key if name in keys.columns]
     wanted = keys.select(*given).distinct()
-    if not fits_broadcast(wanted):
-        # A bitmap of at most 2**20 words keeps nearly all other rows out of the shuffle.
-        hashed = F.xxhash64(*given)
-        word = F.shiftrightunsigned(hashed, 64 - 20)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-        bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-        rows = rows.join(F.broadcast(bitmap), marked, "left_semi")
-    return _join_on(given, rows, wanted, "left_semi")
+    if fits_broadcast(wanted):
+        return lambda rows: _join_on(given, rows, wanted, "left_semi")
+    sieve = Sieve(keys.select(*given))
+    return lambda rows: _join_on(given, sieve.passed(rows), wanted, "left_semi", rows)
 
 
 def _first_to_merge(sizes: list[int]) -> int:
