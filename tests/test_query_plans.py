@@ -114,3 +114,7 @@ def test_rare_terms_stay_out_of_the_comparison_of_weeks(spark, no_broadcast):
     trending = terms.trending_terms(spark.range(2_000).selectExpr(*columns))
     assert rows_shuffled(trending, "term") < 100
     assert trending.select("term", "n_comments", "n_before").collect() == [("common", 1_000, 1_000)]
+
+
+def test_monthly_terms_are_counted_in_portions(spark, odd_forum, small_portions):
+    assert text_tasks(text.vocabulary_coverage(spark, odd_forum)) > 10

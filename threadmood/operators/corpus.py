@@ -10,6 +10,7 @@ from threadmood.functions.ngrams import bag_of, ngram_lists, sanitize, spelled_l
 from threadmood.functions.text import CONTRACTIONS, apostrophe_forms, drop_non_ascii, tokenize
 from threadmood.operators.bags import explode_terms
 from threadmood.operators.tallies import dimension, with_subtotals
+from threadmood.sources.sizes import portions
 
 _SKETCH_MERGE_GROUPS = 256
 
@@ -47,7 +48,10 @@ def count_apostrophe_forms(comments: DataFrame) -> DataFrame:
 
 def vocabulary_coverage(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per month and gram size: exact counts of all terms and of those among the unique `term`s."""
-    terms = explode_terms(comments, dimension("month"))
+    # A task holds the distinct terms of its texts, so it gets few, and from one stretch of time.
+    texts = comments.select("created_utc", "body")
+    dealt = texts.repartitionByRange(portions(comments), "created_utc", F.xxhash64("body"))
+    terms = explode_terms(dealt, dimension("month"))
     counts = terms.groupBy("month", "gram_size", "term").count()
     known = vocabulary.select("term", F.lit(True).alias("known"))
     totals = (
