@@ -129,3 +129,21 @@ def test_comments_fetched_once_are_stored_unshuffled(spark, tmp_path, monkeypatc
     assert rows_shuffled(written[0], "body") < 50
     wanted = [(str(n), "edited" if n == 7 else "good") for n in range(1_000)]
     assert_same_rows(written[0].select("id", "body").collect(), wanted)
+
+
+def test_submission_updates_shuffle_only_their_own_comments(
+    spark, tmp_path, monkeypatch, no_broadcast
+):
+    stored = [comment(str(n), link_id=f"t3_s{n % 100}") for n in range(1_000)]
+    known = [submission(f"s{n}") for n in range(1, 100)]
+    forum = Forum(spark, write_forum(tmp_path / "forum", comments=stored, submissions=known))
+    comments, written = forum.table("comments"), []
+    job = SubmissionRefresh(spark, str(tmp_path / "job"), comments, load_model(forum))
+    job.start(forum.submissions)
+    monkeypatch.setattr(job.scored, "upsert", lambda rows, tag: written.append(rows))
+    delivered = lines([submission("s0", "Late"), submission("s1", "Edited")])
+    job.apply(table(spark, "submission_lines", delivered), "first")
+
+    assert rows_shuffled(written[0], "ngrams") == 10
+    assert rows_shuffled(written[0], "body") == 20
+    assert_same_rows(written[0].groupBy("title").count().collect(), [("Late", 10), ("Edited", 10)])

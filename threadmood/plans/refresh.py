@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.learning.model import SentimentModel
-from threadmood.operators.comments import SUBMISSION_COLUMNS, submission_side
+from threadmood.operators.comments import SUBMISSION_COLUMNS, strip_id_prefix, submission_side
 from threadmood.operators.scoring import SCORED_COLUMNS, score_comments
-from threadmood.operators.skew import join_skewed
+from threadmood.operators.sieve import Sieve
 from threadmood.operators.tallies import COUNTS, pool, rates, tally
 from threadmood.plans.deliveries import START, FetchTable, delivery_tag, split_deliveries
 from threadmood.plans.keyed_table import KeyedTable
@@ -120,10 +120,11 @@ class SubmissionRefresh:
         earlier = materialize(self.submissions.table.read(before=tag, keys=changed), "earlier")
 
         edited = submission_side(changed).subtract(submission_side(earlier))
-        unedited = self.scored.read(keys=edited).drop("title", "submission_score")
-        relabelled = join_skewed(unedited, edited, "submission_id").select(*SCORED_COLUMNS)
-        arrived = changed.join(earlier, "id", "left_anti")
-        newly_scored = score_comments(self.comments, arrived, self.model)
+        relabelled = self.scored.amended(materialize(edited, "edited")).select(*SCORED_COLUMNS)
+        arrived = materialize(changed.join(earlier, "id", "left_anti"), "arrived")
+        linked = self.comments.withColumn("submission_id", strip_id_prefix("link_id"))
+        waiting = Sieve(submission_side(arrived).select("submission_id")).passed(linked)
+        newly_scored = score_comments(waiting.drop("submission_id"), arrived, self.model)
         self.scored.upsert(relabelled.union(newly_scored), tag)
 
     def rates_by_submission(self) -> DataFrame:
