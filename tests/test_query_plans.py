@@ -118,3 +118,9 @@ def test_rare_terms_stay_out_of_the_comparison_of_weeks(spark, no_broadcast):
 
 def test_monthly_terms_are_counted_in_portions(spark, odd_forum, small_portions):
     assert text_tasks(text.vocabulary_coverage(spark, odd_forum)) > 10
+
+
+def test_flags_are_explained_in_portions_without_shuffling_terms(spark, odd_forum, small_portions):
+    explained = scoring.flag_explanations(spark, odd_forum)
+    assert text_tasks(explained) > 10
+    assert rows_shuffled(explained, "term") == 0

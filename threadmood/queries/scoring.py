@@ -1,6 +1,6 @@
 """Queries that apply the saved model to comments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.polarity import per_polarity
@@ -12,6 +12,7 @@ from threadmood.plans.sentiment_job import JobSettings, run_with_saved_model
 from threadmood.sources.files import read_parquet
 from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import scratch_path
+from threadmood.sources.sizes import portions
 
 
 def comment_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,9 +43,13 @@ def flagged_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def flag_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each flag of a comment's newest fetch, the three terms that pushed most towards it."""
     forum = Forum(spark, sf_dir)
-    explained = explain_flags(load_model(forum).flag(forum.comments), forum.table("model_terms"))
-    newest = forum.table("comments").groupBy("id").agg(F.max("retrieved_on").alias("retrieved_on"))
-    return explained.join(newest, newest.columns, "left_semi").drop("retrieved_on")
+    fetches = forum.table("comments").where(F.col("id").isNotNull())
+    # With a comment's fetches together in a small task, its terms are ranked where they are made.
+    dealt = fetches.select("id", "retrieved_on", "body").repartition(portions(fetches), "id")
+    last = F.max("retrieved_on").over(Window.partitionBy("id"))
+    newest = dealt.withColumn("last", last).where(F.col("retrieved_on") == F.col("last"))
+    explained = explain_flags(load_model(forum).flag(newest), forum.table("model_terms"))
+    return explained.drop("retrieved_on")
 
 
 def scoring_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
