@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.forums import comment, table
+from tests.forums import comment, submission, table
+from tests.plans import rows_shuffled
+from threadmood.operators.comments import scorable_comments
 from threadmood.operators.labels import labelled_examples
 from threadmood.operators.ranking import lower_median, running_totals, top_per_group
 from threadmood.operators.sieve import Sieve
@@ -114,3 +116,17 @@ def test_a_sieve_passes_all_of_its_keys_and_few_others(spark):
     sieve = Sieve(rows.where(is_wanted))
     assert sieve.passed(rows).where(is_wanted).count() == 5_000
     assert 50_000 - sieve.stopped(rows).count() == sieve.passed(rows).count() < 8_000
+
+
+def test_unrated_comments_stay_out_of_the_join_with_labels(spark, no_broadcast):
+    comments = table(spark, "comments", [comment(str(n)) for n in range(1_000)])
+    examples = labelled_examples(comments, table(spark, "hand_labels", [("7", "1"), (None, "1")]))
+    assert rows_shuffled(examples, "body") < 50
+    assert examples.select("id", "positive").collect() == [("7", 1)]
+
+
+def test_texts_meet_their_submissions_without_being_sorted(spark, no_broadcast):
+    comments = table(spark, "comments", [comment("a"), comment("b", link_id="t3_s2")])
+    joined = scorable_comments(comments, table(spark, "submissions", [submission("s1")] * 2))
+    assert "Sort" not in plan_of(joined)
+    assert [row.comment_id for row in joined.collect()] == ["a", "a"]

@@ -53,18 +53,22 @@ def submission_side(submissions: DataFrame) -> DataFrame:
     return submissions.select("id", "title", "score").toDF(*SUBMISSION_COLUMNS)
 
 
-def attach_submissions(rows: DataFrame, submissions: DataFrame, comments: DataFrame) -> DataFrame:
+def attach_submissions(
+    rows: DataFrame, submissions: DataFrame, comments: DataFrame, wide: bool = False
+) -> DataFrame:
     """Pair `rows` with every fetch of their `submission_id`; rows without one drop out.
 
     `comments` is where `rows` came from, and shows which threads are large enough to be split.
+    Rows that still have their text are `wide`.
     """
-    links = comment_side(comments)
-    return join_skewed(rows, submission_side(submissions), "submission_id", left_keys=links)
+    links, stories = comment_side(comments), submission_side(submissions)
+    return join_skewed(rows, stories, "submission_id", left_keys=links, wide=wide)
 
 
 def scorable_comments(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """The `SCORABLE_COLUMNS` of each pair of a comment that `is_scorable` and its submission."""
-    joined = attach_submissions(comment_side(comments).where(is_scorable()), submissions, comments)
+    usable = comment_side(comments).where(is_scorable())
+    joined = attach_submissions(usable, submissions, comments, wide=True)
     return joined.withColumn("link_id", F.col("submission_id")).select(*SCORABLE_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions import ColumnOrName, as_column
+from threadmood.operators.sieve import Sieve
 from threadmood.operators.skew import join_skewed
 from threadmood.sources.sizes import fits_broadcast
 
@@ -34,6 +35,8 @@ def labelled_examples(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """
     ratings = labels.select(F.col("input_id").alias("id"), "label_text")
     with_body = comments.where(F.col("body").isNotNull())
+    if not fits_broadcast(ratings):
+        with_body = Sieve(ratings.select("id")).passed(with_body)
     examples = join_skewed(with_body, ratings, "id", left_keys=comments)
     if fits_broadcast(ratings):
         # Without a shuffle, the examples lie thinly in every partition of the comments, except that

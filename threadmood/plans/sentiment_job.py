@@ -22,7 +22,7 @@ from threadmood.plans.deliveries import store_intake
 from threadmood.plans.stages import Run, Stored, current_path, stage_log
 from threadmood.session import map_concurrently, once
 from threadmood.sources import schemas
-from threadmood.sources.files import read_labels_csv, read_parquet
+from threadmood.sources.files import DENSE, read_labels_csv, read_parquet
 from threadmood.sources.filesystem import FileSystem
 from threadmood.sources.forum import TABLES, Forum
 from threadmood.sources.scratch import materialize
@@ -240,7 +240,7 @@ class SentimentJob:
                 read_parquet(self.spark, submissions.path, schemas.SUBMISSIONS),
                 model.load(settings.cutoffs),
                 settings.with_probabilities,
-            ).write.parquet(path)
+            ).write.parquet(path, compression=DENSE)
 
         parameters = {
             "cutoffs": asdict(settings.cutoffs),
