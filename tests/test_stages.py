@@ -172,3 +172,13 @@ def test_a_lookup_broadcasts_far_less_than_its_keys(spark, tmp_path, no_broadcas
     found = table.read(keys=numbered(spark, 8_000))
     assert rows_broadcast(found) <= 1_000
     assert found.count() == 8_000
+
+
+def test_reading_a_table_leaves_unchanged_rows_unshuffled(spark, tmp_path, no_broadcast):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(numbered(spark, 1_000), "start")
+    table.upsert(rows(spark, ("0", -1), (None, -2)), "one", remove=rows(spark, ("1", 0)))
+
+    assert rows_shuffled(table.read(), "value") < 50
+    wanted = [("0", -1), (None, -2), *((str(n), n) for n in range(2, 1_000))]
+    assert_same_rows(table.read().collect(), wanted)

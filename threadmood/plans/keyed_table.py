@@ -189,7 +189,10 @@ class KeyedTable:
             is_last = F.isnull("_latest") | (F.col("_version") == F.col("_latest"))
             return _join_on(self.key, rows, latest, "left", stored).where(is_last).drop("_latest")
 
-        return current(select(stored))
+        if keys is not None or not self.key or fits_broadcast(latest):
+            return current(select(stored))
+        changed = Sieve(later.select(*self.key))
+        return changed.stopped(stored).unionByName(current(changed.passed(stored)))
 
     def _folders(self, part: dict, keys: DataFrame | None = None) -> list[str]:
         """The folders of a part that can hold any of the `keys`."""
