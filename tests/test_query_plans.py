@@ -124,3 +124,11 @@ def test_flags_are_explained_in_portions_without_shuffling_terms(spark, odd_foru
     explained = scoring.flag_explanations(spark, odd_forum)
     assert text_tasks(explained) > 10
     assert rows_shuffled(explained, "term") == 0
+
+
+def test_comments_without_a_flair_are_not_scored_for_the_flair_report(
+    spark, odd_forum, large_tables, monkeypatch
+):
+    monkeypatch.setattr("threadmood.operators.skew.hot_keys", lambda rows, keys: {0: 2})
+    below_text = plan_of(reports.rate_by_flair(spark, odd_forum)).split("http[^ ]+")[1]
+    assert "isnotnull(author_flair_text" in below_text

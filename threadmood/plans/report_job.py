@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from threadmood.functions.polarity import Cutoffs
 from threadmood.learning.model import MODEL_TABLES, load_model
@@ -16,9 +16,17 @@ from threadmood.sources.forum import Forum
 from threadmood.sources.scratch import materialize
 
 
-def tally_forum(forum: Forum, *by: str, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
-    """Tallies by the forum's saved model. With `state` among `by`, no other comment is scored."""
-    comments = in_states(forum.comments, forum.states) if "state" in by else forum.comments
+def tally_forum(
+    forum: Forum, *by: str, cutoffs: Cutoffs = Cutoffs(), only: Column | None = None
+) -> DataFrame:
+    """Tallies by the forum's saved model. With `state` among `by`, no other comment is scored.
+
+    `only` is a condition on the comments. Spark cannot move a filter on the tallies ahead of the
+    scoring once the join splits hot keys.
+    """
+    comments = forum.comments if only is None else forum.comments.where(only)
+    if "state" in by:
+        comments = in_states(comments, forum.states)
     return tally_comments(comments, forum.submissions, load_model(forum, cutoffs), *by)
 
 

@@ -71,8 +71,8 @@ def rate_by_title_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rate_by_flair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both rates for every flair text, to see what the state report's exact match leaves out."""
-    flairs = tally_forum(Forum(spark, sf_dir), "author_flair_text")
-    return rates(flairs.where(F.col("author_flair_text").isNotNull()))
+    has_flair = F.col("author_flair_text").isNotNull()
+    return rates(tally_forum(Forum(spark, sf_dir), "author_flair_text", only=has_flair))
 
 
 def rate_by_true_day(spark: SparkSession, sf_dir: str) -> DataFrame:
