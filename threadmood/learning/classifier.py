@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from threadmood.functions.polarity import sigmoid
 from threadmood.sources.files import read_parquet, small_table
 
+TOLERANCE = 1e-6
 _SAVED_SCHEMA = "weights array<double>, intercept double, n_examples bigint"
 _MIN_EXAMPLES_PER_TASK = 20_000
 _MAX_GRADIENTS_PER_MERGE = 64
@@ -103,12 +104,21 @@ def label_counts() -> list[Column]:
     return [F.count("*"), F.count_if(F.col("label") == 1)]
 
 
+def base_rate_classifier(n_features: int, count: int, ones: int) -> Classifier:
+    """The classifier that gives every row the share of label 1 among `count` examples."""
+    if count == 0:
+        return Classifier(np.zeros(n_features), 0.0, count)
+    if ones in (0, count):
+        return Classifier(np.zeros(n_features), math.inf if ones else -math.inf, count)
+    return Classifier(np.zeros(n_features), math.log(ones / (count - ones)), count)
+
+
 def fit_classifier(
     examples: DataFrame,
     n_features: int,
     penalty: float = 1.0,
     max_iterations: int = 10,
-    tolerance: float = 1e-6,
+    tolerance: float = TOLERANCE,
     counts: tuple[int, int] | None = None,
 ) -> Classifier:
     """Logistic regression of `label` on `features`, with an L2 penalty on standardised weights.
@@ -117,12 +127,8 @@ def fit_classifier(
     their `label_counts`, where the caller knows them.
     """
     count, ones = counts or examples.agg(*label_counts()).first()
-    if count == 0:
-        return Classifier(np.zeros(n_features), 0.0, count)
-    if ones in (0, count):
-        return Classifier(np.zeros(n_features), math.inf if ones else -math.inf, count)
-    if n_features == 0:
-        return Classifier(np.zeros(n_features), math.log(ones / (count - ones)), count)
+    if ones in (0, count) or n_features == 0:
+        return base_rate_classifier(n_features, count, ones)
     regression = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=tolerance)
     model = fit_regression(regression, examples, count)
     return Classifier(model.coefficients.toArray(), model.intercept, count)
