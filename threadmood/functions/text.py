@@ -40,7 +40,9 @@ _SYMBOL = f"[^{string.ascii_letters}{string.digits}_{MARKS} '-]"
 
 def collapse_whitespace(text: ColumnOrName) -> Column:
     """Turn each run of Unicode white space into one space, and trim both ends."""
-    return F.trim(F.regexp_replace(text, f"{_WHITESPACE}+", " "))
+    # Printable ASCII and lone spaces, which is nearly everything, are passed over by cheap tests.
+    run = f"[^!-~](?:(?=[^!-~])|(?<! ))(?<={_WHITESPACE}){_WHITESPACE}*"
+    return F.trim(F.regexp_replace(text, run, " "))
 
 
 def strip_links(text: ColumnOrName) -> Column:

@@ -1,10 +1,11 @@
 """The sentiment model: one vocabulary, a classifier per polarity and their cutoffs."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions import ColumnOrName
@@ -44,7 +45,13 @@ class SentimentModel(ABC):
 
     def flag(self, rows: DataFrame, text: ColumnOrName = "body") -> DataFrame:
         """Add `ngrams`, `known_terms`, `p_pos`, `p_neg`, `pos` and `neg`; null for a null text."""
-        scored = self.probabilities(rows.withColumn("ngrams", term_bag(text)))
+        return self._with_flags(self.probabilities(rows.withColumn("ngrams", term_bag(text))), text)
+
+    def flag_in_batches(self, rows: DataFrame, text: ColumnOrName = "body") -> DataFrame:
+        """The rows of `flag`, made in Python tasks where the model is faster that way."""
+        return self.flag(rows, text)
+
+    def _with_flags(self, scored: DataFrame, text: ColumnOrName) -> DataFrame:
         results = {
             "known_terms": F.col("known_terms"),
             "p_pos": F.col("p_pos"),
@@ -76,6 +83,21 @@ class BroadcastModel(SentimentModel):
             rows = self.classifiers[polarity].predict(rows, f"p_{polarity}")
         return rows.drop("features")
 
+    def flag_in_batches(self, rows: DataFrame, text: ColumnOrName = "body") -> DataFrame:
+        weighed = F.col("_weighed")
+        scored = rows.withColumn("_weighed", self._weigh(text)).withColumns(
+            {
+                "ngrams": F.when(F.isnotnull(text), weighed["ngrams"]),
+                "known_terms": weighed["known_terms"],
+                **{f"p_{polarity}": sigmoid(weighed[polarity]) for polarity in POLARITIES},
+            }
+        )
+        return self._with_flags(scored.drop("_weighed"), text)
+
+    @cached_property
+    def _weigh(self) -> Callable[[ColumnOrName], Column]:
+        return self.vocabulary.weigher({p: self.classifiers[p].coefficients for p in POLARITIES})
+
     def tables(self, spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame]:
         pos, neg = (self.classifiers[polarity] for polarity in POLARITIES)
         columns = [pa.array(self.vocabulary.terms, pa.string()), pos.weights, neg.weights]

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmood.functions.ngrams import term_bag
 from threadmood.functions.polarity import POLARITIES
-from threadmood.learning.vocabulary import MAX_TERMS, RANKED_TERMS, Vocabulary, rank_terms
+from threadmood.learning.vocabulary import (
+    MAX_TERMS,
+    RANKED_TERMS,
+    Vocabulary,
+    rank_terms,
+    term_bag_in_batches,
+)
 from threadmood.operators.labels import TARGETS
 from threadmood.session import map_concurrently
 from threadmood.sources.files import read_parquet
@@ -30,11 +35,10 @@ class TrainingSets:
     def build(cls, examples: DataFrame, folder: str, max_terms: int = MAX_TERMS) -> "TrainingSets":
         """Learn the vocabulary from all labelled `examples`, and store it with both sets."""
         sets = cls(examples.sparkSession, folder)
-        bags = materialize(
-            examples.select("id", *TARGETS.values(), term_bag("body").alias("ngrams")), "bags"
-        )
+        ngrams = term_bag_in_batches("body").alias("ngrams")
+        bags = materialize(examples.select("id", *TARGETS.values(), ngrams), "bags")
         rank_terms(bags, max_terms).write.parquet(sets._path("vocabulary"))
-        vectors = sets.vocabulary.vectorize(bags)
+        vectors = materialize(sets.vocabulary.vectorize(bags).drop("ngrams"), "vectors")
 
         def write(polarity: str) -> None:
             label = F.col(TARGETS[polarity]).alias("label")

@@ -1,18 +1,28 @@
 """The terms that the classifiers know, and turning bags of terms into vectors over them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadmood.functions import ColumnOrName
+from threadmood.functions.ngrams import GRAM_SIZES
+from threadmood.functions.text import MARKS, normalize
+from threadmood.learning import batches
 from threadmood.operators.bags import explode_bags
 from threadmood.sources.scratch import materialize
 
 MAX_TERMS = 2**18
 RANKED_TERMS = "term string, term_index int, occurrences bigint, n_examples bigint"
 
+# The batch functions travel with their tasks, so that the executors need not have the library.
+cloudpickle.register_pickle_by_value(batches)
+
 
 class Vocabulary:
     """An ordered list of terms that is sent to every executor. Its maker chooses the size."""
@@ -20,6 +30,7 @@ class Vocabulary:
     def __init__(self, spark: SparkSession, terms: Sequence[str]):
         if any(" " in term for term in terms):
             raise ValueError("the words of a term are joined by '_' and not by spaces")
+        self._spark = spark
         self.terms = list(terms)
         self._vectorizer = _vectorizer(spark, terms) if terms else None
 
@@ -43,6 +54,28 @@ class Vocabulary:
         vectors = self._vectorizer.transform(filled, {self._vectorizer.binary: binary})
         return vectors.select(*bags.columns, plain_vector("_vector", len(self)))
 
+    def weigher(self, coefficients: Mapping[str, np.ndarray]) -> Callable[[ColumnOrName], Column]:
+        """A function that gives the struct of `batches.weigh_texts` for a column of raw texts."""
+        terms = pa.array(self.terms, pa.string())
+        shared = self._spark.sparkContext.broadcast((terms, coefficients))
+        sums = ", ".join(f"{name} double" for name in coefficients)
+
+        @F.arrow_udf(f"ngrams array<string>, known_terms int, {sums}")
+        def weigh_texts(texts: pa.Array) -> pa.Array:
+            return batches.weigh_texts(texts, MARKS, GRAM_SIZES, *shared.value)
+
+        return lambda text: weigh_texts(normalize(text))
+
+
+def term_bag_in_batches(text: ColumnOrName) -> Column:
+    """The `term_bag` of a raw text, put together with Arrow for many rows at once."""
+
+    @F.arrow_udf("array<string>")
+    def term_bags(texts: pa.Array) -> pa.Array:
+        return batches.in_slices(lambda part: batches.term_bags(part, MARKS, GRAM_SIZES), texts)
+
+    return F.when(F.isnotnull(text), term_bags(normalize(text)))
+
 
 def _vectorizer(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
     # `CountVectorizerModel.from_vocabulary` makes one call to the JVM per term, which takes most of

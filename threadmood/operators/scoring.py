@@ -49,6 +49,7 @@ def score_comments(
     model: SentimentModel,
     with_probabilities: bool = False,
     by_time: bool = False,
+    in_batches: bool = True,
 ) -> DataFrame:
     """The full scored table: the `SCORED_COLUMNS` of every scorable comment.
 
@@ -56,11 +57,13 @@ def score_comments(
 
     `by_time` gives each task a small portion of comments from one stretch of time. Their terms can
     then be counted in memory, and repeat often enough for that to spare much of the shuffle.
+
+    `in_batches` makes and weighs the terms with Arrow. Without it, no Python runs on the executors.
     """
     scorable = scorable_comments(comments, submissions)
     if by_time:
         scorable = scorable.repartitionByRange(portions(comments), "created_utc", "comment_id")
-    scored = model.flag(scorable)
+    scored = model.flag_in_batches(scorable) if in_batches else model.flag(scorable)
     return scored.select(*SCORED_COLUMNS, *(("p_pos", "p_neg") if with_probabilities else ()))
 
 

@@ -78,7 +78,8 @@ def edit_mood_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, sf_dir: str, by_time: bool = False) -> DataFrame:
     forum = Forum(spark, sf_dir)
-    return score_comments(forum.comments, forum.submissions, load_model(forum), by_time=by_time)
+    inputs = forum.comments, forum.submissions, load_model(forum)
+    return score_comments(*inputs, by_time=by_time, in_batches=False)
 
 
 def term_sentiment_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
