@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _nodes(node) -> Iterator:
@@ -33,3 +33,10 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
 def rows_broadcast(rows: DataFrame) -> int:
     """Run the query, and count the rows of all its broadcasts."""
     return sum(count for _, count in _moved(rows, "BroadcastExchange", "numOutputRows"))
+
+
+def latest_plans(spark: SparkSession, count: int) -> list[str]:
+    """The physical plans of the last `count` queries and writes that the session ran."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(count)
+    return [ran.apply(n).physicalPlanDescription() for n in range(ran.size())]

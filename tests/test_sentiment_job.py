@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.forums import odd_tables
+from tests.plans import latest_plans
 from tests.stops import stopped_at
 from threadmood import cli
 from threadmood.functions.polarity import Cutoffs
@@ -18,13 +19,14 @@ from threadmood.plans.corpus_job import read_corpus
 from threadmood.plans.sentiment_job import (
     Dumps,
     JobSettings,
+    SentimentJob,
     ingested_path,
     quarantined_lines,
     run_sentiment_job,
     score_dumps,
     trained_model,
 )
-from threadmood.plans.stages import BUILT, REUSED, current_path, stage_log
+from threadmood.plans.stages import BUILT, REUSED, Run, current_path, stage_log
 from threadmood.queries.inputs_sql import SCORABLE_COMMENTS
 from threadmood.queries.reports_sql import ALL_REPORTS
 from threadmood.sources.forum import TABLES, Forum
@@ -117,6 +119,14 @@ def test_raw_dumps_are_scored_with_a_saved_model_and_no_training(spark, dumps, o
     assert_matches_sql(read_all_reports(spark, rerun.paths), ALL_REPORTS, odd_forum)
 
 
+def test_dumps_are_stored_without_sorting_their_lines(spark, dumps, tmp_path):
+    with Run(spark, str(tmp_path)) as run:
+        SentimentJob(run).ingest(Dumps(dumps.comments, dumps.submissions))
+
+    plans = [plan for plan in latest_plans(spark, 2) if "WriteFiles" in plan]
+    assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
+
+
 def test_classifiers_are_never_paired_with_a_newer_vocabulary(spark, dumps, finished, tmp_path):
     folder = shutil.copytree(finished.folder, str(tmp_path / "job"))
     with stopped_at("vocabulary", committed=True):

@@ -1,5 +1,6 @@
 """Files, scratch space and session settings."""
 
+import bz2
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -34,6 +35,19 @@ def test_bzip2_json_lines_give_back_every_value(spark, tmp_path):
     assert_same_rows(stored.collect(), comments.collect())
 
 
+@pytest.mark.parametrize("count", [0, 1, 30_000])
+def test_bzip2_lines_can_be_read_in_splits_and_by_other_tools(spark, tmp_path, configure, count):
+    configure("spark.sql.files.maxPartitionBytes", 300_000)
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    lines = spark.range(count, numPartitions=2).selectExpr("sha2(string(id), 512) || 'é'")
+    files.write_bzip2_lines(lines, str(tmp_path / "dump"))
+
+    expected = sorted(line for (line,) in lines.collect())
+    content = b"".join(bz2.decompress(it.read_bytes()) for it in tmp_path.glob("dump/*.bz2"))
+    assert sorted(content.decode().splitlines()) == expected
+    assert sorted(it for (it,) in spark.read.text(str(tmp_path / "dump")).collect()) == expected
+
+
 def test_labels_are_found_by_their_headings(spark, tmp_path):
     path = tmp_path / "labels.csv"
     path.write_bytes(b"rater,mood,Comment\r\nann,-1,0042\r\n")

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
-from threadmood.functions import ColumnOrName
+from threadmood.functions import ColumnOrName, as_column
 from threadmood.functions.binding import bind
 
 _STRICT_JSON = {
@@ -53,13 +53,16 @@ def json_record(line: ColumnOrName, schema: StructType) -> Column:
     string = r'"(?:[^"\\]++|\\.)*+"'
     before = rf'(?:{as_integer}|{string}|(?!{number})(?:\d++|[^"]))*+'
     quoted = F.regexp_replace(line, rf"\G({before})({number})", f'$1"{_TOKEN}$2{_TOKEN}"')
+    # That costs more than the parsing itself, and few lines have anything like such a number.
+    may_need_quotes = F.regexp_like(line, F.lit(r"\d(?:[.eE][+-]?\d|(?<=-0))"))
+    prepared = F.when(may_need_quotes, quoted).otherwise(as_column(line))
 
     def restore(parsed: Column) -> Column:
         value = parsed["value"]
         fields = ((_unmark(value[n]) if text else value[n]).alias(n) for n, text in is_text.items())
         return parsed.withField("value", F.when(value.isNotNull(), F.struct(*fields)))
 
-    return bind(json_object(quoted, schema), restore)
+    return bind(json_object(prepared, schema), restore)
 
 
 def _unmark(text: Column) -> Column:

@@ -20,7 +20,7 @@ from threadmood.operators.scoring import SCORED_SCHEMA, score_comments
 from threadmood.operators.tallies import tally_groupings
 from threadmood.plans.deliveries import store_intake
 from threadmood.plans.stages import Run, Stored, current_path, stage_log
-from threadmood.session import map_concurrently, once
+from threadmood.session import map_concurrently, once, preferring
 from threadmood.sources import schemas
 from threadmood.sources.files import DENSE, read_labels_csv, read_parquet
 from threadmood.sources.filesystem import FileSystem
@@ -29,6 +29,9 @@ from threadmood.sources.scratch import materialize
 from threadmood.sources.sizes import spread
 from threadmood.sources.states import us_states
 
+# With a file open for each status, a task need not sort its lines by status before writing them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 @dataclass(frozen=True)
 class Dumps:
@@ -198,7 +201,8 @@ class SentimentJob:
             return self.run.stage("labels", write, [raw], options)
 
         stages = [partial(store_dump, "comments"), partial(store_dump, "submissions")]
-        return self._each(lambda store: store(), stages + [store_labels] * bool(dumps.labels))
+        with preferring(self.spark, _UNSORTED_WRITES):
+            return self._each(lambda store: store(), stages + [store_labels] * bool(dumps.labels))
 
     def train(self, comments: Stored, labels: Stored) -> StoredModel:
         """The stages `vocabulary`, which has the training sets too, `pos_model` and `neg_model`."""

@@ -1,15 +1,19 @@
 """Parquet, JSON-lines and CSV files. No writer here replaces a path that already exists."""
 
+import bz2
+import posixpath
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadmood.functions import ColumnOrName
 from threadmood.sources import schemas
+from threadmood.sources.filesystem import FileSystem
 
 Schema = StructType | str
 
@@ -48,7 +52,37 @@ def read_json_lines(spark: SparkSession, path: str, schema: Schema | None = None
 
 def write_json_lines(rows: DataFrame, path: str, compression: str = "bzip2") -> None:
     """Write JSON-lines files. bzip2 files can be split between tasks when they are read."""
-    rows.write.json(path, compression=compression)
+    if compression == "bzip2":
+        write_bzip2_lines(rows.select(F.to_json(F.struct("*"))), path, "json")
+    else:
+        rows.write.json(path, compression=compression)
+
+
+def write_bzip2_lines(lines: DataFrame, path: str, extension: str = "txt") -> None:
+    """Write one column of lines as ordinary bzip2 files, a null as an empty line.
+
+    The tasks compress with Python's bzip2 library, which is over twice as fast as Hadoop's codec.
+    """
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The text writer ends every row with a zero byte, so the stream is cut where it has one.
+        compressor, rest = bz2.BZ2Compressor(), b""
+        for batch in batches:
+            rest += compressor.compress(b"".join(batch[0].to_numpy(zero_copy_only=False)))
+            piece, zero, rest = rest.rpartition(b"\0")
+            if zero:
+                yield pa.record_batch({"piece": [piece]})
+        # An empty stream adds no content, and ends in the zero byte that the last row needs.
+        yield pa.record_batch({"piece": [rest + compressor.flush() + bz2.compress(b"")[:-1]]})
+
+    ended = lines.toDF("line").select(F.concat_ws("", "line", F.lit("\n")).cast("binary"))
+    pieces = ended.toDF("line").mapInArrow(compress, "piece binary")
+    writer = pieces.select(F.col("piece").cast("string")).write.option("maxRecordsPerFile", 0)
+    writer.text(path, compression="none", lineSep="\0")
+    system = FileSystem(lines.sparkSession, path)
+    for name in system.names(path):
+        written = posixpath.join(path, name)
+        system.move(written, f"{written.removesuffix('.txt')}.{extension}.bz2")
 
 
 def read_csv(
