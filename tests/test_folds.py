@@ -1,12 +1,16 @@
 """Fits that share their passes over the examples, against MLlib's separate ones."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 
 from threadmood.learning.classifier import fit_classifier
 from threadmood.learning.folds import Fit, Folds
 from threadmood.learning.training import TrainingSettings, cross_validate
+from threadmood.learning.vocabulary import MAX_TERMS
 from threadmood.sources.scratch import materialize
 
 N_FEATURES = 40
@@ -66,3 +70,20 @@ def test_the_folds_of_a_validation_share_their_spark_jobs(spark, examples):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(context.statusTracker().getJobIdsForGroup("validation")) < 40
+
+
+def test_long_gradients_come_back_once_per_fit_at_four_bytes_a_term(spark, many_tasks, monkeypatch):
+    examples, sizes, collect = draw_examples(spark, MAX_TERMS), [], RDD.collectAsMap
+
+    def measured(rows):
+        collected = collect(rows)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(RDD, "collectAsMap", measured)
+    with Folds(examples, MAX_TERMS) as folds:
+        (shared,) = folds.fit([Fit(1.0)], 10)
+
+    assert max(sizes) < 4.1 * MAX_TERMS
+    alone = fit_classifier(examples, MAX_TERMS)
+    assert np.abs(shared.coefficients - alone.coefficients).max() < 1e-6

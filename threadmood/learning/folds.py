@@ -25,6 +25,8 @@ from threadmood.learning.lbfgs import Evaluation, dot, minimize
 # A running fit takes about 35 MB with the largest vocabulary, so threads take turns with theirs.
 _FITS_PER_PASS = 6
 _turn = Lock()
+# Longer gradients are still added up in double precision, but then sent and kept in single.
+_MAX_DOUBLE_FEATURES = 2**16
 
 # The sums travel with their tasks, so that the executors need not have the library.
 cloudpickle.register_pickle_by_value(blocks)
@@ -47,7 +49,7 @@ class Folds:
     def __init__(self, examples: DataFrame, n_features: int):
         self.spark = examples.sparkSession
         self.n_features = n_features
-        self._precision = np.float64
+        self._precision = np.float32 if n_features > _MAX_DOUBLE_FEATURES else np.float64
         examples = examples.where(F.isnotnull("fold"))
         per_fold = examples.groupBy("fold").agg(*label_counts()).collect()
         self._counts = {fold: (count, ones) for fold, count, ones in per_fold}
