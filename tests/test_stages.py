@@ -8,7 +8,8 @@ from tests.compare import assert_same_rows
 from tests.plans import rows_broadcast, rows_shuffled
 from threadmood.plans.keyed_table import KeyedTable
 from threadmood.plans.stages import BUILT, REUSED, Run, current_path, stage_log
-from threadmood.sources.files import small_table
+from threadmood.sources.files import small_table, write_and_read
+from threadmood.sources.sizes import estimated_bytes
 
 
 class TwoStageJob:
@@ -174,6 +175,17 @@ def test_a_lookup_broadcasts_far_less_than_its_keys(spark, tmp_path, no_broadcas
     assert found.count() == 8_000
 
 
+def test_keys_that_are_small_only_in_their_files_are_not_broadcast(spark, tmp_path, configure):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["key"])
+    table.replace(numbered(spark, 20_000), "start")
+    keys = write_and_read(numbered(spark, 8_000), str(tmp_path / "keys"))
+    configure("spark.sql.autoBroadcastJoinThreshold", 2 * estimated_bytes(keys))
+
+    found = table.read(keys=keys)
+    assert rows_broadcast(found) <= 1_000
+    assert found.count() == 8_000
+
+
 def test_reading_a_table_leaves_unchanged_rows_unshuffled(spark, tmp_path, no_broadcast):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(numbered(spark, 1_000), "start")

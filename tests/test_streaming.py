@@ -217,6 +217,24 @@ def test_labels_and_comments_pair_up_whichever_comes_first(spark, inbox, model,
     assert_same_rows(live.read().collect(), [("pos", 2, 2, 0, 1), ("neg", 1, 0, 2, 2)])
 
 
+def test_pairs_count_once_after_a_stop_between_the_tables(spark, inbox, model, tmp_path, output):
+    ratings = Inbox(spark, tmp_path, "hand_labels")
+
+    def catch_up():
+        live = labels.live_confusion(inbox.stream, ratings.stream, model, output)
+        live.catch_up()
+        return live.read().collect()
+
+    ratings.arrive(("a", "1"))
+    inbox.arrive(comment("a"))
+    catch_up()
+    ratings.arrive(("a", "-1"))
+    inbox.arrive(comment("a"))
+    with stopped_at("details", "batch-1", committed=True):
+        catch_up()
+    assert_same_rows(catch_up(), [("pos", 2, 2, 0, 0), ("neg", 0, 0, 2, 2)])
+
+
 def test_the_model_learns_new_words_and_resumes_after_a_stop(spark, model, tmp_path, output):
     stored = table(spark, "comments", [comment("up", "splendid"), comment("down", "dreadful")])
     ratings = Inbox(spark, tmp_path, "hand_labels")

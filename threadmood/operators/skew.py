@@ -19,6 +19,7 @@ def join_skewed(
     how: str = "inner",
     left_keys: DataFrame | None = None,
     wide: bool = False,
+    growth: int = 1,
 ) -> DataFrame:
     """The same rows as `left.join(right, on, how)`, for an inner, left, semi or anti join.
 
@@ -31,13 +32,15 @@ def join_skewed(
 
     A `wide` left side, such as one with texts, is joined in small `portions` by hashing `right`, so
     that it is never sorted and spilled. Both sides should then come straight from stored tables.
+
+    `growth` is how many times larger than their files the sides are once they are unpacked.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot split the hot keys of a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right):
+    if fits_broadcast(right, growth):
         return left.join(F.broadcast(right), keys, how)
-    if how == "inner" and fits_broadcast(left):
+    if how == "inner" and fits_broadcast(left, growth):
         return left.join(right, keys, how)
 
     source = left if left_keys is None else left_keys
@@ -54,6 +57,9 @@ def join_skewed(
     if wide:
         left = left.repartition(tasks, *keys, *salts)
         right = right.repartition(tasks, *keys, *salts).hint("shuffle_hash")
+    elif growth > 1 and fits_broadcast(right):
+        # Going by the size of its files, the planner would broadcast it after all.
+        right = right.hint("merge")
     return left.join(right, keys + salts, how).drop(*salts)
 
 

@@ -19,6 +19,8 @@ from threadmood.sources.sizes import fits_broadcast
 BUCKET_BYTES = 64 * 2**20
 _COMPACTION = "compaction-"
 _BUCKET = "key_bucket"
+# A key that takes two or three bytes in a file takes dozens as a row of a broadcast.
+_KEY_GROWTH = 16
 
 
 class KeyedTable:
@@ -216,10 +218,12 @@ def _having_keys(keys: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], D
     """A function that keeps the rows with one of the `keys`, and shuffles few of the others."""
     given = [name for name in key if name in keys.columns]
     wanted = keys.select(*given).distinct()
-    if fits_broadcast(wanted):
+    if fits_broadcast(wanted, _KEY_GROWTH):
         return lambda rows: _join_on(given, rows, wanted, "left_semi")
     sieve = Sieve(keys.select(*given))
-    return lambda rows: _join_on(given, sieve.passed(rows), wanted, "left_semi", rows)
+    return lambda rows: _join_on(
+        given, sieve.passed(rows), wanted, "left_semi", rows, growth=_KEY_GROWTH
+    )
 
 
 def _first_to_merge(sizes: list[int]) -> int:
@@ -237,12 +241,13 @@ def _join_on(
     how: str,
     source: DataFrame | None = None,
     wide: bool = False,
+    growth: int = 1,
 ) -> DataFrame:
     """`source` is the plain scan behind `rows`, in which hot keys are cheaper to find."""
     # Unlike plain columns, structs are equal where both have a null.
     sides = rows, other, rows if source is None else source
     left, right, probed = (side.withColumn("_key", F.struct(*columns)) for side in sides)
-    return join_skewed(left, right.drop(*columns), "_key", how, probed, wide).drop("_key")
+    return join_skewed(left, right.drop(*columns), "_key", how, probed, wide, growth).drop("_key")
 
 
 def _live(rows: DataFrame) -> DataFrame:

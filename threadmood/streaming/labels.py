@@ -41,8 +41,10 @@ def live_confusion(
     def add(batch: DataFrame, tag: str) -> None:
         flagged = model.flag(batch).withColumn("n_fetches", F.isnotnull("body").cast("int"))
         counts = (F.count_if(F.col(name) == 1).alias(name) for name in _ID_COUNTS)
-        per_id.add(flagged.groupBy("id").agg(*counts), tag)
-        changes = _pairs(per_id.changes(tag), 1).union(_pairs(per_id.replaced(tag), -1))
+        arrived = materialize(flagged.groupBy("id").agg(*counts), "arrived-counts")
+        per_id.add(arrived, tag)
+        now = per_id.changes(tag).where((F.col("n_fetches") > 0) & (F.col("n_ratings") > 0))
+        changes = _pairs(now, 1).union(_pairs(_without(now, arrived), -1))
         sums = (F.sum(name).alias(name) for name in CONFUSION)
         totals.replace(changes.unionByName(totals.read()).groupBy("polarity").agg(*sums), tag)
 
@@ -54,6 +56,12 @@ def _counts_by(key: str, counts: tuple[str, ...]) -> str:
     return ", ".join([f"{key} string", *(f"{name} bigint" for name in counts)])
 
 
+def _without(counts: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What the `counts` of their ids were before others `arrived`, which spares a second lookup."""
+    joined = counts.join(arrived.hint("merge"), "id")
+    return joined.select(*((counts[name] - arrived[name]).alias(name) for name in _ID_COUNTS))
+
+
 def _pairs(per_id: DataFrame, sign: int) -> DataFrame:
     sides = per_id.select("*", per_polarity(flagged=("pos", "neg"), ones=("positive", "negative")))
     flagged, ones = F.col("flagged"), F.col("ones")
